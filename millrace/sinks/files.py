@@ -1,0 +1,63 @@
+"""Folder-level operations on any Hadoop file system, and plain Parquet output."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class Folder:
+    """A folder and the names beneath it. No data passes through here."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        jvm = spark._jvm
+        self._path_type = getattr(jvm, "org.apache.hadoop.fs.Path")
+        self._fs = self._path_type(path).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._jvm = jvm
+        self.root = self._fs.makeQualified(self._path_type(path)).toString()
+
+    def __truediv__(self, name: str) -> str:
+        return f"{self.root}/{name}"
+
+    def _path(self, name: str):
+        return self._path_type(self / name)
+
+    def exists(self, name: str) -> bool:
+        return self._fs.exists(self._path(name))
+
+    def glob(self, pattern: str) -> list[str]:
+        """The names that match, relative to this folder and sorted."""
+        statuses = self._fs.globStatus(self._path(pattern))
+        if not statuses:
+            return []
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+        # One call gives "{path,path}". Asking the JVM for each in turn is slow in a folder of thousands.
+        listed = getattr(self._jvm, "org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return sorted(f",{listed[1:-1]}".split(f",{self.root}/")[1:])
+
+    def children(self, name: str) -> list[str]:
+        return [path.removeprefix(f"{name}/") for path in self.glob(f"{name}/*")]
+
+    def size(self, name: str) -> int:
+        return self._fs.getContentSummary(self._path(name)).getLength()
+
+    def touch(self, name: str) -> bool:
+        """Create an empty file; False if it was there already."""
+        return self._fs.createNewFile(self._path(name))
+
+    def move(self, source: str, target: str) -> None:
+        destination = self._path(target)
+        self._fs.mkdirs(destination.getParent())
+        if not self._fs.rename(self._path(source), destination):
+            raise OSError(f"could not move {self / source} to {self / target}")
+
+    def remove_own(self, name: str) -> None:
+        """Remove a folder that the caller itself created, under a unique name, during this run."""
+        self._fs.delete(self._path(name), True)
+
+
+def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
+    """Write a new Parquet table and return it as read back. An existing table is an error, never replaced."""
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
