@@ -168,7 +168,7 @@ def live_broker_ingest(
 
         def stored_docs() -> DataFrame:
             if live:
-                return nodes.read(receiver.reader_nodes(subscriptions, log.ranges()))
+                return nodes.read(offset_docs.reader_nodes(subscriptions, log.ranges()))
             return read_table(spark, data_dir, "offset_docs")
 
         def publish(step: str) -> None:

@@ -9,6 +9,7 @@ from millrace.functions.json_objects import with_json_fields
 from millrace.functions.offset_nodes import document_parts, node_path, node_path_parts, offset_document
 from millrace.model import BROKER, READER
 from millrace.operators.ledger import IS_OFFSET_KIND, SEQUENCE, current_entries
+from millrace.operators.subscriptions import with_readers
 from millrace.plans.lookup import broadcast_if_small
 
 
@@ -70,6 +71,26 @@ def subscribed_nodes(docs: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return parse(latest_versions(docs)).join(bases, ["client_id", "base_path"], "left_semi")
 
 
+def reader_nodes(subscriptions: DataFrame, ranges: DataFrame) -> DataFrame:
+    """The paths of both nodes of each client and partition that it reads."""
+    kinds = with_readers(ranges, subscriptions).selectExpr("*", "explode(array('received', 'processed')) AS kind")
+    return kinds.select(node_path())
+
+
+def stored_positions(subscriptions: DataFrame, docs: DataFrame, ranges: DataFrame) -> DataFrame:
+    """Each reader's range and two offsets, and the paths of its ``unreadable`` documents, which count as missing."""
+    stored = (
+        subscribed_nodes(docs, subscriptions)
+        .groupBy(READER)
+        .agg(
+            F.expr("max(if(kind = 'received', msg_offset, NULL)) AS received_offset"),
+            F.expr("max(if(kind = 'processed', msg_offset, NULL)) AS processed_offset"),
+            F.expr("collect_list(if(status = 'invalid', node_path, NULL)) AS unreadable"),
+        )
+    )
+    return with_readers(ranges, subscriptions).join(stored, READER, "left")
+
+
 def merge_decisions(imported: DataFrame, ledger: DataFrame) -> DataFrame:
     """Whether each imported entry is ``inserted``, has ``updated`` the ledger's offset, or that is ``kept``.
 

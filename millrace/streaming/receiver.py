@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.json_objects import json_integer, with_json_fields
 from millrace.functions.offset_nodes import node_path, offset_document
 from millrace.model import BROKER, READER, SCHEMAS, Subscription
 from millrace.operators.log import RECORD
-from millrace.operators.offset_docs import latest_versions
+from millrace.operators.offset_docs import stored_positions
 from millrace.operators.resume import from_starts, with_start_offset
 from millrace.operators.subscriptions import select_partitions, unusable_settings, with_readers
 from millrace.plans.lookup import broadcast_if_small, hold_if_small
@@ -32,28 +31,6 @@ RECORDS = Table("records", f"client_id string, {SCHEMAS['message_log']}")
 RECEIVED_DOCS = Table("received_docs", "node_path string, doc string, msg_offset bigint", _highest_per_node)
 
 
-def reader_nodes(subscriptions: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each partition's range twice for each client that reads it: with the ``node_path`` of either ``kind``."""
-    kinds = with_readers(ranges, subscriptions).selectExpr("*", "explode(array('received', 'processed')) AS kind")
-    return kinds.select("*", node_path())
-
-
-def stored_positions(subscriptions: DataFrame, docs: DataFrame, ranges: DataFrame) -> DataFrame:
-    """Each reader's range and two offsets, and the paths of its ``unreadable`` documents, which count as missing."""
-    offset = json_integer("fields['offset']").alias("msg_offset")
-    stored = with_json_fields(latest_versions(docs), "doc").select("node_path", "write_id", offset)
-    return (
-        reader_nodes(subscriptions, ranges)
-        .join(stored, "node_path", "left")
-        .groupBy(*READER, "earliest_offset", "log_end")
-        .agg(
-            F.expr("max(if(kind = 'received', msg_offset, NULL)) AS received_offset"),
-            F.expr("max(if(kind = 'processed', msg_offset, NULL)) AS processed_offset"),
-            F.expr("collect_list(if(write_id IS NOT NULL AND msg_offset IS NULL, node_path, NULL)) AS unreadable"),
-        )
-    )
-
-
 def create_stream(
     subscription: Subscription,
     log: Log,
