@@ -7,15 +7,10 @@ every further read keeps it there.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-# A step costs about the same for few payloads as for many, so Arrow batches are joined up to this size.
-SCAN_BYTES = 16 << 20
-
 
 def _read_long(data, pos, end):
     """The zigzag number at each position, and the position after it."""
@@ -45,7 +40,7 @@ def _read_span(data, pos, end):
 def _read_events(data, pos, end):
     """Which arrays close properly, and the row, type span and message span of every whole event."""
     closed = np.zeros(len(pos), bool)
-    row, left, found = np.arange(len(pos)), np.zeros(len(pos), np.int64), []
+    row, left, found = np.arange(len(pos)), np.zeros(len(pos), np.int64), [np.zeros((5, 0), np.int64)]
     while row.size:
         opening = np.flatnonzero(left == 0)
         if opening.size:
@@ -104,16 +99,3 @@ def scan(payloads: pa.Array, with_events: bool, salvage: bool) -> pa.StructArray
         starts = pa.array(np.append(0, np.cumsum(counts * shown)), pa.int32())
         fields["events"] = pa.ListArray.from_arrays(starts, events, mask=pa.array(~shown))
     return pa.StructArray.from_arrays(list(fields.values()), list(fields))
-
-
-def scan_batches(batches: Iterator[pa.Array], with_events: bool, salvage: bool) -> Iterator[pa.Array]:
-    """``scan`` over a task's Arrow batches, about ``SCAN_BYTES`` at a time."""
-    held, size = [], 0
-    for batch in filter(len, batches):
-        held.append(batch)
-        size += batch.nbytes + 64 * len(batch)
-        if size >= SCAN_BYTES:
-            yield scan(pa.concat_arrays(held), with_events, salvage)
-            held, size = [], 0
-    if held:
-        yield scan(pa.concat_arrays(held), with_events, salvage)

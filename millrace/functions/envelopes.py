@@ -1,7 +1,7 @@
 """The payload format: one bare Avro datum with an event type and a list of inner events."""
 
 import json
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
@@ -49,8 +49,8 @@ def decode_payload(payload: Column | str, *, with_events: bool = True, salvage:
     fields = "status string, route string, n_events int" + (f", events {EVENTS_TYPE}" if with_events else "")
 
     @F.arrow_udf(fields)
-    def decode_avro(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return avro_scan.scan_batches(batches, with_events, salvage)
+    def decode_avro(payloads: pa.Array) -> pa.Array:
+        return avro_scan.scan(payloads, with_events, salvage)
 
     return decode_avro(payload)
 

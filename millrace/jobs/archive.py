@@ -138,7 +138,7 @@ def archive_compaction(
         F.expr("sum(data_bytes) AS bytes_before"),
     )
     compacted = target.read("job = 'compaction'")
-    after = compacted.groupBy(hour).agg(*archive.content_totals(), F.expr("count(DISTINCT file_path) AS n_files_after"))
+    after = compacted.groupBy(hour).agg(*archive.content_totals(), F.expr("count(DISTINCT uri) AS n_files_after"))
     return before.join(after, hour, "left").drop("hour_label").fillna(0)
 
 
@@ -149,7 +149,7 @@ def archive_dedup(
     envelopes = _committed(spark, data_dir, layout)
     survivors = checkpoint(archive.first_copies(envelopes))
     kept = envelopes.join(survivors, archive.ROW, "left_semi")
-    rewrites.replace_output(output_archive(spark, output_dir), "dedup", kept)
+    output_archive(spark, output_dir).replace_output("dedup", kept)
     return survivors
 
 

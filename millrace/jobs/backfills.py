@@ -53,7 +53,7 @@ def hourly_layout_write(
     with cached(envelopes):
         sources = checkpoint(envelopes.groupBy(hour).agg(*map(F.expr, origins)))
         for _ in range(runs):
-            rewrites.replace_output(archive, name, envelopes)
+            archive.replace_output(name, envelopes)
     found = archive.read(F.col("job") == name).groupBy(hour).agg(*content_totals())
     return found.join(sources, hour).select(
         hour_path().alias("hour_path"), "route", "n_envelopes", "n_events", "n_partitions", "min_ts", "max_ts"

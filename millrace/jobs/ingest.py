@@ -81,12 +81,16 @@ def stream_restart_resume(
 def stream_crash_recovery(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, **choices
 ) -> DataFrame:
-    """Drill the archive job's recovery: stop it on either side of a commit, restart it, and count the archive."""
+    """Drill the archive job's recovery, and count the archive that it leaves.
+
+    The job is stopped before a commit, then after one, then run to the end, and once more without new input.
+    """
     settings = _settings(spark, output_dir, {"progress": "archived", **choices})
     log = TableLog(spark, data_dir)
     for step in ("written", "marked"):
         run_until(step, lambda on_step: ArchiveJob(spark, settings, on_step).start(log, pace))
-    ArchiveJob(spark, settings).start(log, pace).awaitTermination()
+    for _ in ("catch up", "stay idle"):
+        ArchiveJob(spark, settings).start(log, pace).awaitTermination()
     return Archive(spark, settings.archive_dir).read().groupBy("route", "hour_label").agg(*content_totals())
 
 

@@ -29,7 +29,7 @@ def terms_of(query: str) -> dict[str, str]:
     return needed
 
 
-def statement(job: str) -> str:
-    """The whole SQL of one job, with its terms."""
-    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in terms_of(QUERIES[job]).items())
-    return f"WITH {definitions}\nSELECT * FROM (\n{QUERIES[job]})" if definitions else QUERIES[job]
+def with_terms(query: str) -> str:
+    """``query`` as a statement that stands alone."""
+    definitions = ",\n".join(f"{name} AS MATERIALIZED (\n{text})" for name, text in terms_of(query).items())
+    return f"WITH {definitions}\nSELECT * FROM (\n{query})" if definitions else query

@@ -1,5 +1,6 @@
 WITH RECURSIVE placed AS MATERIALIZED (
-    SELECT topic, partition_id, msg_offset, size, row_number() OVER by_offset AS place, sum(size) OVER by_offset AS total,
+    SELECT topic, partition_id, msg_offset, size, row_number() OVER by_offset AS place,
+        sum(size) OVER by_offset AS total,
         unnest((SELECT list(DISTINCT fetch_size_bytes) FROM subscriptions WHERE fetch_size_bytes > 0)) AS budget
     FROM messages WINDOW by_offset AS (PARTITION BY topic, partition_id ORDER BY msg_offset)),
 successors AS MATERIALIZED (

@@ -7,5 +7,6 @@ WITH positions AS (
 SELECT client_id, p.topic, mark_ts, count(msg_offset) AS n_pending, coalesce(sum(size), 0)::BIGINT AS pending_bytes,
     count(DISTINCT m.partition_id) AS n_lagging
 FROM positions p LEFT JOIN messages m
-ON m.topic = p.topic AND m.partition_id = p.partition_id AND ts < mark_ts AND msg_offset > coalesce(position, -(1::HUGEINT << 64))
+ON m.topic = p.topic AND m.partition_id = p.partition_id AND ts < mark_ts
+    AND msg_offset > coalesce(position, -(1::HUGEINT << 64))
 GROUP BY ALL

@@ -6,7 +6,8 @@ WITH starts AS (
 marked AS (
     SELECT *, msg_offset >= start_offset AS is_read, is_read AND is_routed AS is_archived
     FROM starts JOIN subscribed USING (topic, partition_id))
-SELECT topic, partition_id, start_offset, count(*) FILTER (is_read) AS n_read, count(*) FILTER (is_archived) AS n_archived,
+SELECT topic, partition_id, start_offset, count(*) FILTER (is_read) AS n_read,
+    count(*) FILTER (is_archived) AS n_archived,
     count(*) FILTER (is_archived AND msg_offset <= old_processed) AS n_replayed,
     coalesce(max(msg_offset) FILTER (is_read), min(old_received)) AS received_offset,
     coalesce(max(msg_offset) FILTER (is_archived AND msg_offset > coalesce(old_processed, 0)), min(old_processed))

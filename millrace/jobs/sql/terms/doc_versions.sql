@@ -9,7 +9,8 @@ members AS (
 documents AS (SELECT write_id, json_group_object(key, value) AS j FROM members GROUP BY ALL),
 paths AS (
     SELECT *, CASE
-            WHEN regexp_full_match(node_path, '(?s).*/[^/]+/[^/]+/process/partition-(0|[1-9][0-9]{0,17})') THEN 'processed'
+            WHEN regexp_full_match(node_path, '(?s).*/[^/]+/[^/]+/process/partition-(0|[1-9][0-9]{0,17})')
+                THEN 'processed'
             WHEN regexp_full_match(node_path, '(?s).*/[^/]+/[^/]+/partition-(0|[1-9][0-9]{0,17})') THEN 'received'
         END AS kind,
         string_split(node_path, '/')[:CASE kind WHEN 'processed' THEN -3 WHEN 'received' THEN -2 END] AS names

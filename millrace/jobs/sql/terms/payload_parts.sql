@@ -16,7 +16,8 @@ WITH RECURSIVE parts(topic, partition_id, msg_offset, step, part, text_hex, rest
         FROM (
             SELECT *, list_sum([(('0x' || digits[2 * i + 1:2 * i + 2])::INT % 128)::HUGEINT << (7 * i)
                 FOR i IN range(strlen(digits) // 2)]) AS zigzag
-            FROM (SELECT *, regexp_extract(rest, '^([89A-F].){0,9}[0-7].') AS digits FROM parts WHERE expected <> 'end')))
+            FROM (SELECT *, regexp_extract(rest, '^([89A-F].){0,9}[0-7].') AS digits
+            FROM parts WHERE expected <> 'end')))
     WHERE zigzag < 1::HUGEINT << 64 AND width BETWEEN 0 AND strlen(rest) - strlen(digits))
 SELECT topic, partition_id, msg_offset, step, part, expected = 'end' AS closes,
     coalesce(try(decode(unhex(text_hex))), array_to_string([

@@ -13,7 +13,7 @@ from millrace.operators.envelopes import as_log
 from millrace.operators.listing import batch_folders, data_files
 from millrace.operators.routing import routed_rows
 from millrace.plans.offset_sets import offset_set
-from millrace.plans.ordered import range_block, with_position
+from millrace.plans.ordered import range_blocks, with_position
 
 ROW = ["file_path", "row_no"]
 PLACE = ["folder_path", "route", "hour_label", "folder_hour"]
@@ -101,8 +101,9 @@ def first_copies(envelopes: DataFrame) -> DataFrame:
 
 def replayed_log(envelopes: DataFrame, partition_count: int = 2) -> DataFrame:
     """Archived envelopes as log messages: a topic per event type, dealt in archive order to its partitions."""
-    rows = envelopes.select(F.expr("event_type AS topic"), *ROW, encode_payload("event_type", "events").alias("payload"))
-    placed = with_position(rows, ["topic"], ROW, range_block(rows, ["topic", *ROW]))
+    payload = encode_payload("event_type", "events").alias("payload")
+    rows = envelopes.select(F.expr("event_type AS topic"), *ROW, payload)
+    placed = with_position(rows, ["topic"], ROW, range_blocks(rows, ["topic", *ROW]))
     return as_log(
         placed.selectExpr(
             "topic",
@@ -123,7 +124,9 @@ def reconciliation(log: DataFrame, envelopes: DataFrame, topics: Names = EVENT_T
         .selectExpr("route", "digest", "true AS is_logged")
     )
     archived = envelopes.select(
-        F.expr("event_type AS route"), content_digest("event_type", "events").alias("digest"), F.expr("false AS is_logged")
+        F.expr("event_type AS route"),
+        content_digest("event_type", "events").alias("digest"),
+        F.expr("false AS is_logged"),
     )
     return (
         in_log.unionByName(archived)

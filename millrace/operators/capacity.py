@@ -48,9 +48,8 @@ def dominant_keys(log: DataFrame, min_share: float = 0.015) -> DataFrame:
     """
     counts = log.where("msg_key IS NOT NULL").select(*MESSAGE, "msg_key").distinct().groupBy("topic", "msg_key").count()
     totals = counts.groupBy("topic").agg(F.expr("sum(count) AS n_keyed"))
-    leaders = counts.selectExpr("*", "row_number() OVER (PARTITION BY topic ORDER BY count DESC, msg_key) AS place").where(
-        f"place <= {int(1 / min_share) + 1}"
-    )
+    place = "row_number() OVER (PARTITION BY topic ORDER BY count DESC, msg_key) AS place"
+    leaders = counts.selectExpr("*", place).where(f"place <= {int(1 / min_share) + 1}")
     return (
         leaders.join(totals, "topic")
         .where(F.col("count") >= min_share * F.col("n_keyed"))
@@ -71,7 +70,10 @@ def distinct_key_estimates(log: DataFrame) -> DataFrame:
     return (
         daily.selectExpr("topic", "explode(array(day_label, 'all')) AS day_label", "n_messages", "sketch")
         .groupBy("topic", "day_label")
-        .agg(F.expr("sum(n_messages) AS n_messages"), F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_keys"))
+        .agg(
+            F.expr("sum(n_messages) AS n_messages"),
+            F.expr("hll_sketch_estimate(hll_union_agg(sketch)) AS approx_keys"),
+        )
     )
 
 

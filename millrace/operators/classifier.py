@@ -40,9 +40,11 @@ def with_predicted_route(cases: DataFrame, training: DataFrame, routes: Sequence
     totals = training.agg(*counts).first()
     priors = [(total + 1) / (sum(totals) + len(routes)) for total in totals]
     lifts = [
-        F.log((count / prior + PRIOR_STRENGTH) / (F.count("*") + PRIOR_STRENGTH)) for count, prior in zip(counts, priors)
+        F.log((count / prior + PRIOR_STRENGTH) / (F.count("*") + PRIOR_STRENGTH))
+        for count, prior in zip(counts, priors)
     ]
-    weights = training.selectExpr("route", "explode(tokens) AS token").groupBy("token").agg(F.array(*lifts).alias("lifts"))
+    sightings = training.selectExpr("route", "explode(tokens) AS token")
+    weights = sightings.groupBy("token").agg(F.array(*lifts).alias("lifts"))
     identity = [name for name in cases.columns if name != "tokens"]
     scores = ", ".join(f"ln({prior!r}D) + coalesce(sum(lifts[{place}]), 0)" for place, prior in enumerate(priors))
     best = F.element_at(F.lit(routes), F.expr("int(array_position(scores, array_max(scores)))"))
@@ -58,6 +60,7 @@ def with_predicted_route(cases: DataFrame, training: DataFrame, routes: Sequence
 def route_suggestions(log: DataFrame, topics: Names, test_from: str | datetime) -> DataFrame:
     """Predictions for the ``unrouted`` envelopes, and as a ``test`` for the routed ones from ``test_from`` on."""
     routes = topic_names(topics)
-    subset = F.when(~F.col("route").isin(routes), "unrouted").when(F.col("ts") >= utc(test_from), "test").otherwise("training")
+    is_unrouted, is_held_out = ~F.col("route").isin(routes), F.col("ts") >= utc(test_from)
+    subset = F.when(is_unrouted, "unrouted").when(is_held_out, "test").otherwise("training")
     messages = checkpoint(tokenised(log, topics).select(*MESSAGE, subset.alias("subset"), "route", "tokens"))
     return with_predicted_route(messages.where("subset <> 'training'"), messages.where("subset = 'training'"), routes)

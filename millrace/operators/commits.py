@@ -11,7 +11,7 @@ from millrace.operators.subscriptions import select_partitions
 from millrace.plans.components import connected_components
 from millrace.plans.lookup import broadcast_if_small
 from millrace.plans.offset_sets import bit_of, bits_below, highest, lowest, offset_set, word_of
-from millrace.plans.ordered import range_block, with_preceding
+from millrace.plans.ordered import range_blocks, with_preceding
 from millrace.session import checkpoint
 
 
@@ -59,21 +59,22 @@ def advance_history(records: DataFrame, folders: DataFrame) -> DataFrame:
         offers,
         READER,
         order,
-        range_block(offers, [*READER, *order]),
+        range_blocks(offers, [*READER, *order]),
         {"stored_before": ("max", "if(candidate_offset > 0, candidate_offset, NULL)")},
     )
     accepted = is_advance("candidate_offset", "stored_before")
-    return history.selectExpr("*", f"{accepted} AS accepted", f"if({accepted}, candidate_offset, stored_before) AS stored_after")
+    stored_after = f"if({accepted}, candidate_offset, stored_before)"
+    return history.selectExpr("*", f"{accepted} AS accepted", f"{stored_after} AS stored_after")
 
 
 def accepted_entries(history: DataFrame) -> DataFrame:
     """The accepted offers of ``advance_history`` as processed ledger entries, with ids in the order of each reader."""
     order = [*READER, "msg_offset"]
     entries = history.where("accepted").selectExpr(
-        "client_id", "'processed' AS kind", *PARTITION, "candidate_offset AS msg_offset", *BROKER, "batch_time AS committed_at"
+        *READER, "'processed' AS kind", "candidate_offset AS msg_offset", *BROKER, "batch_time AS committed_at"
     )
-    entry_id = f"shiftleft(bigint(block), 32) + row_number() OVER (PARTITION BY block ORDER BY {', '.join(order)})"
-    return entries.withColumn("block", range_block(entries, order)).selectExpr(f"{entry_id} AS entry_id", *entries.columns)
+    entry_id = f"shiftleft(bigint(_block), 32) + row_number() OVER (PARTITION BY _block ORDER BY {', '.join(order)})"
+    return range_blocks(entries, order)(entries).selectExpr(f"{entry_id} AS entry_id", *entries.columns)
 
 
 def _recorded_sets(records: DataFrame, folders: DataFrame) -> DataFrame:
@@ -137,5 +138,7 @@ def folder_groups(records: DataFrame) -> DataFrame:
         .join(components.toDF("folder_path", "component"), "folder_path", "left")
         .withColumn("component", F.coalesce("component", "folder_path"))
     )
-    groups = folders.groupBy("component").agg(F.expr("min(folder_path) AS group_path"), F.expr("count(*) AS group_size"))
+    groups = folders.groupBy("component").agg(
+        F.expr("min(folder_path) AS group_path"), F.expr("count(*) AS group_size")
+    )
     return folders.join(groups, "component").select("folder_path", "group_path", "group_size", "n_messages", "n_shared")

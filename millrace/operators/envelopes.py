@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from millrace.functions.envelopes import decode_payload, encode_payload
 from millrace.functions.json_objects import json_type, with_json_fields
 from millrace.model import MESSAGE, PARTITION
-from millrace.plans.ordered import range_block, with_preceding
+from millrace.plans.ordered import range_blocks, with_preceding
 
 MESSAGES_PER_CHUNK = 4_096
 
@@ -38,7 +38,7 @@ def inner_events(envelopes: DataFrame, *columns: str, keep_empty: bool = False)
 def of_event_type(log: DataFrame, event_type: str) -> DataFrame:
     """The rows whose payload decodes with exactly this outer event type."""
     # Only payloads that contain the name are decoded. U+FFFD may stand for other bytes, so it rules this out.
-    if "�" not in event_type:
+    if "\ufffd" not in event_type:
         log = log.where(F.contains("payload", F.lit(event_type.encode())))
     return decode(log, with_events=False).where(F.col("route") == event_type)
 
@@ -68,7 +68,7 @@ def field_profile(envelopes: DataFrame) -> DataFrame:
 
 
 def as_log(messages: DataFrame) -> DataFrame:
-    """Newly made messages under the log's schema, with their further columns behind. They have no key, time or broker."""
+    """New messages, which have no key, time or broker, in the log's schema. Further columns stay behind it."""
     return messages.selectExpr(
         *MESSAGE,
         "binary(NULL) AS msg_key",
@@ -99,7 +99,7 @@ def pack(events: DataFrame, partition_count: int = 2, events_per_message: int =
         placed.groupBy(placed.columns).count(),
         PARTITION,
         order,
-        range_block(placed, [*PARTITION, *order]),
+        range_blocks(placed, [*PARTITION, *order]),
         {"run_start": ("sum", "count")},
     ).selectExpr(*PARTITION, "struct(event_type, msg) AS event", "run_start", "run_start + count - 1 AS run_end")
     in_chunk = f"sequence(greatest(run_start, chunk * {per_chunk}), least(run_end, (chunk + 1) * {per_chunk} - 1))"
@@ -110,6 +110,5 @@ def pack(events: DataFrame, partition_count: int = 2, events_per_message: int =
         .groupBy(*PARTITION, "chunk", F.expr(f"place div {events_per_message:d} AS msg_offset"))
         .agg(F.expr("sort_array(collect_list(struct(place, event))).event AS events"))
     )
-    return as_log(
-        messages.select(*MESSAGE, encode_payload("topic", "events").alias("payload"), F.expr("size(events) AS n_events"))
-    )
+    payload = encode_payload("topic", "events").alias("payload")
+    return as_log(messages.select(*MESSAGE, payload, F.expr("size(events) AS n_events")))

@@ -9,7 +9,7 @@ from millrace.functions.records import ascii_lower
 from millrace.model import BROKER, MESSAGE, PARTITION, READER
 from millrace.plans.lookup import broadcast_if_small
 from millrace.plans.offset_sets import bit_of, bits_below, lowest, offset_set, word_of
-from millrace.plans.ordered import range_block, with_preceding
+from millrace.plans.ordered import range_blocks, with_preceding
 from millrace.session import checkpoint
 
 OFFSET_OUT_OF_RANGE = 1
@@ -39,7 +39,8 @@ def deliveries(fetches: DataFrame) -> DataFrame:
         .selectExpr("* EXCEPT (msg_offsets)", "posexplode(msg_offsets) AS (element_no, msg_offset)")
         .where("msg_offset >= read_offset")
     )
-    passed = "max(msg_offset) OVER (PARTITION BY fetch_id ORDER BY element_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    passed = """max(msg_offset) OVER (
+        PARTITION BY fetch_id ORDER BY element_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"""
     return elements.withColumn("passed", F.expr(passed)).where("passed IS NULL OR msg_offset > passed").drop("passed")
 
 
@@ -49,7 +50,8 @@ def delivery_count() -> Column:
         """aggregate(
             msg_offsets,
             struct(bigint(NULL) AS passed, 0L AS n),
-            (seen, x) -> if(x >= read_offset AND (seen.n = 0 OR x > seen.passed), struct(x AS passed, seen.n + 1 AS n), seen),
+            (seen, x) -> CASE WHEN x >= read_offset AND (seen.n = 0 OR x > seen.passed)
+                THEN struct(x AS passed, seen.n + 1 AS n) ELSE seen END,
             seen -> seen.n)"""
     )
 
@@ -113,7 +115,7 @@ def error_streaks(fetches: DataFrame, tolerated: int = TOLERATED_ERRORS) -> Data
         answers.distinct(),
         READER,
         ["fetch_id"],
-        range_block(answers, [*READER, "fetch_id"]),
+        range_blocks(answers, [*READER, "fetch_id"]),
         {"recovery": ("min", f"if(error_code = 0, {fetch}, NULL)")},
         descending=True,
     )

@@ -13,7 +13,7 @@ from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import of_client, processed_offsets, stored_offsets
 from millrace.operators.subscriptions import with_readers
 from millrace.plans.lookup import broadcast_if_small
-from millrace.plans.ordered import count_below, offset_block, with_preceding
+from millrace.plans.ordered import offset_blocks, with_preceding
 
 _IS_PENDING = "(processed_offset IS NULL OR msg_offset > processed_offset)"
 
@@ -24,7 +24,8 @@ def reader_lag(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) -> D
         broadcast_if_small(processed_offsets(ledger)), READER, "left"
     )
     # Processed messages lose their identity here and so collapse before the shuffle.
-    pending = [F.expr(f"if({_IS_PENDING}, {name}, NULL) AS pending_{name}") for name in ["msg_offset", "payload_bytes", "ts"]]
+    identity = ["msg_offset", "payload_bytes", "ts"]
+    pending = [F.expr(f"if({_IS_PENDING}, {name}, NULL) AS pending_{name}") for name in identity]
     return (
         rows.groupBy(*READER, "processed_offset", *pending)
         .agg(F.expr("max(msg_offset) AS last_offset"))
@@ -57,9 +58,13 @@ def hourly_backlog(ledger: DataFrame, log: DataFrame, first_mark: str | datetime
         .agg(F.expr("max(msg_offset) AS position"))
         .groupBy(READER)
         .agg(F.expr("collect_list(struct(since, position)) AS writes"))
-        .selectExpr(*READER, f"array_compact(transform(sequence(0, {n_marks - 1:d}), mark -> {position_at_mark})) AS positions")
+        .selectExpr(*READER, f"transform(sequence(0, {n_marks - 1:d}), mark -> {position_at_mark}) AS positions")
+        .withColumn("positions", F.array_compact("positions"))
     )
-    marks_uncovered = n_marks - F.size("positions") + count_below(F.col("positions"), F.col("msg_offset"), n_marks)
+    # Positions never fall, so the marks that leave a message uncovered are counted by bisection.
+    steps = ", ".join(str(2**power) for power in reversed(range(n_marks.bit_length())))
+    n_below = f"aggregate(array({steps}), 0, (n, step) -> if(get(positions, n + step - 1) < msg_offset, n + step, n))"
+    marks_uncovered = F.expr(f"{n_marks:d} - size(positions) + {n_below}")
     pending = (
         log.where("ts IS NOT NULL")
         .select(*MESSAGE, payload_bytes(), first_mark_after("ts"))
@@ -67,7 +72,7 @@ def hourly_backlog(ledger: DataFrame, log: DataFrame, first_mark: str | datetime
         .join(broadcast_if_small(positions), PARTITION)
         .groupBy(*READER, "since", marks_uncovered.alias("until"))
         .agg(F.expr("count(*) AS n_pending"), F.expr("sum(payload_bytes) AS pending_bytes"))
-        .selectExpr(*READER, "explode(if(since < until, sequence(since, until - 1), NULL)) AS mark", "n_pending", "pending_bytes")
+        .selectExpr("* EXCEPT (since, until)", "explode(if(since < until, sequence(since, until - 1), NULL)) AS mark")
     )
     marks = processed.select("client_id", "topic").distinct().withColumn("mark", each_hour(0, n_marks))
     return (
@@ -87,7 +92,9 @@ def time_to_processed(log: DataFrame, ledger: DataFrame) -> DataFrame:
     Messages and writes are sorted together by falling offset, so the earliest covering write is a running minimum.
     """
     processed = ledger.where("kind = 'processed'")
-    writes = processed.groupBy(*READER, "msg_offset").agg(F.expr("min(committed_at) AS committed_at"), F.expr("true AS is_write"))
+    writes = processed.groupBy(*READER, "msg_offset").agg(
+        F.expr("min(committed_at) AS committed_at"), F.expr("true AS is_write")
+    )
     messages = (
         log.where("ts IS NOT NULL")
         .selectExpr(*MESSAGE, "ts", "false AS is_write")
@@ -98,7 +105,7 @@ def time_to_processed(log: DataFrame, ledger: DataFrame) -> DataFrame:
         messages.unionByName(writes, allowMissingColumns=True),
         READER,
         ["msg_offset", "is_write"],
-        offset_block(),
+        offset_blocks(),
         {"covered_at": ("min", "committed_at")},
         descending=True,
     )

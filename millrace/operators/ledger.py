@@ -15,7 +15,7 @@ from millrace.functions.times import utc
 from millrace.model import PARTITION, READER
 from millrace.plans.catch_up import catch_up_join
 from millrace.plans.offset_sets import with_messages_below
-from millrace.plans.ordered import range_block, with_preceding
+from millrace.plans.ordered import range_blocks, with_preceding
 from millrace.session import checkpoint
 
 SEQUENCE = ["client_id", "kind", *PARTITION]
@@ -73,9 +73,9 @@ def compacted(ledger: DataFrame, cutoff: str | datetime) -> DataFrame:
 def rewinds(ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each entry below the one before it, the messages it exposes to replay, and the entry that made up for it."""
     entries = ledger.select("entry_id", *SEQUENCE, "msg_offset", "committed_at").distinct()
-    block = range_block(ledger, [*SEQUENCE, "entry_id"])
+    blocks = range_blocks(ledger, [*SEQUENCE, "entry_id"])
     steps_back = checkpoint(
-        with_preceding(entries, SEQUENCE, ["entry_id"], block, {"previous": ("max", "struct(entry_id, msg_offset)")})
+        with_preceding(entries, SEQUENCE, ["entry_id"], blocks, {"previous": ("max", "struct(entry_id, msg_offset)")})
         .where("msg_offset < previous.msg_offset")
         .selectExpr("entry_id", *SEQUENCE, "msg_offset", "previous.msg_offset AS previous_offset")
     )
@@ -84,7 +84,7 @@ def rewinds(ledger: DataFrame, log: DataFrame) -> DataFrame:
         entries,
         SEQUENCE,
         ["entry_id"],
-        block,
+        blocks,
         wanted="previous_offset",
         reached="msg_offset",
         answer=F.struct("entry_id", "committed_at"),
@@ -105,10 +105,11 @@ def confirmations(entries: DataFrame, timeout_seconds: int) -> DataFrame:
         entries.where("is_processed"),
         READER,
         order,
-        range_block(entries, [*READER, *order]),
+        range_blocks(entries, [*READER, *order]),
         wanted="msg_offset",
         reached="msg_offset",
         answer=F.col("committed_at"),
     )
     in_time = f"unix_micros(answer) - unix_micros(committed_at) <= {timeout_seconds * 1_000_000:d}L"
-    return matched.selectExpr("entry_id", *READER, "msg_offset", "committed_at", f"if({in_time}, answer, NULL) AS confirmed_at")
+    confirmed_at = f"if({in_time}, answer, NULL) AS confirmed_at"
+    return matched.selectExpr("entry_id", *READER, "msg_offset", "committed_at", confirmed_at)

@@ -100,7 +100,8 @@ def with_expiry(folders: DataFrame, cutoff: str | datetime) -> DataFrame:
 
     The hour alone is not enough, as a long run can file new data under the hour in which it began.
     """
-    return folders.withColumn("is_expired", F.coalesce(F.greatest("folder_hour", "last_modified") < utc(cutoff), F.lit(False)))
+    is_older = F.greatest("folder_hour", "last_modified") < utc(cutoff)
+    return folders.withColumn("is_expired", F.coalesce(is_older, F.lit(False)))
 
 
 def retention_totals(folders: DataFrame) -> DataFrame:

@@ -16,7 +16,7 @@ from millrace.functions.records import payload_bytes
 from millrace.functions.times import HOUR, each_hour, hour_number, hour_start, interval_no
 from millrace.model import BROKER, MESSAGE, PARTITION
 from millrace.plans.offset_sets import with_messages_below
-from millrace.plans.ordered import offset_block, with_position, with_preceding
+from millrace.plans.ordered import offset_blocks, with_position, with_preceding
 from millrace.session import checkpoint
 
 RECORD = ["client_id", *MESSAGE, "msg_key", "payload", "ts", *BROKER]
@@ -39,13 +39,15 @@ def read_partition(log: DataFrame, topic: str, partition_id: int, start_offset:
     rows = log.where((F.col("topic") == topic) & (F.col("partition_id") == partition_id))
     if start_offset is not None:
         rows = rows.where(F.col("msg_offset") >= start_offset)
-    placed = with_position(rows.distinct(), PARTITION, ["msg_offset"], offset_block())
+    placed = with_position(rows.distinct(), PARTITION, ["msg_offset"], offset_blocks())
     return placed.selectExpr(*log.columns, "position + 1 AS read_no")
 
 
 def partition_ranges(log: DataFrame) -> DataFrame:
     """Each partition's ``earliest_offset`` and ``log_end``, read from the coordinates alone."""
-    return log.groupBy(PARTITION).agg(F.expr("min(msg_offset) AS earliest_offset"), F.expr("max(msg_offset) + 1 AS log_end"))
+    return log.groupBy(PARTITION).agg(
+        F.expr("min(msg_offset) AS earliest_offset"), F.expr("max(msg_offset) + 1 AS log_end")
+    )
 
 
 def partition_contents(log: DataFrame) -> DataFrame:
@@ -68,7 +70,7 @@ def gaps(log: DataFrame) -> DataFrame:
         log.select(*MESSAGE, "ts").distinct(),
         PARTITION,
         ["msg_offset"],
-        offset_block(),
+        offset_blocks(),
         {"previous": ("max", "struct(msg_offset, ts)")},
     )
     return neighbours.where("msg_offset > previous.msg_offset + 1").selectExpr(
@@ -85,7 +87,7 @@ def late_for_their_hour(log: DataFrame) -> DataFrame:
     """Messages of an earlier hour than ``high_ts``, the latest time at any lower offset of their partition."""
     timed = log.where("ts IS NOT NULL").select(*MESSAGE, "ts").distinct()
     return (
-        with_preceding(timed, PARTITION, ["msg_offset"], offset_block(), {"high_ts": ("max", "ts")})
+        with_preceding(timed, PARTITION, ["msg_offset"], offset_blocks(), {"high_ts": ("max", "ts")})
         .withColumn("hours_late", interval_no("high_ts", HOUR) - interval_no("ts", HOUR))
         .where("hours_late > 0")
     )
@@ -104,7 +106,10 @@ def offsets_at_hours(log: DataFrame, first_hour: str | datetime, n_hours: int) -
             F.expr("max(msg_offset) AS last_offset"),
         )
         .groupBy(PARTITION)
-        .agg(F.expr("collect_list(struct(first_offset, first_ts, slot)) AS slots"), F.expr("max(last_offset) + 1 AS log_end"))
+        .agg(
+            F.expr("collect_list(struct(first_offset, first_ts, slot)) AS slots"),
+            F.expr("max(last_offset) + 1 AS log_end"),
+        )
         .withColumn("target", each_hour(first, n_hours))
         .withColumn("found", F.expr("array_min(filter(slots, s -> s.slot >= target))"))
         .select(
@@ -116,4 +121,4 @@ def offsets_at_hours(log: DataFrame, first_hour: str | datetime, n_hours: int) -
         )
     )
     counted = with_messages_below(checkpoint(starts), log, n_before="start_offset", n_messages="log_end")
-    return counted.selectExpr(*PARTITION, "target_ts", "start_offset", "found_ts", "n_messages - n_before AS n_to_replay")
+    return counted.selectExpr("* EXCEPT (log_end, n_before, n_messages)", "n_messages - n_before AS n_to_replay")

@@ -35,11 +35,12 @@ def parse(docs: DataFrame) -> DataFrame:
     The path is the authority. ``agrees`` tells whether the document names the same client and partition.
     """
     path_parts = node_path_parts()
+    status = "CASE WHEN kind IS NULL THEN 'foreign' WHEN msg_offset IS NULL THEN 'invalid' ELSE 'ok' END"
     agrees = "named_client <=> client_id AND named_topic <=> topic AND named_partition <=> partition_id"
     return (
         with_json_fields(docs, "doc")
         .withColumns({**path_parts, **document_parts()})
-        .selectExpr("*", "CASE WHEN kind IS NULL THEN 'foreign' WHEN msg_offset IS NULL THEN 'invalid' ELSE 'ok' END AS status")
+        .withColumn("status", F.expr(status))
         .selectExpr(
             *docs.columns,
             "status",
@@ -97,7 +98,8 @@ def merge_decisions(imported: DataFrame, ledger: DataFrame) -> DataFrame:
     A processed offset wins by being greater, a received one by being newer. ``doc`` is the imported entry.
     """
     source = imported.selectExpr(*SEQUENCE, "struct(*) AS doc")
-    target = current_entries(ledger.where(IS_OFFSET_KIND)).selectExpr(*SEQUENCE, "msg_offset AS ledger_offset", "committed_at")
+    current = current_entries(ledger.where(IS_OFFSET_KIND))
+    target = current.selectExpr(*SEQUENCE, "msg_offset AS ledger_offset", "committed_at")
     outcome = """CASE WHEN ledger_offset IS NULL THEN 'inserted'
         WHEN if(kind = 'processed', doc.msg_offset > ledger_offset, doc.committed_at > committed_at) THEN 'updated'
         ELSE 'kept' END"""

@@ -17,7 +17,8 @@ PADDING = " \t\r\n"
 
 def classify(log: DataFrame, routes: Names, *, with_events: bool = True, strict: bool = False) -> DataFrame:
     """Decode, and add ``reason``: ``null_payload``, ``corrupt`` or ``unrouted``, or null if the row can be archived."""
-    reason = F.when(F.expr("status <> 'ok'"), F.col("status")).when(~F.col("route").isin(topic_names(routes)), "unrouted")
+    is_listed = F.col("route").isin(topic_names(routes))
+    reason = F.when(F.expr("status <> 'ok'"), F.col("status")).when(~is_listed, "unrouted")
     return decode(log, with_events=with_events, strict=strict).withColumn("reason", reason).drop("status")
 
 
@@ -49,10 +50,9 @@ def unrouted_rows(log: DataFrame, topics: Names = EVENT_TOPICS) -> DataFrame:
 
 
 def route_flows(messages: DataFrame, routes: Names = EVENT_TOPICS) -> DataFrame:
-    """Per topic and route: whether its messages stay at ``home``, are ``moved`` or are ``dropped``, and their volume."""
-    disposition = (
-        F.when(F.expr("route = topic"), "home").when(F.col("route").isin(topic_names(routes)), "moved").otherwise("dropped")
-    )
+    """The volume per topic and route, and whether it stays at ``home``, is ``moved`` or is ``dropped``."""
+    is_listed = F.col("route").isin(topic_names(routes))
+    disposition = F.when(F.expr("route = topic"), "home").when(is_listed, "moved").otherwise("dropped")
     return messages.groupBy("topic", "route").agg(
         disposition.alias("disposition"),
         F.expr("count(*) AS n_messages"),

@@ -23,7 +23,7 @@ from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import processed_offsets
 from millrace.operators.subscriptions import with_readers
 from millrace.plans.lookup import broadcast_if_small
-from millrace.plans.ordered import offset_block, with_preceding
+from millrace.plans.ordered import offset_block, offset_blocks, with_preceding
 from millrace.session import checkpoint
 
 # The helpers travel with the task, so executors do not need this package installed.
@@ -41,17 +41,16 @@ _PIECE = f"{_NODE}, slice_no bigint, first_offset bigint, last_offset bigint, n_
 def next_slices(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each reader's unprocessed messages that fit one fetch. An oversized first message goes alone."""
     pending = (
-        with_readers(log.select(*MESSAGE, payload_bytes()), subscriptions.where("fetch_size_bytes > 0"))
+        with_readers(log.select(*MESSAGE, payload_bytes()).distinct(), subscriptions.where("fetch_size_bytes > 0"))
         .join(broadcast_if_small(processed_offsets(ledger)), READER, "left")
         .where("processed_offset IS NULL OR msg_offset > processed_offset")
         .select("client_id", *MESSAGE, "payload_bytes", "fetch_size_bytes")
-        .distinct()
     )
     running = with_preceding(
         pending,
         [*READER, "fetch_size_bytes"],
         ["msg_offset"],
-        offset_block(),
+        offset_blocks(),
         {"bytes_before": ("sum", "payload_bytes"), "n_before": ("sum", "1L")},
         keep_blocks="coalesce(bytes_before, 0) <= fetch_size_bytes",
     )
@@ -68,13 +67,14 @@ def _ends_and_successors(block) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _identity(row, node: int) -> dict:
-    return {"fetch_size_bytes": row.fetch_size_bytes, "topic": row.topic, "partition_id": row.partition_id, "node": node}
+    return {**{name: getattr(row, name) for name in _CHAIN}, "node": node}
 
 
 def _summary(row, node: int, total: int, limits, rooms, opened) -> dict:
-    """Step ``i`` applies if ``limits[i]`` is the first above the room on entry. Steps no room can select are left out."""
+    """Step ``i`` applies if ``limits[i]`` is the first above the room on entry. Unreachable steps are left out."""
     steps = np.flatnonzero((np.diff(limits, prepend=-1) > 0) & (np.append(0, limits[:-1]) <= row.fetch_size_bytes))
-    return {**_identity(row, node), "total": total, "limits": limits[steps], "rooms": rooms[steps], "opened": opened[steps]}
+    function = {"limits": limits[steps], "rooms": rooms[steps], "opened": opened[steps]}
+    return {**_identity(row, node), "total": total, **function}
 
 
 def _pass_through(summary, room):

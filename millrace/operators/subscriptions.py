@@ -60,7 +60,8 @@ def with_readers(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def numbered_partitions(listed: DataFrame) -> DataFrame:
     """Each row once for each ``partition_id`` below its ``partition_count``."""
-    return listed.where("partition_count > 0").selectExpr("*", "explode(sequence(0L, partition_count - 1L)) AS partition_id")
+    numbers = "explode(sequence(0L, partition_count - 1L)) AS partition_id"
+    return listed.where("partition_count > 0").selectExpr("*", numbers)
 
 
 def assignment_status(subscriptions: DataFrame, log: DataFrame) -> DataFrame:

@@ -30,9 +30,12 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HARMONICS = 2
 # Scales a median absolute deviation to the standard deviation of normal noise.
 MAD_TO_SIGMA = 1.4826
-# The log is taken to begin and end where an hour has this share of a typical hour's messages.
+# The log covers the days, and begins and ends at the hours, that have this share of a typical one's messages.
+# Others hold only the messages of stray clocks, and are not outages.
 BUSY_SHARE = 0.1
 
+_OVER_PARTITION = f"OVER (PARTITION BY {', '.join(PARTITION)})"
+
 
 def _daily_rhythm(hour_no: np.ndarray, counts: np.ndarray, is_training: np.ndarray) -> np.ndarray:
     """Expected counts: daily harmonics fitted to the training hours, with spikes and outages weighted down.
@@ -52,13 +55,14 @@ def _daily_rhythm(hour_no: np.ndarray, counts: np.ndarray, is_training: np.ndarr
     return np.maximum(waves @ shape, 0) ** 2
 
 
-def _with_expected_messages(hourly: DataFrame, keys: Sequence[str], train_before: int) -> DataFrame:
+def _with_expected_messages(hourly: DataFrame, keys: Sequence[str], train_before: float = np.inf) -> DataFrame:
     def fit(series: pd.DataFrame) -> pd.DataFrame:
         series = series.sort_values("hour_no")
-        hour_no = series["hour_no"].to_numpy()
-        return series.assign(expected_messages=_daily_rhythm(hour_no, series["n_messages"].to_numpy(), hour_no < train_before))
+        hour_no, counts = series["hour_no"].to_numpy(), series["n_messages"].to_numpy()
+        return series.assign(expected_messages=_daily_rhythm(hour_no, counts, hour_no < train_before))
 
-    return hourly.groupBy(*keys).applyInPandas(fit, StructType([*hourly.schema, StructField("expected_messages", DoubleType())]))
+    schema = StructType([*hourly.schema, StructField("expected_messages", DoubleType())])
+    return hourly.groupBy(*keys).applyInPandas(fit, schema)
 
 
 def forecast(
@@ -76,9 +80,10 @@ def forecast(
         .groupBy("topic", "hour_no")
         .agg(F.expr("coalesce(sum(bit_count(bits)), 0) AS n_messages"))
     )
+    training_mean = f"avg(if(hour_no < {cutoff}, n_messages, NULL)) OVER (PARTITION BY topic)"
     return (
         _with_expected_messages(hourly, ["topic"], cutoff)
-        .selectExpr("*", f"avg(if(hour_no < {cutoff}, n_messages, NULL)) OVER (PARTITION BY topic) AS baseline_messages")
+        .selectExpr("*", f"{training_mean} AS baseline_messages")
         .where(f"hour_no >= {cutoff}")
         .select(
             "topic",
@@ -90,69 +95,83 @@ def forecast(
     )
 
 
-def _busy_period(hourly: DataFrame, max_days: int) -> tuple[int, int]:
-    """The first hour and the length of the period that the log covers, ignoring the hours of stray clocks."""
-    totals = hourly.groupBy("hour_no").agg(F.expr("sum(n_messages) AS n"))
-    typical = totals.selectExpr("percentile(n, 0.5, n)").scalar()
-    first, last = totals.where(F.col("n") >= BUSY_SHARE * typical).selectExpr("min(hour_no)", "max(hour_no)").first()
-    if last is None:
-        return 0, 1
-    n_hours = min(last - first + 1, 24 * max_days)
-    return last - n_hours + 1, n_hours
+def _busy(hourly: DataFrame, period: str) -> DataFrame:
+    """The values of column ``period`` that hold a fair share of the messages of a typical one."""
+    totals = hourly.groupBy(period).agg(F.expr("sum(n_messages) AS n"))
+    return totals.where(F.col("n") >= BUSY_SHARE * totals.selectExpr("percentile(n, 0.5, n)").scalar()).select(period)
+
+
+def _volume_deviations(hourly: DataFrame) -> DataFrame:
+    """Each partition's messages against its daily rhythm, in all hours that the log covers, silent ones too."""
+    dated = hourly.withColumn("day_no", F.expr("floor(hour_no / 24)"))
+    busy_hours = _busy(dated.join(_busy(dated, "day_no"), "day_no"), "hour_no")
+    whole_days = "flatten(transform(collect_set(floor(hour_no / 24)), day -> sequence(24 * day, 24 * day + 23)))"
+    span = busy_hours.selectExpr(f"{whole_days} AS hours", "min(hour_no) AS first", "max(hour_no) AS last")
+    (covered,) = span.selectExpr("filter(hours, hour -> hour >= first AND hour <= last)").first()
+    grid = hourly.select(PARTITION).distinct().withColumn("hour_no", F.explode(F.lit(np.array(covered, np.int64))))
+    counts = grid.join(hourly.select(*grid.columns, "n_messages"), grid.columns, "left").fillna(0)
+    return _with_expected_messages(counts, PARTITION).selectExpr(
+        *grid.columns,
+        "'messages' AS metric",
+        "double(n_messages) AS observed",
+        "expected_messages AS expected",
+        "2 * (sqrt(n_messages + 0.375) - sqrt(expected_messages + 0.375)) AS deviation",
+    )
 
 
-def _partition_hours(log: DataFrame, fetches: DataFrame, max_days: int) -> DataFrame:
-    """Messages, expected messages, payload size and fetch errors per partition and hour, silent hours included."""
-    messages = checkpoint(
-        log.where("ts IS NOT NULL")
-        .select(*MESSAGE, interval_no("ts", HOUR).alias("hour_no"), payload_bytes())
-        .distinct()
-        .groupBy(*PARTITION, "hour_no")
-        .agg(
-            F.expr("count(*) AS n_messages"),
-            F.expr("count(ln(payload_bytes)) AS n_sized"),
-            F.expr("avg(ln(payload_bytes)) AS log_size"),
-        )
+def _size_deviations(hourly: DataFrame) -> DataFrame:
+    """The geometric mean of each hour's payload sizes against the partition's median hour."""
+    usual = f"median(log_size) {_OVER_PARTITION}"
+    return hourly.where("n_sized > 0").selectExpr(
+        *PARTITION,
+        "hour_no",
+        "'payload_bytes' AS metric",
+        "exp(log_size) AS observed",
+        f"exp({usual}) AS expected",
+        f"sqrt(n_sized) * (log_size - {usual}) AS deviation",
     )
-    answers = (
+
+
+def _error_deviations(fetches: DataFrame) -> DataFrame:
+    """The share of each hour's fetches that failed against the partition's overall share."""
+    return (
         fetches.select("fetch_id", *PARTITION, interval_no("fetched_at", HOUR).alias("hour_no"), "error_code")
         .distinct()
         .groupBy(*PARTITION, "hour_no")
-        .agg(F.expr("count(*) AS n_fetches"), F.expr("avg(int(error_code <> 0)) AS error_rate"))
-    )
-    first, n_hours = _busy_period(messages, max_days)
-    grid = messages.select(PARTITION).distinct().withColumn("hour_no", each_hour(first, n_hours))
-    hourly = (
-        grid.join(messages, grid.columns, "left")
-        .join(answers, grid.columns, "left")
-        .fillna(0, ["n_messages", "n_sized", "n_fetches"])
+        .agg(F.expr("count(*) AS n"), F.expr("avg(int(error_code <> 0)) AS observed"))
+        .selectExpr("*", f"sum(observed * n) {_OVER_PARTITION} / sum(n) {_OVER_PARTITION} AS expected")
+        .selectExpr(
+            "* EXCEPT (n)",
+            "'error_rate' AS metric",
+            "2 * sqrt(n) * (asin(sqrt(observed)) - asin(sqrt(expected))) AS deviation",
+        )
     )
-    return _with_expected_messages(hourly, PARTITION, first + n_hours)
 
 
-def anomaly_scores(log: DataFrame, fetches: DataFrame, threshold: float = 4.0, max_days: int = 28) -> DataFrame:
+def anomaly_scores(log: DataFrame, fetches: DataFrame, threshold: float = 4.0) -> DataFrame:
     """Score each partition's hours on ``messages``, typical ``payload_bytes`` and fetch ``error_rate``.
 
     Each metric is compared with the partition's own norm, on a scale on which chance gives deviations of
     about 1 however many rows the hour has. ``score`` is that deviation over the partition's usual one; it is
-    negative below the norm.
+    negative below the norm. Unusually few errors are no anomaly.
     """
-    partition = f"OVER (PARTITION BY {', '.join(PARTITION)})"
-    norms = _partition_hours(log, fetches, max_days).selectExpr(
-        "*",
-        f"median(log_size) {partition} AS usual_log_size",
-        f"try_divide(sum(error_rate * n_fetches) {partition}, sum(n_fetches) {partition}) AS usual_error_rate",
+    hourly = checkpoint(
+        log.where("ts IS NOT NULL")
+        .select(*MESSAGE, interval_no("ts", HOUR).alias("hour_no"), payload_bytes())
+        .distinct()
+        .groupBy(*PARTITION, "hour_no")
+        .agg(
+            F.expr("count(*) AS n_messages"),
+            F.expr("count(ln(payload_bytes)) AS n_sized"),
+            F.expr("avg(ln(payload_bytes)) AS log_size"),
+        )
     )
-    metrics = """stack(3,
-        'messages', double(n_messages), expected_messages, 2 * (sqrt(n_messages + 0.375) - sqrt(expected_messages + 0.375)),
-        'payload_bytes', exp(log_size), exp(usual_log_size), sqrt(n_sized) * (log_size - usual_log_size),
-        'error_rate', error_rate, usual_error_rate,
-            2 * sqrt(n_fetches) * (asin(sqrt(error_rate)) - asin(sqrt(least(usual_error_rate, 1))))
-        ) AS (metric, observed, expected, deviation)"""
-    spread = f"greatest({MAD_TO_SIGMA} * median(abs(deviation)) OVER (PARTITION BY {', '.join(PARTITION)}, metric), 1)"
+    usual = f"{MAD_TO_SIGMA} * median(abs(deviation)) OVER (PARTITION BY {', '.join(PARTITION)}, metric)"
     return (
-        norms.select(*PARTITION, hour_start("hour_no").alias("hour_start"), F.expr(metrics))
-        .where("deviation IS NOT NULL")
-        .selectExpr("* EXCEPT (deviation)", f"deviation / {spread} AS score")
+        _volume_deviations(hourly)
+        .unionByName(_size_deviations(hourly))
+        .unionByName(_error_deviations(fetches))
+        .withColumns({"hour_start": hour_start("hour_no"), "score": F.expr(f"deviation / greatest({usual}, 1)")})
+        .select(*PARTITION, "hour_start", "metric", "observed", "expected", "score")
         .withColumn("is_anomaly", F.expr("if(metric = 'error_rate', score, abs(score))") >= threshold)
     )

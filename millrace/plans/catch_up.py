@@ -19,6 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
+from millrace.plans.ordered import Blocks
+
 # The sweep travels with the task, so executors do not need this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
@@ -45,7 +47,7 @@ def catch_up_join(
     progress: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Blocks,
     *,
     wanted: str,
     reached: str,
@@ -53,11 +55,11 @@ def catch_up_join(
 ) -> DataFrame:
     """Add ``answer`` of the first later ``progress`` row with ``reached`` at or above ``wanted``, else null.
 
-    Both sides have ``keys`` and ``order``, and ``block`` is a ``range_block`` over these, keys first.
+    Both sides have ``keys`` and ``order``, and ``blocks`` are ``range_blocks`` over these, keys first.
     """
-    asks = waiting.withColumns({"_block": block, "_wanted": F.col(wanted)})
-    offers = progress.select(*keys, *order, block.alias("_block"), F.col(reached).alias("_reached"), answer.alias("answer"))
-    rows = asks.unionByName(offers, allowMissingColumns=True)
+    asks = waiting.withColumn("_wanted", F.col(wanted))
+    steps = progress.select(*keys, *order, F.col(reached).alias("_reached"), answer.alias("answer"))
+    rows = blocks(asks.unionByName(steps, allowMissingColumns=True))
     schema = StructType([StructField(field.name, field.dataType) for field in rows.schema])
     result_schema = to_arrow_schema(schema)
     offers = rows.where("_reached IS NOT NULL")

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millrace.model import PARTITION
-from millrace.plans.ordered import offset_block, with_preceding
+from millrace.plans.ordered import offset_blocks, with_preceding
 
 
 def word_of(offset: str = "msg_offset") -> str:
@@ -67,7 +67,7 @@ def with_messages_below(probes: DataFrame, log: DataFrame, **offsets: str) -> Da
         merge_sets(held.unionByName(probed)),
         PARTITION,
         ["word"],
-        offset_block("word"),
+        offset_blocks("word"),
         {"_before": ("sum", "bit_count(bits)")},
     )
     for name, offset in offsets.items():

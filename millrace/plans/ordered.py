@@ -7,7 +7,7 @@ supplies what came before.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,44 +19,51 @@ OFFSET_BLOCK_BITS = 16
 RANGE_BLOCK_ROWS = 100_000
 MAX_RANGE_BLOCKS = 1 << 16
 
+# Adds the column ``_block``, which never falls as the order of the rows rises.
+Blocks = Callable[[DataFrame], DataFrame]
+
 _COMBINE = {"sum": "coalesce({}, 0) + coalesce({}, 0)", "min": "least({}, {})", "max": "greatest({}, {})"}
 
 
 def offset_block(offset: str = "msg_offset") -> Column:
-    """Blocks for an order by offset. Offsets are unique, so a block holds at most 65,536 messages."""
+    """An offset's block. Offsets are unique in a partition, so a block holds at most 65,536 of its messages."""
     return F.expr(f"shiftright({offset}, {OFFSET_BLOCK_BITS})")
 
 
-def count_below(sorted_array: Column, value: Column, max_size: int) -> Column:
-    """How many elements of a sorted array of at most ``max_size`` are less than ``value``, by bisection."""
-    steps = ", ".join(str(1 << power) for power in reversed(range(max(max_size, 1).bit_length())))
-    return F.aggregate(
-        F.expr(f"array({steps})"),
-        F.lit(0),
-        lambda count, step: F.when(F.try_element_at(sorted_array, count + step) < value, count + step).otherwise(count),
-    )
+def offset_blocks(offset: str = "msg_offset") -> Blocks:
+    """Blocks for an order by a dense integer, such as the offset."""
+    return lambda rows: rows.withColumn("_block", offset_block(offset))
 
 
-def range_block(rows: DataFrame, order: Sequence[str]) -> Column:
+def range_blocks(population: DataFrame, order: Sequence[str]) -> Blocks:
     """Blocks of about equal size for any order, such as sparse ids, times or paths.
 
-    The cut points are drawn from ``rows`` now, about ``MAX_RANGE_BLOCKS`` at most, and become a literal, so
-    a recomputed task cuts as the lost one did. They affect only the balance of the work, never its result.
+    About ``MAX_RANGE_BLOCKS`` cut points at most are drawn from ``population`` now. They become literals, so a
+    recomputed task cuts as the lost one did. They affect only the balance of the work, never its result.
     """
-    total = max(rows.count(), 1)
-    n_blocks = min(max(4 * shuffle_partitions(rows.sparkSession), total // RANGE_BLOCK_ROWS), MAX_RANGE_BLOCKS)
-    place = F.struct(*order)
-    drawn = rows.select(place.alias("cut")).sample(min(1.0, n_blocks / total), seed=1)
-    text, n_cuts = drawn.selectExpr("to_json(collect_set(cut))", "count(*)").first()
-    cuts = F.sort_array(F.from_json(F.lit(text), ArrayType(drawn.schema["cut"].dataType)))
-    return count_below(cuts, place, n_cuts)
+    total = max(population.count(), 1)
+    n_blocks = min(max(4 * shuffle_partitions(population.sparkSession), total // RANGE_BLOCK_ROWS), MAX_RANGE_BLOCKS)
+    drawn = population.select(F.struct(*order).alias("cut")).sample(min(1.0, n_blocks / total), seed=1)
+    (cuts,) = drawn.selectExpr("transform(sort_array(collect_set(cut)), cut -> to_json(cut))").first()
+    cuts_type = ArrayType(drawn.schema["cut"].dataType)
+
+    def bisect(rows: DataFrame) -> DataFrame:
+        # One projection per step keeps the search in generated code. Each holds only the cuts it can probe.
+        rows = rows.withColumns({"_place": F.struct(*order), "_block": F.lit(0)})
+        for power in reversed(range(len(cuts).bit_length())):
+            probes = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 * 2**power])}]"), cuts_type)
+            is_above = F.coalesce(F.get(probes, "_block") < F.col("_place"), F.lit(False))
+            rows = rows.withColumn("_block", F.expr("2 * _block") + is_above.cast("int"))
+        return rows.drop("_place")
+
+    return bisect
 
 
 def with_preceding(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    block: Column,
+    blocks: Blocks,
     folds: Mapping[str, tuple[str, str]],
     *,
     descending: bool = False,
@@ -65,7 +72,7 @@ def with_preceding(
     """Add aggregates over all rows that strictly precede a row in the sequence of its ``keys``.
 
     ``folds`` maps each new column to ``sum``, ``min`` or ``max`` and the SQL to aggregate. Over no rows a sum
-    is 0 and the others are null. ``block`` must never fall as ``order`` rises, and ``keys`` must not be null.
+    is 0 and the others are null. ``keys`` must not be null.
     ``keep_blocks`` is a condition on the keys and on the aggregates at the start of a block; rows of blocks
     that fail it are left out before they are sorted.
     """
@@ -78,8 +85,8 @@ def with_preceding(
         )
 
     in_block = [*keys, "_block"]
-    blocks = rows.withColumn("_block", block)
-    totals = blocks.groupBy(in_block).agg(*[F.expr(f"{how}({sql}) AS {name}") for name, (how, sql) in folds.items()])
+    placed = blocks(rows)
+    totals = placed.groupBy(in_block).agg(*[F.expr(f"{how}({sql}) AS {name}") for name, (how, sql) in folds.items()])
     carried = totals.selectExpr(
         *in_block, *[f"{how}({name}) {before(keys, ['_block'])} AS {name}" for name, (how, _) in folds.items()]
     )
@@ -89,9 +96,9 @@ def with_preceding(
         _COMBINE[how].format(name, f"{how}({sql}) {before(in_block, order)}") + f" AS {name}"
         for name, (how, sql) in folds.items()
     ]
-    return blocks.join(carried, in_block).selectExpr(*rows.columns, *running)
+    return placed.join(carried, in_block).selectExpr(*rows.columns, *running)
 
 
-def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+def with_position(rows: DataFrame, keys: Sequence[str], order: Sequence[str], blocks: Blocks) -> DataFrame:
     """Add ``position``: each row's place in the sequence of its ``keys``, from 0 and without holes."""
-    return with_preceding(rows, keys, order, block, {"position": ("sum", "1L")})
+    return with_preceding(rows, keys, order, blocks, {"position": ("sum", "1L")})

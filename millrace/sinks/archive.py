@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.archive_paths import SUCCESS_MARKER, Layout, decoded_uri, hour_path, route_folder
+from millrace.plans.lookup import hold_if_small
 from millrace.sinks.files import Folder
 from millrace.sinks.store import Store, Table, Transaction, new_label
 from millrace.sources.avro import avro_writer, read_avro
@@ -90,6 +91,7 @@ class Archive:
         self.layout = layout
         self.folder = Folder(spark, location)
         self.store = Store(spark, self.folder / "_tables")
+        self._written_here: dict[str, list[str]] = {}
 
     def as_paths(self, names: list[str]) -> DataFrame:
         """Folder names relative to the location, as a column ``folder_path``."""
@@ -108,6 +110,18 @@ class Archive:
         self.folder.remove_own(batch.staging)
         on_step("marked")
 
+    def replace_output(self, job: str, envelopes: DataFrame) -> None:
+        """Archive ``envelopes`` in place of whatever ``job`` wrote before. Other jobs' folders are untouched.
+
+        The replaced folders are retired. If this very object wrote them, they are also removed.
+        """
+        with self.batch(job) as batch:
+            if self.store.parts(FOLDERS):
+                batch.retire(self.folders().where(F.col("job") == job))
+            batch.write(envelopes)
+        _for_each(self.folder.remove_own, self._written_here.get(job, []))
+        self._written_here[job] = batch.placed
+
     def recover(self) -> None:
         """Settle the batches that a stop interrupted: mark those that were committed, and retire the others."""
         for name in self.folder.children(_STAGING):
@@ -134,18 +148,19 @@ class Archive:
         """The rows whose ``folder_path`` this archive has not retired."""
         return folders.join(self.retired(), "folder_path", "left_anti") if self.store.parts(RETIRED) else folders
 
-    def _with_route_and_label(self, rows: DataFrame) -> DataFrame:
-        parts = {"route": self.layout.route("folder_path"), "hour_label": self.layout.hour_label("folder_path")}
-        return rows.withColumns(parts).withColumn("route", decoded_uri("route"))
-
     def folders(self) -> DataFrame:
         """The manifest: ``folder_path``, ``job``, ``route`` and ``hour_label`` of each folder that readers see."""
-        return self._with_route_and_label(self.unretired(self.store.read(FOLDERS)))
+        parts = {"route": self.layout.route("folder_path"), "hour_label": self.layout.hour_label("folder_path")}
+        return self.unretired(self.store.read(FOLDERS)).withColumns(parts).withColumn("route", decoded_uri("route"))
 
     def read(self, where: Column | str = "true") -> DataFrame:
-        """The envelopes of the folders whose manifest rows meet the condition. No other folder is opened."""
-        chosen = self.folders().where(where).select("folder_path").toArrow()["folder_path"].to_pylist()
-        envelopes = read_avro(self.spark, [self.folder / path.removeprefix(f"{self.layout.root}/") for path in chosen])
-        file_path = F.concat(F.lit(self.layout.root), F.expr(f"substr(uri, {len(self.folder.root) + 1})"))
-        located = envelopes.select(file_path.alias("file_path"), "event_type", "events")
-        return self._with_route_and_label(located.withColumn("folder_path", self.layout.folder("file_path")))
+        """The envelopes of the folders whose manifest rows meet the condition, with that row and a file ``uri``.
+
+        Only those folders are handed to the scan, so no other is listed or opened.
+        """
+        location = F.concat(F.lit(self.folder.root), F.expr(f"substr(folder_path, {len(self.layout.root) + 1})"))
+        chosen = hold_if_small(self.folders().where(where).withColumn("location", location))
+        envelopes = read_avro(self.spark, chosen.select("location").toArrow()["location"].to_pylist())
+        in_folder = F.expr("substring_index(uri, '/' || file_name, 1) AS location")
+        located = envelopes.select("uri", "event_type", "events", in_folder)
+        return located.join(chosen, "location", "left").drop("location")

@@ -1,8 +1,8 @@
-"""Batch writes to an archive that can be repeated: backfills, compaction and refiling."""
+"""Batch writes to an archive that can be repeated: recovery of lost messages, compaction and refiling."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from millrace.functions.times import hour_label
 from millrace.operators.routing import routed_rows
 from millrace.session import cached, shuffle_partitions
-from millrace.sinks.archive import FOLDERS, Archive
+from millrace.sinks.archive import Archive
 from millrace.sinks.seen import SEEN_MESSAGES
 from millrace.sinks.store import Table
 
@@ -26,14 +26,6 @@ MOVES = Table("moves", "folder_path string, old_hour timestamp, new_hour timesta
 FolderReader = Callable[[DataFrame], DataFrame]
 
 
-def replace_output(archive: Archive, job: str, envelopes: DataFrame) -> None:
-    """Archive ``envelopes`` in place of whatever ``job`` wrote before. Other jobs' folders are untouched."""
-    with archive.batch(job) as batch:
-        if archive.store.parts(FOLDERS):
-            batch.retire(archive.folders().where(F.col("job") == job))
-        batch.write(envelopes)
-
-
 def recover_messages(archive: Archive, lost: DataFrame, topics: Names) -> None:
     """Archive the routed ones among log rows that have a ``cause``, except those the archive already has."""
     envelopes = routed_rows(SEEN_MESSAGES.unseen(archive.store, lost), topics, with_events=True)

@@ -65,10 +65,10 @@ def read_rows(spark: SparkSession, location: str, root: str = ARCHIVE_ROOT) -> D
     uri = Folder(spark, location).root
     rows = read_avro(spark, [uri], recursiveFileLookup="true", pathGlobFilter="*.avro").select(
         F.concat(F.lit(root), F.expr(f"substr(uri, {len(uri) + 1})")).alias("file_path"),
-        "split_start",
+        F.expr("split_start AS _block"),
         F.monotonically_increasing_id().alias("read_order"),
         "event_type",
         "events",
     )
-    placed = with_position(rows, ["file_path"], ["read_order"], F.col("split_start"))
+    placed = with_position(rows, ["file_path"], ["read_order"], blocks=lambda by_split: by_split)
     return placed.selectExpr("file_path", "position AS row_no", "event_type", "events AS event_list")

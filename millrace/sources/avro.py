@@ -28,12 +28,13 @@ def avro_writer(envelopes: DataFrame, *partition_by: str) -> DataFrameWriter:
 
 
 def read_avro(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
-    """``event_type`` and ``events`` of each envelope, with its file's ``uri`` and the ``split_start`` it lies behind."""
+    """``event_type`` and ``events`` of each envelope, with ``uri``, ``file_name`` and ``split_start`` of its source."""
     reader = spark.read.format(AVRO_FORMAT).schema(f"eventType string, value {_VALUE_TYPE}")
     records = reader.options(avroSchema=AVRO_SCHEMA, **options).load(paths)
     return records.select(
         F.expr("eventType AS event_type"),
         F.expr(f"cast(value AS {EVENTS_TYPE}) AS events"),
         decoded_uri("_metadata.file_path").alias("uri"),
+        "_metadata.file_name",
         F.expr("_metadata.file_block_start AS split_start"),
     )

@@ -13,7 +13,7 @@ from millrace.operators.envelopes import decode
 from millrace.operators.fetches import delivering, delivery_count
 from millrace.operators.routing import routed_rows
 from millrace.operators.subscriptions import select_partitions, with_readers
-from millrace.plans.ordered import offset_block, with_preceding
+from millrace.plans.ordered import offset_blocks, with_preceding
 from millrace.sinks.seen import SEEN_FETCHES, SEEN_MESSAGES
 from millrace.sinks.store import Store, Table, merge_by
 from millrace.sources.tables import LIVE, Pace
@@ -90,9 +90,13 @@ def client_arrivals(log: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 def follow_arrivals(log: DataFrame, subscriptions: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
     """Keep in ``ARRIVALS`` how much reaches each client from each partition, duplicates included."""
-    arrivals = client_arrivals(log.select(*MESSAGE, payload_bytes()), subscriptions)
-    counted = arrivals.selectExpr(*READER, "1L AS n_records", "payload_bytes", "msg_offset AS max_offset")
-    return maintain(counted, store, pace, lambda batch: {ARRIVALS: batch})
+
+    def changes(batch: DataFrame) -> dict[Table, DataFrame]:
+        per_partition = merge_by(PARTITION, n_records="sum", payload_bytes="sum", max_offset="max")
+        return {ARRIVALS: client_arrivals(per_partition(batch), subscriptions)}
+
+    rows = log.select(*PARTITION, F.expr("1L AS n_records"), payload_bytes(), F.expr("msg_offset AS max_offset"))
+    return maintain(rows, store, pace, changes)
 
 
 def follow_previews(log: DataFrame, store: Store, pace: Pace = LIVE) -> StreamingQuery:
@@ -184,7 +188,7 @@ def activity_spans(store: Store) -> DataFrame:
     """``ACTIVE_SLOTS`` joined into spans wherever no more than ``SILENCE_SECONDS`` lie between two of them."""
 
     def with_latest(slots: DataFrame, name: str, value: str) -> DataFrame:
-        return with_preceding(slots, PARTITION, ["slot"], offset_block("slot"), {name: ("max", value)})
+        return with_preceding(slots, PARTITION, ["slot"], offset_blocks("slot"), {name: ("max", value)})
 
     opens = f"coalesce(unix_micros(span_start) - unix_micros(last_end) > {SILENCE_SECONDS * 1_000_000}, true)"
     slots = with_latest(store.read(ACTIVE_SLOTS), "last_end", "span_end")

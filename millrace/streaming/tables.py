@@ -18,7 +18,7 @@ def _first_per_send(sends: DataFrame) -> DataFrame:
     message = [name for name in sends.columns if name not in ("last_offset", "n_messages")]
     content = F.expr("coalesce(unhex(sha2(payload, 256)), binary(string(msg_offset)))")
     return (
-        sends.groupBy(*PARTITION, "msg_key", "ts", content)
+        sends.groupBy(content, *PARTITION, "msg_key", "ts")
         .agg(
             F.min_by(F.struct(*message), "msg_offset").alias("first"),
             F.expr("max(last_offset) AS last_offset"),
@@ -30,7 +30,7 @@ def _first_per_send(sends: DataFrame) -> DataFrame:
 
 def _latest_per_key(messages: DataFrame) -> DataFrame:
     latest = F.max_by(F.struct(*messages.columns), "msg_offset").alias("latest")
-    return messages.groupBy(*PARTITION, "msg_key").agg(latest).select("latest.*")
+    return messages.groupBy("msg_key", *PARTITION).agg(latest).select("latest.*")
 
 
 MESSAGES = Table("messages", SCHEMAS["message_log"])

@@ -30,7 +30,7 @@ PARTITIONS = {
     ("profile-update", 0): 0,
 }
 CLIENTS = ["archiver", "archiver", "indexer", "team:metrics", 'quo"te é']
-ROUTES = [*EVENT_TOPICS[::2] * 5, "", " View-Event\t", "PURCHASE-EVENT\r\n", "basKet-event", "purchase-event2"]
+ROUTES = [*EVENT_TOPICS[::2] * 5, "", " View-Event\t", "PURCHASE-EVENT\r\n", "bas\u212aet-event", "purchase-event2"]
 TEXTS = [
     '{"id":1,"id":"again","ok":true}',
     ' {"price":1.50,"tags":[1],"more":{"x":null},"none":null,"big":1e400} \n',
@@ -184,13 +184,15 @@ class Shop:
         for folder in self.folders:
             for name in ["part-0.avro", "part-1.avro", "_hidden.avro", "deep/part-0.avro"]:
                 for row_no in range(self.pick([0, 2, 12])):
-                    events = self.inner_events()[:1] + self.pick([[], [], [], [None], [(None, "")], [("", "é" * 9_000)]])
+                    last = self.pick([[], [], [], [None], [(None, "")], [("", "é" * 9_000)]])
+                    events = self.inner_events()[:1] + last
                     yield f"{folder}/{name}", row_no, self.pick(["view-event", "view-event", "", "other"]), events
 
     def events(self):
         for _ in range(150):
             user, event_type = self.pick([None, -3, -2, 0, 1, 7]), self.pick([None, "tap", "tap", "", "é"])
-            yield self.pick([1] * 10 + list(range(20))), user, event_type, self.pick([None, None, "￿", *TEXTS[-5:]])
+            props = self.pick([None, None, "\uffff", "\U0001f600", *TEXTS[-5:]])
+            yield self.pick([1] * 10 + list(range(20))), user, event_type, props
 
 
 def write_awkward_tables(data_dir: Path, seed: int = 1) -> str:

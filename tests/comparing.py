@@ -23,10 +23,13 @@ class Database:
             if path.exists():
                 self._db.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
 
+    def run(self, statement: str) -> pa.Table:
+        return pa.table(self._db.sql(statement))
+
     def query(self, sql: str) -> pa.Table:
         for name, definition in terms_of(sql).items():
             self._db.execute(f"CREATE TABLE IF NOT EXISTS {name} AS {definition}")
-        return pa.table(self._db.sql(sql))
+        return self.run(sql)
 
     def expected(self, job: str) -> pa.Table:
         return self.query(QUERIES[job])

@@ -52,7 +52,8 @@ def listed(tmp_path) -> str:
     ]
     add_file(tmp_path / "in", "archive_files", files)
     add_file(tmp_path / "in", "archive_rows", rows)
-    add_file(tmp_path / "in", "batch_records", [(f"{HOUR}/b", "archiver", "view-event", 0, 1, None, None, at(hours=2.5))])
+    record = (f"{HOUR}/b", "archiver", "view-event", 0, 1, None, None, at(hours=2.5))
+    add_file(tmp_path / "in", "batch_records", [record])
     return str(tmp_path / "in")
 
 
@@ -89,7 +90,8 @@ def test_markers_that_a_stop_left_unwritten_are_made_up_for(spark, tmp_path, mon
 
 def test_rows_of_a_file_that_is_read_in_several_splits_keep_their_places(spark, tmp_path):
     events = "array(struct(sha2(string(id), 256) AS event_type, string(id) AS msg)) AS events"
-    avro_writer(spark.range(150_000, numPartitions=1).selectExpr("'r' AS event_type", events)).save(str(tmp_path / "big"))
+    envelopes = spark.range(150_000, numPartitions=1).selectExpr("'r' AS event_type", events)
+    avro_writer(envelopes).save(str(tmp_path / "big"))
     assert next(tmp_path.glob("big/*.avro")).stat().st_size > 8 << 20
     rows = read_rows(spark, str(tmp_path))
     assert rows_of(rows, "count(*)", "count_if(string(row_no) = event_list[0].msg)") == [(150_000, 150_000)]
@@ -97,13 +99,14 @@ def test_rows_of_a_file_that_is_read_in_several_splits_keep_their_places(spark,
 
 def test_a_backfill_replaces_its_own_output_and_nothing_else(spark, tmp_path):
     write_batch(archive_in(spark, tmp_path), ["foreign"])
-    for offset in (1, 2):
+    for offset, runs in [(1, 1), (2, 2)]:
         add_file(tmp_path, "message_log", [message(offset)])
-        report = backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path), runs=1)
+        report = backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path), runs=runs)
     assert rows_of(report, "n_envelopes") == [(2,)]
     archive = archive_in(spark, tmp_path)
     assert texts_in(archive.read()) == ["1", "2", "foreign"]
-    assert archive.retired().count() == 1
+    # Of the two replaced folders, only the one that the second call wrote itself is gone.
+    assert [(tmp_path / path[1:]).exists() for (path,) in rows_of(archive.retired(), "folder_path")] == [True, False]
 
 
 def test_redriving_twice_archives_once_and_leaves_the_rest_rejected(spark, tmp_path):

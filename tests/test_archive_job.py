@@ -44,7 +44,8 @@ def offsets_in(envelopes) -> list[int]:
 
 def by_markers(spark, location: str) -> list[int]:
     """What a reader sees that knows nothing of the manifest."""
-    return offsets_in(committed_envelopes(list_files(spark, location), read_rows(spark, location), Layout(undated=True)))
+    files, rows = list_files(spark, location), read_rows(spark, location)
+    return offsets_in(committed_envelopes(files, rows, Layout(undated=True)))
 
 
 @pytest.fixture(scope="module")

@@ -25,7 +25,7 @@ def test_options_take_the_types_of_their_parameters():
 
 def test_the_archive_job_takes_its_settings_and_a_pace():
     assert cli.parse(["stream_archive_etl", "in"])[1] == {"data_dir": "in", "pace": CATCH_UP}
-    arguments = ["stream_archive_etl", "in", "--follow", "--max-files", "5", "--partition-count", "2", "--topics", "a,b"]
+    arguments = "stream_archive_etl in --follow --max-files 5 --partition-count 2 --topics a,b".split()
     assert cli.parse(arguments)[1] == {"data_dir": "in", "pace": Pace(20, 5), "partition_count": 2, "topics": "a,b"}
 
 

@@ -49,7 +49,7 @@ def scanned(payloads: list[bytes | None], salvage: bool = False) -> list[tuple]:
         ("02 61 02 02 62 80 01" + " 78" * 64 + " 00", "a", [("b", "x" * 64)]),
         ("02 61 00 ff ff", "a", []),
         ("82 80 80 80 80 80 80 80 80 00 61 00", "a", []),
-        ("08 ff 61 e2 82 00", "�a�", []),
+        ("08 ff 61 e2 82 00", "\ufffda\ufffd", []),
     ],
 )
 def test_known_payloads_decode(payload_hex, route, events):
@@ -80,21 +80,13 @@ def test_known_faults_are_corrupt_and_spare_their_neighbours(payload_hex):
 
 
 @settings(deadline=None, database=None, max_examples=200)
-@given(st.lists(valid_payloads | damaged_payloads() | st.binary(max_size=12), min_size=1, max_size=8))
+@given(st.lists(valid_payloads | damaged_payloads() | st.binary(max_size=12), max_size=8))
 def test_scanner_agrees_with_a_byte_by_byte_reader(payloads):
     parsed = [wire.parse(payload) for payload in payloads]
-    assert scanned(payloads) == [("ok", route, events) if ok else ("corrupt", None, None) for ok, route, events in parsed]
+    assert scanned(payloads) == [("ok", *content) if ok else ("corrupt", None, None) for ok, *content in parsed]
     assert [(status == "ok", route, events or []) for status, route, events in scanned(payloads, True)] == parsed
 
 
-def test_joining_batches_keeps_every_row_in_order(monkeypatch):
-    monkeypatch.setattr(avro_scan, "SCAN_BYTES", 300)
-    batches = [pa.array([wire.envelope(f"{size}.{n}") for n in range(size)], pa.binary()) for size in (2, 0, 3, 9, 1)]
-    results = list(avro_scan.scan_batches(iter(batches), False, False))
-    assert [len(result) for result in results] == [5, 9, 1]
-    assert pa.concat_arrays(results) == avro_scan.scan(pa.concat_arrays(batches), False, False)
-
-
 def test_encoding_is_canonical_at_every_width_of_a_length(spark):
     lengths = [0, 1, 63, 64, 8_191, 8_192, 1_048_575, 1_048_576]
     cases = [("é", [("t", "x" * length)]) for length in lengths] + [("", []), ("many", [("", "\0\U0001f600")] * 70)]

@@ -108,10 +108,11 @@ def test_planted_anomalies_are_flagged_and_the_daily_rhythm_is_not(spark):
             error = int(draw.random() < (0.8 if hour == 60 else 0.03))
             answers.append((len(answers), "c", "view-event", 0, 0, None, error, None, None, at(hours=hour)))
     scores = traffic.anomaly_scores(frame(spark, "message_log", log), frame(spark, "fetch_responses", answers))
-    rows = rows_of(scores, f"(unix_seconds(hour_start) - {at().timestamp()}) div 3600", "metric", "score > 0", "is_anomaly")
-    # Every hour is scored on every metric, except that the silent hour has no payload size.
+    hour_no = f"(unix_seconds(hour_start) - {at().timestamp()}) div 3600"
+    rows = rows_of(scores, hour_no, "metric", "score > 0", "is_anomaly")
+    # Every hour is scored on every metric. The silent hour has no payload size, and the stray one has nothing else.
     scored = {(hour, metric) for hour in range(72) for metric in ("messages", "payload_bytes", "error_rate")}
-    assert [row[:2] for row in rows] == sorted(scored - {(10, "payload_bytes")})
+    assert [row[:2] for row in rows] == sorted(scored ^ {(10, "payload_bytes"), (-480_000, "payload_bytes")})
     assert [row[:3] for row in rows if row[3]] == [
         (10, "messages", False),
         (30, "messages", True),
@@ -122,9 +123,11 @@ def test_planted_anomalies_are_flagged_and_the_daily_rhythm_is_not(spark):
 
 def test_the_classifier_beats_guessing_from_the_first_event_type(spark, tables, exact):
     ((n_test, baseline),) = exact(
-        f"""WITH labelled AS (SELECT route, items[1].event_type AS type, {HELD_OUT} AS test FROM routed WHERE n_events > 0),
+        f"""WITH labelled AS (
+            SELECT route, items[1].event_type AS type, {HELD_OUT} AS test FROM routed WHERE n_events > 0),
         guesses AS (SELECT type, mode(route) AS guess FROM labelled WHERE test IS NOT TRUE GROUP BY ALL)
-        SELECT count(*), count(*) FILTER (route = guess) / count(*) FROM labelled LEFT JOIN guesses USING (type) WHERE test"""
+        SELECT count(*), count(*) FILTER (route = guess) / count(*)
+        FROM labelled LEFT JOIN guesses USING (type) WHERE test"""
     )
     ((n_unrouted,),) = exact("SELECT count(*) FROM subscribed WHERE n_events > 0 AND NOT is_routed")
     rows = rows_of(health.route_classifier(spark, tables), "subset", "route", "predicted_route")
@@ -137,5 +140,6 @@ def test_the_classifier_beats_guessing_from_the_first_event_type(spark, tables,
 def test_an_envelope_with_nothing_familiar_gets_the_commonest_route(spark):
     known = [message(offset, "search-event") for offset in range(3)] + [message(3)]
     stranger = message(4, payload=wire.envelope("unlisted", [("never seen", "")]))
-    suggestions = classifier.route_suggestions(frame(spark, "message_log", [*known, stranger]), EVENT_TOPICS, "2030-01-01")
+    log = frame(spark, "message_log", [*known, stranger])
+    suggestions = classifier.route_suggestions(log, EVENT_TOPICS, "2030-01-01")
     assert rows_of(suggestions, "msg_offset", "subset", "predicted_route") == [(4, "unrouted", "search-event")]

@@ -15,7 +15,7 @@ from millrace.sources.logs import TableLog
 from millrace.sources.state_store import StateStore
 from tests.building import add_file, at, frame, message, rows_of
 
-READER = Subscription("archiver", "view-event,,b,b", None, "/etl", "state.invalid:2181", "one.invalid, two.invalid", 9093)
+READER = Subscription("archiver", "view-event,,b,b", None, "/etl", "state.invalid", "one.invalid, two.invalid", 9093)
 RECEIVED_NODE = "/etl/archiver/view-event/partition-0"
 PROCESSED_NODE = "/etl/archiver/view-event/process/partition-0"
 REPORT = ["source", "n_archived", "received_offset", "processed_offset"]
@@ -72,7 +72,9 @@ def test_a_rehearsal_starts_from_the_dump_and_says_that_it_read_tables(spark, ta
     assert rows_of(ingest.live_broker_ingest(spark, tables, live=False), *REPORT) == [("tables", 1, 3, 3)]
 
 
-@pytest.mark.parametrize(("client_id", "problem"), [("portless", "broker_port is not a port"), ("x", "no subscription")])
+@pytest.mark.parametrize(
+    ("client_id", "problem"), [("portless", "broker_port is not a port"), ("stranger", "no subscription")]
+)
 def test_unusable_settings_are_refused_before_anything_is_contacted(spark, tables, client_id, problem):
     with pytest.raises(ValueError, match=problem):
         ingest.live_broker_ingest(spark, tables, client_id=client_id, live=True)

@@ -35,7 +35,8 @@ def test_exported_documents_parse_back_to_the_current_offsets(spark, tables, led
 def test_an_import_writes_a_ledger_and_sets_invalid_documents_aside_unchanged(spark, tables, tmp_path):
     report = offsets.offsets_import(spark, tables, str(tmp_path))
     imported = read_table(spark, str(tmp_path), "offset_ledger")
-    assert rows_of(imported, "entry_id", "msg_offset") == rows_of(report.where("status = 'ok'"), "write_id", "msg_offset")
+    valid = report.where("status = 'ok'")
+    assert rows_of(imported, "entry_id", "msg_offset") == rows_of(valid, "write_id", "msg_offset")
     invalid = read_table(spark, tables, "offset_docs").join(report.where("status = 'invalid'"), "write_id", "left_semi")
     assert rows_of(spark.read.parquet(str(tmp_path / "invalid_docs"))) == rows_of(invalid.distinct()) != []
 

@@ -14,7 +14,7 @@ from millrace.plans import lookup, ordered
 from millrace.plans.catch_up import catch_up_join
 from millrace.plans.components import connected_components
 from millrace.plans.offset_sets import with_messages_below
-from millrace.plans.ordered import offset_block, range_block, with_preceding
+from millrace.plans.ordered import offset_blocks, range_blocks, with_preceding
 from tests.building import frame, message, rows_of
 
 SERIES = "key string, place bigint, value bigint"
@@ -31,18 +31,18 @@ def series(seed: int, size: int = 600) -> list[tuple]:
 def test_preceding_aggregates_equal_those_over_the_whole_sequence(spark, cut, descending):
     rows = series(1)
     table = frame(spark, SERIES, rows)
-    block = offset_block("place") if cut == "offset" else range_block(table, ["key", "place"])
+    blocks = offset_blocks("place") if cut == "offset" else range_blocks(table, ["key", "place"])
     folds = {"total": ("sum", "value"), "low": ("min", "value"), "high": ("max", "value")}
     expected = []
     for key, place, value in sorted(rows):
         before = [v for k, p, v in rows if k == key and (p > place if descending else p < place)]
         expected.append((key, place, value, sum(before), min(before, default=None), max(before, default=None)))
-    assert rows_of(with_preceding(table, ["key"], ["place"], block, folds, descending=descending)) == expected
+    assert rows_of(with_preceding(table, ["key"], ["place"], blocks, folds, descending=descending)) == expected
 
 
 def test_range_blocks_split_a_key_that_holds_all_rows(spark):
     rows = spark.range(50_000).selectExpr("'hot' AS key", "id * id AS place")
-    sizes = [row["count"] for row in rows.groupBy(range_block(rows, ["key", "place"])).count().collect()]
+    sizes = [row["count"] for row in range_blocks(rows, ["key", "place"])(rows).groupBy("_block").count().collect()]
     assert sum(sizes) == 50_000
     assert max(sizes) < 50_000 / 4
 
@@ -55,7 +55,7 @@ def test_catch_up_join_finds_the_first_later_row_that_reaches_the_offset(spark):
         frame(spark, SERIES, progress),
         ["key"],
         ["place"],
-        range_block(frame(spark, SERIES, rows), ["key", "place"]),
+        range_blocks(frame(spark, SERIES, rows), ["key", "place"]),
         wanted="value",
         reached="value",
         answer=F.col("place"),
@@ -80,7 +80,8 @@ def test_components_join_a_long_chain_and_a_hub(spark):
     chain, star, pair = list(range(150)), list(range(200, 400)), [500, 501]
     edges = [*zip(chain, chain[1:]), *((node, star[7]) for node in star), (501, 500), (500, 501), (600, 600)]
     groups = defaultdict(list)
-    for node, component in rows_of(connected_components(frame(spark, "a bigint, b bigint", edges)), "node", "component"):
+    components = connected_components(frame(spark, "a bigint, b bigint", edges))
+    for node, component in rows_of(components, "node", "component"):
         groups[component].append(node)
     assert sorted(groups.values()) == [chain, star, pair]
 
@@ -98,7 +99,8 @@ def test_slices_through_a_deep_tree_equal_one_greedy_pass(spark, monkeypatch):
             if not runs or sum(map(sizes.get, runs[-1])) + size > budget:
                 runs.append([])
             runs[-1].append(offset)
-        expected += [(budget, no, run[0], run[-1], len(run), sum(map(sizes.get, run))) for no, run in enumerate(runs, 1)]
+        for slice_no, run in enumerate(runs, 1):
+            expected.append((budget, slice_no, run[0], run[-1], len(run), sum(map(sizes.get, run))))
     log = frame(spark, "message_log", [message(offset, payload=b"x" * size) for offset, size in sizes.items()])
     readers = frame(spark, "subscriptions", [Subscription(str(size), "any", fetch_size_bytes=size) for size in budgets])
     columns = ["fetch_size_bytes", "slice_no", "first_offset", "last_offset", "n_messages", "slice_bytes"]

@@ -31,7 +31,9 @@ def readers(spark):
     return frame(spark, fields, CASES).selectExpr("*", *log)
 
 
-@pytest.mark.parametrize(("rules", "expected"), [(("rewind", "latest"), "rewound"), (("next", "earliest"), "continued")])
+@pytest.mark.parametrize(
+    ("rules", "expected"), [(("rewind", "latest"), "rewound"), (("next", "earliest"), "continued")]
+)
 def test_start_offsets(readers, rules, expected):
     assert rows_of(with_start_offset(readers, *rules).where(f"NOT start_offset <=> {expected}")) == []
 

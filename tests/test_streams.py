@@ -19,13 +19,18 @@ NODES = "/readers/c/view-event"
 
 
 def subscription(client_id: str = "c", **settings) -> Subscription:
-    return Subscription(client_id, "view-event", None, "/readers", "state.invalid", "broker.invalid")._replace(**settings)
+    usual = Subscription(client_id, "view-event", None, "/readers", "state.invalid", "broker.invalid")
+    return usual._replace(**settings)
 
 
 def drain(stream, checkpoint) -> list[list[tuple]]:
     """The partitions and offsets in each batch of a stream."""
     batches = []
-    writer = stream.writeStream.foreachBatch(lambda batch, _: batches.append(rows_of(batch, "partition_id", "msg_offset")))
+
+    def keep(batch, batch_id: int) -> None:
+        batches.append(rows_of(batch, "partition_id", "msg_offset"))
+
+    writer = stream.writeStream.foreachBatch(keep)
     writer.trigger(availableNow=True).start(checkpointLocation=str(checkpoint)).awaitTermination()
     return batches
 
