@@ -14,8 +14,8 @@ from millrace.operators.archive import content_totals
 from millrace.operators.commits import passed_but_unconfirmed
 from millrace.operators.envelopes import inner_events
 from millrace.operators.listing import batch_folders
-from millrace.operators.routing import routed_envelopes
-from millrace.session import cached, checkpoint, output_location
+from millrace.operators.routing import routed_envelopes, routed_messages
+from millrace.session import output_location
 from millrace.sinks import rejects, rewrites
 from millrace.sources.avro import avro_writer, read_avro
 from millrace.sources.tables import read_table, read_tables
@@ -46,14 +46,12 @@ def hourly_layout_write(
     By default it is written twice, so that the counts read back show that a repeat adds nothing. ``runs=1``
     is the plain backfill.
     """
-    archive = output_archive(spark, output_dir)
-    envelopes = routed_envelopes(read_table(spark, data_dir, "message_log"), topics).select("*", hour_label())
+    log, archive = read_table(spark, data_dir, "message_log"), output_archive(spark, output_dir)
+    for _ in range(runs):
+        archive.replace_output(name, routed_envelopes(log, topics).select("route", hour_label(), "events"))
     hour = ["route", "hour_label"]
     origins = [f"count(DISTINCT {', '.join(PARTITION)}) AS n_partitions", "min(ts) AS min_ts", "max(ts) AS max_ts"]
-    with cached(envelopes):
-        sources = checkpoint(envelopes.groupBy(hour).agg(*map(F.expr, origins)))
-        for _ in range(runs):
-            archive.replace_output(name, envelopes)
+    sources = routed_messages(log, topics).groupBy("route", hour_label()).agg(*map(F.expr, origins))
     found = archive.read(F.col("job") == name).groupBy(hour).agg(*content_totals())
     return found.join(sources, hour).select(
         hour_path().alias("hour_path"), "route", "n_envelopes", "n_events", "n_partitions", "min_ts", "max_ts"

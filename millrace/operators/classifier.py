@@ -1,7 +1,7 @@
 """Suggesting a route from an envelope's inner events, by naive Bayes over their types and words.
 
 The model is a table of weights per token, built by one aggregation and applied by one join, so the
-vocabulary is as distributed as the log.
+vocabulary needs no limit.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ from millrace.functions.times import utc
 from millrace.model import MESSAGE, Names, topic_names
 from millrace.operators.envelopes import decode
 from millrace.operators.subscriptions import select_partitions
+from millrace.plans.lookup import broadcast_if_small
 from millrace.session import checkpoint
 
 # A token's route shares are pulled towards the overall ones as if by this many further sightings.
@@ -50,7 +51,7 @@ def with_predicted_route(cases: DataFrame, training: DataFrame, routes: Sequence
     best = F.element_at(F.lit(routes), F.expr("int(array_position(scores, array_max(scores)))"))
     return (
         cases.selectExpr(*identity, "explode(tokens) AS token")
-        .join(weights, "token", "left")
+        .join(broadcast_if_small(weights), "token", "left")
         .groupBy(identity)
         .agg(F.expr(f"array({scores}) AS scores"))
         .select(*identity, best.alias("predicted_route"))

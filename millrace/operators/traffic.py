@@ -134,6 +134,10 @@ def _size_deviations(hourly: DataFrame) -> DataFrame:
 
 def _error_deviations(fetches: DataFrame) -> DataFrame:
     """The share of each hour's fetches that failed against the partition's overall share."""
+
+    def steadied(share: str) -> str:
+        return f"2 * sqrt(n + 0.5) * asin(sqrt((n * {share} + 0.375) / (n + 0.75)))"
+
     return (
         fetches.select("fetch_id", *PARTITION, interval_no("fetched_at", HOUR).alias("hour_no"), "error_code")
         .distinct()
@@ -143,7 +147,7 @@ def _error_deviations(fetches: DataFrame) -> DataFrame:
         .selectExpr(
             "* EXCEPT (n)",
             "'error_rate' AS metric",
-            "2 * sqrt(n) * (asin(sqrt(observed)) - asin(sqrt(expected))) AS deviation",
+            f"{steadied('observed')} - {steadied('expected')} AS deviation",
         )
     )
 
@@ -152,8 +156,8 @@ def anomaly_scores(log: DataFrame, fetches: DataFrame, threshold: float = 4.0) -
     """Score each partition's hours on ``messages``, typical ``payload_bytes`` and fetch ``error_rate``.
 
     Each metric is compared with the partition's own norm, on a scale on which chance gives deviations of
-    about 1 however many rows the hour has. ``score`` is that deviation over the partition's usual one; it is
-    negative below the norm. Unusually few errors are no anomaly.
+    about 1 however many rows the hour has (Anscombe's, for counts and shares). ``score`` is that deviation over
+    the partition's usual one; it is negative below the norm. Unusually few errors are no anomaly.
     """
     hourly = checkpoint(
         log.where("ts IS NOT NULL")

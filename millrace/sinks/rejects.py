@@ -25,7 +25,8 @@ REDRIVEN = Table(
 
 def quarantine(archive: Archive, log: DataFrame, topics: Names) -> None:
     """Add the log's unarchivable messages to the rejects, except those that the archive has dealt with before."""
-    with cached(SEEN_MESSAGES.unseen(archive.store, rejected_rows(log, topics))) as rejects:
+    with cached(rejected_rows(log, topics).distinct()) as found:
+        rejects = SEEN_MESSAGES.unseen(archive.store, found)
         if not rejects.isEmpty():
             changes = {REJECTS: rejects, SEEN_MESSAGES.table: SEEN_MESSAGES.marks(rejects)}
             archive.store.commit(new_label("quarantine"), add=changes)

@@ -28,8 +28,9 @@ FolderReader = Callable[[DataFrame], DataFrame]
 
 def recover_messages(archive: Archive, lost: DataFrame, topics: Names) -> None:
     """Archive the routed ones among log rows that have a ``cause``, except those the archive already has."""
-    envelopes = routed_rows(SEEN_MESSAGES.unseen(archive.store, lost), topics, with_events=True)
-    with cached(envelopes.select("*", hour_label()).drop("payload")) as messages:
+    envelopes = routed_rows(lost.distinct(), topics, with_events=True)
+    with cached(envelopes.select("*", hour_label()).drop("payload")) as found:
+        messages = SEEN_MESSAGES.unseen(archive.store, found)
         if messages.isEmpty():
             return
         with archive.batch("recovery") as batch:

@@ -32,18 +32,23 @@ class SeenSet:
         return offset_set(rows, self._keys, self._number)
 
     def unseen(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The distinct ``rows`` that the store has not taken yet."""
+        """The ``rows`` that the store has not taken yet. They are read twice, so they should be cached.
+
+        The repeats are found among the words alone. They are usually few, and then the rows are not shuffled.
+        """
         if not store.parts(self.table):
-            return rows.distinct()
-        placed = rows.withColumn("word", F.expr(word_of(self._number)))
+            return rows
+        word = [*self._keys, "word"]
         stretch = F.shiftright("word", STRETCH_BITS).alias("stretch")
-        touched = broadcast_if_small(placed.select(*self._keys, stretch).distinct())
+        arrived = self.marks(rows).withColumnRenamed("bits", "arrived")
+        touched = broadcast_if_small(arrived.select(*self._keys, stretch).distinct())
         nearby = store.read_unmerged(self.table).select("*", stretch).join(touched, touched.columns, "left_semi")
+        repeats = merge_sets(nearby, self._keys).join(arrived, word).where("(bits & arrived) <> 0")
         return (
-            placed.join(merge_sets(nearby, self._keys), [*self._keys, "word"], "left")
+            rows.withColumn("word", F.expr(word_of(self._number)))
+            .join(broadcast_if_small(repeats), word, "left")
             .where(f"(coalesce(bits, 0L) & {bit_of(self._number)}) = 0")
             .select(rows.columns)
-            .distinct()
         )
 
 

@@ -119,7 +119,10 @@ class Store:
 
     def read_unmerged(self, table: Table) -> DataFrame:
         """The stored rows, in which a key may still have several; empty if nothing was committed."""
-        return self.spark.read.schema(table.schema).parquet(*[self.folder / part for part in self.parts(table)])
+        paths = [self.folder / part for part in self.parts(table)]
+        if not paths:
+            return self.spark.range(0).limit(0).to(StructType.fromDDL(table.schema))
+        return self.spark.read.schema(table.schema).parquet(*paths)
 
     def read(self, table: Table) -> DataFrame:
         rows = self.read_unmerged(table)

@@ -146,8 +146,9 @@ class ArchiveJob:
         if store.has(label):
             return None
         routes = settings.routes or settings.topics
-        classified = classify(SEEN_MESSAGES.unseen(store, rows), routes, strict=settings.on_corrupt == "fail")
-        with cached(classified.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))) as messages:
+        classified = classify(rows.distinct(), routes, strict=settings.on_corrupt == "fail")
+        with cached(classified.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))) as decoded:
+            messages = SEEN_MESSAGES.unseen(store, decoded)
             taken = hold_if_small(_batch_totals(messages))
             if taken.isEmpty():
                 return None

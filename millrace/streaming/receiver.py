@@ -81,7 +81,7 @@ def deliver(
         return from_starts(with_readers(rows, subscriptions), starts, READER)
 
     def hand_on(batch: DataFrame, label: str) -> None:
-        new_records = records_of(SEEN_MESSAGES.unseen(store, batch))
+        new_records = records_of(SEEN_MESSAGES.unseen(store, batch).distinct())
         store.commit(f"{label}-records", add={RECORDS: new_records, SEEN_MESSAGES.table: SEEN_MESSAGES.marks(batch)})
         received = (
             records_of(batch)

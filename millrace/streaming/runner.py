@@ -79,7 +79,8 @@ def maintain(
 
     def commit(batch: DataFrame, label: str) -> None:
         if once:
-            store.commit(label, add={once.table: once.marks(batch), **changes(once.unseen(store, batch))})
+            new_rows = once.unseen(store, batch).distinct()
+            store.commit(label, add={once.table: once.marks(batch), **changes(new_rows)})
         else:
             store.commit(label, add=changes(batch))
         on_step("committed")
