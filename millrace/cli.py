@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -72,6 +73,8 @@ def parse(arguments: Sequence[str] | None) -> tuple[Callable[..., DataFrame], di
 
 def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     job, options, report_path = parse(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("millrace").setLevel(logging.INFO)
     report = job(spark or build_session(f"millrace {job.__name__}"), **options)
     if report_path:
         report.write.parquet(report_path)

@@ -24,20 +24,23 @@ class Layout:
     root: str = ARCHIVE_ROOT
     undated: bool = False
 
-    def _part(self, path: str, group: int) -> Column:
-        hour = "(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}" + (f"|{UNKNOWN}" if self.undated else "")
-        pattern = rf"(?s)\A(\Q{self.root}\E/([^/]+)/hourly/({hour})/[^/]+)(/.*)?\z"
-        return F.regexp_extract(path, pattern, group)
-
     def folder(self, path: str) -> Column:
-        """The part of ``path`` that has the shape of a batch folder, or empty text."""
-        return self._part(path, 1)
+        """``path`` down to the depth of a batch folder. This is cheap, and does not check that it is one."""
+        root_depth = self.root.count("/") + 1
+        is_undated = f"split_part({path}, '/', {root_depth + 3}) = '{UNKNOWN}'" if self.undated else "false"
+        return F.expr(f"substring_index({path}, '/', {root_depth} + if({is_undated}, 4, 7))")
 
-    def route(self, path: str) -> Column:
-        return self._part(path, 2)
+    def route(self, folder: str) -> Column:
+        """The route of a path that has the shape of a batch folder, else empty text."""
+        return F.regexp_extract(folder, self._pattern(), 1)
 
-    def hour_label(self, path: str) -> Column:
-        return self._part(path, 3)
+    def hour_label(self, folder: str) -> Column:
+        """The hour label of a path that has the shape of a batch folder, else empty text."""
+        return F.regexp_extract(folder, self._pattern(), 2)
+
+    def _pattern(self) -> str:
+        hour = "(?!0000)[0-9]{4}/[0-9]{2}/[0-9]{2}/[0-9]{2}" + (f"|{UNKNOWN}" if self.undated else "")
+        return rf"\A\Q{self.root}\E/([^/]+)/hourly/({hour})/[^/]+\z"
 
     def path(self, route: Column | str, hour_label: Column | str, name: Column | str) -> Column:
         return F.concat_ws("/", F.lit(self.root), hour_path(route, hour_label), name)

@@ -129,7 +129,7 @@ def archive_compaction(
     """Merge the complete folders of each route and hour into one with few files, and count it as read back."""
     files, rows = read_tables(spark, data_dir, "archive_files", "archive_rows")
     folders = checkpoint(listing.batch_folders(files, layout).where("is_complete"))
-    target = output_archive(spark, output_dir)
+    target = output_archive(spark, output_dir, layout.root)
     rewrites.compact(target, folders, lambda chosen: archive.envelopes_in(chosen, files, rows, layout), target_bytes)
     hour = ["route", "hour_label"]
     before = folders.groupBy(*hour, "folder_hour").agg(
@@ -137,7 +137,7 @@ def archive_compaction(
         F.expr("sum(n_data_files) AS n_files_before"),
         F.expr("sum(data_bytes) AS bytes_before"),
     )
-    compacted = target.read("job = 'compaction'")
+    compacted = target.read(F.col("job") == rewrites.COMPACTION)
     after = compacted.groupBy(hour).agg(*archive.content_totals(), F.expr("count(DISTINCT uri) AS n_files_after"))
     return before.join(after, hour, "left").drop("hour_label").fillna(0)
 
@@ -159,7 +159,7 @@ def archive_rehour(
     """Refile folders that lie under the hour of their run's start under the hour of their own batch."""
     files, rows, records = read_tables(spark, data_dir, "archive_files", "archive_rows", "batch_records")
     moves = checkpoint(archive.hour_moves(archive.manifest(files, rows, layout), records, layout))
-    target = output_archive(spark, output_dir)
+    target = output_archive(spark, output_dir, layout.root)
     rewrites.refile(target, moves, lambda chosen: archive.envelopes_in(chosen, files, rows, layout))
     hours = ["folder_hour AS old_hour", "new_hour"]
     return moves.selectExpr("folder_path", *hours, "new_path", "hours_moved", "n_envelopes")

@@ -91,5 +91,5 @@ def traffic_anomalies(spark: SparkSession, data_dir: str, *, threshold: float =
 def route_classifier(
     spark: SparkSession, data_dir: str, *, topics: Names = EVENT_TOPICS, test_from: str | datetime = "2025-03-01 12:00"
 ) -> DataFrame:
-    """Suggest routes for unrouted envelopes, along with predictions on held-out routed ones to judge them by."""
+    """Suggest routes for unrouted envelopes, along with predictions for held-out routed ones as a check."""
     return classifier.route_suggestions(read_table(spark, data_dir, "message_log"), topics, test_from)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
+from millrace.model import ARCHIVE_ROOT
 from millrace.session import output_location
 from millrace.sinks.archive import Archive
 from millrace.sinks.store import Store
@@ -13,8 +14,8 @@ def output_store(spark: SparkSession, output_dir: str | None) -> Store:
     return Store(spark, output_location(spark, output_dir))
 
 
-def output_archive(spark: SparkSession, output_dir: str | None) -> Archive:
+def output_archive(spark: SparkSession, output_dir: str | None, root: str = ARCHIVE_ROOT) -> Archive:
     """The archive in ``<output_dir>/archive``, with any interrupted batch settled."""
-    archive = Archive(spark, f"{output_location(spark, output_dir)}/archive")
+    archive = Archive(spark, f"{output_location(spark, output_dir)}/archive", root)
     archive.recover()
     return archive

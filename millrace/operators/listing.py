@@ -18,21 +18,20 @@ _ROLE = f"""CASE WHEN name = '' THEN if(is_dir, 'folder', NULL)
 
 
 def folder_entries(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """The entries at or beneath a path shaped like a batch folder, with that ``folder_path`` and a ``role``.
+    """Add the ``folder_path`` that each entry would belong to, and its ``role`` there.
 
-    The role is ``folder`` for the directory itself, ``marker`` or ``data`` for such files directly in it,
-    and null for all else.
+    The role is ``folder`` for the directory itself, ``marker`` or ``data`` for such files directly in it, and
+    null for all else. Whether the path is that of a batch folder is left to ``with_route_and_hour``.
     """
     return (
         files.withColumn("folder_path", layout.folder("file_path"))
-        .where("folder_path <> ''")
         .selectExpr("*", "substr(file_path, length(folder_path) + 2) AS name")
         .selectExpr("* EXCEPT (name)", f"{_ROLE} AS role")
     )
 
 
 def with_route_and_hour(folders: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """Add ``route``, ``hour_label`` and ``folder_hour`` from ``folder_path``; drop rows whose hour is no real one."""
+    """Add ``route``, ``hour_label`` and ``folder_hour`` from ``folder_path``; drop other layouts and unreal hours."""
     return (
         folders.withColumns({"route": layout.route("folder_path"), "hour_label": layout.hour_label("folder_path")})
         .withColumn("folder_hour", labelled_hour())
@@ -60,7 +59,7 @@ def batch_folders(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
 
 
 def data_files(files: DataFrame, layout: Layout = Layout()) -> DataFrame:
-    """``file_path`` and ``folder_path`` of each data file, whatever the state of its folder."""
+    """``file_path`` and ``folder_path`` of each data file, to be joined with ``batch_folders``."""
     return folder_entries(files, layout).where("role = 'data'").select("file_path", "folder_path")
 
 

@@ -11,7 +11,6 @@ from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from millrace.session import shuffle_partitions
 
@@ -45,13 +44,13 @@ def range_blocks(population: DataFrame, order: Sequence[str]) -> Blocks:
     n_blocks = min(max(4 * shuffle_partitions(population.sparkSession), total // RANGE_BLOCK_ROWS), MAX_RANGE_BLOCKS)
     drawn = population.select(F.struct(*order).alias("cut")).sample(min(1.0, n_blocks / total), seed=1)
     (cuts,) = drawn.selectExpr("transform(sort_array(collect_set(cut)), cut -> to_json(cut))").first()
-    cuts_type = ArrayType(drawn.schema["cut"].dataType)
+    cut_type = drawn.schema["cut"].dataType.simpleString()
 
     def bisect(rows: DataFrame) -> DataFrame:
         # One projection per step keeps the search in generated code. Each holds only the cuts it can probe.
-        rows = rows.withColumns({"_place": F.struct(*order), "_block": F.lit(0)})
+        rows = rows.withColumns({"_place": F.struct(*order).cast(cut_type), "_block": F.lit(0)})
         for power in reversed(range(len(cuts).bit_length())):
-            probes = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 * 2**power])}]"), cuts_type)
+            probes = F.from_json(F.lit(f"[{','.join(cuts[2**power - 1 :: 2 * 2**power])}]"), f"array<{cut_type}>")
             is_above = F.coalesce(F.get(probes, "_block") < F.col("_place"), F.lit(False))
             rows = rows.withColumn("_block", F.expr("2 * _block") + is_above.cast("int"))
         return rows.drop("_place")

@@ -11,6 +11,7 @@ hidden from ``read`` and listed by ``retired`` for whoever manages the storage.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -21,31 +22,34 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.archive_paths import SUCCESS_MARKER, Layout, decoded_uri, hour_path, route_folder
+from millrace.functions.times import UNKNOWN
+from millrace.model import ARCHIVE_ROOT
 from millrace.plans.lookup import hold_if_small
 from millrace.sinks.files import Folder
-from millrace.sinks.store import Store, Table, Transaction, new_label
+from millrace.sinks.store import StepListener, Store, Table, Transaction, ignore_step, new_label
 from millrace.sources.avro import avro_writer, read_avro
 
-FOLDERS = Table("folders", "folder_path string, job string")
-RETIRED = Table("retired", "folder_path string, replaced_by string")
+logger = logging.getLogger(__name__)
+
+# A folder's name is its path beneath the archive's location, so the archive can be moved.
+FOLDERS = Table("folders", "name string, job string, route string, hour_label string")
+RETIRED = Table("retired", "name string, retiring_job string, replaced_by string")
 
 FOLDER_THREADS = 16
 
 _STAGING = "_staging"
 _SETTLED = "_SETTLED"
 
-StepListener = Callable[[str], None]
-
-
-def ignore_step(step: str) -> None:
-    """The listener of a job whose steps nobody follows."""
-
 
 def _for_each(action: Callable[[str], object], names: Iterable[str]) -> None:
     with ThreadPoolExecutor(FOLDER_THREADS) as pool:
         list(pool.map(action, names))
 
 
+def _as_rows(spark: SparkSession, names: list[str]) -> DataFrame:
+    return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+
+
 class Batch:
     """One commit to an archive. ``tables`` takes the rows that must appear together with its folders."""
 
@@ -75,28 +79,54 @@ class Batch:
         staged = folder.glob(f"{self.staging}/hour=*")
         places = {name: f"{unquote(name.partition('hour=')[2])}/{self.tables.name}" for name in staged}
         self.placed = list(places.values())
-        self.tables.add(FOLDERS, self._archive.as_paths(self.placed).withColumn("job", F.lit(self._job)))
+        described = {
+            "job": F.lit(self._job),
+            "route": decoded_uri("split_part(name, '/', 1)"),
+            "hour_label": F.regexp_extract("name", "/hourly/(.*)/", 1),
+        }
+        self.tables.add(FOLDERS, _as_rows(self._archive.spark, self.placed).withColumns(described))
         _for_each(lambda name: folder.move(name, places[name]), staged)
 
     def retire(self, folders: DataFrame) -> None:
         """Hide the folders in column ``folder_path`` at the moment this batch appears."""
-        self.tables.add(RETIRED, folders.select("folder_path", F.lit(self.tables.name).alias("replaced_by")))
+        names = folders.selectExpr(f"substr(folder_path, {len(self._archive.layout.root) + 2}) AS name")
+        successor = {"retiring_job": F.lit(self._job), "replaced_by": F.lit(self.tables.name)}
+        self.tables.add(RETIRED, names.withColumns(successor))
 
 
 class Archive:
-    """An archive at ``location``. Its tables name folders under ``layout.root``, so the archive can be moved."""
+    """An archive at ``location``. Every ``folder_path`` that it takes or gives begins with ``root`` instead."""
 
-    def __init__(self, spark: SparkSession, location: str, layout: Layout = Layout(undated=True)):
+    def __init__(self, spark: SparkSession, location: str, root: str = ARCHIVE_ROOT):
         self.spark = spark
-        self.layout = layout
+        self.layout = Layout(root, undated=True)
         self.folder = Folder(spark, location)
         self.store = Store(spark, self.folder / "_tables")
         self._written_here: dict[str, list[str]] = {}
 
-    def as_paths(self, names: list[str]) -> DataFrame:
-        """Folder names relative to the location, as a column ``folder_path``."""
-        paths = pa.array([f"{self.layout.root}/{name}" for name in names], pa.string())
-        return self.spark.createDataFrame(pa.table({"folder_path": paths}))
+    def folders(self) -> DataFrame:
+        """The manifest: ``folder_path``, ``job``, ``route`` and ``hour_label`` of each folder that readers see."""
+        return self.unretired(self._read_with_paths(FOLDERS))
+
+    def retired(self) -> DataFrame:
+        """The folders that can be purged, with the batch that replaced each, or null if it was never completed."""
+        return self._read_with_paths(RETIRED)
+
+    def unretired(self, folders: DataFrame) -> DataFrame:
+        """The rows whose ``folder_path`` this archive has not retired."""
+        return folders.join(self.retired(), "folder_path", "left_anti") if self.store.parts(RETIRED) else folders
+
+    def read(self, where: Column | str = "true") -> DataFrame:
+        """The envelopes of the folders whose manifest rows meet the condition, with that row and a file ``uri``.
+
+        Only those folders are handed to the scan, so no other is listed or opened.
+        """
+        location = F.concat(F.lit(f"{self.folder.root}/"), "name")
+        chosen = hold_if_small(self.folders().where(where).withColumn("location", location).drop("name"))
+        envelopes = read_avro(self.spark, chosen.select("location").toArrow()["location"].to_pylist())
+        in_folder = F.expr("substring_index(uri, '/' || file_name, 1) AS location")
+        located = envelopes.select("uri", "event_type", "events", in_folder)
+        return located.join(chosen, "location", "left").drop("location")
 
     @contextmanager
     def batch(self, job: str, label: str | None = None, on_step: StepListener = ignore_step) -> Iterator[Batch]:
@@ -108,16 +138,23 @@ class Archive:
             on_step("written")
         self._mark(batch.placed)
         self.folder.remove_own(batch.staging)
+        logger.info("Committed batch %s with %d folders to %s", transaction.name, len(batch.placed), self.folder.root)
         on_step("marked")
 
     def replace_output(self, job: str, envelopes: DataFrame) -> None:
         """Archive ``envelopes`` in place of whatever ``job`` wrote before. Other jobs' folders are untouched.
 
-        The replaced folders are retired. If this very object wrote them, they are also removed.
+        The replaced folders are retired. If this very object wrote them, they are also removed. Output that
+        another job has merged into its own can no longer be told apart, so replacing it is refused.
         """
+        earlier = self._read_with_paths(FOLDERS).where(F.col("job") == job)
+        if self.store.parts(RETIRED):
+            merged = self.retired().where(F.col("retiring_job") != job).join(earlier, "name", "left_semi").first()
+            if merged:
+                raise ValueError(f"cannot replace the output of {job!r}: {merged.retiring_job!r} has rewritten it")
         with self.batch(job) as batch:
             if self.store.parts(FOLDERS):
-                batch.retire(self.folders().where(F.col("job") == job))
+                batch.retire(self.unretired(earlier))
             batch.write(envelopes)
         _for_each(self.folder.remove_own, self._written_here.get(job, []))
         self._written_here[job] = batch.placed
@@ -128,39 +165,18 @@ class Archive:
             settled = f"{_STAGING}/{name}/{_SETTLED}"
             if self.folder.exists(settled):
                 continue
-            placed = self.folder.glob(f"*/hourly/{{*/*/*/*,unknown}}/{name}")
+            placed = self.folder.glob(f"*/hourly/{{*/*/*/*,{UNKNOWN}}}/{name}")
             if name in self.store.commits.values():
                 self._mark(placed)
             else:
-                left_over = self.as_paths([*placed, f"{_STAGING}/{name}"])
-                abandoned = left_over.selectExpr("*", "string(NULL) AS replaced_by")
+                logger.warning("Retiring batch %s in %s, which was never completed", name, self.folder.root)
+                left_over = _as_rows(self.spark, [*placed, f"{_STAGING}/{name}"])
+                abandoned = left_over.selectExpr("name", "string(NULL) AS retiring_job", "string(NULL) AS replaced_by")
                 self.store.commit(f"abandoned-{name.replace('.', '-')}", add={RETIRED: abandoned})
             self.folder.touch(settled)
 
     def _mark(self, names: Iterable[str]) -> None:
         _for_each(lambda name: self.folder.touch(f"{name}/{SUCCESS_MARKER}"), names)
 
-    def retired(self) -> DataFrame:
-        """The folders that can be purged, with the batch that replaced each, or null if it was never completed."""
-        return self.store.read(RETIRED)
-
-    def unretired(self, folders: DataFrame) -> DataFrame:
-        """The rows whose ``folder_path`` this archive has not retired."""
-        return folders.join(self.retired(), "folder_path", "left_anti") if self.store.parts(RETIRED) else folders
-
-    def folders(self) -> DataFrame:
-        """The manifest: ``folder_path``, ``job``, ``route`` and ``hour_label`` of each folder that readers see."""
-        parts = {"route": self.layout.route("folder_path"), "hour_label": self.layout.hour_label("folder_path")}
-        return self.unretired(self.store.read(FOLDERS)).withColumns(parts).withColumn("route", decoded_uri("route"))
-
-    def read(self, where: Column | str = "true") -> DataFrame:
-        """The envelopes of the folders whose manifest rows meet the condition, with that row and a file ``uri``.
-
-        Only those folders are handed to the scan, so no other is listed or opened.
-        """
-        location = F.concat(F.lit(self.folder.root), F.expr(f"substr(folder_path, {len(self.layout.root) + 1})"))
-        chosen = hold_if_small(self.folders().where(where).withColumn("location", location))
-        envelopes = read_avro(self.spark, chosen.select("location").toArrow()["location"].to_pylist())
-        in_folder = F.expr("substring_index(uri, '/' || file_name, 1) AS location")
-        located = envelopes.select("uri", "event_type", "events", in_folder)
-        return located.join(chosen, "location", "left").drop("location")
+    def _read_with_paths(self, table: Table) -> DataFrame:
+        return self.store.read(table).withColumn("folder_path", F.concat(F.lit(f"{self.layout.root}/"), "name"))

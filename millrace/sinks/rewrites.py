@@ -14,6 +14,7 @@ from millrace.sinks.archive import Archive
 from millrace.sinks.seen import SEEN_MESSAGES
 from millrace.sinks.store import Table
 
+COMPACTION = "compaction"
 TARGET_FILE_BYTES = 256 << 20
 
 RECOVERED = Table(
@@ -42,17 +43,20 @@ def recover_messages(archive: Archive, lost: DataFrame, topics: Names) -> None:
 def compact(archive: Archive, folders: DataFrame, read: FolderReader, target_bytes: int = TARGET_FILE_BYTES) -> None:
     """Replace complete ``batch_folders`` by one folder per route and hour, with files of about ``target_bytes``.
 
-    Folders that an earlier call replaced are skipped. A route and hour never gets more files than it had.
+    Hours that have gained nothing since an earlier call are skipped. None gets more files than it had.
     """
     hour = ["route", "hour_label"]
     folders = archive.unretired(folders)
+    if archive.store.commits:
+        new = folders.join(archive.folders().where(F.col("job") == COMPACTION), "folder_path", "left_anti")
+        folders = folders.join(new.select(hour).distinct(), hour)
     n_folders, n_files, n_bytes = folders.selectExpr("count(*)", "sum(n_data_files)", "sum(data_bytes)").first()
     if not n_folders:
         return
     n_slots = F.expr(f"greatest(least(ceil(sum(data_bytes) / {target_bytes:d}), sum(n_data_files)), 1) AS n_slots")
     planned = folders.join(folders.groupBy(hour).agg(n_slots), hour).select("folder_path", *hour, "n_slots")
     n_tasks = max(shuffle_partitions(archive.spark), min(n_bytes // target_bytes, n_files))
-    with archive.batch("compaction") as batch:
+    with archive.batch(COMPACTION) as batch:
         batch.retire(folders)
         slot = F.expr("pmod(xxhash64(file_path, row_no), n_slots)")
         batch.write(read(planned).repartition(n_tasks, *hour, slot), rebalance=False)

@@ -23,6 +23,7 @@ from pyspark.sql.types import StructType
 from millrace.sinks.files import Folder
 
 SMALL_PART_BYTES = 16 << 20
+MAX_SMALL_PARTS = 24
 MAX_PARTS = 128
 # How long a superseded folder stays for queries that are still reading it.
 GRACE_SECONDS = 3_600
@@ -30,6 +31,13 @@ GRACE_SECONDS = 3_600
 _COMMITS = "_commits"
 _WHOLE = ".whole"
 
+# Hears the name of each step of a commit as it is finished, for monitoring and for recovery drills.
+StepListener = Callable[[str], None]
+
+
+def ignore_step(step: str) -> None:
+    """The listener of a job whose steps nobody follows."""
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer has committed to the store since this one opened it."""
@@ -47,6 +55,11 @@ class Table:
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """The table's columns of ``rows``, in its order and types. A missing one is an error."""
+        fields = StructType.fromDDL(self.schema)
+        return rows.selectExpr(*fields.names).to(fields)
+
 
 def merge_by(keys: Sequence[str], **aggregates: str) -> Callable[[DataFrame], DataFrame]:
     """A ``Table.merge`` that combines each named column with ``sum``, ``min`` or ``max``."""
@@ -66,7 +79,7 @@ class Transaction:
 
     def add(self, table: Table, rows: DataFrame) -> None:
         """Append or upsert ``rows``."""
-        rows = rows.to(StructType.fromDDL(table.schema))
+        rows = table.conform(rows)
         if self._store.worth_rewriting(table):
             self.replace(table, self._store.read_unmerged(table).unionByName(rows))
         else:
@@ -74,7 +87,7 @@ class Transaction:
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
-        self._write(table, rows.to(StructType.fromDDL(table.schema)), self.name + _WHOLE)
+        self._write(table, table.conform(rows), self.name + _WHOLE)
 
     def wait(self) -> None:
         for write in self._writes:
@@ -136,7 +149,7 @@ class Store:
         rewritten only when it has become a heap of small folders.
         """
         parts = self.parts(table)
-        if not parts or (table.merge is None and len(parts) < MAX_PARTS):
+        if not parts or (table.merge is None and len(parts) < MAX_SMALL_PARTS):
             return False
         self._sizes.update({part: self.folder.size(part) for part in parts if part not in self._sizes})
         base, *changes = (self._sizes[part] for part in parts)

@@ -27,11 +27,11 @@ from millrace.operators.routing import classify
 from millrace.operators.subscriptions import select_partitions
 from millrace.plans.lookup import broadcast_if_small, hold_if_small
 from millrace.session import cached
-from millrace.sinks.archive import Archive, StepListener, ignore_step
+from millrace.sinks.archive import Archive
 from millrace.sinks.ledger import Ledger
 from millrace.sinks.rejects import REJECTS
 from millrace.sinks.seen import SEEN_MESSAGES
-from millrace.sinks.store import Table, merge_by, new_label
+from millrace.sinks.store import StepListener, Table, ignore_step, merge_by, new_label
 from millrace.sources.logs import Log
 from millrace.sources.tables import LIVE, Pace
 from millrace.streaming.runner import Checkpoint

@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.sinks.archive import StepListener
+from millrace.sinks.store import StepListener
 
 
 class PlannedStop(Exception):

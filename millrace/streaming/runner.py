@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.session import cached
-from millrace.sinks.archive import StepListener, ignore_step
 from millrace.sinks.files import Folder
 from millrace.sinks.seen import SeenSet
-from millrace.sinks.store import Store, Table
+from millrace.sinks.store import StepListener, Store, Table, ignore_step
 from millrace.sources.tables import Pace
 
 _ID_PREFIX = "stream-id-"

@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.model import PARTITION, SCHEMAS
-from millrace.sinks.archive import StepListener, ignore_step
 from millrace.sinks.seen import SEEN_MESSAGES
-from millrace.sinks.store import Store, Table
+from millrace.sinks.store import StepListener, Store, Table, ignore_step
 from millrace.sources.tables import LIVE, Pace
 from millrace.streaming.runner import maintain
 

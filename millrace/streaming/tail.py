@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -18,6 +20,8 @@ from millrace.sinks.store import Store, Table
 from millrace.sources.tables import LIVE, Pace
 from millrace.streaming.runner import for_each_new_batch
 
+MAX_FILTERED_HOURS = 64
+
 # The listing so far. A data file has a further row with the role "loaded" once its events are in the table.
 KNOWN = Table("known_files", "folder_path string, file_path string, role string")
 EVENTS = Table(
@@ -34,6 +38,14 @@ def _due_files(entries: DataFrame, layout: Layout) -> DataFrame:
     return with_route_and_hour(folders.where("is_complete"), layout).join(files.where("is_waiting"), "folder_path")
 
 
+def _near(rows: DataFrame, due: DataFrame) -> DataFrame:
+    """``rows`` with a filter that lets the scan skip other hours than those of ``due``, if these are few."""
+    hours = due.select(F.regexp_replace("folder_path", "[^/]+\\z", "")).distinct().take(MAX_FILTERED_HOURS + 1)
+    if len(hours) > MAX_FILTERED_HOURS:
+        return rows
+    return rows.where(reduce(or_, [F.col("file_path").startswith(hour) for (hour,) in hours]))
+
+
 def follow_archive(
     files: DataFrame, read_rows: Callable[[], DataFrame], store: Store, pace: Pace = LIVE, layout: Layout = Layout()
 ) -> StreamingQuery:
@@ -50,7 +62,7 @@ def follow_archive(
         with cached(_due_files(entries, layout)) as due:
             changes = {KNOWN: batch.unionByName(due.selectExpr("folder_path", "file_path", "'loaded' AS role"))}
             if due.count():
-                envelopes = as_envelopes(read_rows().join(due, "file_path"))
+                envelopes = as_envelopes(_near(read_rows(), due).join(due, "file_path"))
                 changes[EVENTS] = inner_events(envelopes, "route", "folder_hour", "folder_path", *ROW)
             store.commit(label, add=changes)
 

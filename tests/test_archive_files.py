@@ -146,6 +146,18 @@ def test_compacting_an_archive_in_place_swaps_old_folders_for_one(spark, tmp_pat
     assert rows_of(archive.retired(), "replaced_by") == [(new_folder,)] * 2
 
 
+def test_a_compacted_hour_is_neither_compacted_again_nor_doubled_by_a_backfill(spark, tmp_path):
+    write_batch(archive_in(spark, tmp_path), ["1"], job="backfill")
+    for name in ("first", "second"):
+        archive_inventory(spark, str(tmp_path / "archive"), str(tmp_path / name))
+        maintenance.archive_compaction(spark, str(tmp_path / name), str(tmp_path))
+    assert archive_in(spark, tmp_path).retired().count() == 1
+    add_file(tmp_path, "message_log", [message(1)])
+    with pytest.raises(ValueError, match="'compaction' has rewritten it"):
+        backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path))
+    assert texts_in(archive_in(spark, tmp_path).read()) == ["1"]
+
+
 def test_refiling_keeps_the_envelopes_and_records_where_they_went(spark, tmp_path, listed):
     for _ in range(2):
         maintenance.archive_rehour(spark, listed, str(tmp_path))

@@ -8,6 +8,7 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from millrace.functions.archive_paths import Layout
 from millrace.operators.archive import committed_envelopes
@@ -152,6 +153,24 @@ def test_a_batch_of_only_rejects_moves_the_offsets_but_makes_no_folder(spark, tm
     assert rows_of(job.offsets()) == [("view-event", 0, 0, 0)]
 
 
+def test_a_time_beyond_the_year_9999_keeps_its_own_hour(spark, tmp_path):
+    job = ArchiveJob(spark, settings_in(tmp_path))
+    job.run_once(frame(spark, "message_log", [message(0)]).withColumn("ts", F.timestamp_seconds(F.lit(10**12))))
+    assert rows_of(job.archive.read(), "route", "hour_label") == [("view-event", "+33658/09/27/01")]
+
+
+def test_the_number_of_spark_jobs_does_not_grow_with_the_routes(spark, tmp_path):
+    def n_jobs(n_routes: int) -> int:
+        routes = [f"route-{number}" for number in range(n_routes)]
+        log = frame(spark, "message_log", [message(offset, route) for offset, route in enumerate(routes)])
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", routes[-1])
+        ArchiveJob(spark, settings_in(tmp_path / routes[-1], routes=routes)).run_once(log)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(routes[-1]))
+
+    assert 0 < n_jobs(30) <= n_jobs(2)
+
+
 def test_failing_on_a_corrupt_payload_commits_nothing(spark, tmp_path):
     job = ArchiveJob(spark, settings_in(tmp_path, on_corrupt="fail"))
     with pytest.raises(StreamingQueryException, match="at offset 6"):
