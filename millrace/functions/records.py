@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import string
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
@@ -23,6 +23,11 @@ def payload_bytes() -> Column:
     return F.expr("bigint(coalesce(octet_length(payload), 0)) AS payload_bytes")
 
 
+def total_bytes(rows: DataFrame) -> int | None:
+    """The sum of column ``payload_bytes``; None if there are no rows."""
+    return rows.selectExpr("sum(payload_bytes)").first()[0]
+
+
 def source_key() -> Column:
     """``route:client:topic:partition``. It is only a label, as a part may itself hold a colon."""
     return F.expr("concat_ws(':', route, client_id, topic, partition_id) AS source_key")

@@ -12,8 +12,9 @@ from millrace.model import EVENT_TOPICS, MESSAGE, PARTITION, Names
 from millrace.operators.envelopes import as_log
 from millrace.operators.listing import batch_folders, data_files
 from millrace.operators.routing import routed_rows
+from millrace.plans.lookup import lookup_join
 from millrace.plans.offset_sets import offset_set
-from millrace.plans.ordered import range_blocks, with_position
+from millrace.plans.ordered import offset_block, range_blocks, with_position
 
 ROW = ["file_path", "row_no"]
 PLACE = ["folder_path", "route", "hour_label", "folder_hour"]
@@ -26,7 +27,8 @@ def as_envelopes(rows: DataFrame) -> DataFrame:
 
 def envelopes_in(folders: DataFrame, files: DataFrame, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The envelopes in the data files of ``folders``, each with its folder's columns."""
-    return as_envelopes(rows.join(data_files(files, layout).join(folders, "folder_path"), "file_path"))
+    listed = data_files(files, layout).join(folders, "folder_path")
+    return as_envelopes(lookup_join(rows, listed, ["file_path"], offset_block("row_no")))
 
 
 def committed_envelopes(files: DataFrame, rows: DataFrame, layout: Layout = Layout()) -> DataFrame:

@@ -9,9 +9,9 @@ from millrace.model import BROKER, MESSAGE, PARTITION, READER, Names
 from millrace.operators.ledger import of_client, processed_offsets
 from millrace.operators.subscriptions import select_partitions
 from millrace.plans.components import connected_components
-from millrace.plans.lookup import broadcast_if_small
+from millrace.plans.lookup import lookup_join
 from millrace.plans.offset_sets import bit_of, bits_below, highest, lowest, offset_set, word_of
-from millrace.plans.ordered import range_blocks, with_preceding
+from millrace.plans.ordered import offset_block, range_blocks, with_preceding
 from millrace.session import checkpoint
 
 
@@ -20,18 +20,21 @@ def is_advance(candidate: str, stored: str, *, store_zero: bool = False) -> str:
     return f"coalesce({candidate} > coalesce({stored}, {-1 if store_zero else 0}), false)"
 
 
-def confirmed_records(records: DataFrame, folders: DataFrame) -> DataFrame:
-    return records.join(folders.where("is_complete"), "folder_path", "left_semi")
+def _confirmed_offers(records: DataFrame, folders: DataFrame) -> DataFrame:
+    """Per reader and complete folder: its ``batch_time``, and its highest offset with that record's broker."""
+    return (
+        records.groupBy(*READER, "folder_path")
+        .agg(F.expr("min(batch_time) AS batch_time"), F.max(F.struct("msg_offset", *BROKER)).alias("top"))
+        .join(folders.where("is_complete"), "folder_path", "left_semi")
+        .select(*READER, "folder_path", "batch_time", "top.*")
+        .withColumnRenamed("msg_offset", "candidate_offset")
+    )
 
 
 def commit_decisions(records: DataFrame, folders: DataFrame, ledger: DataFrame) -> DataFrame:
     """Per reader: the stored offset, the highest confirmed one with its broker, and which of them stands."""
-    candidates = (
-        confirmed_records(records, folders)
-        .groupBy(READER)
-        .agg(F.max(F.struct("msg_offset", "batch_time", *BROKER)).alias("top"))
-        .selectExpr(*READER, "top.msg_offset AS candidate_offset", "top.broker_host", "top.broker_port")
-    )
+    top = F.max(F.struct("candidate_offset", "batch_time", *BROKER)).alias("top")
+    candidates = _confirmed_offers(records, folders).groupBy(READER).agg(top).select(*READER, "top.*")
     advanced = is_advance("candidate_offset", "processed_offset")
     return candidates.join(processed_offsets(ledger), READER, "full").selectExpr(
         *READER,
@@ -49,12 +52,7 @@ def advance_history(records: DataFrame, folders: DataFrame) -> DataFrame:
     The state before an offer is the running maximum of the positive offers before it.
     """
     order = ["batch_time", "folder_path"]
-    offers = checkpoint(
-        confirmed_records(records, folders)
-        .groupBy(*READER, "folder_path")
-        .agg(F.expr("min(batch_time) AS batch_time"), F.max(F.struct("msg_offset", *BROKER)).alias("top"))
-        .selectExpr("* EXCEPT (top)", "top.msg_offset AS candidate_offset", "top.broker_host", "top.broker_port")
-    )
+    offers = checkpoint(_confirmed_offers(records, folders))
     history = with_preceding(
         offers,
         READER,
@@ -92,7 +90,7 @@ def safe_offsets(records: DataFrame, folders: DataFrame) -> DataFrame:
     words = checkpoint(_recorded_sets(records, folders).selectExpr("*", "recorded & ~confirmed AS failed"))
     blockers = words.where("failed <> 0").groupBy(READER).agg(F.min(lowest("failed")).alias("first_unconfirmed"))
     return (
-        words.join(broadcast_if_small(blockers), READER, "left")
+        lookup_join(words, blockers, READER, offset_block("word"), "left")
         .selectExpr("*", f"confirmed & coalesce({bits_below('first_unconfirmed')}, -1L) AS safe")
         .groupBy(READER)
         .agg(
@@ -111,7 +109,7 @@ def passed_but_unconfirmed(
     """The log rows that a client's processed offset has passed though no complete folder has them, with a ``cause``."""
     passed = (
         select_partitions(log, topics)
-        .join(broadcast_if_small(of_client(processed_offsets(ledger), client_id)), PARTITION)
+        .transform(lookup_join, of_client(processed_offsets(ledger), client_id), PARTITION, offset_block())
         .where("msg_offset <= processed_offset")
         .selectExpr(*log.columns, f"{word_of()} AS word")
     )

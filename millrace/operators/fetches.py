@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from millrace.functions.records import ascii_lower
 from millrace.model import BROKER, MESSAGE, PARTITION, READER
-from millrace.plans.lookup import broadcast_if_small
+from millrace.plans.lookup import lookup_join
 from millrace.plans.offset_sets import bit_of, bits_below, lowest, offset_set, word_of
-from millrace.plans.ordered import range_blocks, with_preceding
+from millrace.plans.ordered import offset_block, range_blocks, with_preceding
 from millrace.session import checkpoint
 
 OFFSET_OUT_OF_RANGE = 1
@@ -81,7 +81,7 @@ def audit_deliveries(fetches: DataFrame, log: DataFrame) -> DataFrame:
     in_span = f"({bits_below('last_offset')}) & ~({bits_below('first_offset')})"
     skipped = (
         offset_set(log)
-        .join(broadcast_if_small(totals.select(*READER, "first_offset", "last_offset")), PARTITION)
+        .transform(lookup_join, totals.select(*READER, "first_offset", "last_offset"), PARTITION, offset_block("word"))
         .selectExpr(*READER, "word", f"bits & {in_span} AS due")
         .where("due <> 0")
         .join(got.select(*READER, "word", "got"), [*READER, "word"], "left")

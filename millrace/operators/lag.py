@@ -12,17 +12,16 @@ from millrace.functions.times import HOUR, each_hour, hour_label, hour_number, h
 from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import of_client, processed_offsets, stored_offsets
 from millrace.operators.subscriptions import with_readers
-from millrace.plans.lookup import broadcast_if_small
-from millrace.plans.ordered import offset_blocks, with_preceding
+from millrace.plans.lookup import lookup_join
+from millrace.plans.ordered import offset_block, offset_blocks, with_preceding
 
 _IS_PENDING = "(processed_offset IS NULL OR msg_offset > processed_offset)"
 
 
 def reader_lag(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each reader's backlog in offsets, messages and bytes, and the time of its oldest pending message."""
-    rows = with_readers(log.select(*MESSAGE, "ts", payload_bytes()), subscriptions).join(
-        broadcast_if_small(processed_offsets(ledger)), READER, "left"
-    )
+    read = with_readers(log.select(*MESSAGE, "ts", payload_bytes()), subscriptions)
+    rows = lookup_join(read, processed_offsets(ledger), READER, offset_block(), "left")
     # Processed messages lose their identity here and so collapse before the shuffle.
     identity = ["msg_offset", "payload_bytes", "ts"]
     pending = [F.expr(f"if({_IS_PENDING}, {name}, NULL) AS pending_{name}") for name in identity]
@@ -69,7 +68,7 @@ def hourly_backlog(ledger: DataFrame, log: DataFrame, first_mark: str | datetime
         log.where("ts IS NOT NULL")
         .select(*MESSAGE, payload_bytes(), first_mark_after("ts"))
         .distinct()
-        .join(broadcast_if_small(positions), PARTITION)
+        .transform(lookup_join, positions, PARTITION, offset_block())
         .groupBy(*READER, "since", marks_uncovered.alias("until"))
         .agg(F.expr("count(*) AS n_pending"), F.expr("sum(payload_bytes) AS pending_bytes"))
         .selectExpr("* EXCEPT (since, until)", "explode(if(since < until, sequence(since, until - 1), NULL)) AS mark")
@@ -99,7 +98,7 @@ def time_to_processed(log: DataFrame, ledger: DataFrame) -> DataFrame:
         log.where("ts IS NOT NULL")
         .selectExpr(*MESSAGE, "ts", "false AS is_write")
         .distinct()
-        .join(broadcast_if_small(processed.select(READER).distinct()), PARTITION)
+        .transform(lookup_join, processed.select(READER).distinct(), PARTITION, offset_block())
     )
     covered = with_preceding(
         messages.unionByName(writes, allowMissingColumns=True),
@@ -125,7 +124,7 @@ def time_to_processed(log: DataFrame, ledger: DataFrame) -> DataFrame:
 def hour_readiness(messages: DataFrame, ledger: DataFrame, client_id: str) -> DataFrame:
     """Per route and hour of routed messages: whether the client has passed them all, and what holds it back."""
     return (
-        messages.join(broadcast_if_small(of_client(processed_offsets(ledger), client_id)), PARTITION, "left")
+        lookup_join(messages, of_client(processed_offsets(ledger), client_id), PARTITION, offset_block(), "left")
         .groupBy("route", hour_label(), *PARTITION)
         .agg(F.expr("count(*) AS n_messages"), F.expr(f"count_if({_IS_PENDING}) AS pending"))
         .groupBy("route", "hour_label")
@@ -150,7 +149,7 @@ def with_trim_decision(log: DataFrame, ledger: DataFrame) -> DataFrame:
         .agg(F.expr("min(struct(processed_offset, client_id)) AS slowest"))
         .selectExpr(*PARTITION, "slowest.client_id AS slowest_client", "slowest.processed_offset AS safe_offset")
     )
-    return log.join(broadcast_if_small(slowest), PARTITION, "left").selectExpr(
+    return lookup_join(log, slowest, PARTITION, offset_block(), "left").selectExpr(
         "*", "coalesce(msg_offset < safe_offset, false) AS is_removed"
     )
 

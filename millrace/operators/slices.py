@@ -22,7 +22,7 @@ from millrace.functions.records import payload_bytes
 from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import processed_offsets
 from millrace.operators.subscriptions import with_readers
-from millrace.plans.lookup import broadcast_if_small
+from millrace.plans.lookup import lookup_join
 from millrace.plans.ordered import offset_block, offset_blocks, with_preceding
 from millrace.session import checkpoint
 
@@ -42,7 +42,7 @@ def next_slices(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) ->
     """Each reader's unprocessed messages that fit one fetch. An oversized first message goes alone."""
     pending = (
         with_readers(log.select(*MESSAGE, payload_bytes()).distinct(), subscriptions.where("fetch_size_bytes > 0"))
-        .join(broadcast_if_small(processed_offsets(ledger)), READER, "left")
+        .transform(lookup_join, processed_offsets(ledger), READER, offset_block(), "left")
         .where("processed_offset IS NULL OR msg_offset > processed_offset")
         .select("client_id", *MESSAGE, "payload_bytes", "fetch_size_bytes")
     )

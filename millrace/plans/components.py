@@ -5,37 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.session import checkpoint
+from millrace.session import scratch_table
 
 
 def _links(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
 
 
+def _new_names(edges: DataFrame, step: int) -> DataFrame:
+    """Each node with the name of whichever of itself and its neighbours hashes lowest in this step.
+
+    In every third step a node may not keep its own name. That sends all leaves of a hub to it at once.
+    """
+    pairs = ["a, b", "b, a"] if step % 3 == 1 else ["a, b", "b, a", "a, a", "b, b"]
+    choices = edges.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (node, name)")
+    return choices.groupBy("node").agg(F.expr(f"min(struct(xxhash64({step}, name), name)).name AS component"))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge ``(a, b)`` links to another one.
 
-    In each step a node takes the name of whichever of itself and its neighbours hashes lowest. That shrinks
-    the graph by a constant factor, so even a long chain takes few steps, and it is a plain ``min``, which
-    a node with very many neighbours does not slow. ``component`` is an arbitrary node of the component.
+    Nodes that take the same new name become one. That shrinks the graph by a constant factor, so even a long
+    chain takes few steps, and it is a plain ``min``, which a node with very many neighbours does not slow.
+    ``component`` is an arbitrary node of the component.
     """
-    edges = checkpoint(_links(edges))
+    edges = scratch_table(_links(edges))
     renamings: list[DataFrame] = []
     while not edges.isEmpty():
-        step = len(renamings)
-        lower = f"least(struct(xxhash64({step}, a) AS h, a AS name), struct(xxhash64({step}, b) AS h, b AS name))"
-        names = checkpoint(
-            edges.selectExpr("explode(array(a, b)) AS node", f"{lower} AS lower")
-            .groupBy("node")
-            .agg(F.expr("min(lower).name AS component"))
-        )
+        names = scratch_table(_new_names(edges, step=len(renamings)))
         renamings.append(names)
         renamed = (
             edges.join(names.toDF("a", "new_a"), "a")
             .join(names.toDF("b", "new_b"), "b")
             .selectExpr("new_a AS a", "new_b AS b")
         )
-        edges = checkpoint(_links(renamed))
+        edges = scratch_table(_links(renamed))
 
     if not renamings:
         return edges.toDF("node", "component")

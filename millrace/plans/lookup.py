@@ -1,8 +1,10 @@
-"""Joining per-partition state onto the log without shuffling the log by partition."""
+"""Joining a few rows per partition or file onto all its messages, without sending those to one task."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_SMALL_ROWS = 250_000
@@ -25,3 +27,17 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     """
     held = hold_if_small(side)
     return side if held is side else F.broadcast(held)
+
+
+def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """An inner or left join that no hot key slows: a broadcast if ``side`` is small, else a salted shuffle.
+
+    ``salt`` cuts the rows of one key into stretches, such as blocks of offsets. A row of ``side`` is repeated
+    only for the stretches that its key has, so quiet keys cost nothing extra.
+    """
+    small = broadcast_if_small(side)
+    if small is not side:
+        return rows.join(small, list(keys), how)
+    salted = rows.withColumn("_salt", salt)
+    stretches = salted.select(*keys, "_salt").distinct()
+    return salted.join(stretches.join(side, list(keys)), [*keys, "_salt"], how).drop("_salt")

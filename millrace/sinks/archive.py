@@ -35,6 +35,8 @@ logger = logging.getLogger(__name__)
 FOLDERS = Table("folders", "name string, job string, route string, hour_label string")
 RETIRED = Table("retired", "name string, retiring_job string, replaced_by string")
 
+SMALL_BATCH_BYTES = 64 << 20
+SMALL_BATCH_TASKS = 16
 FOLDER_THREADS = 16
 
 _STAGING = "_staging"
@@ -50,6 +52,16 @@ def _as_rows(spark: SparkSession, names: list[str]) -> DataFrame:
     return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
 
 
+def _gather_hours(rows: DataFrame, size_bytes: int | None) -> DataFrame:
+    """Partition so that a quiet hour becomes one file and a busy one is split over many tasks.
+
+    A small batch has no hour to split, and a rebalance would leave one task to create all its files in turn.
+    """
+    if size_bytes is not None and size_bytes <= SMALL_BATCH_BYTES:
+        return rows.repartition(SMALL_BATCH_TASKS, "hour")
+    return rows.hint("rebalance", "hour")
+
+
 class Batch:
     """One commit to an archive. ``tables`` takes the rows that must appear together with its folders."""
 
@@ -64,17 +76,17 @@ class Batch:
         """This batch's folder for a row's ``route`` and ``hour_label``."""
         return self._archive.layout.path(route_folder(), "hour_label", F.lit(self.tables.name))
 
-    def write(self, envelopes: DataFrame, *, rebalance: bool = True) -> None:
+    def write(self, envelopes: DataFrame, *, size_bytes: int | None = None, gather: bool = True) -> None:
         """Write ``events`` under their ``route`` and ``hour_label``, with ``event_type`` or else the route as type.
 
-        Rebalancing gives a quiet hour one file and splits a busy one over many tasks. Switch it off to keep a
-        partitioning that was chosen for the size of the files.
+        Give the envelopes' ``size_bytes`` if it is known. Switch ``gather`` off to keep a partitioning that was
+        chosen for the size of the files.
         """
         if "event_type" not in envelopes.columns:
             envelopes = envelopes.withColumn("event_type", F.col("route"))
         rows = envelopes.select("event_type", "events", hour_path(route_folder()).alias("hour"))
         folder = self._archive.folder
-        avro_writer(rows.hint("rebalance", "hour") if rebalance else rows, "hour").save(folder / self.staging)
+        avro_writer(_gather_hours(rows, size_bytes) if gather else rows, "hour").save(folder / self.staging)
 
         staged = folder.glob(f"{self.staging}/hour=*")
         places = {name: f"{unquote(name.partition('hour=')[2])}/{self.tables.name}" for name in staged}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.envelopes import encode_payload
+from millrace.functions.records import payload_bytes, total_bytes
 from millrace.functions.times import hour_label
 from millrace.model import MESSAGE, SCHEMAS, Names
 from millrace.operators.envelopes import decode
@@ -35,12 +36,13 @@ def quarantine(archive: Archive, log: DataFrame, topics: Names) -> None:
 def redrive(archive: Archive, routes: Names) -> None:
     """Move the rejects whose route is off only by case or padding into the archive, in one commit."""
     rejects = with_repaired_route(archive.store.read(REJECTS), routes)
-    repairable = rejects.where("new_route IS NOT NULL").select(*MESSAGE, "ts", "payload", "new_route")
+    repairable = rejects.where("new_route IS NOT NULL").select(*MESSAGE, "ts", "payload", payload_bytes(), "new_route")
     with cached(decode(repairable).withColumnRenamed("route", "old_route")) as repaired:
-        if repaired.isEmpty():
+        size_bytes = total_bytes(repaired)
+        if size_bytes is None:
             return
         digest = F.sha2(encode_payload("new_route", "events"), 256)
         with archive.batch("redrive") as batch:
             batch.tables.replace(REJECTS, rejects.where("new_route IS NULL"))
             batch.tables.add(REDRIVEN, repaired.withColumn("new_payload_sha256", digest))
-            batch.write(repaired.select(F.expr("new_route AS route"), hour_label(), "events"))
+            batch.write(repaired.select(F.expr("new_route AS route"), hour_label(), "events"), size_bytes=size_bytes)

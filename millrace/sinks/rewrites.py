@@ -7,6 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.records import payload_bytes, total_bytes
 from millrace.functions.times import hour_label
 from millrace.operators.routing import routed_rows
 from millrace.session import cached, shuffle_partitions
@@ -30,14 +31,15 @@ FolderReader = Callable[[DataFrame], DataFrame]
 def recover_messages(archive: Archive, lost: DataFrame, topics: Names) -> None:
     """Archive the routed ones among log rows that have a ``cause``, except those the archive already has."""
     envelopes = routed_rows(lost.distinct(), topics, with_events=True)
-    with cached(envelopes.select("*", hour_label()).drop("payload")) as found:
+    with cached(envelopes.select("*", hour_label(), payload_bytes()).drop("payload")) as found:
         messages = SEEN_MESSAGES.unseen(archive.store, found)
-        if messages.isEmpty():
+        size_bytes = total_bytes(messages)
+        if size_bytes is None:
             return
         with archive.batch("recovery") as batch:
             batch.tables.add(RECOVERED, messages)
             batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(messages))
-            batch.write(messages)
+            batch.write(messages, size_bytes=size_bytes)
 
 
 def compact(archive: Archive, folders: DataFrame, read: FolderReader, target_bytes: int = TARGET_FILE_BYTES) -> None:
@@ -59,7 +61,7 @@ def compact(archive: Archive, folders: DataFrame, read: FolderReader, target_byt
     with archive.batch(COMPACTION) as batch:
         batch.retire(folders)
         slot = F.expr("pmod(xxhash64(file_path, row_no), n_slots)")
-        batch.write(read(planned).repartition(n_tasks, *hour, slot), rebalance=False)
+        batch.write(read(planned).repartition(n_tasks, *hour, slot), gather=False)
 
 
 def refile(archive: Archive, moves: DataFrame, read: FolderReader) -> None:

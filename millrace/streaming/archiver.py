@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.functions.records import payload_bytes, total_bytes
 from millrace.functions.times import hour_label, utc
 from millrace.model import ARCHIVER, BROKER, EVENT_TOPICS, PARTITION, Names, check_choice, topic_names
 from millrace.operators.ledger import of_client, stored_offsets
@@ -40,8 +41,10 @@ from millrace.streaming.runner import Checkpoint
 TOTALS = Table(
     "totals",
     "topic string, partition_id bigint, route string, n_messages bigint, n_events bigint, n_replayed bigint, "
-    "last struct<msg_offset: bigint, broker_host: string, broker_port: int>",
-    merge_by([*PARTITION, "route"], n_messages="sum", n_events="sum", n_replayed="sum", last="max"),
+    "payload_bytes bigint, last struct<msg_offset: bigint, broker_host: string, broker_port: int>",
+    merge_by(
+        [*PARTITION, "route"], n_messages="sum", n_events="sum", n_replayed="sum", payload_bytes="sum", last="max"
+    ),
 )
 STARTS = Table("starts", "topic string, partition_id bigint, start_offset bigint, processed_offset bigint")
 
@@ -147,7 +150,9 @@ class ArchiveJob:
             return None
         routes = settings.routes or settings.topics
         classified = classify(rows.distinct(), routes, strict=settings.on_corrupt == "fail")
-        with cached(classified.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))) as decoded:
+        # Only the rejects still need their bytes.
+        slimmed = {"payload_bytes": payload_bytes(), "payload": F.expr("if(reason IS NULL, NULL, payload)")}
+        with cached(classified.withColumns(slimmed)) as decoded:
             messages = SEEN_MESSAGES.unseen(store, decoded)
             taken = hold_if_small(_batch_totals(messages))
             if taken.isEmpty():
@@ -175,7 +180,7 @@ class ArchiveJob:
             batch.tables.add(TOTALS, taken)
             batch.tables.add(REJECTS, messages.where(is_kept))
             batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(messages))
-            batch.write(routed.select("route", hour_label(), "events"))
+            batch.write(routed.select("route", hour_label(), "events"), size_bytes=total_bytes(taken))
 
     def _advance(self, totals: DataFrame) -> None:
         counts_rejects = self.settings.progress == "handled"
@@ -195,6 +200,7 @@ def _batch_totals(messages: DataFrame) -> DataFrame:
             "1L AS n_messages",
             "if(reason IS NULL, n_events, 0) AS n_events",
             "int(reason IS NULL AND is_replay) AS n_replayed",
+            "payload_bytes",
             f"struct(msg_offset, {', '.join(BROKER)}) AS last",
         )
     )

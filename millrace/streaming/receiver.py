@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.offset_nodes import node_path, offset_document
-from millrace.model import BROKER, READER, SCHEMAS, Subscription
+from millrace.model import BROKER, PARTITION, READER, SCHEMAS, Subscription
 from millrace.operators.log import RECORD
 from millrace.operators.offset_docs import stored_positions
 from millrace.operators.resume import from_starts, with_start_offset
@@ -83,13 +83,9 @@ def deliver(
     def hand_on(batch: DataFrame, label: str) -> None:
         new_records = records_of(SEEN_MESSAGES.unseen(store, batch).distinct())
         store.commit(f"{label}-records", add={RECORDS: new_records, SEEN_MESSAGES.table: SEEN_MESSAGES.marks(batch)})
-        received = (
-            records_of(batch)
-            .where("base_path IS NOT NULL")
-            .groupBy(*READER, "base_path")
-            .agg(F.max(F.struct("msg_offset", *BROKER)).alias("last"))
-            .selectExpr("*", "last.*", "'received' AS kind")
-        )
+        last = batch.groupBy(PARTITION).agg(F.max(F.struct("msg_offset", *BROKER)).alias("last"))
+        offsets = last.selectExpr(*PARTITION, "last.*", "'received' AS kind")
+        received = records_of(offsets).where("base_path IS NOT NULL")
         store.commit(label, add={RECEIVED_DOCS: received.select(node_path(), offset_document(), "msg_offset")})
 
     return for_each_new_batch(log.stream(pace, store.read(STARTS)), store, pace, hand_on)

@@ -14,7 +14,8 @@ from millrace.functions.archive_paths import Layout
 from millrace.operators.archive import ROW, as_envelopes
 from millrace.operators.envelopes import inner_events
 from millrace.operators.listing import folder_entries, with_route_and_hour
-from millrace.plans.lookup import broadcast_if_small
+from millrace.plans.lookup import broadcast_if_small, lookup_join
+from millrace.plans.ordered import offset_block
 from millrace.session import cached
 from millrace.sinks.store import Store, Table
 from millrace.sources.tables import LIVE, Pace
@@ -62,8 +63,8 @@ def follow_archive(
         with cached(_due_files(entries, layout)) as due:
             changes = {KNOWN: batch.unionByName(due.selectExpr("folder_path", "file_path", "'loaded' AS role"))}
             if due.count():
-                envelopes = as_envelopes(_near(read_rows(), due).join(due, "file_path"))
-                changes[EVENTS] = inner_events(envelopes, "route", "folder_hour", "folder_path", *ROW)
+                rows = lookup_join(_near(read_rows(), due), due, ["file_path"], offset_block("row_no"))
+                changes[EVENTS] = inner_events(as_envelopes(rows), "route", "folder_hour", "folder_path", *ROW)
             store.commit(label, add=changes)
 
     listed = folder_entries(files, layout).where("role IS NOT NULL").select("folder_path", "file_path", "role")

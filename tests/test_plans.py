@@ -77,7 +77,7 @@ def test_messages_below_an_offset_are_counted_once_across_words_and_gaps(spark):
 
 
 def test_components_join_a_long_chain_and_a_hub(spark):
-    chain, star, pair = list(range(150)), list(range(200, 400)), [500, 501]
+    chain, star, pair = list(range(-3_000, 150)), list(range(200, 400)), [500, 501]
     edges = [*zip(chain, chain[1:]), *((node, star[7]) for node in star), (501, 500), (500, 501), (600, 600)]
     groups = defaultdict(list)
     components = connected_components(frame(spark, "a bigint, b bigint", edges))
@@ -113,3 +113,12 @@ def test_a_side_beyond_a_limit_is_neither_broadcast_nor_cut(spark, monkeypatch,
     assert rows_of(lookup.broadcast_if_small(side)) == rows_of(side)
     monkeypatch.setattr(lookup, limit, 19)
     assert lookup.broadcast_if_small(side) is side
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_lookup_equals_the_plain_join(spark, monkeypatch, how):
+    monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", 1)
+    rows = frame(spark, SERIES, series(5))
+    side = frame(spark, "key string, note string", [("a", "one"), ("a", "two"), ("b", None), ("unused", "three")])
+    joined = lookup.lookup_join(rows, side, ["key"], ordered.offset_block("place"), how)
+    assert rows_of(joined) == rows_of(rows.join(side, "key", how))
