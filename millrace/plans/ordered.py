@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from millrace.session import shuffle_partitions
 
 OFFSET_BLOCK_BITS = 16
+MIN_BLOCK_ROWS = 20
 RANGE_BLOCK_ROWS = 100_000
 MAX_RANGE_BLOCKS = 1 << 16
 
@@ -42,7 +43,7 @@ def range_blocks(population: DataFrame, order: Sequence[str]) -> Blocks:
     """
     total = max(population.count(), 1)
     n_blocks = min(max(4 * shuffle_partitions(population.sparkSession), total // RANGE_BLOCK_ROWS), MAX_RANGE_BLOCKS)
-    drawn = population.select(F.struct(*order).alias("cut")).sample(min(1.0, n_blocks / total), seed=1)
+    drawn = population.select(F.struct(*order).alias("cut")).sample(min(n_blocks / total, 1 / MIN_BLOCK_ROWS), seed=1)
     (cuts,) = drawn.selectExpr("transform(sort_array(collect_set(cut)), cut -> to_json(cut))").first()
     cut_type = drawn.schema["cut"].dataType.simpleString()
 
