@@ -1,10 +1,8 @@
-"""Folder-level operations on any Hadoop file system, and plain Parquet output."""
+"""Folder-level operations on any Hadoop file system."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 class Folder:
@@ -55,9 +53,3 @@ class Folder:
     def remove_own(self, name: str) -> None:
         """Remove a folder that the caller itself created, under a unique name, during this run."""
         self._fs.delete(self._path(name), True)
-
-
-def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Write a new Parquet table and return it as read back. An existing table is an error, never replaced."""
-    rows.write.parquet(path, partitionBy=list(partition_by) or None)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,7 +21,7 @@ from millrace.operators.commits import folder_groups
 from millrace.operators.envelopes import inner_events
 from millrace.session import checkpoint, output_location
 from millrace.sinks import rewrites
-from millrace.sinks.files import write_table
+from millrace.sinks.tables import write_table
 from millrace.sources.tables import read_table, read_tables
 
 

@@ -11,7 +11,7 @@ from millrace.model import ARCHIVER, BATCH_SECONDS, BROKER, EVENT_TOPICS, MESSAG
 from millrace.operators import envelopes, routing
 from millrace.operators.log import as_records
 from millrace.session import output_location
-from millrace.sinks.files import write_table
+from millrace.sinks.tables import write_table
 from millrace.sources.tables import read_table
 
 

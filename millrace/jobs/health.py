@@ -10,7 +10,7 @@ from millrace.model import ARCHIVER, EVENT_TOPICS, FETCH_SIZE_BYTES, Names
 from millrace.operators import capacity, classifier, lag, traffic
 from millrace.operators.routing import routed_messages
 from millrace.session import output_location
-from millrace.sinks.files import write_table
+from millrace.sinks.tables import write_table
 from millrace.sources.tables import read_table, read_tables
 
 

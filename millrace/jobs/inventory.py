@@ -9,7 +9,7 @@ from millrace.operators.archive import manifest
 from millrace.operators.listing import without_folders
 from millrace.session import output_location
 from millrace.sinks.archive import Archive
-from millrace.sinks.files import write_table
+from millrace.sinks.tables import write_table
 from millrace.sources.archive import list_files, read_rows
 
 

@@ -10,8 +10,8 @@ from millrace.model import BROKER, MESSAGE, READER
 from millrace.operators import commits, ledger, offset_docs, resume
 from millrace.operators.listing import batch_folders
 from millrace.session import checkpoint, output_location
-from millrace.sinks.files import write_table
 from millrace.sinks.ledger import Ledger
+from millrace.sinks.tables import write_table
 from millrace.sources.tables import CATCH_UP, Pace, read_table, read_tables, stream_table
 from millrace.streaming.offsets import commit_received
 

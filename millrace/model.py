@@ -72,6 +72,11 @@ def topic_names(topics: Names | None) -> list[str]:
     return names
 
 
+def check_partition_count(partition_count: int | None) -> None:
+    if partition_count is not None and partition_count < 1:
+        raise ValueError(f"partition_count must be at least 1, got {partition_count}")
+
+
 def check_choice(setting: str, value: str, choices: Sequence[str]) -> None:
     if value not in choices:
         raise ValueError(f"{setting} must be one of {', '.join(choices)}, got {value!r}")

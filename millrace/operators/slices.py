@@ -1,23 +1,17 @@
 """Cutting partitions into runs of messages that fit a byte budget.
 
-Where a slice ends depends on where all earlier ones did, yet no task may walk a whole partition. All that a
-stretch of messages needs to know of its past is the *room* left in the open slice (-1 if there is none). So
-each block of offsets is summed up as a step function from the room on entry to the room on exit and the number
-of slices opened. Summaries are chained in a tree, entry states are passed back down it, and then every block
-is cut on its own.
+Where a slice ends depends on where all earlier ones did, yet no task may walk a whole partition. So each block
+of offsets is summed up for every state in which it could be entered. Summaries are chained in a tree, the true
+entry states are passed back down it, and then every block is cut on its own.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions import slice_steps
 from millrace.functions.records import payload_bytes
 from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import processed_offsets
@@ -26,17 +20,11 @@ from millrace.plans.lookup import lookup_join
 from millrace.plans.ordered import offset_block, offset_blocks, with_preceding
 from millrace.session import checkpoint
 
-# The helpers travel with the task, so executors do not need this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+# The steps travel with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(slice_steps)
 
 FAN_IN_BITS = 10
 
-_CHAIN = ["fetch_size_bytes", *PARTITION]
-_NODE = "fetch_size_bytes int, topic string, partition_id bigint, node bigint"
-_SUMMARY = f"{_NODE}, total bigint, limits array<bigint>, rooms array<bigint>, opened array<bigint>"
-_ENTRY = f"{_NODE}, room bigint, slice_no bigint"
-_PIECE = f"{_NODE}, slice_no bigint, first_offset bigint, last_offset bigint, n_messages bigint, slice_bytes bigint"
-
 
 def next_slices(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each reader's unprocessed messages that fit one fetch. An oversized first message goes alone."""
@@ -59,99 +47,18 @@ def next_slices(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) ->
     )
 
 
-def _ends_and_successors(block) -> tuple[np.ndarray, np.ndarray]:
-    """The running bytes of a block, and where the next slice would start after one starting at each message."""
-    ends = np.cumsum(block.sizes)
-    beyond = np.searchsorted(ends, ends - block.sizes + block.fetch_size_bytes, side="right")
-    return ends, np.maximum(beyond, np.arange(1, len(ends) + 1))
-
-
-def _identity(row, node: int) -> dict:
-    return {**{name: getattr(row, name) for name in _CHAIN}, "node": node}
-
-
-def _summary(row, node: int, total: int, limits, rooms, opened) -> dict:
-    """Step ``i`` applies if ``limits[i]`` is the first above the room on entry. Unreachable steps are left out."""
-    steps = np.flatnonzero((np.diff(limits, prepend=-1) > 0) & (np.append(0, limits[:-1]) <= row.fetch_size_bytes))
-    function = {"limits": limits[steps], "rooms": rooms[steps], "opened": opened[steps]}
-    return {**_identity(row, node), "total": total, **function}
-
-
-def _pass_through(summary, room):
-    """The room on exit and the number of slices opened, for one room on entry or an array of them."""
-    step = np.minimum(np.searchsorted(summary.limits, room, side="right"), len(summary.limits) - 1)
-    all_fit = room >= summary.total
-    return np.where(all_fit, room - summary.total, summary.rooms[step]), np.where(all_fit, 0, summary.opened[step])
-
-
-def _summarise_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for batch in batches:
-        summaries = []
-        for block in batch.itertuples():
-            ends, successor = _ends_and_successors(block)
-            inside = successor < len(ends)
-            last, hops = np.where(inside, successor, np.arange(len(ends))), inside.astype(np.int64)
-            while inside[last].any():
-                last, hops = last[last], hops + hops[last]
-            rooms = np.maximum(block.fetch_size_bytes - (ends[-1] - ends[last] + block.sizes[last]), -1)
-            summaries.append(_summary(block, block.node, ends[-1], ends, rooms, hops + 1))
-        yield pd.DataFrame(summaries)
-
-
-def _chain_children(children: pd.DataFrame) -> pd.DataFrame:
-    total, limits, rooms, opened = 0, *np.zeros((3, 0), np.int64)
-    for child in children.sort_values("node").itertuples():
-        rooms, more = _pass_through(child, rooms)
-        opened = opened + more
-        if total <= child.fetch_size_bytes:
-            limits = np.append(limits, child.limits + total)
-            rooms, opened = np.append(rooms, child.rooms), np.append(opened, child.opened)
-        total += child.total
-    return pd.DataFrame([_summary(child, child.parent, total, limits, rooms, opened)])
-
-
-def _enter_children(children: pd.DataFrame) -> pd.DataFrame:
-    room, slice_no, entries = children["room"].iloc[0], children["slice_no"].iloc[0], []
-    for child in children.sort_values("node").itertuples():
-        entries.append({**_identity(child, child.node), "room": int(room), "slice_no": int(slice_no)})
-        room, opened = _pass_through(child, room)
-        slice_no += opened
-    return pd.DataFrame(entries)
-
-
-def _cut_blocks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """The piece of each slice that lies in a block. The first may continue a slice of an earlier block."""
-    for block in (block for batch in batches for block in batch.itertuples()):
-        ends, successor = _ends_and_successors(block)
-        cuts = [0, np.searchsorted(ends, block.room, side="right")]
-        while cuts[-1] < len(ends):
-            cuts.append(successor[cuts[-1]])
-        pieces = np.flatnonzero(np.diff(cuts))
-        first, last = np.array(cuts)[pieces], np.array(cuts)[pieces + 1] - 1
-        yield pd.DataFrame(
-            {
-                **_identity(block, block.node),
-                "slice_no": block.slice_no + pieces,
-                "first_offset": block.offsets[first],
-                "last_offset": block.offsets[last],
-                "n_messages": last - first + 1,
-                "slice_bytes": ends[last] - ends[first] + block.sizes[first],
-            }
-        )
-
-
 def _entry_states(summaries: DataFrame, nodes: DataFrame) -> DataFrame:
     """The room and slice number on entry to each node. ``nodes`` lists the same nodes, and is cheap to count."""
-    siblings = [*_CHAIN, "parent"]
+    siblings = [*slice_steps.CHAIN, "parent"]
     if nodes.groupBy(PARTITION).count().where(f"count > {1 << FAN_IN_BITS}").isEmpty():
         children = summaries.selectExpr("*", "0L AS parent", "-1L AS room", "0L AS slice_no")
     else:
         parent = f"shiftright(node, {FAN_IN_BITS})"
         children = checkpoint(summaries.selectExpr("*", f"{parent} AS parent"))
-        parents = children.groupBy(siblings).applyInPandas(_chain_children, _SUMMARY)
+        parents = children.groupBy(siblings).applyInPandas(slice_steps.chain_children, slice_steps.SUMMARY)
         entered = _entry_states(parents, nodes.selectExpr(*PARTITION, f"{parent} AS node").distinct())
         children = children.join(entered.withColumnRenamed("node", "parent"), siblings)
-    return children.groupBy(siblings).applyInPandas(_enter_children, _ENTRY)
+    return children.groupBy(siblings).applyInPandas(slice_steps.enter_children, slice_steps.ENTRY)
 
 
 def all_slices(log: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -163,11 +70,12 @@ def all_slices(log: DataFrame, subscriptions: DataFrame) -> DataFrame:
     )
     budgets = subscriptions.where("fetch_size_bytes > 0").agg(F.collect_set("fetch_size_bytes")).scalar()
     budgeted = blocks.withColumn("budgets", budgets).selectExpr(*blocks.columns, "explode(budgets) AS fetch_size_bytes")
-    entries = _entry_states(budgeted.mapInPandas(_summarise_blocks, _SUMMARY), blocks.select(*PARTITION, "node"))
+    summaries = budgeted.mapInPandas(slice_steps.summarise_blocks, slice_steps.SUMMARY)
+    entries = _entry_states(summaries, blocks.select(*PARTITION, "node"))
     return (
         blocks.join(entries, [*PARTITION, "node"])
-        .mapInPandas(_cut_blocks, _PIECE)
-        .groupBy(*_CHAIN, "slice_no")
+        .mapInPandas(slice_steps.cut_blocks, slice_steps.PIECE)
+        .groupBy(*slice_steps.CHAIN, "slice_no")
         .agg(
             F.expr("min(first_offset) AS first_offset"),
             F.expr("max(last_offset) AS last_offset"),

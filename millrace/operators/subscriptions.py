@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millrace.model import PARTITION, READER, Names, topic_names
+from millrace.model import PARTITION, READER, Names, check_partition_count, topic_names
 from millrace.plans.offset_sets import offset_set
 
 _IS_ASSIGNED = "(partition_count IS NULL OR (partition_id >= 0 AND partition_id < partition_count))"
@@ -24,11 +24,10 @@ _SETTING_RULES = (
 
 def select_partitions(rows: DataFrame, topics: Names, partition_count: int | None = None) -> DataFrame:
     """The rows of the first ``partition_count`` partitions, or of all, of each listed topic."""
+    check_partition_count(partition_count)
     selected = rows.where(F.col("topic").isin(topic_names(topics)))
     if partition_count is None:
         return selected
-    if partition_count < 1:
-        raise ValueError(f"partition_count must be at least 1, got {partition_count}")
     return selected.where(f"partition_id >= 0 AND partition_id < {partition_count:d}")
 
 

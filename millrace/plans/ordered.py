@@ -18,6 +18,7 @@ OFFSET_BLOCK_BITS = 16
 MIN_BLOCK_ROWS = 20
 RANGE_BLOCK_ROWS = 100_000
 MAX_RANGE_BLOCKS = 1 << 16
+DRAWS_PER_BLOCK = 8
 
 # Adds the column ``_block``, which never falls as the order of the rows rises.
 Blocks = Callable[[DataFrame], DataFrame]
@@ -43,8 +44,10 @@ def range_blocks(population: DataFrame, order: Sequence[str]) -> Blocks:
     """
     total = max(population.count(), 1)
     n_blocks = min(max(4 * shuffle_partitions(population.sparkSession), total // RANGE_BLOCK_ROWS), MAX_RANGE_BLOCKS)
-    drawn = population.select(F.struct(*order).alias("cut")).sample(min(n_blocks / total, 1 / MIN_BLOCK_ROWS), seed=1)
-    (cuts,) = drawn.selectExpr("transform(sort_array(collect_set(cut)), cut -> to_json(cut))").first()
+    fraction = DRAWS_PER_BLOCK / max(total / n_blocks, MIN_BLOCK_ROWS)
+    drawn = population.select(F.struct(*order).alias("cut")).sample(fraction=fraction, seed=1)
+    evenly_spaced = f"filter(sort_array(collect_set(cut)), (cut, place) -> (place + 1) % {DRAWS_PER_BLOCK} = 0)"
+    (cuts,) = drawn.selectExpr(f"transform({evenly_spaced}, cut -> to_json(cut))").first()
     cut_type = drawn.schema["cut"].dataType.simpleString()
 
     def bisect(rows: DataFrame) -> DataFrame:

@@ -9,6 +9,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.sinks.tables import write_table
+
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
@@ -62,9 +64,7 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for loops. A checkpoint keeps its plan's size estimate, which every join multiplies."""
-    path = output_location(rows.sparkSession, None)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return write_table(rows, output_location(rows.sparkSession, None))
 
 
 @contextmanager

@@ -21,11 +21,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.filesystem import Folder
 from millrace.functions.archive_paths import SUCCESS_MARKER, Layout, decoded_uri, hour_path, route_folder
 from millrace.functions.times import UNKNOWN
 from millrace.model import ARCHIVE_ROOT
 from millrace.plans.lookup import hold_if_small
-from millrace.sinks.files import Folder
 from millrace.sinks.store import StepListener, Store, Table, Transaction, ignore_step, new_label
 from millrace.sources.avro import avro_writer, read_avro
 

@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millrace.sinks.files import Folder
+from millrace.filesystem import Folder
 
 SMALL_PART_BYTES = 16 << 20
 MAX_SMALL_PARTS = 24

@@ -10,10 +10,10 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.filesystem import Folder
 from millrace.model import ARCHIVE_ROOT, SCHEMAS
 from millrace.plans.ordered import with_position
 from millrace.session import shuffle_partitions
-from millrace.sinks.files import Folder
 from millrace.sources.avro import read_avro
 
 # Route, "hourly", year, month, day and hour.

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.filesystem import Folder
 from millrace.model import BATCH_SECONDS, SCHEMAS
 from millrace.session import shuffle_partitions
 
@@ -47,6 +48,8 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 def stream_table(spark: SparkSession, data_dir: str, name: str, pace: Pace = LIVE) -> DataFrame:
     """The same table as a stream of its files, present and future."""
+    if not Folder(spark, data_dir).exists(f"{name}.parquet"):
+        raise FileNotFoundError(f"there is no table {name}.parquet in {data_dir}")
     reader = spark.readStream.schema(SCHEMAS[name])
     if pace.max_files:
         reader = reader.option("maxFilesPerTrigger", pace.max_files)

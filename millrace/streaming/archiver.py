@@ -21,7 +21,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.records import payload_bytes, total_bytes
 from millrace.functions.times import hour_label, utc
-from millrace.model import ARCHIVER, BROKER, EVENT_TOPICS, PARTITION, Names, check_choice, topic_names
+from millrace.model import (
+    ARCHIVER,
+    BROKER,
+    EVENT_TOPICS,
+    PARTITION,
+    Names,
+    check_choice,
+    check_partition_count,
+    topic_names,
+)
 from millrace.operators.ledger import of_client, stored_offsets
 from millrace.operators.resume import OUT_OF_RANGE_RULES, RESUME_RULES, from_starts, with_start_offset
 from millrace.operators.routing import classify
@@ -77,6 +86,7 @@ class ArchiveSettings:
 
     def __post_init__(self) -> None:
         topic_names(self.topics)
+        check_partition_count(self.partition_count)
         check_choice("resume", self.resume, list(RESUME_RULES))
         check_choice("on_out_of_range", self.on_out_of_range, list(OUT_OF_RANGE_RULES))
         check_choice("on_corrupt", self.on_corrupt, ["reject", "fail"])
@@ -101,7 +111,10 @@ class ArchiveJob:
         return checkpoint.start(self._wanted(log.stream(pace, starts), starts), pace, self._archive_batch)
 
     def run_once(self, log: DataFrame) -> DataFrame:
-        """Archive all that a log table holds above the processed offsets as one batch, and return its totals."""
+        """Archive all that a log table holds above the processed offsets as one batch, and return its totals.
+
+        For a backlog too large to cache, ``start`` with the pace ``CATCH_UP`` does the same in bounded batches.
+        """
         self._recover()
         starts = self.offsets().selectExpr(*PARTITION, "processed_offset + 1 AS start_offset", "processed_offset")
         taken = self._archive_batch(self._wanted(log, starts), new_label("run"))
@@ -125,6 +138,7 @@ class ArchiveJob:
             self._advance(self.totals())
 
     def _fix_starts(self, log: Log, label: str) -> DataFrame | None:
+        """The start offsets of a checkpoint, chosen at its first start and kept; None if all is to be read."""
         settings, store = self.settings, self.ledger.store
         if self.ledger.is_new():
             store.commit(label)

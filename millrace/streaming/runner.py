@@ -8,8 +8,8 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from millrace.filesystem import Folder
 from millrace.session import cached
-from millrace.sinks.files import Folder
 from millrace.sinks.seen import SeenSet
 from millrace.sinks.store import StepListener, Store, Table, ignore_step
 from millrace.sources.tables import Pace

@@ -50,6 +50,8 @@ def test_an_assignment_of_nothing_is_refused(readers, topics, partition_count):
         select_partitions(readers, topics, partition_count)
 
 
-def test_an_unknown_rule_is_refused_before_anything_runs():
+def test_bad_settings_are_refused_before_anything_runs():
     with pytest.raises(ValueError, match="resume must be one of next, rewind"):
         ArchiveSettings("archive", "state", resume="latest")
+    with pytest.raises(ValueError, match="at least 1"):
+        ArchiveSettings("archive", "state", partition_count=0)

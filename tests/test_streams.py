@@ -72,6 +72,11 @@ def test_a_byte_budget_cuts_batches_but_never_stalls(spark, tmp_path):
     assert drain(stream, tmp_path / "checkpoint") == [[(0, 1)], [(0, 2)]]
 
 
+def test_a_missing_table_is_an_error_and_not_an_idle_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="message_log"):
+        stream_table(spark, str(tmp_path / "misspelt"), "message_log")
+
+
 def test_merged_streams_keep_duplicates(spark, tmp_path):
     add_file(tmp_path, "message_log", [message(1)])
     stream = stream_table(spark, str(tmp_path), "message_log", CATCH_UP)
