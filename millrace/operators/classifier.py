@@ -16,7 +16,7 @@ from millrace.functions.times import utc
 from millrace.model import MESSAGE, Names, topic_names
 from millrace.operators.envelopes import decode
 from millrace.operators.subscriptions import select_partitions
-from millrace.plans.lookup import broadcast_if_small
+from millrace.plans.lookup import hash_salt, lookup_join
 from millrace.session import checkpoint
 
 # A token's route shares are pulled towards the overall ones as if by this many further sightings.
@@ -51,7 +51,7 @@ def with_predicted_route(cases: DataFrame, training: DataFrame, routes: Sequence
     best = F.element_at(F.lit(routes), F.expr("int(array_position(scores, array_max(scores)))"))
     return (
         cases.selectExpr(*identity, "explode(tokens) AS token")
-        .join(broadcast_if_small(weights), "token", "left")
+        .transform(lookup_join, weights, ["token"], hash_salt("msg_offset"), "left")
         .groupBy(identity)
         .agg(F.expr(f"array({scores}) AS scores"))
         .select(*identity, best.alias("predicted_route"))

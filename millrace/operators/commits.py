@@ -9,7 +9,7 @@ from millrace.model import BROKER, MESSAGE, PARTITION, READER, Names
 from millrace.operators.ledger import of_client, processed_offsets
 from millrace.operators.subscriptions import select_partitions
 from millrace.plans.components import connected_components
-from millrace.plans.lookup import lookup_join
+from millrace.plans.lookup import hash_salt, lookup_join
 from millrace.plans.offset_sets import bit_of, bits_below, highest, lowest, offset_set, word_of
 from millrace.plans.ordered import offset_block, range_blocks, with_preceding
 from millrace.session import checkpoint
@@ -128,7 +128,8 @@ def folder_groups(records: DataFrame) -> DataFrame:
     """
     held = records.select("folder_path", *MESSAGE).distinct()
     shared = records.groupBy(MESSAGE).agg(F.expr("min(folder_path) AS hub"), F.expr("max(folder_path) AS last"))
-    links = checkpoint(held.join(shared.where("hub <> last"), MESSAGE, "left").groupBy("folder_path", "hub").count())
+    tied = lookup_join(held, shared.where("hub <> last").drop("last"), MESSAGE, hash_salt("folder_path"), "left")
+    links = checkpoint(tied.groupBy("folder_path", "hub").count())
     components = connected_components(links.selectExpr("folder_path AS a", "hub AS b"))
     folders = checkpoint(
         links.groupBy("folder_path")
@@ -139,4 +140,5 @@ def folder_groups(records: DataFrame) -> DataFrame:
     groups = folders.groupBy("component").agg(
         F.expr("min(folder_path) AS group_path"), F.expr("count(*) AS group_size")
     )
-    return folders.join(groups, "component").select("folder_path", "group_path", "group_size", "n_messages", "n_shared")
+    grouped = lookup_join(folders, groups, ["component"], hash_salt("folder_path"))
+    return grouped.select("folder_path", "group_path", "group_size", "n_messages", "n_shared")

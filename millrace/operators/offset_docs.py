@@ -10,7 +10,7 @@ from millrace.functions.offset_nodes import document_parts, node_path, node_path
 from millrace.model import BROKER, READER
 from millrace.operators.ledger import IS_OFFSET_KIND, SEQUENCE, current_entries
 from millrace.operators.subscriptions import with_readers
-from millrace.plans.lookup import broadcast_if_small
+from millrace.plans.lookup import hash_salt, lookup_join
 
 
 def as_documents(offsets: DataFrame, subscriptions: DataFrame) -> DataFrame:
@@ -53,10 +53,9 @@ def parse(docs: DataFrame) -> DataFrame:
 
 def parse_history(docs: DataFrame) -> DataFrame:
     """``parse`` for every version once, with ``is_current`` on each node's last."""
-    last = broadcast_if_small(docs.groupBy("node_path").agg(F.expr("max(write_id) AS last_write_id")))
-    return parse(docs.distinct()).join(last, "node_path").selectExpr(
-        "* EXCEPT (last_write_id)", "write_id = last_write_id AS is_current"
-    )
+    last = docs.groupBy("node_path").agg(F.expr("max(write_id) AS last_write_id"))
+    versions = lookup_join(parse(docs.distinct()), last, ["node_path"], hash_salt("write_id"))
+    return versions.selectExpr("* EXCEPT (last_write_id)", "write_id = last_write_id AS is_current")
 
 
 def as_entries(parsed: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 MAX_SMALL_ROWS = 250_000
 MAX_SMALL_BYTES = 32 << 20
+HASH_SALTS = 1_024
 
 
 def hold_if_small(rows: DataFrame) -> DataFrame:
@@ -29,6 +30,11 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return side if held is side else F.broadcast(held)
 
 
+def hash_salt(column: str) -> Column:
+    """A salt for rows that have no stretches of their own."""
+    return F.expr(f"pmod(xxhash64({column}), {HASH_SALTS})")
+
+
 def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
     """An inner or left join that no hot key slows: a broadcast if ``side`` is small, else a salted shuffle.
 

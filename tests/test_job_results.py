@@ -9,6 +9,7 @@ import pytest
 
 from millrace.jobs.catalog import JOBS
 from millrace.jobs.sql import QUERIES
+from millrace.plans import lookup
 from millrace.sources.tables import Pace
 from tests.awkward import write_awkward_tables
 from tests.comparing import Database, assert_same_rows
@@ -41,6 +42,15 @@ def test_job_returns_what_its_statement_says(job, tables, folders, reports):
     assert_same_rows(reports[job, tables].result(), database(folders[tables]).expected(job))
 
 
+@pytest.mark.parametrize(
+    "job", ["consumer_lag", "committed_archive_scan", "offsets_import", "replay_folder_groups", "receiver_stream"]
+)
+def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, job, folders, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", 0)
+    tables = folders["awkward"]
+    assert_same_rows(JOBS[job](spark, tables).toArrow(), database(tables).expected(job))
+
+
 def test_only_estimates_models_and_the_live_job_lack_a_statement():
     assert set(JOBS) ^ set(QUERIES) == {
         "approx_distinct_keys",
