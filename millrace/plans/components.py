@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.plans.lookup import hash_salt, table_join
 from millrace.session import scratch_table
 
+EDGES_PER_TASK = 500_000
+
 
 def _links(edges: DataFrame) -> DataFrame:
     return edges.where("a <> b").selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
@@ -22,30 +25,32 @@ def _new_names(edges: DataFrame, step: int) -> DataFrame:
     return choices.groupBy("node").agg(F.expr(f"min(struct(xxhash64({step}, name), name)).name AS component"))
 
 
+def _stored(rows: DataFrame, n_edges: int) -> DataFrame:
+    """``rows`` as a table. A graph that has shrunk is written by one wave of tasks, not as thousands of files."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return scratch_table(rows.coalesce(max(cores, n_edges // EDGES_PER_TASK)))
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for each node that an edge ``(a, b)`` links to another one.
 
     Nodes that take the same new name become one. That shrinks the graph by a constant factor, so even a long
-    chain takes few steps, and it is a plain ``min``, which a node with very many neighbours does not slow.
-    ``component`` is an arbitrary node of the component.
+    chain takes few steps. Names are found by a plain ``min`` and joined on under a salt, so a node with very
+    many neighbours slows nothing. ``component`` is an arbitrary node of the component.
     """
     edges = scratch_table(_links(edges))
-    renamings: list[DataFrame] = []
-    while not edges.isEmpty():
-        names = scratch_table(_new_names(edges, step=len(renamings)))
-        renamings.append(names)
-        renamed = (
-            edges.join(names.toDF("a", "new_a"), "a")
-            .join(names.toDF("b", "new_b"), "b")
-            .selectExpr("new_a AS a", "new_b AS b")
-        )
-        edges = scratch_table(_links(renamed))
+    renamings: list[tuple[DataFrame, int]] = []
+    while n_edges := edges.count():
+        names = _stored(_new_names(edges, step=len(renamings)), n_edges)
+        renamings.append((names, n_edges))
+        renamed = table_join(edges, names.toDF("a", "new_a"), ["a"], hash_salt("b"))
+        renamed = table_join(renamed, names.toDF("b", "new_b"), ["b"], hash_salt("a"))
+        edges = _stored(_links(renamed.selectExpr("new_a AS a", "new_b AS b")), n_edges)
 
     if not renamings:
         return edges.toDF("node", "component")
-    components = renamings.pop()
-    for names in reversed(renamings):
-        components = names.join(components.toDF("component", "final"), "component", "left").selectExpr(
-            "node", "coalesce(final, component) AS component"
-        )
+    components, _ = renamings.pop()
+    for names, n_edges in reversed(renamings):
+        final = table_join(names, components.toDF("component", "final"), ["component"], hash_salt("node"), "left")
+        components = _stored(final.selectExpr("node", "coalesce(final, component) AS component"), n_edges)
     return components

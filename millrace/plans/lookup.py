@@ -4,20 +4,47 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 MAX_SMALL_ROWS = 250_000
 MAX_SMALL_BYTES = 32 << 20
 HASH_SALTS = 1_024
 
 
+def _row_bytes(rows: DataFrame) -> Column:
+    """The size of a row: eight bytes a column, and the content of those that vary in length."""
+    sizes = [
+        f"coalesce(octet_length(string(`{field.name}`)), 0)"
+        for field in rows.schema
+        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
+    ]
+    return F.expr(" + ".join([f"{8 * len(rows.schema)}L", *sizes]))
+
+
+def is_small(rows: DataFrame) -> bool:
+    """Whether ``rows`` are within the limits for a broadcast. They are measured where they lie."""
+    n_rows, n_bytes = rows.agg(F.count("*"), F.sum(_row_bytes(rows))).first()
+    return n_rows <= MAX_SMALL_ROWS and (n_bytes or 0) <= MAX_SMALL_BYTES
+
+
 def hold_if_small(rows: DataFrame) -> DataFrame:
-    """``rows`` computed once and held in the plan if they prove to be within the limits, else ``rows`` itself."""
-    head = rows.limit(MAX_SMALL_ROWS + 1).toArrow()
-    if head.num_rows > MAX_SMALL_ROWS or head.nbytes > MAX_SMALL_BYTES:
+    """``rows`` computed once and held in the plan if they prove to be within the limits, else ``rows`` itself.
+
+    Fetching stops with the first row that passes either limit.
+    """
+    size = _row_bytes(rows)
+    so_far = Window.partitionBy(F.spark_partition_id()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    head = (
+        rows.limit(MAX_SMALL_ROWS + 1)
+        .withColumn("_bytes", F.sum(size).over(so_far))
+        .where(F.col("_bytes") - size <= MAX_SMALL_BYTES)
+        .toArrow()
+    )
+    if head.num_rows > MAX_SMALL_ROWS or (head.num_rows and head["_bytes"][-1].as_py() > MAX_SMALL_BYTES):
         return rows
-    return rows.sparkSession.createDataFrame(head, rows.schema)
+    return rows.sparkSession.createDataFrame(head.drop_columns("_bytes"), rows.schema)
 
 
 def broadcast_if_small(side: DataFrame) -> DataFrame:
@@ -35,15 +62,27 @@ def hash_salt(column: str) -> Column:
     return F.expr(f"pmod(xxhash64({column}), {HASH_SALTS})")
 
 
-def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
-    """An inner or left join that no hot key slows: a broadcast if ``side`` is small, else a salted shuffle.
+def salted_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """An inner or left shuffle join in which ``salt`` cuts the rows of one key into stretches.
 
-    ``salt`` cuts the rows of one key into stretches, such as blocks of offsets. A row of ``side`` is repeated
-    only for the stretches that its key has, so quiet keys cost nothing extra.
+    A row of ``side`` is repeated only for the stretches that its key has, so quiet keys cost nothing extra.
+    ``rows`` are read twice and must give the same salts both times.
     """
-    small = broadcast_if_small(side)
-    if small is not side:
-        return rows.join(small, list(keys), how)
     salted = rows.withColumn("_salt", salt)
     stretches = salted.select(*keys, "_salt").distinct()
     return salted.join(stretches.join(side, list(keys)), [*keys, "_salt"], how).drop("_salt")
+
+
+def lookup_join(rows: DataFrame, side: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """An inner or left join that no hot key slows: a broadcast if ``side`` is small, else a ``salted_join``."""
+    small = broadcast_if_small(side)
+    if small is not side:
+        return rows.join(small, list(keys), how)
+    return salted_join(rows, side, keys, salt, how)
+
+
+def table_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], salt: Column, how: str = "inner") -> DataFrame:
+    """``lookup_join`` for a side that is already stored, and so can be measured without being fetched."""
+    if is_small(table):
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, salt, how)

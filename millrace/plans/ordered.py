@@ -88,7 +88,8 @@ def with_preceding(
         )
 
     in_block = [*keys, "_block"]
-    placed = blocks(rows)
+    # A block that may be null would put a filter on one side of the join, and the input would be computed twice.
+    placed = blocks(rows).withColumn("_block", F.expr("coalesce(_block, 0)"))
     totals = placed.groupBy(in_block).agg(*[F.expr(f"{how}({sql}) AS {name}") for name, (how, sql) in folds.items()])
     carried = totals.selectExpr(
         *in_block, *[f"{how}({name}) {before(keys, ['_block'])} AS {name}" for name, (how, _) in folds.items()]
