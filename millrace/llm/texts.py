@@ -135,9 +135,10 @@ class Texts(NamedTuple):
     def words(self, word_bytes: np.ndarray = ALPHANUMERIC) -> Words:
         """The maximal runs of bytes of the given class."""
         starts, lasts = runs(word_bytes.take(self.data), self.bounds)
-        return Words(starts, lasts + 1, self._hashes(starts, lasts + 1 - starts), np.searchsorted(starts, self.bounds))
+        hashes = self.hash_ranges(starts, lasts + 1 - starts)
+        return Words(starts, lasts + 1, hashes, np.searchsorted(starts, self.bounds))
 
-    def _hashes(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    def hash_ranges(self, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
         """Hashes byte ranges eight bytes at a time. Most words need only the first step."""
         padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
         eights = np.ndarray(len(self.data), "<u8", padded, strides=(1,))

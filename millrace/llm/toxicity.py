@@ -1,13 +1,14 @@
 """Toxic spans and documents, found by a linear-chain conditional random field over words.
 
-A word's score is a bias plus weights for the word itself and its two neighbours. Forward-backward turns the scores
-into the probability that each word is toxic. Runs of likely words are the offending spans, and the probabilities
-of all words combine into the document's score.
+A word's score is a bias plus weights for the word, its stems and its two neighbours. Forward-backward turns the
+scores into the probability that each word is toxic. Runs of likely words are the offending spans, and the
+probabilities of all words add up to the evidence from which the document's score is taken.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -16,38 +17,66 @@ from pyspark.sql import Column, DataFrame
 from millrace.llm.columns import where_judged
 from millrace.llm.crf import forward_backward
 from millrace.llm.texts import Texts, Words, factorize, lists, map_texts, owners_of, places_in, runs, segment_sums
-from millrace.llm.training import SampleBound, fetch_sample
+from millrace.llm.training import SampleBound, fetch_sample, sigmoid
 
-# A telling word is at least this many times as frequent in toxic documents as in the others.
+# The forms of a word are itself and its stems, its first so many bytes, which carry over to unseen inflections.
+STEM_BYTES = (4, 6)
+# A telling form is at least this many times as frequent in toxic documents as in the others.
 MIN_LIFT = 20
 
 _NEWTON_STEPS = 30
-# The ridge penalties for the word before, the word itself and the word after; and for the transition.
-_PENALTIES = np.array([[2.0], [0.01], [2.0]])
+# The ridge penalties for the word, each stem and each neighbour; for the transition; and for the calibration.
+_PENALTIES = np.array([0.02, *[0.02] * len(STEM_BYTES), 2.0, 2.0])[:, None]
 _STAY_PENALTY = 1.0
+_CALIBRATION_PENALTY = 0.1
+# Until document labels say otherwise, evidence of a quarter of a toxic word gives the score 0.5.
+_UNCALIBRATED = (-6.0, 12.0)
 
 
-def _n_distinct(words: np.ndarray, companions: np.ndarray, n_words: int) -> np.ndarray:
-    """For each word of the vocabulary, how many different companions it occurs with."""
-    pairs = np.sort(words << 32 | companions)
-    return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] >> 32, minlength=n_words)
+class Tokens(NamedTuple):
+    """The words of lower-cased texts. ``forms`` has a row of hashes per form, and a column for each ``numbers``."""
 
+    words: Words
+    numbers: np.ndarray
+    forms: np.ndarray
 
-def tag_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
-    """Token labels from document labels: in a toxic document, the words that tell toxic documents from others.
-
-    A word is counted once per distinct neighbour, so copied documents and repeated lines add no evidence. It must
-    be in two toxic documents, and lean to them so far that chance would do that to less than one word in all.
+    @classmethod
+    def of(cls, texts: Texts) -> Tokens:
+        lowered = texts.lower()
+        words = lowered.words()
+        distinct, numbers = factorize(words.hashes)
+        examples = np.empty(len(distinct), np.int64)
+        examples[numbers] = np.arange(len(numbers))
+        starts, sizes = words.starts[examples], (words.ends - words.starts)[examples]
+        stems = [lowered.hash_ranges(starts, np.minimum(sizes, size)) for size in STEM_BYTES]
+        return cls(words, numbers, np.stack([distinct, *stems]))
+
+    def features(self, vocabulary: np.ndarray) -> list[np.ndarray]:
+        """Places in the vocabulary for each token: of its forms, of the word before it and of the word after it."""
+        own = [places_in(vocabulary, hashes)[self.numbers] for hashes in self.forms]
+        before, after, bounds = np.roll(own[0], 1), np.roll(own[0], -1), self.words.bounds
+        filled = np.flatnonzero(np.diff(bounds))
+        before[bounds[filled]] = after[bounds[filled + 1] - 1] = len(vocabulary)
+        return [*own, before, after]
+
+
+def _n_distinct(forms: np.ndarray, companions: np.ndarray, n_forms: int) -> np.ndarray:
+    """For each form, how many different companions it occurs with."""
+    pairs = np.sort(forms << 32 | companions)
+    return np.bincount(pairs[np.diff(pairs, prepend=-1) != 0] >> 32, minlength=n_forms)
+
+
+def _is_telling(forms: np.ndarray, tokens: Tokens, in_toxic: np.ndarray) -> np.ndarray:
+    """For each token, whether its form tells toxic documents from the others.
+
+    A form is counted once per distinct neighbour, so copied documents and repeated lines add no evidence. It must
+    be in two toxic documents, and lean to them so far that chance would do that to less than one form in all.
     """
-    vocabulary, tokens = factorize(words.hashes)
-    owners = owners_of(words.bounds)
-    in_toxic = is_toxic[owners]
-    if in_toxic.all() or not in_toxic.any():
-        return np.zeros(len(tokens), bool)
+    n_forms = forms.max() + 1
 
     def uses(chosen: np.ndarray) -> np.ndarray:
-        sides = [_n_distinct(tokens[chosen], np.roll(tokens, step)[chosen], len(vocabulary)) for step in (-1, 1)]
-        return np.minimum(*sides)
+        neighbours = (np.roll(tokens.numbers, step)[chosen] for step in (-1, 1))
+        return np.minimum(*(_n_distinct(forms[chosen], side, n_forms) for side in neighbours))
 
     toxic, clean = uses(in_toxic), uses(~in_toxic)
     total, share = toxic + clean, toxic.sum() / (toxic.sum() + clean.sum())
@@ -55,33 +84,46 @@ def tag_tokens(words: Words, is_toxic: np.ndarray) -> np.ndarray:
     is_telling = (
         (evidence >= np.log(max((total > 2).sum(), 2)))
         & (toxic / share >= MIN_LIFT * clean / (1 - share))
-        & (_n_distinct(tokens[in_toxic], owners[in_toxic], len(vocabulary)) >= 2)
+        & (_n_distinct(forms[in_toxic], owners_of(tokens.words.bounds)[in_toxic], n_forms) >= 2)
     )
-    return in_toxic & is_telling[tokens]
+    return is_telling[forms]
 
 
-def _features(words: Words, vocabulary: np.ndarray) -> np.ndarray:
-    """Three rows of places in the vocabulary: the word before each token, the token, and the word after it."""
-    distinct, tokens = factorize(words.hashes)
-    own = places_in(vocabulary, distinct)[tokens]
-    features = np.stack([np.roll(own, 1), own, np.roll(own, -1)])
-    filled = np.flatnonzero(np.diff(words.bounds))
-    features[0, words.bounds[filled]] = features[2, words.bounds[filled + 1] - 1] = len(vocabulary)
-    return features
+def tag_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
+    """Token labels from document labels: in a toxic document, the words that have a telling form."""
+    in_toxic = is_toxic[owners_of(tokens.words.bounds)]
+    if in_toxic.all() or not in_toxic.any():
+        return np.zeros(len(in_toxic), bool)
+    telling = [_is_telling(factorize(hashes)[1][tokens.numbers], tokens, in_toxic) for hashes in tokens.forms]
+    return in_toxic & np.any(telling, axis=0)
 
 
-def _scores(features: np.ndarray, weights: np.ndarray, bias: float) -> np.ndarray:
+def _scores(features: list[np.ndarray], weights: np.ndarray, bias: float) -> np.ndarray:
     return bias + sum(row[places] for row, places in zip(weights, features))
 
 
+def _evidence(inside: np.ndarray, words: Words) -> np.ndarray:
+    """The norm of each text's marginals. Unlike their sum, it hardly grows with a long text's faint doubts."""
+    return np.sqrt(segment_sums(inside**2, words.bounds))
+
+
+def _newton_step(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+    """Damped, because a word and its stems move together."""
+    return np.clip(slope / curvature / (1 + len(STEM_BYTES)), -1, 1)
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``weights`` has a row per feature, and a column per word hash of ``vocabulary`` and one for all other words."""
+    """``weights`` has a row per feature, and a column per hash of ``vocabulary`` and one for all others.
+
+    ``calibration`` is the intercept and the slope that turn a text's evidence into the log-odds of its score.
+    """
 
     vocabulary: np.ndarray
     weights: np.ndarray
     bias: float
     stay: float
+    calibration: tuple[float, float] = _UNCALIBRATED
 
     @classmethod
     def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
@@ -90,54 +132,68 @@ class ToxicityModel:
         Without examples of both kinds the model finds nothing toxic.
         """
         sample = fetch_sample(docs, labels, bound)
-        words = sample.texts.lower().words()
-        return cls.from_tokens(words, tag_tokens(words, sample.labels))
+        tokens = Tokens.of(sample.texts)
+        return cls.from_tokens(tokens, tag_tokens(tokens, sample.labels)).calibrated(tokens, sample.labels)
 
     @classmethod
-    def from_tokens(cls, words: Words, tags: np.ndarray) -> ToxicityModel:
-        """Maximise the penalised likelihood of labelled tokens, by damped Newton steps on each weight.
+    def from_tokens(cls, tokens: Tokens, tags: np.ndarray) -> ToxicityModel:
+        """Maximise the penalised likelihood of labelled tokens, by Newton steps on each weight.
 
-        Only words that are toxic somewhere, or stand next to one that is, get weights.
+        Only the forms of words that are toxic somewhere, or stand next to one that is, get weights.
         """
-        vocabulary = np.unique(words.hashes[tags | np.roll(tags, 1) | np.roll(tags, -1)])
-        weights, stay = np.zeros((3, len(vocabulary) + 1)), 0.0
+        vocabulary = np.unique(tokens.forms[:, tokens.numbers[tags | np.roll(tags, 1) | np.roll(tags, -1)]])
+        weights, stay, bounds = np.zeros((len(_PENALTIES), len(vocabulary) + 1)), 0.0, tokens.words.bounds
         if not tags.any():
-            return cls(vocabulary, weights, -np.inf, stay)
-        features, bias = _features(words, vocabulary), float(np.log(tags.mean()))
-        firsts, lasts = runs(tags, words.bounds)
-
-        def step(slope: np.ndarray, curvature: np.ndarray) -> np.ndarray:
-            return np.clip(0.5 * slope / curvature, -1, 1)
+            return cls(vocabulary, weights, -np.inf, stay, calibration=(-np.inf, 0.0))
+        features, bias = tokens.features(vocabulary), float(np.log(tags.mean()))
+        firsts, lasts = runs(tags, bounds)
 
         def per_weight(values: np.ndarray) -> np.ndarray:
             return np.stack([np.bincount(places, values, len(vocabulary) + 1) for places in features])
 
         for _ in range(_NEWTON_STEPS):
-            inside, both_inside = forward_backward(_scores(features, weights, bias), stay, words.bounds)
-            errors, variances, n_stays = tags - inside, inside * (1 - inside), both_inside.sum()
-            slopes, curvatures = per_weight(errors) - _PENALTIES * weights, per_weight(variances) + _PENALTIES
-            weights[:, :-1] += step(slopes, curvatures)[:, :-1]
-            stay += step((lasts - firsts).sum() - n_stays - _STAY_PENALTY * stay, n_stays + _STAY_PENALTY)
+            inside, both_inside = forward_backward(_scores(features, weights, bias), stay, bounds)
+            slopes, n_stays = per_weight(tags - inside) - _PENALTIES * weights, both_inside.sum()
+            curvatures = per_weight(inside * (1 - inside)) + _PENALTIES
+            weights[:, :-1] += _newton_step(slopes, curvatures)[:, :-1]
+            stay += _newton_step((lasts - firsts).sum() - n_stays - _STAY_PENALTY * stay, n_stays + _STAY_PENALTY)
             # The words' own weights move against the bias, so that its step changes only the unknown words' score.
-            pull, stiffness = _PENALTIES[1, 0] * weights[1].sum(), _PENALTIES[1, 0] * len(vocabulary)
-            shift = step(slopes[1, -1] + pull, curvatures[1, -1] + stiffness)
+            pull, stiffness = _PENALTIES[0, 0] * weights[0].sum(), _PENALTIES[0, 0] * len(vocabulary)
+            shift = _newton_step(slopes[0, -1] + pull, curvatures[0, -1] + stiffness)
             bias += shift
-            weights[1, :-1] -= shift
+            weights[0, :-1] -= shift
         return cls(vocabulary, weights, float(bias), float(stay))
 
+    def calibrated(self, tokens: Tokens, is_toxic: np.ndarray) -> ToxicityModel:
+        """The model with the calibration that fits labelled texts, such as one that forgives a single stray word."""
+        if not len(self.vocabulary):
+            return self
+        inputs = np.column_stack([np.ones(len(is_toxic)), _evidence(self.marginals(tokens), tokens.words)])
+        line = np.array(_UNCALIBRATED)
+        for _ in range(_NEWTON_STEPS):
+            scores = sigmoid(inputs @ line)
+            slope = inputs.T @ (is_toxic - scores) - _CALIBRATION_PENALTY * (line - _UNCALIBRATED)
+            curvature = inputs.T * (scores * (1 - scores)) @ inputs + _CALIBRATION_PENALTY * np.eye(2)
+            step = np.linalg.solve(curvature, slope)
+            line += step / max(np.abs(step).max(), 1)
+        # However many toxic texts of the sample have no toxic word, a text without one is taken to be clean.
+        return replace(self, calibration=(min(float(line[0]), -1.0), float(line[1])))
+
+    def marginals(self, tokens: Tokens) -> np.ndarray:
+        """The probability that each token is toxic."""
+        scores = _scores(tokens.features(self.vocabulary), self.weights, self.bias)
+        return forward_backward(scores, self.stay, tokens.words.bounds).inside
+
     def tag(self, texts: Texts) -> dict:
         """Per text: its score, the expected number of toxic words, and the toxic spans."""
-        words = texts.lower().words()
-        scores = _scores(_features(words, self.vocabulary), self.weights, self.bias)
-        inside = forward_backward(scores, self.stay, words.bounds).inside
+        tokens = Tokens.of(texts)
+        words, inside, (intercept, slope) = tokens.words, self.marginals(tokens), self.calibration
         firsts, lasts = runs(inside >= 0.5, words.bounds)
         span_bounds = np.searchsorted(firsts, words.bounds)
         rows = owners_of(span_bounds)
         offsets = [texts.code_points(places, rows) for places in (words.starts[firsts], words.ends[lasts])]
-        # A noisy-or of the squared marginals: squaring keeps a long text's many faint doubts from adding up.
-        log_clean = segment_sums(np.log1p(-np.minimum(inside**2, 1 - 1e-12)), words.bounds)
         return {
-            "score": np.abs(np.expm1(log_clean)),
+            "score": sigmoid(intercept + slope * _evidence(inside, words)) * (np.diff(words.bounds) > 0),
             "toxic_words": segment_sums(inside, words.bounds),
             "spans": lists(span_bounds, pa.StructArray.from_arrays(offsets, ["start", "end"])),
         }
