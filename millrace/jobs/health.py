@@ -83,9 +83,17 @@ def traffic_forecast(
     return traffic.forecast(read_table(spark, data_dir, "message_log"), topics, train_from, train_hours, horizon_hours)
 
 
-def traffic_anomalies(spark: SparkSession, data_dir: str, *, threshold: float = 4.0) -> DataFrame:
+def traffic_anomalies(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    threshold: float = 4.0,
+    first_hour: str | datetime | None = None,
+    last_hour: str | datetime | None = None,
+) -> DataFrame:
     """Score each partition's hours against its usual volume, payload size and error rate, and flag the outliers."""
-    return traffic.anomaly_scores(*read_tables(spark, data_dir, "message_log", "fetch_responses"), threshold)
+    log, fetches = read_tables(spark, data_dir, "message_log", "fetch_responses")
+    return traffic.anomaly_scores(log, fetches, threshold, first_hour, last_hour)
 
 
 def route_classifier(

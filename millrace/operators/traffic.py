@@ -30,9 +30,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 HARMONICS = 2
 # Scales a median absolute deviation to the standard deviation of normal noise.
 MAD_TO_SIGMA = 1.4826
-# The log covers the days, and begins and ends at the hours, that have this share of a typical one's messages.
-# Others hold only the messages of stray clocks, and are not outages.
-BUSY_SHARE = 0.1
+# Times that a whole such span without messages or fetches parts from the bulk of the log come from wrong clocks.
+STRAY_CLOCK_HOURS = 31 * 24
 
 _OVER_PARTITION = f"OVER (PARTITION BY {', '.join(PARTITION)})"
 
@@ -95,20 +94,29 @@ def forecast(
     )
 
 
-def _busy(hourly: DataFrame, period: str) -> DataFrame:
-    """The values of column ``period`` that hold a fair share of the messages of a typical one."""
-    totals = hourly.groupBy(period).agg(F.expr("sum(n_messages) AS n"))
-    return totals.where(F.col("n") >= BUSY_SHARE * totals.selectExpr("percentile(n, 0.5, n)").scalar()).select(period)
+def _covered_hours(hourly: DataFrame, fetch_hours: DataFrame) -> DataFrame:
+    """Each partition's ``first`` hour, that of its lowest offset, and the ``last`` that any log or reader has reached.
 
-
-def _volume_deviations(hourly: DataFrame) -> DataFrame:
-    """Each partition's messages against its daily rhythm, in all hours that the log covers, silent ones too."""
-    dated = hourly.withColumn("day_no", F.expr("floor(hour_no / 24)"))
-    busy_hours = _busy(dated.join(_busy(dated, "day_no"), "day_no"), "hour_no")
-    whole_days = "flatten(transform(collect_set(floor(hour_no / 24)), day -> sequence(24 * day, 24 * day + 23)))"
-    span = busy_hours.selectExpr(f"{whole_days} AS hours", "min(hour_no) AS first", "max(hour_no) AS last")
-    (covered,) = span.selectExpr("filter(hours, hour -> hour >= first AND hour <= last)").first()
-    grid = hourly.select(PARTITION).distinct().withColumn("hour_no", F.explode(F.lit(np.array(covered, np.int64))))
+    Going by offsets and not by volume keeps late clocks from stretching the period, and outages from shortening it.
+    """
+    activity = hourly.unionByName(fetch_hours.select("hour_no"), allowMissingColumns=True)
+    activity = activity.withColumn("span", F.expr(f"floor(hour_no / {STRAY_CLOCK_HOURS})"))
+    volumes = dict(activity.groupBy("span").agg(F.expr("nvl(sum(n_messages), 0)")).collect())
+    low = high = max(volumes, key=lambda span: (volumes[span], span), default=0)
+    while low - 1 in volumes:
+        low -= 1
+    while high + 1 in volumes:
+        high += 1
+    reached = "nvl(max_by(hour_no, last_offset), max(hour_no)) AS reached"
+    plausible = activity.where(F.col("span").between(low, high))
+    ends = plausible.groupBy(PARTITION).agg(F.expr("min_by(hour_no, first_offset) AS first"), F.expr(reached))
+    last = F.greatest("first", ends.agg(F.max("reached")).scalar())
+    return ends.where("first IS NOT NULL").withColumn("last", last)
+
+
+def _volume_deviations(hourly: DataFrame, periods: DataFrame) -> DataFrame:
+    """Each partition's messages against its daily rhythm, in every hour of its period, the silent ones too."""
+    grid = periods.selectExpr(*PARTITION, "explode(sequence(bigint(first), last, 1L)) AS hour_no")
     counts = grid.join(hourly.select(*grid.columns, "n_messages"), grid.columns, "left").fillna(0)
     return _with_expected_messages(counts, PARTITION).selectExpr(
         *grid.columns,
@@ -132,32 +140,32 @@ def _size_deviations(hourly: DataFrame) -> DataFrame:
     )
 
 
-def _error_deviations(fetches: DataFrame) -> DataFrame:
+def _error_deviations(fetch_hours: DataFrame) -> DataFrame:
     """The share of each hour's fetches that failed against the partition's overall share."""
 
     def steadied(share: str) -> str:
         return f"2 * sqrt(n + 0.5) * asin(sqrt((n * {share} + 0.375) / (n + 0.75)))"
 
-    return (
-        fetches.select("fetch_id", *PARTITION, interval_no("fetched_at", HOUR).alias("hour_no"), "error_code")
-        .distinct()
-        .groupBy(*PARTITION, "hour_no")
-        .agg(F.expr("count(*) AS n"), F.expr("avg(int(error_code <> 0)) AS observed"))
-        .selectExpr("*", f"sum(observed * n) {_OVER_PARTITION} / sum(n) {_OVER_PARTITION} AS expected")
-        .selectExpr(
-            "* EXCEPT (n)",
-            "'error_rate' AS metric",
-            f"{steadied('observed')} - {steadied('expected')} AS deviation",
-        )
-    )
+    usual = f"sum(observed * n) {_OVER_PARTITION} / sum(n) {_OVER_PARTITION} AS expected"
+    deviation = f"{steadied('observed')} - {steadied('expected')} AS deviation"
+    return fetch_hours.selectExpr("*", usual).selectExpr("* EXCEPT (n)", "'error_rate' AS metric", deviation)
 
 
-def anomaly_scores(log: DataFrame, fetches: DataFrame, threshold: float = 4.0) -> DataFrame:
+def anomaly_scores(
+    log: DataFrame,
+    fetches: DataFrame,
+    threshold: float = 4.0,
+    first_hour: str | datetime | None = None,
+    last_hour: str | datetime | None = None,
+) -> DataFrame:
     """Score each partition's hours on ``messages``, typical ``payload_bytes`` and fetch ``error_rate``.
 
     Each metric is compared with the partition's own norm, on a scale on which chance gives deviations of
     about 1 however many rows the hour has (Anscombe's, for counts and shares). ``score`` is that deviation over
     the partition's usual one; it is negative below the norm. Unusually few errors are no anomaly.
+
+    Volume is scored in every hour from ``first_hour`` to ``last_hour``. They default to the hour of the partition's
+    oldest message, and to the last hour that the log or the fetches reach.
     """
     hourly = checkpoint(
         log.where("ts IS NOT NULL")
@@ -166,15 +174,25 @@ def anomaly_scores(log: DataFrame, fetches: DataFrame, threshold: float = 4.0) -
         .groupBy(*PARTITION, "hour_no")
         .agg(
             F.expr("count(*) AS n_messages"),
+            F.expr("min(msg_offset) AS first_offset"),
+            F.expr("max(msg_offset) AS last_offset"),
             F.expr("count(ln(payload_bytes)) AS n_sized"),
             F.expr("avg(ln(payload_bytes)) AS log_size"),
         )
     )
+    fetch_hours = checkpoint(
+        fetches.select("fetch_id", *PARTITION, interval_no("fetched_at", HOUR).alias("hour_no"), "error_code")
+        .distinct()
+        .groupBy(*PARTITION, "hour_no")
+        .agg(F.expr("count(*) AS n"), F.expr("avg(int(error_code <> 0)) AS observed"))
+    )
+    given = {end: F.lit(hour_number(hour)) for end, hour in (("first", first_hour), ("last", last_hour)) if hour}
+    periods = _covered_hours(hourly, fetch_hours).withColumns(given).where("first <= last")
     usual = f"{MAD_TO_SIGMA} * median(abs(deviation)) OVER (PARTITION BY {', '.join(PARTITION)}, metric)"
     return (
-        _volume_deviations(hourly)
+        _volume_deviations(hourly, periods)
         .unionByName(_size_deviations(hourly))
-        .unionByName(_error_deviations(fetches))
+        .unionByName(_error_deviations(fetch_hours))
         .withColumns({"hour_start": hour_start("hour_no"), "score": F.expr(f"deviation / greatest({usual}, 1)")})
         .select(*PARTITION, "hour_start", "metric", "observed", "expected", "score")
         .withColumn("is_anomaly", F.expr("if(metric = 'error_rate', score, abs(score))") >= threshold)

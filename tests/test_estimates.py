@@ -121,6 +121,18 @@ def test_planted_anomalies_are_flagged_and_the_daily_rhythm_is_not(spark):
     ]
 
 
+@pytest.mark.parametrize(
+    ("outage", "trickle"), [(range(114, 120), 1), (range(48, 72), 1), (range(6), 1), (range(114, 120), 0)]
+)
+def test_an_outage_is_flagged_at_either_end_of_the_log_and_over_a_whole_day(spark, outage, trickle):
+    hours = [hour for hour in range(120) for _ in range(trickle if hour in outage else 60)]
+    hours[100], hours[200] = -480_000, -30
+    log = frame(spark, "message_log", [message(offset, ts=at(hours=hour)) for offset, hour in enumerate(hours)])
+    idle = [(1, "c", "view-event", 0, 0, [], 0, None, None, at(hours=119))] if trickle == 0 else []
+    volumes = traffic.anomaly_scores(log, frame(spark, "fetch_responses", idle)).where("metric = 'messages'")
+    assert rows_of(volumes, "hour_start", "is_anomaly") == [(at(hours=hour), hour in outage) for hour in range(120)]
+
+
 def test_the_classifier_beats_guessing_from_the_first_event_type(spark, tables, exact):
     ((n_test, baseline),) = exact(
         f"""WITH labelled AS (
