@@ -1,8 +1,8 @@
 """Reads an Arrow array of bare Avro envelopes with NumPy, inside a Spark task.
 
-All payloads advance together, one inner event per step, so Python loops once per event of the longest
-envelope and not once per message. A position beyond a payload's end means that it has hit a fault, and
-every further read keeps it there.
+All payloads advance together, one inner event per step, so Python does not loop over messages. Once only a few
+long envelopes are left, each is finished by itself. A position beyond a payload's end means that it has hit a
+fault, and every further read keeps it there.
 """
 
 from __future__ import annotations
@@ -11,6 +11,9 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# A step over all payloads costs about as much as reading this many events one by one.
+FEW_PAYLOADS = 48
+
 
 def _read_long(data, pos, end):
     """The zigzag number at each position, and the position after it."""
@@ -37,11 +40,40 @@ def _read_span(data, pos, end):
     return start, np.where((length >= 0) & (length <= end - start), start + length, end + 1)
 
 
+def _finish(payload: bytes, left: int) -> tuple[bool, list[int]]:
+    """Whether the rest of one array closes properly, and the four span edges of each of its whole events."""
+    pos, edges = 0, []
+
+    def number() -> int:
+        nonlocal pos
+        raw, shift, pos = payload[pos], 7, pos + 1
+        while raw >> shift:
+            if shift == 63 and payload[pos] > 1:
+                raise IndexError
+            raw, shift, pos = raw ^ (1 ^ payload[pos]) << shift, shift + 7, pos + 1
+        return (raw >> 1) ^ -(raw & 1)
+
+    try:
+        while left or (left := number()):
+            if left < 0:
+                number()
+            for _ in range(2 * abs(left)):
+                length = number()
+                if not 0 <= length <= len(payload) - pos:
+                    raise IndexError
+                edges += pos, pos + length
+                pos += length
+            left = 0
+    except IndexError:
+        return False, edges[: len(edges) // 4 * 4]
+    return True, edges
+
+
 def _read_events(data, pos, end):
     """Which arrays close properly, and the row, type span and message span of every whole event."""
     closed = np.zeros(len(pos), bool)
     row, left, found = np.arange(len(pos)), np.zeros(len(pos), np.int64), [np.zeros((5, 0), np.int64)]
-    while row.size:
+    while row.size > FEW_PAYLOADS:
         opening = np.flatnonzero(left == 0)
         if opening.size:
             count, after = _read_long(data, pos[opening], end[opening])
@@ -55,6 +87,10 @@ def _read_events(data, pos, end):
         state = state[:, (left != 0) & (pos <= end)]
         found.append(state[:5].copy())
         row, pos, end, left = state[0], state[4], state[5], state[6]
+    for one, start, stop, pending in zip(row, pos, end, left.view(np.uint64).tolist()):
+        closed[one], edges = _finish(data[start:stop].tobytes(), pending)
+        spans = start + np.array(edges, np.int64).reshape(-1, 4).T
+        found.append(np.vstack([np.full(spans.shape[1], one), spans]))
     events = np.concatenate(found, axis=1)
     return closed, events[:, np.argsort(events[0], kind="stable")]
 

@@ -112,6 +112,6 @@ def latest_per_key(
 ) -> DataFrame:
     """Find the last record that each partition gives to each route."""
     routed = routing.routed_rows(as_records(read_table(spark, data_dir, "message_log"), client_id), topics)
-    return routing.latest_records(routed).select(
-        "route", *PARTITION, "client_id", "source_key", "msg_offset", key_hex(), payload_sha256(), "ts", *BROKER
+    return routing.latest_records(routed.select("*", payload_sha256()).drop("payload")).select(
+        "route", *PARTITION, "client_id", "source_key", "msg_offset", key_hex(), "payload_sha256", "ts", *BROKER
     )

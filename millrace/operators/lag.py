@@ -11,7 +11,7 @@ from millrace.functions.records import payload_bytes
 from millrace.functions.times import HOUR, each_hour, hour_label, hour_number, hour_start, interval_no, interval_start
 from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import of_client, processed_offsets, stored_offsets
-from millrace.operators.subscriptions import with_readers
+from millrace.operators.subscriptions import fan_out
 from millrace.plans.lookup import lookup_join
 from millrace.plans.ordered import offset_block, offset_blocks, with_preceding
 
@@ -20,7 +20,7 @@ _IS_PENDING = "(processed_offset IS NULL OR msg_offset > processed_offset)"
 
 def reader_lag(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each reader's backlog in offsets, messages and bytes, and the time of its oldest pending message."""
-    read = with_readers(log.select(*MESSAGE, "ts", payload_bytes()), subscriptions)
+    read = fan_out(log.select(*MESSAGE, "ts", payload_bytes()), subscriptions)
     rows = lookup_join(read, processed_offsets(ledger), READER, offset_block(), "left")
     # Processed messages lose their identity here and so collapse before the shuffle.
     identity = ["msg_offset", "payload_bytes", "ts"]

@@ -8,7 +8,7 @@ entry states are passed back down it, and then every block is cut on its own.
 from __future__ import annotations
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from millrace.functions import slice_steps
@@ -17,6 +17,7 @@ from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import processed_offsets
 from millrace.operators.subscriptions import with_readers
 from millrace.plans.lookup import lookup_join
+from millrace.plans.offset_sets import bit_of, word_of
 from millrace.plans.ordered import offset_block, offset_blocks, with_preceding
 from millrace.session import checkpoint
 
@@ -26,13 +27,40 @@ cloudpickle.register_pickle_by_value(slice_steps)
 FAN_IN_BITS = 10
 
 
+def _reach(subscriptions: DataFrame, ledger: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each reader's budget and processed offset, and ``last_block``: no later block of offsets is in its next slice.
+
+    The log is reduced to a row per word before it is shuffled. A word's bytes are taken as low as its repeated rows
+    could make them, so the reach is never too short.
+    """
+    n_repeats = f"(count(*) - bit_count(bit_or({bit_of()})))"
+    blocks = (
+        sizes.groupBy(*PARTITION, offset_block().alias("_block"), F.expr(word_of()))
+        .agg(F.expr(f"greatest(sum(payload_bytes) - {n_repeats} * max(payload_bytes), max(payload_bytes)) AS n_bytes"))
+        .groupBy(*PARTITION, "_block")
+        .agg(F.expr("sum(n_bytes) AS n_bytes"))
+    )
+    pending_bytes = F.when(F.col("_block") <= offset_block("processed_offset"), 0).otherwise(F.col("n_bytes"))
+    earlier = Window.partitionBy(READER).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        with_readers(blocks, subscriptions.where("fetch_size_bytes > 0"))
+        .join(processed_offsets(ledger), READER, "left")
+        .withColumn("bytes_before", F.sum(pending_bytes).over(earlier))
+        .where("coalesce(bytes_before, 0) <= fetch_size_bytes")
+        .groupBy(*READER, "fetch_size_bytes", "processed_offset")
+        .agg(F.expr("max(_block) AS last_block"))
+    )
+
+
 def next_slices(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each reader's unprocessed messages that fit one fetch. An oversized first message goes alone."""
+    sizes = log.select(*MESSAGE, payload_bytes())
     pending = (
-        with_readers(log.select(*MESSAGE, payload_bytes()).distinct(), subscriptions.where("fetch_size_bytes > 0"))
-        .transform(lookup_join, processed_offsets(ledger), READER, offset_block(), "left")
+        lookup_join(sizes, _reach(subscriptions, ledger, sizes), PARTITION, offset_block())
         .where("processed_offset IS NULL OR msg_offset > processed_offset")
+        .where(offset_block() <= F.col("last_block"))
         .select("client_id", *MESSAGE, "payload_bytes", "fetch_size_bytes")
+        .distinct()
     )
     running = with_preceding(
         pending,

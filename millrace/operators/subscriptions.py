@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.model import PARTITION, READER, Names, check_partition_count, topic_names
+from millrace.plans.lookup import lookup_join
 from millrace.plans.offset_sets import offset_set
+from millrace.plans.ordered import offset_block
 
 _IS_ASSIGNED = "(partition_count IS NULL OR (partition_id >= 0 AND partition_id < partition_count))"
 
@@ -52,9 +54,19 @@ def listed_topics(subscriptions: DataFrame) -> DataFrame:
     )
 
 
-def with_readers(rows: DataFrame, subscriptions: DataFrame) -> DataFrame:
-    """Each row once for every client that reads its partition, with that client's settings. Works on streams."""
-    return rows.join(listed_topics(subscriptions), "topic").where(_IS_ASSIGNED)
+def with_listed_readers(rows: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each row once for every client of ``listed_topics`` that reads its partition, with that client's settings."""
+    return rows.join(listed, "topic").where(_IS_ASSIGNED)
+
+
+def with_readers(partitions: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """``with_listed_readers`` for a few rows per partition."""
+    return with_listed_readers(partitions, listed_topics(subscriptions))
+
+
+def fan_out(log: DataFrame, subscriptions: DataFrame) -> DataFrame:
+    """``with_listed_readers`` for messages, which must not be shuffled by their topic alone."""
+    return lookup_join(log, listed_topics(subscriptions), ["topic"], offset_block()).where(_IS_ASSIGNED)
 
 
 def numbered_partitions(listed: DataFrame) -> DataFrame:

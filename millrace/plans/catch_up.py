@@ -7,10 +7,11 @@ the answer in it.
 
 from __future__ import annotations
 
-import heapq
 import sys
 from collections.abc import Sequence
+from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
@@ -25,21 +26,31 @@ from millrace.plans.ordered import Blocks
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
+def _first_at_least(values: np.ndarray, places: np.ndarray, bars: np.ndarray) -> np.ndarray:
+    """For each place, the first one from there on whose value is at or above the bar; else one beyond the end.
+
+    All searches advance together, skipping ever shorter spans whose maximum is too low.
+    """
+    maxima = [values]
+    while (span := 1 << len(maxima) - 1) < len(values):
+        maxima.append(np.maximum(maxima[-1], np.append(maxima[-1][span:], np.zeros(span, values.dtype))))
+    for power in reversed(range(len(maxima))):
+        places = places + ((maxima[power].take(places, mode="clip") < bars) << power)
+    return places
+
+
 def _sweep(rows: pa.Table, keys: Sequence[str], order: Sequence[str], fetch: str) -> pa.Table:
     """The waiting rows, each with column ``fetch`` taken from the first later row that reaches it, if any."""
     rows = rows.sort_by([(name, "ascending") for name in [*keys, *order]])
-    sequences = list(zip(*(rows[key].to_numpy() for key in keys)))
-    answers: list[int | None] = [None] * rows.num_rows
-    waiting: list[tuple[int, int]] = []
-    for place, (wanted, reached) in enumerate(zip(rows["_wanted"].to_pylist(), rows["_reached"].to_pylist())):
-        if place and sequences[place] != sequences[place - 1]:
-            waiting.clear()
-        if wanted is not None:
-            heapq.heappush(waiting, (wanted, place))
-        while reached is not None and waiting and waiting[0][0] <= reached:
-            answers[heapq.heappop(waiting)[1]] = place
-    found = pc.coalesce(rows[fetch].take(pa.array(answers, pa.int64())), rows[fetch])
-    return rows.set_column(rows.schema.get_field_index(fetch), fetch, found).filter(rows["_wanted"].is_valid())
+    is_waiting = rows["_wanted"].is_valid().to_numpy()
+    # Ranks begin at 1, which leaves 0 for the rows that reach nothing.
+    ranks = pc.rank(pc.coalesce(rows["_wanted"], rows["_reached"]), tiebreaker="dense").to_numpy().astype(np.int32)
+    reached = np.where(rows["_reached"].is_valid().to_numpy(), ranks, 0)
+    places = _first_at_least(reached, np.flatnonzero(is_waiting), ranks[is_waiting])
+    waiting, answers = rows.filter(is_waiting), rows.take(pa.array(places, mask=places >= rows.num_rows))
+    is_own = reduce(pc.and_, [pc.equal(waiting[key], answers[key]) for key in keys]).fill_null(False)
+    found = pc.if_else(is_own, answers[fetch], waiting[fetch])
+    return waiting.set_column(rows.schema.get_field_index(fetch), fetch, found)
 
 
 def catch_up_join(
@@ -75,7 +86,9 @@ def catch_up_join(
     )
 
     def find_block(block_rows: pa.Table) -> pa.Table:
-        later = peaks.filter(pc.greater(peaks["_block"], block_rows["_block"][0])).cast(block_rows.schema)
+        goes_on = [pc.is_in(peaks[key], block_rows[key].unique()) for key in keys]
+        is_later = reduce(pc.and_, goes_on, pc.greater(peaks["_block"], block_rows["_block"][0]))
+        later = peaks.filter(is_later).cast(block_rows.schema)
         return _sweep(pa.concat_tables([block_rows, later]), keys, order, "_block").cast(result_schema)
 
     def find_answer(block_rows: pa.Table) -> pa.Table:

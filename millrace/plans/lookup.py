@@ -6,7 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, MapType, NumericType, StringType, StructType
 
 MAX_SMALL_ROWS = 250_000
 MAX_SMALL_BYTES = 32 << 20
@@ -15,12 +15,13 @@ HASH_SALTS = 1_024
 
 def _row_bytes(rows: DataFrame) -> Column:
     """The size of a row: eight bytes a column, and the content of those that vary in length."""
-    sizes = [
-        f"coalesce(octet_length(string(`{field.name}`)), 0)"
-        for field in rows.schema
-        if isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType))
-    ]
-    return F.expr(" + ".join([f"{8 * len(rows.schema)}L", *sizes]))
+    sizes = [f"{8 * len(rows.schema)}L"]
+    for field in rows.schema:
+        if isinstance(field.dataType, ArrayType) and isinstance(field.dataType.elementType, NumericType):
+            sizes.append(f"8L * coalesce(array_size(`{field.name}`), 0)")
+        elif isinstance(field.dataType, (StringType, BinaryType, ArrayType, MapType, StructType)):
+            sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
+    return F.expr(" + ".join(sizes))
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -57,6 +58,12 @@ def broadcast_if_small(side: DataFrame) -> DataFrame:
     return side if held is side else F.broadcast(held)
 
 
+def in_one_task_if_small(rows: DataFrame) -> DataFrame:
+    """``rows`` held as a single partition if they are within the limits, so that work on them needs no shuffle."""
+    held = hold_if_small(rows)
+    return rows if held is rows else held.coalesce(1)
+
+
 def hash_salt(column: str) -> Column:
     """A salt for rows that have no stretches of their own."""
     return F.expr(f"pmod(xxhash64({column}), {HASH_SALTS})")

@@ -88,8 +88,11 @@ def with_preceding(
         )
 
     in_block = [*keys, "_block"]
-    # A block that may be null would put a filter on one side of the join, and the input would be computed twice.
-    placed = blocks(rows).withColumn("_block", F.expr("coalesce(_block, 0)"))
+    # The join would put its null checks on one side only, and then the two could not share their input.
+    has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
+    placed = blocks(rows.where(has_keys)).withColumn("_block", F.expr("coalesce(_block, 0)"))
+    if not keep_blocks:
+        placed = placed.repartition(*in_block)
     totals = placed.groupBy(in_block).agg(*[F.expr(f"{how}({sql}) AS {name}") for name, (how, sql) in folds.items()])
     carried = totals.selectExpr(
         *in_block, *[f"{how}({name}) {before(keys, ['_block'])} AS {name}" for name, (how, _) in folds.items()]

@@ -54,5 +54,23 @@ def test_no_window_sorts_a_whole_partition(plan_of, job):
     assert all(re.search(r"windowspecdefinition\([^)]*_block#", window) for window in windows)
 
 
+@pytest.mark.parametrize("job", ["log_scan", "offset_gaps", "late_messages"])
+def test_ordered_jobs_scan_the_log_once(spark, data_root, capsys, job):
+    report = JOBS[job](spark, f"{data_root}/sf0.001")
+    report.collect()
+    report.explain()
+    assert capsys.readouterr().out.split("== Initial Plan ==")[0].count("FileScan") == 1
+
+
+@pytest.mark.parametrize("job", ["consumer_lag", "byte_bounded_read"])
+def test_the_log_meets_its_readers_before_any_shuffle_even_without_automatic_broadcasts(spark, data_root, capsys, job):
+    session = spark.newSession()
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    JOBS[job](session, f"{data_root}/sf0.001").explain()
+    plan = capsys.readouterr().out
+    assert not re.search(r"hashpartitioning\(topic#\d+, \d+\)", plan)
+    assert "processed_offset" in plan.split("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
+
+
 def test_a_partition_read_reaches_the_scan(plan_of):
     assert all("EqualTo(topic,view-event)" in scan for scan in named(plan_of("log_scan"), "Scan"))
