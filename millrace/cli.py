@@ -39,6 +39,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument("--undated", action="store_true", default=False, help="include hourly/unknown")
     elif parameter.annotation.startswith("bool"):
         command.add_argument(flag, action=argparse.BooleanOptionalAction)
+    elif parameter.default is parameter.empty:
+        command.add_argument(flag, required=True)
     else:
         default = None if parameter.default is None else f"default: {parameter.default}"
         command.add_argument(flag, type=_NUMBER_TYPES.get(parameter.annotation, str), help=default)

@@ -66,4 +66,4 @@ def route_folder(route: str = "route") -> Column:
 
 def decoded_uri(uri: str) -> Column:
     """Undo the percent-encoding of a URI, such as ``_metadata.file_path``."""
-    return F.expr(f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})")
+    return F.expr(f"if(contains({uri}, '%'), nvl(try_url_decode(replace({uri}, '+', '%2B')), {uri}), {uri})")

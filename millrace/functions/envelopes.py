@@ -66,7 +66,8 @@ def _length(number: str) -> str:
     return f"string(unhex(hex(CASE {cases} ELSE {in_bytes(5)} END)))"
 
 
-def _text(text: str) -> str:
+def length_prefixed(text: str) -> str:
+    """SQL for the Avro form of a string: its length in bytes, then those bytes."""
     return f"{_length(f'octet_length({text})')} || {text}"
 
 
@@ -75,9 +76,10 @@ def encode_payload(route: str, events: str) -> Column:
 
     The pieces are joined as strings, which Spark treats as raw bytes, because ``array_join`` takes no binary.
     """
-    items = f"array_join(transform({events}, e -> {_text('e.event_type')} || {_text('e.msg')}), '')"
+    item = f"{length_prefixed('e.event_type')} || {length_prefixed('e.msg')}"
+    items = f"array_join(transform({events}, e -> {item}), '')"
     block = f"if(size({events}) = 0, '', {_length(f'size({events})')} || {items})"
-    return F.expr(f"binary({_text(route)} || {block} || chr(0))")
+    return F.expr(f"binary({length_prefixed(route)} || {block} || chr(0))")
 
 
 def without_nulls(events: str) -> Column:

@@ -1,11 +1,13 @@
 """Jobs that inspect and maintain an existing archive through its listing and its rows.
 
 None of them deletes a file. Those that condemn folders write ``purge_list``, for the tool that manages the
-storage, and the listing that remains as ``archive_files.parquet``.
+storage, and the listing that remains as ``archive_files.parquet``. Those that rewrite folders write a whole new
+archive, to which readers then switch, and refuse to work in place.
 """
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from millrace.functions.archive_paths import Layout
 from millrace.functions.records import payload_bytes, payload_sha256
-from millrace.functions.times import HOUR
+from millrace.functions.times import HOUR, UNKNOWN
 from millrace.jobs.outputs import output_archive
 from millrace.model import EVENT_TOPICS, MESSAGE, Names
 from millrace.operators import archive, listing
@@ -22,7 +24,20 @@ from millrace.operators.envelopes import inner_events
 from millrace.session import checkpoint, output_location
 from millrace.sinks import rewrites
 from millrace.sinks.tables import write_table
-from millrace.sources.tables import read_table, read_tables
+from millrace.sources.tables import read_table
+
+logger = logging.getLogger(__name__)
+
+
+def _listing(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
+    files = read_table(spark, data_dir, "archive_files")
+    if not layout.undated and not files.where(F.col("file_path").contains(f"/hourly/{UNKNOWN}/")).isEmpty():
+        logger.warning("The listing in %s has folders without a date, which are left out without --undated", data_dir)
+    return files
+
+
+def _files_and_rows(spark: SparkSession, data_dir: str, layout: Layout) -> tuple[DataFrame, DataFrame]:
+    return _listing(spark, data_dir, layout), read_table(spark, data_dir, "archive_rows")
 
 
 def _condemn(files: DataFrame, folders: DataFrame, output_dir: str | None, layout: Layout) -> None:
@@ -32,14 +47,14 @@ def _condemn(files: DataFrame, folders: DataFrame, output_dir: str | None, layou
 
 
 def _committed(spark: SparkSession, data_dir: str, layout: Layout) -> DataFrame:
-    return archive.committed_envelopes(*read_tables(spark, data_dir, "archive_files", "archive_rows"), layout)
+    return archive.committed_envelopes(*_files_and_rows(spark, data_dir, layout), layout)
 
 
 def archive_manifest(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: Layout = Layout()
 ) -> DataFrame:
     """Write a table of the batch folders: whether each is complete, and what it holds."""
-    folders = archive.manifest(*read_tables(spark, data_dir, "archive_files", "archive_rows"), layout)
+    folders = archive.manifest(*_files_and_rows(spark, data_dir, layout), layout)
     contents = ["n_data_files", "data_bytes", "n_envelopes", "n_events"]
     table = folders.select("folder_path", "route", "folder_hour", "is_complete", "completed_at", *contents)
     return write_table(table, f"{output_location(spark, output_dir)}/manifest")
@@ -53,8 +68,8 @@ def committed_archive_scan(spark: SparkSession, data_dir: str, *, layout: Layout
 
 def folder_count_check(spark: SparkSession, data_dir: str, *, layout: Layout = Layout()) -> DataFrame:
     """Check that each folder holds as many envelopes as it was handed."""
-    records, files, rows = read_tables(spark, data_dir, "batch_records", "archive_files", "archive_rows")
-    return archive.count_verdicts(records, archive.manifest(files, rows, layout))
+    folders = archive.manifest(*_files_and_rows(spark, data_dir, layout), layout)
+    return archive.count_verdicts(read_table(spark, data_dir, "batch_records"), folders)
 
 
 def archive_log_reconcile(
@@ -80,7 +95,7 @@ def startup_cleanup(
     layout: Layout = Layout(),
 ) -> DataFrame:
     """Condemn the unmarked folders of the hour in which the archive job starts, by default the latest hour."""
-    files = read_table(spark, data_dir, "archive_files")
+    files = _listing(spark, data_dir, layout)
     decisions = checkpoint(listing.startup_decisions(listing.batch_folders(files, layout), routes, hour))
     _condemn(files, decisions.where("decision = 'delete'"), output_dir, layout)
     return decisions
@@ -96,7 +111,7 @@ def orphan_outputs(
     layout: Layout = Layout(),
 ) -> DataFrame:
     """Report the unmarked folders of all hours. With ``remove``, condemn those that no job can still be writing."""
-    files = read_table(spark, data_dir, "archive_files")
+    files = _listing(spark, data_dir, layout)
     orphans = listing.orphans(files, min_age_seconds, layout)
     if remove:
         _condemn(files, orphans.where("deletable"), output_dir, layout)
@@ -112,7 +127,7 @@ def archive_retention(
     layout: Layout = Layout(),
 ) -> DataFrame:
     """Condemn the folders in which everything is older than the cutoff, and report what that frees."""
-    files = read_table(spark, data_dir, "archive_files")
+    files = _listing(spark, data_dir, layout)
     folders = listing.with_expiry(listing.batch_folders(files, layout), cutoff)
     _condemn(files, folders.where("is_expired"), output_dir, layout)
     return listing.retention_totals(folders)
@@ -126,8 +141,8 @@ def archive_compaction(
     target_bytes: int = rewrites.TARGET_FILE_BYTES,
     layout: Layout = Layout(),
 ) -> DataFrame:
-    """Merge the complete folders of each route and hour into one with few files, and count it as read back."""
-    files, rows = read_tables(spark, data_dir, "archive_files", "archive_rows")
+    """Write a new archive in which each route and hour is one folder of few files, and count it as read back."""
+    files, rows = _files_and_rows(spark, data_dir, layout)
     folders = checkpoint(listing.batch_folders(files, layout).where("is_complete"))
     target = output_archive(spark, output_dir, layout.root)
     rewrites.compact(target, folders, lambda chosen: archive.envelopes_in(chosen, files, rows, layout), target_bytes)
@@ -137,7 +152,7 @@ def archive_compaction(
         F.expr("sum(n_data_files) AS n_files_before"),
         F.expr("sum(data_bytes) AS bytes_before"),
     )
-    compacted = target.read(F.col("job") == rewrites.COMPACTION)
+    compacted = target.read()
     after = compacted.groupBy(hour).agg(*archive.content_totals(), F.expr("count(DISTINCT uri) AS n_files_after"))
     return before.join(after, hour, "left").drop("hour_label").fillna(0)
 
@@ -149,15 +164,16 @@ def archive_dedup(
     envelopes = _committed(spark, data_dir, layout)
     survivors = checkpoint(archive.first_copies(envelopes))
     kept = envelopes.join(survivors, archive.ROW, "left_semi")
-    output_archive(spark, output_dir).replace_output("dedup", kept)
+    rewrites.write_new(output_archive(spark, output_dir), "dedup", kept)
     return survivors
 
 
 def archive_rehour(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, layout: Layout = Layout()
 ) -> DataFrame:
-    """Refile folders that lie under the hour of their run's start under the hour of their own batch."""
-    files, rows, records = read_tables(spark, data_dir, "archive_files", "archive_rows", "batch_records")
+    """Write a new archive with each folder under the hour of its own batch, not that of its run's start."""
+    files, rows = _files_and_rows(spark, data_dir, layout)
+    records = read_table(spark, data_dir, "batch_records")
     moves = checkpoint(archive.hour_moves(archive.manifest(files, rows, layout), records, layout))
     target = output_archive(spark, output_dir, layout.root)
     rewrites.refile(target, moves, lambda chosen: archive.envelopes_in(chosen, files, rows, layout))

@@ -14,7 +14,7 @@ from millrace.operators.archive import content_totals
 from millrace.operators.commits import passed_but_unconfirmed
 from millrace.operators.envelopes import inner_events
 from millrace.operators.listing import batch_folders
-from millrace.operators.routing import routed_envelopes, routed_messages
+from millrace.operators.routing import routed_envelopes
 from millrace.session import output_location
 from millrace.sinks import rejects, rewrites
 from millrace.sources.avro import avro_writer, read_avro
@@ -33,26 +33,18 @@ def avro_archive_write(
 
 
 def hourly_layout_write(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    *,
-    topics: Names = EVENT_TOPICS,
-    name: str = "backfill",
-    runs: int = 2,
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topics: Names = EVENT_TOPICS
 ) -> DataFrame:
-    """Backfill the hourly archive from the whole log, in place of the earlier backfill of that ``name``.
+    """Backfill the hourly archive from the whole log, and count the log's hours as read back.
 
-    By default it is written twice, so that the counts read back show that a repeat adds nothing. ``runs=1``
-    is the plain backfill.
+    Only messages that the archive lacks are written, so a repeat leaves it as one run does.
     """
-    log, archive = read_table(spark, data_dir, "message_log"), output_archive(spark, output_dir)
-    for _ in range(runs):
-        archive.replace_output(name, routed_envelopes(log, topics).select("route", hour_label(), "events"))
+    archive = output_archive(spark, output_dir)
+    messages = rewrites.backfill(archive, read_table(spark, data_dir, "message_log"), topics)
     hour = ["route", "hour_label"]
     origins = [f"count(DISTINCT {', '.join(PARTITION)}) AS n_partitions", "min(ts) AS min_ts", "max(ts) AS max_ts"]
-    sources = routed_messages(log, topics).groupBy("route", hour_label()).agg(*map(F.expr, origins))
-    found = archive.read(F.col("job") == name).groupBy(hour).agg(*content_totals())
+    sources = messages.groupBy("route", hour_label()).agg(*map(F.expr, origins))
+    found = archive.read("job IN ('archive', 'backfill', 'recovery')").groupBy(hour).agg(*content_totals())
     return found.join(sources, hour).select(
         hour_path().alias("hour_path"), "route", "n_envelopes", "n_events", "n_partitions", "min_ts", "max_ts"
     )

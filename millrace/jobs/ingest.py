@@ -8,39 +8,33 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.offset_nodes import NODE_PATTERN
 from millrace.functions.records import key_hex, payload_sha256
-from millrace.jobs.outputs import output_store
+from millrace.jobs.outputs import archive_settings, output_archive, output_store
 from millrace.model import ARCHIVER, BROKER, EVENT_TOPICS, MESSAGE, PARTITION, Names, Subscription
 from millrace.operators import offset_docs
-from millrace.operators.archive import content_totals
 from millrace.operators.log import partition_ranges
 from millrace.operators.subscriptions import name_rows, select_partitions, unusable_settings
-from millrace.session import output_location
-from millrace.sinks.archive import Archive
 from millrace.sources import state_store
-from millrace.sources.kafka import KafkaLog, has_kafka_connector
+from millrace.sources.datums import read_schema
+from millrace.sources.kafka import KafkaLog
 from millrace.sources.logs import TableLog
 from millrace.sources.tables import CATCH_UP, Pace, read_table, read_tables
 from millrace.streaming import receiver
-from millrace.streaming.archiver import ArchiveJob, ArchiveSettings, partition_totals
-from millrace.streaming.drills import run_until
+from millrace.streaming.archiver import ArchiveJob, partition_totals
+from millrace.streaming.record_archiver import archive_records
 
 # The rules of readers that keep two offsets and resume at the lower one.
 REPLAYING = {"resume": "rewind", "on_out_of_range": "latest", "progress": "archived"}
 
 
-def _settings(spark: SparkSession, output_dir: str | None, choices: dict) -> ArchiveSettings:
-    location = output_location(spark, output_dir)
-    return ArchiveSettings(**{"archive_dir": f"{location}/archive", "state_dir": f"{location}/state", **choices})
-
-
 def receiver_stream(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Stream every subscription's records to it, from where its offset documents say that it stopped."""
     subscriptions, docs = read_tables(spark, data_dir, "subscriptions", "offset_docs")
-    store = output_store(spark, output_dir)
-    receiver.deliver(subscriptions, TableLog(spark, data_dir), docs, store, pace).awaitTermination()
+    store, nodes = output_store(spark, output_dir), docs.where(F.col("node_path").rlike(NODE_PATTERN))
+    receiver.Readers(subscriptions, TableLog(spark, data_dir), nodes, store).start(pace).awaitTermination()
     return store.read(receiver.RECORDS).select("client_id", *MESSAGE, key_hex(), payload_sha256(), "ts", *BROKER)
 
 
@@ -48,7 +42,7 @@ def stream_archive_etl(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, **choices
 ) -> DataFrame:
     """Stream the log into the hourly archive and report what each partition gave. Takes any ``ArchiveSettings``."""
-    job = ArchiveJob(spark, _settings(spark, output_dir, {"progress": "archived", **choices}))
+    job = ArchiveJob(spark, archive_settings(spark, output_dir, {"progress": "archived", **choices}))
     job.start(TableLog(spark, data_dir), pace).awaitTermination()
     report = job.totals().join(job.offsets(), PARTITION)
     return report.selectExpr(
@@ -66,7 +60,7 @@ def stream_restart_resume(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, **choices
 ) -> DataFrame:
     """Start the archive job from the offsets in ``offset_ledger``, replaying what was in flight at its stop."""
-    job = ArchiveJob(spark, _settings(spark, output_dir, {**REPLAYING, **choices}))
+    job = ArchiveJob(spark, archive_settings(spark, output_dir, {**REPLAYING, **choices}))
     job.ledger.adopt(read_table(spark, data_dir, "offset_ledger"))
     job.start(TableLog(spark, data_dir), pace).awaitTermination()
     return (
@@ -78,22 +72,6 @@ def stream_restart_resume(
     )
 
 
-def stream_crash_recovery(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP, **choices
-) -> DataFrame:
-    """Drill the archive job's recovery, and count the archive that it leaves.
-
-    The job is stopped before a commit, then after one, then run to the end, and once more without new input.
-    """
-    settings = _settings(spark, output_dir, {"progress": "archived", **choices})
-    log = TableLog(spark, data_dir)
-    for step in ("written", "marked"):
-        run_until(step, lambda on_step: ArchiveJob(spark, settings, on_step).start(log, pace))
-    for _ in ("catch up", "stay idle"):
-        ArchiveJob(spark, settings).start(log, pace).awaitTermination()
-    return Archive(spark, settings.archive_dir).read().groupBy("route", "hour_label").agg(*content_totals())
-
-
 def stream_skip_empty(
     spark: SparkSession,
     data_dir: str,
@@ -104,7 +82,7 @@ def stream_skip_empty(
 ) -> DataFrame:
     """Archive chosen routes under the hour of the job's start, and show that a silent route gets no folder."""
     choices = {"routes": routes, "on_unrouted": "drop", "fixed_hour": datetime.now(timezone.utc)}
-    job = ArchiveJob(spark, _settings(spark, output_dir, choices))
+    job = ArchiveJob(spark, archive_settings(spark, output_dir, choices))
     job.start(TableLog(spark, data_dir), pace).awaitTermination()
     return (
         name_rows(spark, routes, "route")
@@ -114,13 +92,20 @@ def stream_skip_empty(
     )
 
 
-def incremental_archive_run(spark: SparkSession, data_dir: str, output_dir: str | None = None, **choices) -> DataFrame:
-    """Archive in one batch what lies above the processed offsets, store the new ones, and stop."""
+def incremental_archive_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    messages_per_commit: int | None = None,
+    **choices,
+) -> DataFrame:
+    """Archive what lies above the processed offsets, in commits of bounded size, store the new ones, and stop."""
     log, entries = read_tables(spark, data_dir, "message_log", "offset_ledger")
-    job = ArchiveJob(spark, _settings(spark, output_dir, choices))
+    job = ArchiveJob(spark, archive_settings(spark, output_dir, choices))
     job.ledger.adopt(entries)
     old = job.offsets().selectExpr(*PARTITION, "processed_offset AS old_offset")
-    taken = partition_totals(job.run_once(log))
+    taken = partition_totals(job.run_once(log, messages_per_commit))
     return (
         partition_ranges(select_partitions(log, job.settings.topics, job.settings.partition_count))
         .join(old, PARTITION, "left")
@@ -138,6 +123,24 @@ def incremental_archive_run(spark: SparkSession, data_dir: str, output_dir: str
     )
 
 
+def record_archive(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    schema_file: str,
+    routes: Names,
+    pace: Pace = CATCH_UP,
+) -> DataFrame:
+    """Archive a log whose payloads follow the Avro schema in a file, and return each ``route`` and ``record``.
+
+    The schema may be any record with a string ``eventType``, which decides the route.
+    """
+    schema, archive = read_schema(spark, schema_file), output_archive(spark, output_dir)
+    archive_records(TableLog(spark, data_dir), schema, routes, archive, pace).awaitTermination()
+    return archive.read_records(schema).select("route", "record")
+
+
 def _usable_subscription(subscriptions: DataFrame, client_id: str, live: bool) -> Subscription:
     row = subscriptions.first()
     if row is None:
@@ -153,16 +156,15 @@ def live_broker_ingest(
     output_dir: str | None = None,
     *,
     client_id: str = ARCHIVER,
-    live: bool | None = None,
+    live: bool = True,
     pace: Pace = CATCH_UP,
 ) -> DataFrame:
     """Run the archive job as a client's subscription says, on its brokers and with its state store.
 
-    The client's documents give the first offsets, and are rewritten after each batch. With ``live=False`` the
-    same settings are rehearsed on ``message_log`` and ``offset_docs``, and nothing is contacted. By default the
-    run is live if Spark's Kafka connector is installed. The report's ``source`` tells which it was.
+    The client's documents give the first offsets, and are rewritten after each batch. Without Spark's Kafka
+    connector the job fails. Only with ``live=False`` are the same settings rehearsed on ``message_log`` and
+    ``offset_docs``, and then nothing is contacted. The report's ``source`` tells which it was.
     """
-    live = has_kafka_connector(spark) if live is None else live
     subscriptions = read_table(spark, data_dir, "subscriptions").where(F.col("client_id") == client_id)
     subscription = _usable_subscription(subscriptions, client_id, live)
     log = KafkaLog(spark, subscription) if live else TableLog(spark, data_dir)
@@ -177,9 +179,9 @@ def live_broker_ingest(
 
         def publish(step: str) -> None:
             if live and step == "processed":
-                nodes.write(offset_docs.current_documents(job.ledger.entries(), subscriptions))
+                nodes.write(offset_docs.current_documents(job.ledger.current(), subscriptions))
 
-        job = ArchiveJob(spark, _settings(spark, output_dir, {**REPLAYING, **choices}), publish)
+        job = ArchiveJob(spark, archive_settings(spark, output_dir, {**REPLAYING, **choices}), publish)
         if job.ledger.is_new():
             job.ledger.adopt(offset_docs.as_entries(offset_docs.subscribed_nodes(stored_docs(), subscriptions)))
         job.start(log, pace).awaitTermination()

@@ -5,33 +5,46 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace.functions.archive_paths import Layout
 from millrace.operators.archive import manifest
-from millrace.operators.listing import without_folders
-from millrace.session import output_location
-from millrace.sinks.archive import Archive
+from millrace.operators.listing import batch_folders, data_files
+from millrace.session import output_location, scratch_table
 from millrace.sinks.tables import write_table
-from millrace.sources.archive import list_files, read_rows
+from millrace.sources.archive import list_files, read_files
 
 
-def archive_inventory(spark: SparkSession, archive_dir: str, output_dir: str | None = None) -> DataFrame:
+def archive_inventory(
+    spark: SparkSession, archive_dir: str, output_dir: str | None = None, *, strict: bool = False
+) -> DataFrame:
     """Write an archive as ``archive_files`` and ``archive_rows``, and report what each route and hour holds.
 
-    The archive may come from any writer of this layout. Folders that this library has retired are left out.
+    The archive may come from any writer of this layout. Data files that are damaged or hold other records give no
+    rows, and are listed in the table ``unreadable_files``. In a failed folder they are to be expected. In a complete
+    one they are lost data: the report counts them in ``n_lost_files``, and with ``strict`` they stop the job.
     """
-    archive, location = Archive(spark, archive_dir), output_location(spark, output_dir)
-
-    def write(rows: DataFrame, name: str) -> DataFrame:
-        return write_table(without_folders(rows, archive.retired(), archive.layout), f"{location}/{name}.parquet")
-
-    files = write(list_files(spark, archive_dir), "archive_files")
-    rows = write(read_rows(spark, archive_dir), "archive_rows")
+    location, layout = output_location(spark, output_dir), Layout(undated=True)
+    files = scratch_table(list_files(spark, archive_dir))
+    rows, faults = read_files(files, archive_dir)
+    in_folders = data_files(files, layout).join(batch_folders(files, layout), "folder_path")
+    unreadable = faults.join(in_folders.select("file_path", "folder_path", "is_complete"), "file_path")
+    unreadable = write_table(unreadable, f"{location}/unreadable_files.parquet")
+    if strict and (lost := unreadable.where("is_complete").first()):
+        raise ValueError(f"{lost.file_path} is {lost.state}, though its folder is marked complete")
+
+    # Whoever follows the listing must find the rows of each file that it names.
+    rows = write_table(rows, f"{location}/archive_rows.parquet")
+    write_table(files, f"{location}/archive_files.parquet")
     return (
-        manifest(files, rows, archive.layout)
+        manifest(files, rows, layout)
+        .join(unreadable.groupBy("folder_path").agg(F.expr("count(*) AS n_unreadable")), "folder_path", "left")
+        .fillna({"n_unreadable": 0})
         .groupBy("route", "hour_label")
         .agg(
             F.expr("count(*) AS n_folders"),
             F.expr("count_if(NOT is_complete) AS n_incomplete"),
             F.expr("sum(if(is_complete, n_envelopes, 0)) AS n_envelopes"),
             F.expr("sum(if(is_complete, n_events, 0)) AS n_events"),
+            F.expr("sum(n_unreadable) AS n_unreadable_files"),
+            F.expr("sum(if(is_complete, n_unreadable, 0)) AS n_lost_files"),
         )
     )

@@ -8,6 +8,7 @@ from millrace.model import ARCHIVE_ROOT
 from millrace.session import output_location
 from millrace.sinks.archive import Archive
 from millrace.sinks.store import Store
+from millrace.streaming.archiver import ArchiveSettings
 
 
 def output_store(spark: SparkSession, output_dir: str | None) -> Store:
@@ -19,3 +20,9 @@ def output_archive(spark: SparkSession, output_dir: str | None, root: str = ARCH
     archive = Archive(spark, f"{output_location(spark, output_dir)}/archive", root)
     archive.recover()
     return archive
+
+
+def archive_settings(spark: SparkSession, output_dir: str | None, choices: dict) -> ArchiveSettings:
+    """The archive job's settings, by default with ``archive`` and ``state`` under ``output_dir``."""
+    location = output_location(spark, output_dir)
+    return ArchiveSettings(**{"archive_dir": f"{location}/archive", "state_dir": f"{location}/state", **choices})

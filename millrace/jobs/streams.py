@@ -11,10 +11,8 @@ from millrace.functions.times import hour_label
 from millrace.jobs.outputs import output_store
 from millrace.model import EVENT_TOPICS, MESSAGE, PARTITION, READER, Names
 from millrace.operators.subscriptions import name_rows, numbered_partitions, select_partitions
-from millrace.session import output_location
 from millrace.sources.tables import CATCH_UP, Pace, read_table, stream_table
 from millrace.streaming import monitors, offsets, tables, tail
-from millrace.streaming.drills import run_until
 
 
 def multi_topic_stream(
@@ -101,17 +99,10 @@ def stream_partition_activity(
 
 
 def stream_raw_landing(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, drill: bool = True, pace: Pace = CATCH_UP
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Land every message in a table exactly once.
-
-    With ``drill`` the stream is first stopped between a commit and its checkpoint, so that the restart replays
-    a batch that has already landed.
-    """
-    log, location = stream_table(spark, data_dir, "message_log", pace), output_location(spark, output_dir)
-    if drill:
-        run_until("committed", lambda on_step: tables.land_messages(log, output_store(spark, location), pace, on_step))
-    store = output_store(spark, location)
+    """Land every message in a table exactly once."""
+    log, store = stream_table(spark, data_dir, "message_log", pace), output_store(spark, output_dir)
     tables.land_messages(log, store, pace).awaitTermination()
     return store.read(tables.MESSAGES).select(*MESSAGE, key_hex(), payload_sha256(), hour_label())
 

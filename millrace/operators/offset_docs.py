@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,9 +26,9 @@ def current_documents(ledger: DataFrame, subscriptions: DataFrame) -> DataFrame:
     return as_documents(current_entries(ledger.where(IS_OFFSET_KIND)), subscriptions)
 
 
-def latest_versions(docs: DataFrame) -> DataFrame:
+def latest_versions(docs: DataFrame, keys: Sequence[str] = ("node_path",)) -> DataFrame:
     """The last write to each node."""
-    return docs.groupBy("node_path").agg(F.max_by(F.struct(*docs.columns), "write_id").alias("row")).select("row.*")
+    return docs.groupBy(*keys).agg(F.max_by(F.struct(*docs.columns), "write_id").alias("row")).select("row.*")
 
 
 def parse(docs: DataFrame) -> DataFrame:
@@ -72,23 +74,25 @@ def subscribed_nodes(docs: DataFrame, subscriptions: DataFrame) -> DataFrame:
 
 
 def reader_nodes(subscriptions: DataFrame, ranges: DataFrame) -> DataFrame:
-    """The paths of both nodes of each client and partition that it reads."""
+    """``kind`` and ``node_path`` of both nodes of each client and partition that it reads."""
     kinds = with_readers(ranges, subscriptions).selectExpr("*", "explode(array('received', 'processed')) AS kind")
-    return kinds.select(node_path())
+    return kinds.select("*", node_path())
 
 
 def stored_positions(subscriptions: DataFrame, docs: DataFrame, ranges: DataFrame) -> DataFrame:
     """Each reader's range and two offsets, and the paths of its ``unreadable`` documents, which count as missing."""
-    stored = (
-        subscribed_nodes(docs, subscriptions)
-        .groupBy(READER)
+    latest = with_json_fields(latest_versions(docs.select("write_id", "node_path", "doc")), "doc")
+    stored = latest.select("write_id", "node_path", document_parts()["msg_offset"].alias("msg_offset"))
+    return (
+        reader_nodes(subscriptions, ranges)
+        .join(stored, "node_path", "left")
+        .groupBy(*READER, "earliest_offset", "log_end")
         .agg(
             F.expr("max(if(kind = 'received', msg_offset, NULL)) AS received_offset"),
             F.expr("max(if(kind = 'processed', msg_offset, NULL)) AS processed_offset"),
-            F.expr("collect_list(if(status = 'invalid', node_path, NULL)) AS unreadable"),
+            F.expr("collect_list(if(write_id IS NOT NULL AND msg_offset IS NULL, node_path, NULL)) AS unreadable"),
         )
     )
-    return with_readers(ranges, subscriptions).join(stored, READER, "left")
 
 
 def merge_decisions(imported: DataFrame, ledger: DataFrame) -> DataFrame:

@@ -3,17 +3,16 @@
 One Spark job writes a batch's files for all routes and hours to a staging folder. Its folders are then moved
 into place, listed in the manifest, and given success markers, in that order. The manifest commit is the
 moment at which the batch exists: before it no folder is marked, and markers that a stop left unwritten after
-it are made up for by ``recover``. So a crash shows no message twice, to readers of manifest or markers.
+it are made up for by ``recover``.
 
-Folders of earlier runs are never deleted. Those that are replaced or were never completed are *retired*:
-hidden from ``read`` and listed by ``retired`` for whoever manages the storage.
+Folders are only ever added, and nothing is written that the archive has already. So a reader that goes by the
+markers alone sees each message once, as does one that goes by the manifest.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable, Iterator
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from urllib.parse import unquote
 
@@ -21,35 +20,36 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millrace import task_files
 from millrace.filesystem import Folder
 from millrace.functions.archive_paths import SUCCESS_MARKER, Layout, decoded_uri, hour_path, route_folder
-from millrace.functions.times import UNKNOWN
-from millrace.model import ARCHIVE_ROOT
-from millrace.plans.lookup import hold_if_small
-from millrace.sinks.store import StepListener, Store, Table, Transaction, ignore_step, new_label
-from millrace.sources.avro import avro_writer, read_avro
+from millrace.functions.envelopes import AVRO_SCHEMA
+from millrace.functions.times import UNKNOWN, hour_label
+from millrace.model import ARCHIVE_ROOT, MESSAGE
+from millrace.operators.listing import batch_folders
+from millrace.plans.lookup import hash_salt, lookup_join
+from millrace.session import checkpoint
+from millrace.sinks.store import COMMIT_NAME, StepListener, Store, Table, Transaction, ignore_step, new_label
+from millrace.sources.archive import list_files
+from millrace.sources.avro import as_envelopes, envelope_record, read_records, record_writer
 
 logger = logging.getLogger(__name__)
 
 # A folder's name is its path beneath the archive's location, so the archive can be moved.
-FOLDERS = Table("folders", "name string, job string, route string, hour_label string")
-RETIRED = Table("retired", "name string, retiring_job string, replaced_by string")
+FOLDERS = Table("folders", "name string, job string, route string, hour_label string", order=("name",))
+FAILED = Table("failed", "name string")
 
 SMALL_BATCH_BYTES = 64 << 20
 SMALL_BATCH_TASKS = 16
-FOLDER_THREADS = 16
+MESSAGES_PER_FILE = 500_000
+# A running stream has a folder or two per route in a batch. For so few, starting tasks costs more than it saves.
+MAX_DRIVER_FOLDERS = 32
 
 _STAGING = "_staging"
 _SETTLED = "_SETTLED"
-
-
-def _for_each(action: Callable[[str], object], names: Iterable[str]) -> None:
-    with ThreadPoolExecutor(FOLDER_THREADS) as pool:
-        list(pool.map(action, names))
-
-
-def _as_rows(spark: SparkSession, names: list[str]) -> DataFrame:
-    return spark.createDataFrame(pa.table({"name": pa.array(names, pa.string())}))
+_RESERVED = "_tables/_reserved"
+# No field of an Avro record can have this name.
+_TARGET = "to-folder"
 
 
 def _gather_hours(rows: DataFrame, size_bytes: int | None) -> DataFrame:
@@ -58,8 +58,27 @@ def _gather_hours(rows: DataFrame, size_bytes: int | None) -> DataFrame:
     A small batch has no hour to split, and a rebalance would leave one task to create all its files in turn.
     """
     if size_bytes is not None and size_bytes <= SMALL_BATCH_BYTES:
-        return rows.repartition(SMALL_BATCH_TASKS, "hour")
-    return rows.hint("rebalance", "hour")
+        return rows.repartition(SMALL_BATCH_TASKS, _TARGET)
+    return rows.hint("rebalance", F.col(_TARGET))
+
+
+def gather_messages(rows: DataFrame) -> DataFrame | None:
+    """Each message of the log rows once, with its ``hour_label``, partitioned for ``write(gather=False)``.
+
+    Copies share their hour, so the one shuffle of compact payloads that brings an hour together also finds them.
+    A busy hour is split by coordinates. Returns None if there are no rows.
+    """
+    rows = rows.select("*", hour_label())
+    n_slots = f"ceil(count / {MESSAGES_PER_FILE})"
+    busy = f"map_from_entries(collect_list(if({n_slots} > 1, struct(hour_label, {n_slots}), NULL)))"
+    hours = rows.groupBy("hour_label").count().coalesce(1)
+    n_rows, n_hours, slots = hours.selectExpr("sum(count)", "count(*)", f"to_json({busy})").first()
+    if not n_hours:
+        return None
+    n_tasks = max(min(n_hours, SMALL_BATCH_TASKS), 2 * n_rows // MESSAGES_PER_FILE)
+    own_slots = F.coalesce(F.try_element_at(F.from_json(F.lit(slots), "map<string, int>"), "hour_label"), F.lit(1))
+    slotted, file = rows.withColumn("slot", F.pmod(F.xxhash64(*MESSAGE), own_slots)), ["hour_label", "slot"]
+    return slotted.repartition(n_tasks, *file).dropDuplicates([*file, *MESSAGE]).drop("slot")
 
 
 class Batch:
@@ -67,43 +86,49 @@ class Batch:
 
     def __init__(self, archive: Archive, tables: Transaction, job: str):
         self.tables = tables
-        self.placed: list[str] = []
         self.staging = f"{_STAGING}/{tables.name}"
+        self.placed: DataFrame | None = None
         self._archive = archive
         self._job = job
 
-    def folder_path(self) -> Column:
-        """This batch's folder for a row's ``route`` and ``hour_label``."""
-        return self._archive.layout.path(route_folder(), "hour_label", F.lit(self.tables.name))
-
     def write(self, envelopes: DataFrame, *, size_bytes: int | None = None, gather: bool = True) -> None:
         """Write ``events`` under their ``route`` and ``hour_label``, with ``event_type`` or else the route as type.
 
         Give the envelopes' ``size_bytes`` if it is known. Switch ``gather`` off to keep a partitioning that was
         chosen for the size of the files.
         """
-        if "event_type" not in envelopes.columns:
-            envelopes = envelopes.withColumn("event_type", F.col("route"))
-        rows = envelopes.select("event_type", "events", hour_path(route_folder()).alias("hour"))
-        folder = self._archive.folder
-        avro_writer(_gather_hours(rows, size_bytes) if gather else rows, "hour").save(folder / self.staging)
-
-        staged = folder.glob(f"{self.staging}/hour=*")
-        places = {name: f"{unquote(name.partition('hour=')[2])}/{self.tables.name}" for name in staged}
-        self.placed = list(places.values())
+        record = envelope_record("event_type" if "event_type" in envelopes.columns else "route")
+        self.write_records(envelopes.withColumn("record", record), AVRO_SCHEMA, size_bytes=size_bytes, gather=gather)
+
+    def write_records(
+        self, rows: DataFrame, schema: str, *, size_bytes: int | None = None, gather: bool = True
+    ) -> None:
+        """``write`` for a struct ``record`` under any Avro schema."""
+        rows = rows.select("record", hour_path(route_folder()).alias(_TARGET))
+        self._stage(_gather_hours(rows, size_bytes) if gather else rows, schema)
+        staged = self._archive.folder.glob(f"{self.staging}/{_TARGET}=*")
+        names = [f"{unquote(path.partition(f'{_TARGET}=')[2])}/{self.tables.name}" for path in staged]
+        self._place(self._archive.listed(staged=staged, name=names))
+
+    def write_folders(self, envelopes: DataFrame, folders: DataFrame) -> None:
+        """Create the distinct ``name`` of ``folders``, even if empty, and write each envelope to that of its row."""
+        rows = envelopes.select(envelope_record("event_type").alias("record"), F.md5("name").alias(_TARGET))
+        self._stage(_gather_hours(rows, None), AVRO_SCHEMA)
+        staged = F.concat(F.lit(f"{self.staging}/{_TARGET}="), F.md5("name"))
+        self._place(folders.select(staged.alias("staged"), "name").distinct())
+
+    def _stage(self, rows: DataFrame, schema: str) -> None:
+        record_writer(rows, schema, _TARGET).save(self._archive.folder / self.staging)
+
+    def _place(self, folders: DataFrame) -> None:
         described = {
             "job": F.lit(self._job),
             "route": decoded_uri("split_part(name, '/', 1)"),
-            "hour_label": F.regexp_extract("name", "/hourly/(.*)/", 1),
+            "hour_label": F.regexp_extract("name", "(?s)/hourly/(.*)/", 1),
         }
-        self.tables.add(FOLDERS, _as_rows(self._archive.spark, self.placed).withColumns(described))
-        _for_each(lambda name: folder.move(name, places[name]), staged)
-
-    def retire(self, folders: DataFrame) -> None:
-        """Hide the folders in column ``folder_path`` at the moment this batch appears."""
-        names = folders.selectExpr(f"substr(folder_path, {len(self._archive.layout.root) + 2}) AS name")
-        successor = {"retiring_job": F.lit(self._job), "replaced_by": F.lit(self.tables.name)}
-        self.tables.add(RETIRED, names.withColumns(successor))
+        self.tables.add(FOLDERS, folders.withColumns(described))
+        self.placed = folders
+        self._archive.for_each(task_files.move_if_there, folders, "staged", "name")
 
 
 class Archive:
@@ -114,81 +139,106 @@ class Archive:
         self.layout = Layout(root, undated=True)
         self.folder = Folder(spark, location)
         self.store = Store(spark, self.folder / "_tables")
-        self._written_here: dict[str, list[str]] = {}
 
     def folders(self) -> DataFrame:
         """The manifest: ``folder_path``, ``job``, ``route`` and ``hour_label`` of each folder that readers see."""
-        return self.unretired(self._read_with_paths(FOLDERS))
+        return self._read_with_paths(FOLDERS)
 
-    def retired(self) -> DataFrame:
-        """The folders that can be purged, with the batch that replaced each, or null if it was never completed."""
-        return self._read_with_paths(RETIRED)
+    def failed(self) -> DataFrame:
+        """The purge list: the folders that were incomplete when ``list_failed`` last looked."""
+        return self._read_with_paths(FAILED)
 
-    def unretired(self, folders: DataFrame) -> DataFrame:
-        """The rows whose ``folder_path`` this archive has not retired."""
-        return folders.join(self.retired(), "folder_path", "left_anti") if self.store.parts(RETIRED) else folders
+    def name_of(self, folder_path: str = "folder_path") -> Column:
+        """A folder's path beneath the archive's location."""
+        return F.expr(f"substr({folder_path}, {len(self.layout.root) + 2}) AS name")
 
     def read(self, where: Column | str = "true") -> DataFrame:
-        """The envelopes of the folders whose manifest rows meet the condition, with that row and a file ``uri``.
+        """The envelopes of the folders whose manifest rows meet the condition, with that row and a file ``uri``."""
+        return as_envelopes(self.read_records(AVRO_SCHEMA, where))
+
+    def read_records(self, schema: str, where: Column | str = "true") -> DataFrame:
+        """``read`` for a struct ``record`` under any Avro schema.
 
-        Only those folders are handed to the scan, so no other is listed or opened.
+        The scan is given the hours of the chosen folders, however many batches these hold, and lists no other hour.
         """
-        location = F.concat(F.lit(f"{self.folder.root}/"), "name")
-        chosen = hold_if_small(self.folders().where(where).withColumn("location", location).drop("name"))
-        envelopes = read_avro(self.spark, chosen.select("location").toArrow()["location"].to_pylist())
-        in_folder = F.expr("substring_index(uri, '/' || file_name, 1) AS location")
-        located = envelopes.select("uri", "event_type", "events", in_folder)
-        return located.join(chosen, "location", "left").drop("location")
+        chosen = self.folders().where(where).withColumn("location", F.concat(F.lit(f"{self.folder.root}/"), "name"))
+        hour, is_batch = F.regexp_replace("location", r"/[^/]+\z", ""), F.col("name").rlike(rf"/{COMMIT_NAME}\z")
+        hours, all_batches = chosen.agg(F.collect_set(hour), F.every(is_batch)).first()
+        # Another writer's failed folders may hold files that cannot be read, so they are not even opened.
+        within = rf"/{COMMIT_NAME}/[^/]+\z" if all_batches else ""
+        records = read_records(self.spark, hours, schema, within, recursiveFileLookup="true")
+        located = records.selectExpr("uri", "record", "substring_index(uri, '/' || file_name, 1) AS location")
+        return lookup_join(located, chosen.drop("name"), ["location"], hash_salt("uri")).drop("location")
 
     @contextmanager
     def batch(self, job: str, label: str | None = None, on_step: StepListener = ignore_step) -> Iterator[Batch]:
         """Commit what the block writes. ``on_step`` hears ``written`` before the commit and ``marked`` after it."""
+        for other in set(self.folder.children(_RESERVED)) - {job}:
+            raise ValueError(f"{self.folder.root} was written by {other}, and cannot tell which messages it has")
         with self.store.transaction(label or new_label(job)) as transaction:
             batch = Batch(self, transaction, job)
             yield batch
             transaction.wait()
             on_step("written")
-        self._mark(batch.placed)
-        self.folder.remove_own(batch.staging)
-        logger.info("Committed batch %s with %d folders to %s", transaction.name, len(batch.placed), self.folder.root)
+        if batch.placed is not None:
+            self._mark(batch.placed)
+            self.folder.remove_own(batch.staging)
+        logger.info("Committed batch %s to %s", transaction.name, self.folder.root)
         on_step("marked")
 
-    def replace_output(self, job: str, envelopes: DataFrame) -> None:
-        """Archive ``envelopes`` in place of whatever ``job`` wrote before. Other jobs' folders are untouched.
+    def reserve(self, job: str) -> None:
+        """Claim the location for a job that rewrites another archive. One that holds other folders is refused.
 
-        The replaced folders are retired. If this very object wrote them, they are also removed. Output that
-        another job has merged into its own can no longer be told apart, so replacing it is refused.
+        The old folders could not be taken away, and their markers would show every envelope twice. Rewritten
+        envelopes have no offsets, so no other job may add to the location afterwards.
         """
-        earlier = self._read_with_paths(FOLDERS).where(F.col("job") == job)
-        if self.store.parts(RETIRED):
-            merged = self.retired().where(F.col("retiring_job") != job).join(earlier, "name", "left_semi").first()
-            if merged:
-                raise ValueError(f"cannot replace the output of {job!r}: {merged.retiring_job!r} has rewritten it")
-        with self.batch(job) as batch:
-            if self.store.parts(FOLDERS):
-                batch.retire(self.unretired(earlier))
-            batch.write(envelopes)
-        _for_each(self.folder.remove_own, self._written_here.get(job, []))
-        self._written_here[job] = batch.placed
+        claim = f"{_RESERVED}/{job}"
+        if not self.folder.exists(claim) and self.folder.glob("*/hourly"):
+            raise FileExistsError(f"{job} writes a whole new archive, but {self.folder.root} has folders already")
+        self.folder.touch(claim)
 
     def recover(self) -> None:
-        """Settle the batches that a stop interrupted: mark those that were committed, and retire the others."""
+        """Mark the folders of the batches that were committed just before a stop."""
         for name in self.folder.children(_STAGING):
             settled = f"{_STAGING}/{name}/{_SETTLED}"
-            if self.folder.exists(settled):
-                continue
-            placed = self.folder.glob(f"*/hourly/{{*/*/*/*,{UNKNOWN}}}/{name}")
-            if name in self.store.commits.values():
-                self._mark(placed)
-            else:
-                logger.warning("Retiring batch %s in %s, which was never completed", name, self.folder.root)
-                left_over = _as_rows(self.spark, [*placed, f"{_STAGING}/{name}"])
-                abandoned = left_over.selectExpr("name", "string(NULL) AS retiring_job", "string(NULL) AS replaced_by")
-                self.store.commit(f"abandoned-{name.replace('.', '-')}", add={RETIRED: abandoned})
-            self.folder.touch(settled)
-
-    def _mark(self, names: Iterable[str]) -> None:
-        _for_each(lambda name: self.folder.touch(f"{name}/{SUCCESS_MARKER}"), names)
+            if self.store.is_committed(name) and not self.folder.exists(settled):
+                self._mark(self.store.written_by(name, FOLDERS))
+                self.folder.touch(settled)
+
+    def list_failed(self) -> None:
+        """Bring ``failed`` up to date: every batch folder without a marker, whoever wrote it, and staging left over.
+
+        Nothing is deleted. That is left to whoever manages the storage and knows that no writer is still at work.
+        """
+        found = self.listed(name=self.folder.glob(f"{_STAGING}/*"))
+        if self.folder.glob("*/hourly") and task_files.tasks_can_reach(self.folder):
+            folders = batch_folders(list_files(self.spark, self.folder.root, self.layout.root), self.layout)
+            found = checkpoint(found.union(folders.where("NOT is_complete").select(self.name_of())))
+        else:
+            for name in filter(lambda name: not self.store.is_committed(name), self.folder.children(_STAGING)):
+                found = found.union(self.listed(name=self.folder.glob(f"*/hourly/{{*/*/*/*,{UNKNOWN}}}/{name}")))
+        changes = found
+        if self.store.parts(FAILED):
+            changes = found.union(self.store.read(FAILED)).groupBy("name").count().where("count = 1")
+        if not changes.isEmpty():
+            logger.warning("The list of folders in %s that were never completed has changed", self.folder.root)
+            self.store.commit(new_label("failed"), replace={FAILED: found})
+
+    def listed(self, **columns: list[str]) -> DataFrame:
+        """Names from a directory listing as rows."""
+        return self.spark.createDataFrame(pa.table(columns, pa.schema(dict.fromkeys(columns, pa.string()))))
+
+    def for_each(self, action: Callable[..., None], folders: DataFrame, *arguments: str) -> None:
+        """Call ``action`` with the archive's folder and the SQL ``arguments`` of each row: in tasks, unless few."""
+        calls = folders.selectExpr(*arguments)
+        few = calls.take(MAX_DRIVER_FOLDERS + 1) if folders.isLocal() else None
+        if few is not None and len(few) <= MAX_DRIVER_FOLDERS:
+            task_files.in_threads(action, self.folder, few)
+        else:
+            task_files.in_tasks(action, self.folder, calls)
+
+    def _mark(self, folders: DataFrame) -> None:
+        self.for_each(task_files.touch, folders, f"name || '/{SUCCESS_MARKER}' AS marker")
 
     def _read_with_paths(self, table: Table) -> DataFrame:
         return self.store.read(table).withColumn("folder_path", F.concat(F.lit(f"{self.layout.root}/"), "name"))

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.model import BROKER, READER, SCHEMAS
@@ -13,27 +14,44 @@ from millrace.operators.ledger import SEQUENCE, compacted, current_entries, proc
 from millrace.plans.lookup import hold_if_small
 from millrace.sinks.store import Store, Table, new_label
 
-# The entries of one write are numbered in this many interleaved lanes, so that no task numbers them all.
+# The rows of one write are numbered in this many interleaved lanes, so that no task numbers them all.
 ID_LANES = 64
+IDS_PER_WRITE = 1 << 32
+
+CURRENT = Table("current", SCHEMAS["offset_ledger"], current_entries)
+HISTORY = Table("history", SCHEMAS["offset_ledger"])
+
+
+def ids_after(last_id: int, keys: Sequence[str]) -> Column:
+    """A different id for each row, within ``IDS_PER_WRITE`` above ``last_id``."""
+    key = ", ".join(keys)
+    lane = f"pmod(xxhash64({key}), {ID_LANES})"
+    return F.expr(f"{last_id}L + {lane} + {ID_LANES}L * row_number() OVER (PARTITION BY {lane} ORDER BY {key})")
 
 
 class Ledger:
-    """With ``keep_history`` every write is appended. Without, it is upserted into one row per offset."""
+    """One row per current offset and, with ``keep_history``, a table of all writes, which no write has to read."""
 
     def __init__(self, spark: SparkSession, root: str, *, keep_history: bool = True):
         self.store = Store(spark, root)
-        self._table = Table("entries", SCHEMAS["offset_ledger"], None if keep_history else current_entries)
+        self._tables = [CURRENT, HISTORY] if keep_history else [CURRENT]
+        self._last_id: int | None = None
+
+    def current(self) -> DataFrame:
+        """The entry that holds each offset."""
+        return self.store.read(CURRENT)
 
     def entries(self) -> DataFrame:
-        return self.store.read(self._table)
+        """All entries that are kept."""
+        return self.store.read(self._tables[-1])
 
     def is_new(self) -> bool:
-        return not self.store.parts(self._table)
+        return not self.store.parts(CURRENT)
 
     def adopt(self, entries: DataFrame) -> None:
         """Start from the current offsets of another ledger. A ledger that is already in use stays as it is."""
         if self.is_new():
-            self.store.commit("adopted", add={self._table: entries if self._table.merge else current_entries(entries)})
+            self.replace(current_entries(entries))
 
     def record(self, label: str, offsets: DataFrame) -> None:
         """Write offsets, at most one per client, kind and partition, unless ``label`` is already written.
@@ -41,31 +59,31 @@ class Ledger:
         They get the next entry ids, and the current time if they have no ``committed_at``.
         """
         if "committed_at" not in offsets.columns:
-            offsets = offsets.withColumn("committed_at", F.current_timestamp())
-        last_id = F.lit(0) if self.is_new() else self.entries().selectExpr("coalesce(max(entry_id), 0)").scalar()
-        key = ", ".join(SEQUENCE)
-        lane = f"pmod(xxhash64({key}), {ID_LANES})"
-        number = F.expr(f"{lane} + {ID_LANES}L * row_number() OVER (PARTITION BY {lane} ORDER BY {key})")
-        numbered = offsets.withColumn("entry_id", number).withColumn("entry_id", F.col("entry_id") + last_id)
-        self.store.commit(label, add={self._table: numbered})
+            offsets = offsets.withColumn("committed_at", F.lit(datetime.now().astimezone()))
+        if self._last_id is None:
+            self._last_id = 0 if self.is_new() else self.current().selectExpr("nvl(max(entry_id), 0)").first()[0]
+        numbered = offsets.withColumn("entry_id", ids_after(self._last_id, SEQUENCE))
+        self.store.commit(label, add=dict.fromkeys(self._tables, numbered))
+        self._last_id += IDS_PER_WRITE
 
     def record_changes(self, offsets: DataFrame, label: str | None = None) -> None:
         """``record``, by default under a new label, unless there are no rows."""
-        offsets = hold_if_small(offsets)
-        if not offsets.isEmpty():
-            self.record(label or new_label("offsets"), offsets)
+        held = hold_if_small(offsets)
+        if not held.isEmpty():
+            self.record(label or new_label("offsets"), offsets if held is offsets else held.coalesce(1))
 
     def advance(self, candidates: DataFrame, *, store_zero: bool = False) -> None:
         """Record as processed the candidates above the stored offset. If there is none, nothing is written."""
         self.record_changes(
-            candidates.join(processed_offsets(self.entries()), READER, "left")
+            candidates.join(processed_offsets(self.current()).hint("merge"), READER, "left")
             .where(is_advance("msg_offset", "processed_offset", store_zero=store_zero))
             .selectExpr(*READER, "'processed' AS kind", "msg_offset", *BROKER)
         )
 
     def replace(self, entries: DataFrame) -> None:
         """Make ``entries`` the whole ledger. Readers see the earlier one until the new one is complete."""
-        self.store.commit(new_label("rewrite"), replace={self._table: entries})
+        self.store.commit(new_label("rewrite"), replace=dict.fromkeys(self._tables, entries))
+        self._last_id = None
 
     def compact(self, cutoff: str | datetime) -> None:
         """Drop the history before ``cutoff`` that holds no offset."""

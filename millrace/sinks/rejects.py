@@ -13,7 +13,7 @@ from millrace.operators.envelopes import decode
 from millrace.operators.routing import rejected_rows, with_repaired_route
 from millrace.session import cached
 from millrace.sinks.archive import Archive
-from millrace.sinks.seen import SEEN_MESSAGES
+from millrace.sinks.seen import ARCHIVED, REJECTED, SEEN_MESSAGES
 from millrace.sinks.store import Table, new_label
 
 REJECTS = Table("rejects", f"{SCHEMAS['message_log']}, reason string, route string, n_events int")
@@ -27,9 +27,10 @@ REDRIVEN = Table(
 def quarantine(archive: Archive, log: DataFrame, topics: Names) -> None:
     """Add the log's unarchivable messages to the rejects, except those that the archive has dealt with before."""
     with cached(rejected_rows(log, topics).distinct()) as found:
-        rejects = SEEN_MESSAGES.unseen(archive.store, found)
+        flagged = SEEN_MESSAGES.with_flags(archive.store, found, is_archived=ARCHIVED, is_rejected=REJECTED)
+        rejects = flagged.where("NOT is_archived AND NOT is_rejected")
         if not rejects.isEmpty():
-            changes = {REJECTS: rejects, SEEN_MESSAGES.table: SEEN_MESSAGES.marks(rejects)}
+            changes = {REJECTS: rejects, SEEN_MESSAGES.table: SEEN_MESSAGES.marks(rejects, REJECTED)}
             archive.store.commit(new_label("quarantine"), add=changes)
 
 
@@ -37,12 +38,15 @@ def redrive(archive: Archive, routes: Names) -> None:
     """Move the rejects whose route is off only by case or padding into the archive, in one commit."""
     rejects = with_repaired_route(archive.store.read(REJECTS), routes)
     repairable = rejects.where("new_route IS NOT NULL").select(*MESSAGE, "ts", "payload", payload_bytes(), "new_route")
-    with cached(decode(repairable).withColumnRenamed("route", "old_route")) as repaired:
-        size_bytes = total_bytes(repaired)
+    with cached(decode(repairable).withColumnRenamed("route", "old_route")) as decoded:
+        size_bytes = total_bytes(decoded)
         if size_bytes is None:
             return
+        # A client with other routes may have archived a message since it was rejected.
+        repaired = SEEN_MESSAGES.unseen(archive.store, decoded, ARCHIVED)
         digest = F.sha2(encode_payload("new_route", "events"), 256)
         with archive.batch("redrive") as batch:
             batch.tables.replace(REJECTS, rejects.where("new_route IS NULL"))
+            batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(repaired, ARCHIVED))
             batch.tables.add(REDRIVEN, repaired.withColumn("new_payload_sha256", digest))
             batch.write(repaired.select(F.expr("new_route AS route"), hour_label(), "events"), size_bytes=size_bytes)

@@ -1,4 +1,4 @@
-"""Batch writes to an archive that can be repeated: recovery of lost messages, compaction and refiling."""
+"""Batch writes to an archive that can be repeated: backfills from the log, and rewrites of another archive."""
 
 from __future__ import annotations
 
@@ -7,70 +7,106 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.functions.archive_paths import route_folder
 from millrace.functions.records import payload_bytes, total_bytes
 from millrace.functions.times import hour_label
-from millrace.operators.routing import routed_rows
-from millrace.session import cached, shuffle_partitions
-from millrace.sinks.archive import Archive
-from millrace.sinks.seen import SEEN_MESSAGES
+from millrace.model import MESSAGE, Names
+from millrace.operators.routing import routed_messages, routed_rows
+from millrace.operators.subscriptions import select_partitions
+from millrace.session import cached, checkpoint, shuffle_partitions
+from millrace.sinks.archive import Archive, gather_messages
+from millrace.sinks.seen import ARCHIVED, SEEN_MESSAGES
 from millrace.sinks.store import Table
 
-COMPACTION = "compaction"
 TARGET_FILE_BYTES = 256 << 20
 
 RECOVERED = Table(
     "recovered",
     "topic string, partition_id bigint, msg_offset bigint, cause string, route string, hour_label string, n_events int",
 )
-MOVES = Table("moves", "folder_path string, old_hour timestamp, new_hour timestamp, new_path string, stored_in string")
+# The folder of the new archive that holds the envelopes of each folder of the old one.
+REPLACED = Table("replaced", "folder_path string, new_path string")
 
 # Gives the envelopes of the folders in a table with ``folder_path``, each with that table's columns.
 FolderReader = Callable[[DataFrame], DataFrame]
 
 
+def backfill(archive: Archive, log: DataFrame, topics: Names) -> DataFrame:
+    """Archive the log's routed messages, except those the archive has. Returns all of them, without their events."""
+    messages = checkpoint(routed_messages(log, topics))
+    if not SEEN_MESSAGES.unseen(archive.store, messages, ARCHIVED).isEmpty():
+        rows = select_partitions(log, topics).select(*MESSAGE, "ts", "payload")
+        new = gather_messages(SEEN_MESSAGES.unseen(archive.store, rows, ARCHIVED))
+        with archive.batch("backfill") as batch:
+            batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(messages, ARCHIVED))
+            batch.write(routed_rows(new, topics, with_events=True), gather=False)
+    return messages
+
+
 def recover_messages(archive: Archive, lost: DataFrame, topics: Names) -> None:
     """Archive the routed ones among log rows that have a ``cause``, except those the archive already has."""
     envelopes = routed_rows(lost.distinct(), topics, with_events=True)
     with cached(envelopes.select("*", hour_label(), payload_bytes()).drop("payload")) as found:
-        messages = SEEN_MESSAGES.unseen(archive.store, found)
+        messages = SEEN_MESSAGES.unseen(archive.store, found, ARCHIVED)
         size_bytes = total_bytes(messages)
         if size_bytes is None:
             return
         with archive.batch("recovery") as batch:
             batch.tables.add(RECOVERED, messages)
-            batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(messages))
+            batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(messages, ARCHIVED))
             batch.write(messages, size_bytes=size_bytes)
 
 
+def _still_to_rewrite(archive: Archive, folders: DataFrame, job: str) -> DataFrame:
+    """Reserve ``archive`` for ``job``, and return the ``folders`` that an earlier run has not rewritten into it."""
+    archive.reserve(job)
+    if not archive.store.parts(REPLACED):
+        return folders
+    folders = folders.join(archive.store.read(REPLACED), "folder_path", "left_anti")
+    if not folders.join(archive.folders(), "folder_path", "left_semi").isEmpty():
+        raise FileExistsError(f"{job} writes a whole new archive, and cannot rewrite {archive.folder.root} into itself")
+    return folders
+
+
 def compact(archive: Archive, folders: DataFrame, read: FolderReader, target_bytes: int = TARGET_FILE_BYTES) -> None:
-    """Replace complete ``batch_folders`` by one folder per route and hour, with files of about ``target_bytes``.
+    """Write complete ``batch_folders`` to a new archive with one folder per route and hour, and record which.
 
-    Hours that have gained nothing since an earlier call are skipped. None gets more files than it had.
+    Files get about ``target_bytes``, and no hour more files than it had. A repeat adds only folders that are new.
     """
     hour = ["route", "hour_label"]
-    folders = archive.unretired(folders)
-    if archive.store.commits:
-        new = folders.join(archive.folders().where(F.col("job") == COMPACTION), "folder_path", "left_anti")
-        folders = folders.join(new.select(hour).distinct(), hour)
+    folders = _still_to_rewrite(archive, folders, "compaction")
     n_folders, n_files, n_bytes = folders.selectExpr("count(*)", "sum(n_data_files)", "sum(data_bytes)").first()
     if not n_folders:
         return
     n_slots = F.expr(f"greatest(least(ceil(sum(data_bytes) / {target_bytes:d}), sum(n_data_files)), 1) AS n_slots")
     planned = folders.join(folders.groupBy(hour).agg(n_slots), hour).select("folder_path", *hour, "n_slots")
     n_tasks = max(shuffle_partitions(archive.spark), min(n_bytes // target_bytes, n_files))
-    with archive.batch(COMPACTION) as batch:
-        batch.retire(folders)
+    with archive.batch("compaction") as batch:
+        new_path = archive.layout.path(route_folder(), "hour_label", F.lit(batch.tables.name))
+        batch.tables.add(REPLACED, folders.withColumn("new_path", new_path))
         slot = F.expr("pmod(xxhash64(file_path, row_no), n_slots)")
         batch.write(read(planned).repartition(n_tasks, *hour, slot), gather=False)
 
 
 def refile(archive: Archive, moves: DataFrame, read: FolderReader) -> None:
-    """Replace the folders of ``hour_moves`` by one per route and new hour, and record where each one went."""
-    hours = {"old_hour": F.col("folder_hour"), "hour_label": hour_label("new_hour")}
-    moves = archive.unretired(moves).withColumns(hours)
+    """Write each folder of ``hour_moves`` to its ``new_path`` in a new archive, and record the mapping.
+
+    The new paths are given, so they cannot step aside for what an earlier run has left. Repeating a finished run
+    changes nothing; any other run needs a location of its own.
+    """
+    moves = _still_to_rewrite(archive, moves, "refiling")
     if moves.isEmpty():
         return
-    with archive.batch("rehour") as batch:
-        batch.retire(moves)
-        batch.tables.add(MOVES, moves.withColumn("stored_in", F.when(F.expr("n_envelopes > 0"), batch.folder_path())))
-        batch.write(read(moves.select("folder_path", "route", "hour_label")))
+    if archive.folder.glob("*/hourly"):
+        raise FileExistsError(f"refiling writes a whole new archive, but {archive.folder.root} has folders already")
+    named = moves.select("folder_path", archive.name_of("new_path"))
+    with archive.batch("refiling") as batch:
+        batch.tables.add(REPLACED, moves)
+        batch.write_folders(read(named), named)
+
+
+def write_new(archive: Archive, job: str, envelopes: DataFrame) -> None:
+    """Make ``envelopes`` the whole content of a new archive. One that has been written is an error."""
+    archive.reserve(job)
+    with archive.batch(job, label=job) as batch:
+        batch.write(envelopes)

@@ -1,56 +1,112 @@
 """Remembering which rows a store has taken, so that a repeated row counts once however late it comes.
 
 ``dropDuplicates`` without a watermark would keep one state entry per message for ever, send all copies of a
-row to one task, and forget everything with the checkpoint. This keeps one bit per message, in the same
-commit as the output that the message went into.
+row to one task, and forget everything with the checkpoint. This keeps one bit per message, in the same commit as
+the output that the message went into, and folds words without a gap into runs. So the state grows with the gaps
+and not with the messages, and a batch reads only the part of it that its own offsets fall in.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.lookup import broadcast_if_small
-from millrace.plans.offset_sets import bit_of, merge_sets, offset_set, word_of
+from millrace.plans.lookup import hold_if_small
+from millrace.plans.offset_sets import bit_of, offset_set, word_of
+from millrace.plans.pruning import covering_filter
 from millrace.sinks.store import Store, Table
 
-# A batch is compared only with the stretches of 2^10 words that it touches, not with all history.
-STRETCH_BITS = 10
+# No run crosses a stretch of 2^14 words, about a million offsets, so no task folds more than that.
+STRETCH_BITS = 14
+# Runs meet a batch's words in cells of 2^6 words, which turns the join on ranges into one on keys.
+CELL_BITS = 6
+
+ANYONE = ""
 
 
 class SeenSet:
-    """The values of the integer column ``number`` that were taken, per key. Keywords give the keys' SQL types."""
+    """The values of the integer column ``number`` that were taken, per key. Keywords give the keys' SQL types.
+
+    Several owners can keep their marks in one set, which one lookup then answers for all.
+    """
 
     def __init__(self, name: str, number: str, **keys: str):
         self._number = number
         self._keys = list(keys)
-        fields = [*map(" ".join, keys.items()), "word bigint", "bits bigint"]
-        self.table = Table(name, ", ".join(fields), lambda words: merge_sets(words, self._keys))
+        fields = [*map(" ".join, keys.items()), "owner string", "word bigint", "last_word bigint", "bits bigint"]
+        self.table = Table(name, ", ".join(fields), self._runs, order=(*keys, "word"))
 
-    def marks(self, rows: DataFrame) -> DataFrame:
-        """What to add to ``table`` when ``rows`` are taken."""
-        return offset_set(rows, self._keys, self._number)
+    def marks(self, rows: DataFrame, owner: Column | str = ANYONE) -> DataFrame:
+        """What to add to ``table`` when ``owner`` takes ``rows``."""
+        word, bit = word_of(self._number), bit_of(self._number)
+        owned = rows.select(*self._keys, self._number, F.lit(owner).alias("owner"))
+        return owned.selectExpr(*self._keys, "owner", f"{word} AS word", f"{word} AS last_word", f"{bit} AS bits")
 
-    def unseen(self, store: Store, rows: DataFrame) -> DataFrame:
-        """The ``rows`` that the store has not taken yet. They are read twice, so they should be cached.
+    def with_flags(self, store: Store, rows: DataFrame, probe: DataFrame | None = None, **owners: str) -> DataFrame:
+        """Add for each keyword whether that owner has taken the row.
 
-        The repeats are found among the words alone. They are usually few, and then the rows are not shuffled.
+        The repeats are found among the words alone. They are usually few, and then the rows are not shuffled. If
+        ``rows`` are costly to read again, give a cheaper ``probe`` with the same keys and numbers.
         """
+        repeats = self._repeats(store, rows if probe is None else probe, owners) if store.parts(self.table) else None
+        if repeats is None:
+            return rows.withColumns(dict.fromkeys(owners, F.lit(False)))
+        flags = [f"(coalesce({flag}, 0L) & {bit_of(self._number)}) <> 0 AS {flag}" for flag in owners]
+        joined = rows.withColumn("word", F.expr(word_of(self._number))).join(repeats, [*self._keys, "word"], "left")
+        return joined.selectExpr(*rows.columns, *flags)
+
+    def unseen(self, store: Store, rows: DataFrame, owner: str = ANYONE, probe: DataFrame | None = None) -> DataFrame:
+        """The ``rows`` that ``owner`` has not taken yet."""
         if not store.parts(self.table):
             return rows
-        word = [*self._keys, "word"]
-        stretch = F.shiftright("word", STRETCH_BITS).alias("stretch")
-        arrived = self.marks(rows).withColumnRenamed("bits", "arrived")
-        touched = broadcast_if_small(arrived.select(*self._keys, stretch).distinct())
-        nearby = store.read_unmerged(self.table).select("*", stretch).join(touched, touched.columns, "left_semi")
-        repeats = merge_sets(nearby, self._keys).join(arrived, word).where("(bits & arrived) <> 0")
+        return self.with_flags(store, rows, probe, is_seen=owner).where("NOT is_seen").drop("is_seen")
+
+    def nearby(self, store: Store, rows: DataFrame) -> DataFrame:
+        """The stored rows that a lookup of ``rows`` reads."""
+        words = rows.selectExpr(*self._keys, f"{word_of(self._number)} AS word")
+        groups = [*self._keys, F.shiftright("word", STRETCH_BITS)]
+        is_near = covering_filter(words, groups, **{key: key for key in self._keys}, word=("word", "last_word"))
+        return store.read_unmerged(self.table).where(is_near)
+
+    def _repeats(self, store: Store, rows: DataFrame, owners: dict[str, str]) -> DataFrame | None:
+        """Each owner's bits in the words in which it has taken some of ``rows``; None if there is no such word."""
+        cells = f"explode(sequence(shiftright(word, {CELL_BITS}), shiftright(last_word, {CELL_BITS}))) AS cell"
+        stored = self.nearby(store, rows).where(F.col("owner").isin(*owners.values()))
+        runs = stored.selectExpr(*self._keys, "owner", "word AS first_word", "last_word", "bits AS taken", cells)
+        taken = [F.bit_or(F.when(F.col("owner") == owner, F.col("taken"))).alias(f) for f, owner in owners.items()]
+        repeats = (
+            offset_set(rows, self._keys, self._number)
+            .withColumn("cell", F.shiftright("word", CELL_BITS))
+            .join(runs, [*self._keys, "cell"])
+            .where("word BETWEEN first_word AND last_word AND (bits & taken) <> 0")
+            .groupBy(*self._keys, "word")
+            .agg(*taken)
+        )
+        held = hold_if_small(repeats)
+        if held is repeats:
+            return repeats
+        return None if held.isEmpty() else F.broadcast(held)
+
+    def _runs(self, marks: DataFrame) -> DataFrame:
+        """The union of the marks: a row per word with a gap, and one per run of full words."""
+        keys = [*self._keys, "owner", "stretch"]
+        so_far = f"PARTITION BY {', '.join(keys)} ORDER BY word ROWS BETWEEN UNBOUNDED PRECEDING AND"
+        covered = f"max(if(bits = -1, last_word, NULL)) OVER ({so_far} 1 PRECEDING)"
+        combined = [F.expr("max(last_word) AS last_word"), F.expr("bit_or(bits) AS bits")]
         return (
-            rows.withColumn("word", F.expr(word_of(self._number)))
-            .join(broadcast_if_small(repeats), word, "left")
-            .where(f"(coalesce(bits, 0L) & {bit_of(self._number)}) = 0")
-            .select(rows.columns)
+            marks.withColumn("stretch", F.shiftright("word", STRETCH_BITS))
+            .groupBy(*keys, "word")
+            .agg(*combined)
+            .withColumn("joins_run", F.expr(f"word <= {covered} + int(bits = -1)"))
+            .withColumn("word", F.expr(f"max(if(joins_run, NULL, word)) OVER ({so_far} CURRENT ROW)"))
+            .groupBy(*keys, "word")
+            .agg(*combined)
+            .drop("stretch")
         )
 
 
 SEEN_MESSAGES = SeenSet("seen_messages", "msg_offset", topic="string", partition_id="bigint")
 SEEN_FETCHES = SeenSet("seen_fetches", "fetch_id")
+
+# In an archive these own the messages that are in its folders and in its rejects, whichever job put them there.
+ARCHIVED, REJECTED = "archived", "rejected"

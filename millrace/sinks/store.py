@@ -1,8 +1,9 @@
 """Parquet tables that change together or not at all.
 
-A batch writes each of its outputs to a new folder, ``<root>/<table>/<commit>``, and then creates the empty
-file ``<root>/_commits/<commit>``. Readers see only folders whose commit has that file. Nothing is
-overwritten, so a job may stop at any point, and a label that was committed once is not committed again.
+A batch writes each of its outputs to a new folder, ``<root>/<table>/<page>/<commit>``, and then creates the
+empty file ``<root>/_commits/<page>/<commit>``. Readers see only folders whose commit has that file. Nothing is
+overwritten, so a job may stop at any point, and a batch that is replayed is not committed again. A page holds a
+thousand commits, and opening a store lists only the last two.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 import time
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -22,6 +24,11 @@ from pyspark.sql.types import StructType
 
 from millrace.filesystem import Folder
 
+COMMITS_PER_PAGE = 1_000
+# A commit's number, label and a random tail.
+COMMIT_NAME = r"[0-9]{10}\.[A-Za-z0-9_-]+\.[0-9a-f]{8}"
+
+TINY_TABLE_BYTES = 256 << 10
 SMALL_PART_BYTES = 16 << 20
 MAX_SMALL_PARTS = 24
 MAX_PARTS = 128
@@ -49,11 +56,13 @@ class Table:
 
     Without ``merge``, added rows are appended. With it they are upserted: it reduces any mix of stored and
     new rows to one row per key, and must give the same result however the rows were grouped before.
+    Files are sorted by ``order``, so that a filter on those columns skips most of them.
     """
 
     name: str
     schema: str
     merge: Callable[[DataFrame], DataFrame] | None = None
+    order: tuple[str, ...] = ()
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """The table's columns of ``rows``, in its order and types. A missing one is an error."""
@@ -67,6 +76,11 @@ def merge_by(keys: Sequence[str], **aggregates: str) -> Callable[[DataFrame], Da
     return lambda rows: rows.groupBy(*keys).agg(*map(F.expr, combined))
 
 
+def _paged(name: str) -> str:
+    """A name that begins with a commit's number, within the folder of its page."""
+    return f"{int(name.split('.')[0]) // COMMITS_PER_PAGE:010d}/{name}"
+
+
 class Transaction:
     """The writes of one commit. They start at once and run side by side."""
 
@@ -94,8 +108,9 @@ class Transaction:
             write.result()
 
     def _write(self, table: Table, rows: DataFrame, part: str) -> None:
-        self.parts[table.name] = f"{table.name}/{part}"
-        writer = (table.merge(rows) if table.merge else rows).write
+        self.parts[table.name] = f"{table.name}/{_paged(part)}"
+        merged = table.merge(rows) if table.merge else rows
+        writer = (merged.sortWithinPartitions(*table.order) if table.order else merged).write
         save = inheritable_thread_target(rows.sparkSession)(writer.parquet)
         self._writes.append(self._pool.submit(save, self._store.folder / self.parts[table.name]))
 
@@ -106,16 +121,22 @@ class Store:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.folder = Folder(spark, root)
-        names = self.folder.children(_COMMITS)
+        self._pages = self.folder.children(_COMMITS)
+        names = [name for page in self._pages[-2:] for name in self.folder.children(f"{_COMMITS}/{page}")]
         self._next_number = int(names[-1].split(".")[0]) + 1 if names else 0
-        self.commits = {name.split(".")[1]: name for name in names if name.count(".") == 2}
+        self._n_at_opening = self._next_number
+        self._labels = deque((name.split(".")[1] for name in names if name.count(".") == 2), 2 * COMMITS_PER_PAGE)
         self._live: dict[str, list[str]] = {}
         self._sizes: dict[str, int] = {}
         self._written_here: set[str] = set()
         self._superseded: list[tuple[float, str]] = []
 
     def has(self, label: str) -> bool:
-        return label in self.commits
+        """Whether one of the recent commits, at least a page of them, has that label."""
+        return label in self._labels
+
+    def is_committed(self, name: str) -> bool:
+        return bool(re.fullmatch(COMMIT_NAME, name)) and self.folder.exists(f"{_COMMITS}/{_paged(name)}")
 
     def parts(self, table: Table) -> list[str]:
         """The folders that make up a table: its last whole version, and what was added since."""
@@ -123,19 +144,39 @@ class Store:
 
     def _parts(self, name: str) -> list[str]:
         if name not in self._live:
-            committed = set(self.commits.values())
-            listed = self.folder.children(name) if committed else []
-            parts = [f"{name}/{part}" for part in listed if part.removesuffix(_WHOLE) in committed]
-            first = max((place for place, part in enumerate(parts) if part.endswith(_WHOLE)), default=0)
-            self._live[name] = parts[first:]
+            self._live[name] = list(self._parts_from_last(name))[::-1]
         return self._live[name]
 
-    def read_unmerged(self, table: Table) -> DataFrame:
-        """The stored rows, in which a key may still have several; empty if nothing was committed."""
-        paths = [self.folder / part for part in self.parts(table)]
-        if not paths:
+    def _parts_from_last(self, name: str) -> Iterator[str]:
+        for page in reversed(self.folder.children(name) if self._pages else []):
+            committed = set(self.folder.children(f"{_COMMITS}/{page}"))
+            for part in reversed(self.folder.children(f"{name}/{page}")):
+                if part.removesuffix(_WHOLE) in committed and int(part.split(".")[0]) < self._n_at_opening:
+                    yield f"{name}/{page}/{part}"
+                    if part.endswith(_WHOLE):
+                        return
+
+    def _part_sizes(self, table: Table) -> list[int]:
+        parts = self.parts(table)
+        self._sizes.update({part: self.folder.size(part) for part in parts if part not in self._sizes})
+        return [self._sizes[part] for part in parts]
+
+    def _read_parts(self, table: Table, parts: Sequence[str]) -> DataFrame:
+        if not parts:
             return self.spark.range(0).limit(0).to(StructType.fromDDL(table.schema))
-        return self.spark.read.schema(table.schema).parquet(*paths)
+        return self.spark.read.schema(table.schema).parquet(*(self.folder / part for part in parts))
+
+    def read_unmerged(self, table: Table) -> DataFrame:
+        """The stored rows, in which a key may still have several; empty if nothing was committed.
+
+        A tiny keyed table is one partition, so that merging a few more rows into it needs no shuffle.
+        """
+        rows = self._read_parts(table, self.parts(table))
+        return rows.coalesce(1) if table.merge and 0 < sum(self._part_sizes(table)) <= TINY_TABLE_BYTES else rows
+
+    def written_by(self, commit: str, table: Table) -> DataFrame:
+        """The rows in the folder that one commit wrote for a table."""
+        return self._read_parts(table, self.folder.glob(f"{table.name}/{_paged(commit)}*"))
 
     def read(self, table: Table) -> DataFrame:
         rows = self.read_unmerged(table)
@@ -151,8 +192,7 @@ class Store:
         parts = self.parts(table)
         if not parts or (table.merge is None and len(parts) < MAX_SMALL_PARTS):
             return False
-        self._sizes.update({part: self.folder.size(part) for part in parts if part not in self._sizes})
-        base, *changes = (self._sizes[part] for part in parts)
+        base, *changes = self._part_sizes(table)
         if table.merge is None:
             return base + sum(changes) <= len(parts) * SMALL_PART_BYTES
         return base <= max(sum(changes), SMALL_PART_BYTES) or len(parts) >= MAX_PARTS
@@ -171,11 +211,11 @@ class Store:
             transaction.wait()
         earlier = {table: self._parts(table) for table in transaction.parts}
         # Claiming the number first shuts out a writer that has missed another's commit.
-        if not self.folder.touch(f"{_COMMITS}/{number}"):
+        if not self.folder.touch(f"{_COMMITS}/{_paged(number)}"):
             raise ConcurrentWriteError(f"another writer has committed to {self.folder.root}")
-        self.folder.touch(f"{_COMMITS}/{transaction.name}")
+        self.folder.touch(f"{_COMMITS}/{_paged(transaction.name)}")
         self._next_number += 1
-        self.commits[label] = transaction.name
+        self._labels.append(label)
         for table, part in transaction.parts.items():
             self._written_here.add(part)
             if part.endswith(_WHOLE):

@@ -1,74 +1,139 @@
-"""An archive on a file system as the tables ``archive_files`` and ``archive_rows``, whoever wrote it."""
+"""An archive on a file system as the tables ``archive_files`` and ``archive_rows``, whoever wrote it.
+
+Spark's own listing hides markers and empty folders, so tasks list through PyArrow, which must be able to reach
+the location.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
-from urllib.parse import quote
+from functools import reduce
 
 import pyarrow as pa
 from pyarrow import fs
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.filesystem import Folder
+from millrace.functions import avro_frames
+from millrace.functions.avro_frames import DAMAGED, SOUND, check_frame
 from millrace.model import ARCHIVE_ROOT, SCHEMAS
-from millrace.plans.ordered import with_position
-from millrace.session import shuffle_partitions
+from millrace.plans.lookup import table_join
+from millrace.plans.ordered import offset_block
+from millrace.session import scratch_table, shuffle_partitions
 from millrace.sources.avro import read_avro
+from millrace.task_files import TaskFolder
+
+# The check travels with the task, so executors do not need this package installed.
+cloudpickle.register_pickle_by_value(avro_frames)
 
-# Route, "hourly", year, month, day and hour.
-HOUR_DEPTH = 6
+# The depths of the year, day and hour folders in <route>/hourly/<yyyy>/<MM>/<dd>/<HH>.
+SPREAD_DEPTHS = (3, 5, 6)
+FILES_PER_SCAN = 50_000
 
 
 def list_files(spark: SparkSession, location: str, root: str = ARCHIVE_ROOT) -> DataFrame:
     """Every file and directory beneath ``location``, named as if that were ``root``.
 
-    Spark's own listing hides markers and empty folders, so tasks list through PyArrow, which must be able to
-    reach the location. One task finds the hour folders, which are then spread over all tasks and walked there.
+    The years, then the days and then the hours are spread over all tasks, each of which lists those it gets.
     """
-    uri = quote(Folder(spark, location).root, safe=":/@")
+    uri = Folder(spark, location).root
     columns = [("file_path", pa.string()), ("is_dir", pa.bool_()), ("size_bytes", pa.int64())]
     schema = pa.schema([*columns, ("modified_at", pa.timestamp("us", "UTC"))])
 
-    def walk(file_system: fs.FileSystem, base: str, path: str, levels: float) -> Iterator[pa.RecordBatch]:
-        infos = file_system.get_file_info(fs.FileSelector(base + path, allow_not_found=True))
-        paths = [info.path.removeprefix(base) for info in infos]
-        are_dirs = [info.type == fs.FileType.Directory for info in infos]
-        sizes, times = [info.size or 0 for info in infos], [info.mtime for info in infos]
-        yield pa.record_batch([paths, are_dirs, sizes, times], schema=schema)
-        for child, is_dir in zip(paths, are_dirs):
+    def walk(folder: TaskFolder, name: str, levels: float) -> Iterator[dict]:
+        for child, info in folder.entries(name):
+            is_dir = info.type == fs.FileType.Directory
+            yield dict(zip(schema.names, (f"/{child}", is_dir, info.size or 0, info.mtime)))
             if is_dir and levels > 1:
-                yield from walk(file_system, base, child, levels - 1)
+                yield from walk(folder, child, levels - 1)
+
+    def deepen(listed: DataFrame, depths: tuple[int, float]) -> DataFrame:
+        def descend(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            folder = TaskFolder(uri)
+            for batch in batches:
+                yield batch.cast(schema)
+                for path in batch.filter(batch["is_dir"])["file_path"].to_pylist():
+                    if path.count("/") == depths[0]:
+                        yield pa.RecordBatch.from_pylist(list(walk(folder, path[1:], depths[1] - depths[0])), schema)
+
+        spread = listed.repartition(n_tasks, "file_path") if depths[0] else listed
+        return spread.mapInArrow(descend, SCHEMAS["archive_files"])
+
+    n_tasks = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
+    top = spark.range(1, numPartitions=1).selectExpr("''", "true", "0L", "timestamp(NULL)").toDF(*schema.names)
+    listed = reduce(deepen, zip((0, *SPREAD_DEPTHS), (*SPREAD_DEPTHS, math.inf)), top)
+    return listed.where("file_path <> ''").withColumn("file_path", F.concat(F.lit(root), "file_path"))
 
-    def find_hours(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return walk(*fs.FileSystem.from_uri(uri), "", HOUR_DEPTH)
 
-    def walk_hours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_system, base = fs.FileSystem.from_uri(uri)
+def _checked_frames(files: DataFrame, uri: str, root: str) -> DataFrame:
+    """``file_path``, ``state`` and ``n_records`` of the listing's visible Avro files, as their frames say."""
+
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        folder = TaskFolder(uri)
         for batch in batches:
-            yield batch.cast(schema)
-            for path in batch.filter(batch["is_dir"])["file_path"].to_pylist():
-                if path.count("/") == HOUR_DEPTH:
-                    yield from walk(file_system, base, path, float("inf"))
+            verdicts = []
+            for path in batch["file_path"].to_pylist():
+                with folder.open(path[len(root) + 1 :]) as file:
+                    verdicts.append(check_frame(file, file.size()))
+            yield pa.record_batch([batch["file_path"], *map(list, zip(*verdicts))], ["file_path", "state", "n_records"])
 
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(find_hours, SCHEMAS["archive_files"])
-        .repartition(shuffle_partitions(spark), "file_path")
-        .mapInArrow(walk_hours, SCHEMAS["archive_files"])
-        .withColumn("file_path", F.concat(F.lit(root), "file_path"))
-    )
+    spark = files.sparkSession
+    is_hidden = F.expr(f"substr(file_path, {len(root) + 1}) RLIKE '/[._]'")
+    visible = files.where("NOT is_dir AND file_path LIKE '%.avro'").where(~is_hidden)
+    spread = visible.repartition(min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism), "file_path")
+    return scratch_table(spread.mapInArrow(check, "file_path string, state string, n_records bigint"))
 
 
-def read_rows(spark: SparkSession, location: str, root: str = ARCHIVE_ROOT) -> DataFrame:
-    """The envelopes of all visible Avro files beneath ``location``, each with its place in its file."""
-    uri = Folder(spark, location).root
-    rows = read_avro(spark, [uri], recursiveFileLookup="true", pathGlobFilter="*.avro").select(
+def _scan(files: DataFrame, uri: str, root: str) -> DataFrame:
+    """What can be decoded of the files, stored, with ``read_order`` rising by one within each split."""
+    paths = [uri + path[len(root) :] for (path,) in files.select("file_path").collect()]
+    event = "struct(make_valid_utf8(e.event_type) AS event_type, make_valid_utf8(e.msg) AS msg)"
+    rows = read_avro(files.sparkSession, paths, ignoreCorruptFiles="true").select(
         F.concat(F.lit(root), F.expr(f"substr(uri, {len(uri) + 1})")).alias("file_path"),
-        F.expr("split_start AS _block"),
+        "split_start",
         F.monotonically_increasing_id().alias("read_order"),
-        "event_type",
-        "events",
+        F.expr("make_valid_utf8(event_type) AS event_type"),
+        F.expr(f"transform(events, e -> {event}) AS event_list"),
     )
-    placed = with_position(rows, ["file_path"], ["read_order"], blocks=lambda by_split: by_split)
-    return placed.selectExpr("file_path", "position AS row_no", "event_type", "events AS event_list")
+    return scratch_table(rows)
+
+
+def read_files(files: DataFrame, location: str, root: str = ARCHIVE_ROOT) -> tuple[DataFrame, DataFrame]:
+    """The ``archive_rows`` of a listing's visible Avro files, and ``file_path`` and ``state`` of the unreadable ones.
+
+    A file is ``foreign`` if its records are not envelopes. It is ``damaged`` if its frame is broken or it yields
+    fewer records than its blocks claim. Neither kind gives any row. Files are handed to Spark a group at a time,
+    so the driver never holds the whole listing.
+    """
+    uri = Folder(files.sparkSession, location).root
+    frames = _checked_frames(files, uri, root)
+    sound = frames.where(f"state = '{SOUND}' AND n_records > 0")
+    n_scans = sound.count() // FILES_PER_SCAN + 1
+    scans = (_scan(sound.where(f"pmod(xxhash64(file_path), {n_scans}) = {n}"), uri, root) for n in range(n_scans))
+    rows = reduce(DataFrame.union, scans)
+
+    splits = (
+        rows.groupBy("file_path", "split_start")
+        .agg(F.expr("count(*) AS n_rows"), F.expr("max(read_order) AS last_order"))
+        .selectExpr(
+            "file_path",
+            "split_start",
+            "sum(n_rows) OVER (PARTITION BY file_path ORDER BY split_start) - last_order - 1 AS shift",
+            "sum(n_rows) OVER (PARTITION BY file_path) AS n_records",
+        )
+    )
+    whole = scratch_table(splits.join(sound, ["file_path", "n_records"], "left_semi"))
+    placed = table_join(rows, whole, ["file_path", "split_start"], offset_block("read_order"))
+    undecodable = sound.join(whole, "file_path", "left_anti").withColumn("state", F.lit(DAMAGED))
+    return (
+        placed.selectExpr("file_path", "read_order + shift AS row_no", "event_type", "event_list"),
+        frames.where(f"state <> '{SOUND}'").union(undecodable).drop("n_records"),
+    )
+
+
+def read_rows(spark: SparkSession, location: str, root: str = ARCHIVE_ROOT) -> DataFrame:
+    """The envelopes of all readable Avro files beneath ``location``, each with its place in its file."""
+    return read_files(list_files(spark, location, root), location, root)[0]

@@ -1,8 +1,11 @@
-"""Avro container files that hold whole envelopes under the payload schema."""
+"""Avro container files that hold whole records: envelopes, or those of any schema."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+import re
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions.archive_paths import decoded_uri
@@ -12,29 +15,55 @@ from millrace.model import EVENTS_TYPE
 # Spark ships this class in its core; the short name "avro" would also need the spark-avro module.
 AVRO_FORMAT = "org.apache.spark.sql.avro.AvroFileFormat"
 
-_VALUE_TYPE = "array<struct<eventType: string, msg: string>>"
+_ENVELOPE_FIELDS = "eventType string, value array<struct<eventType: string, msg: string>>"
 
 
-def avro_writer(envelopes: DataFrame, *partition_by: str) -> DataFrameWriter:
-    """A writer of ``event_type`` and ``events`` as Snappy Avro. Partition columns go into paths, not files.
+def envelope_record(event_type: str = "event_type") -> Column:
+    """That column and ``events`` as a record of the payload schema.
 
     The schema has no nulls, so they become empty text. Spark would otherwise log a warning for each file.
     """
     event = "struct(coalesce(e.event_type, '') AS eventType, coalesce(e.msg, '') AS msg)"
-    fields = ["coalesce(event_type, '') AS eventType", f"transform(coalesce(events, array()), e -> {event}) AS value"]
-    records = envelopes.selectExpr(*fields, *partition_by)
-    writer = records.write.format(AVRO_FORMAT).options(avroSchema=AVRO_SCHEMA, compression="snappy")
-    return writer.partitionBy(*partition_by)
-
-
-def read_avro(spark: SparkSession, paths: list[str], **options: str) -> DataFrame:
-    """``event_type`` and ``events`` of each envelope, with ``uri``, ``file_name`` and ``split_start`` of its source."""
-    reader = spark.read.format(AVRO_FORMAT).schema(f"eventType string, value {_VALUE_TYPE}")
-    records = reader.options(avroSchema=AVRO_SCHEMA, **options).load(paths)
-    return records.select(
-        F.expr("eventType AS event_type"),
-        F.expr(f"cast(value AS {EVENTS_TYPE}) AS events"),
+    events = f"transform(coalesce(events, array()), e -> {event})"
+    return F.expr(f"struct(coalesce({event_type}, '') AS eventType, {events} AS value)")
+
+
+def as_envelopes(records: DataFrame) -> DataFrame:
+    """The rows with ``event_type`` and ``events`` in place of a ``record`` of the payload schema."""
+    envelope = ["record.eventType AS event_type", f"cast(record.value AS {EVENTS_TYPE}) AS events"]
+    return records.selectExpr(*envelope, "* EXCEPT (record)")
+
+
+def record_writer(rows: DataFrame, schema: str, *partition_by: str) -> DataFrameWriter:
+    """A writer of the struct ``record`` as Snappy Avro. Partition columns go into paths, not files."""
+    writer = rows.select("record.*", *partition_by).write.format(AVRO_FORMAT)
+    return writer.options(avroSchema=schema, compression="snappy").partitionBy(*partition_by)
+
+
+def avro_writer(envelopes: DataFrame) -> DataFrameWriter:
+    """A writer of ``event_type`` and ``events`` under the payload schema."""
+    return record_writer(envelopes.withColumn("record", envelope_record()), AVRO_SCHEMA)
+
+
+def _with_sources(reader: DataFrameReader, paths: Sequence[str], within: str = "") -> DataFrame:
+    literal_paths = [re.sub(r"[][{}*?\\]", r"\\\g<0>", path) for path in paths]
+    rows = reader.format(AVRO_FORMAT).load(literal_paths)
+    return rows.where(F.col("_metadata.file_path").rlike(within)).select(
+        F.struct(*rows.columns).alias("record"),
         decoded_uri("_metadata.file_path").alias("uri"),
         "_metadata.file_name",
         F.expr("_metadata.file_block_start AS split_start"),
     )
+
+
+def read_records(spark: SparkSession, paths: Sequence[str], schema: str, within: str = "", **options: str) -> DataFrame:
+    """Each ``record``, with ``uri``, ``file_name`` and ``split_start`` of its source.
+
+    Only files whose URI matches the regular expression ``within`` are opened.
+    """
+    return _with_sources(spark.read.options(avroSchema=schema, **options), paths, within)
+
+
+def read_avro(spark: SparkSession, paths: Sequence[str], **options: str) -> DataFrame:
+    """``read_records`` as envelopes, from files that have the payload schema's fields in any order, among others."""
+    return as_envelopes(_with_sources(spark.read.schema(_ENVELOPE_FIELDS).options(**options), paths))

@@ -30,13 +30,19 @@ def bootstrap_servers(subscription: Subscription) -> str:
     return ",".join(f"{host}:{subscription.broker_port}" for host in hosts)
 
 
-def source_options(subscription: Subscription, starts: Iterable[tuple[str, int, int]] = ()) -> dict[str, str]:
-    """The connector's options for a subscription and its (topic, partition, start offset) triples."""
+def source_options(
+    subscription: Subscription, starts: Iterable[tuple[str, int, int]] = (), *, fail_on_loss: bool = True
+) -> dict[str, str]:
+    """The connector's options for a subscription and its (topic, partition, start offset) triples.
+
+    Without ``fail_on_loss``, a stream that retention overtakes goes on at the earliest offset that is left.
+    """
     topics = topic_names(subscription.topics)
     options = {
         "kafka.bootstrap.servers": bootstrap_servers(subscription),
         "kafka.max.partition.fetch.bytes": str(subscription.fetch_size_bytes),
         "groupIdPrefix": subscription.client_id,
+        "failOnDataLoss": str(fail_on_loss).lower(),
     }
     offsets: dict[str, dict[int, int]] = defaultdict(dict)
     if subscription.partition_count is None:
@@ -67,7 +73,11 @@ def as_message_log(records: DataFrame) -> DataFrame:
 class KafkaLog:
     """Needs ``org.apache.spark:spark-sql-kafka-0-10`` on the class path."""
 
+    expires = True
+
     def __init__(self, spark: SparkSession, subscription: Subscription):
+        if not has_kafka_connector(spark):
+            raise RuntimeError("reading brokers needs org.apache.spark:spark-sql-kafka-0-10 on the class path")
         self._spark = spark
         self._subscription = subscription
 
@@ -94,9 +104,10 @@ class KafkaLog:
             consumer.close()
         return self._spark.createDataFrame(rows, _RANGES)
 
-    def stream(self, pace: Pace, starts: DataFrame | None = None) -> DataFrame:
+    def stream(self, pace: Pace, starts: DataFrame | None = None, *, fail_on_loss: bool = True) -> DataFrame:
         # The connector takes its start as one JSON text, with an entry per partition.
         triples = () if starts is None else starts.groupBy(PARTITION).agg(F.min("start_offset")).toLocalIterator()
         n_tasks = shuffle_partitions(self._spark)
-        reader = self._spark.readStream.format("kafka").options(**source_options(self._subscription, triples))
+        options = source_options(self._subscription, triples, fail_on_loss=fail_on_loss)
+        reader = self._spark.readStream.format("kafka").options(**options)
         return as_message_log(reader.load(minPartitions=n_tasks, maxOffsetsPerTrigger=n_tasks * MESSAGES_PER_TASK))

@@ -11,15 +11,24 @@ from millrace.sources.tables import Pace, read_table, stream_table
 
 
 class Log(Protocol):
+    """``expires`` tells whether messages can leave the log while it is being read."""
+
+    expires: bool
+
     def ranges(self) -> DataFrame:
         """``earliest_offset`` and ``log_end`` of each partition."""
 
-    def stream(self, pace: Pace, starts: DataFrame | None = None) -> DataFrame:
-        """A stream in the schema of ``message_log``. It may begin before each partition's ``start_offset``."""
+    def stream(self, pace: Pace, starts: DataFrame | None = None, *, fail_on_loss: bool = True) -> DataFrame:
+        """A stream in the schema of ``message_log``. It may begin before each partition's ``start_offset``.
+
+        If messages expire before they are read, it fails with ``fail_on_loss``, and else goes on with the rest.
+        """
 
 
 class TableLog:
-    """The table ``message_log`` in a folder of tables."""
+    """The table ``message_log`` in a folder of tables. It only grows."""
+
+    expires = False
 
     def __init__(self, spark: SparkSession, data_dir: str):
         self._spark = spark
@@ -28,5 +37,5 @@ class TableLog:
     def ranges(self) -> DataFrame:
         return partition_ranges(read_table(self._spark, self._data_dir, "message_log"))
 
-    def stream(self, pace: Pace, starts: DataFrame | None = None) -> DataFrame:
+    def stream(self, pace: Pace, starts: DataFrame | None = None, *, fail_on_loss: bool = True) -> DataFrame:
         return stream_table(self._spark, self._data_dir, "message_log", pace)

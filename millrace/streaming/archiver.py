@@ -8,18 +8,22 @@ A batch is decoded once, whatever the number of routes, and goes through three s
 
 A stop before the commit in step 2 leaves nothing visible, and the batch is done again. After it the batch is
 skipped, and the next start makes up for the rest.
+
+Counts and offsets follow from what a client's checkpoint has read, and belong to it alone. What is written also
+depends on what the archive has: a message that any job has put there is not put there again.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millrace.functions.records import payload_bytes, total_bytes
+from millrace.filesystem import Folder
 from millrace.functions.times import hour_label, utc
 from millrace.model import (
     ARCHIVER,
@@ -35,27 +39,31 @@ from millrace.operators.ledger import of_client, stored_offsets
 from millrace.operators.resume import OUT_OF_RANGE_RULES, RESUME_RULES, from_starts, with_start_offset
 from millrace.operators.routing import classify
 from millrace.operators.subscriptions import select_partitions
-from millrace.plans.lookup import broadcast_if_small, hold_if_small
-from millrace.session import cached
-from millrace.sinks.archive import Archive
+from millrace.plans.lookup import broadcast_if_small, hold_if_small, in_one_task_if_small, table_join
+from millrace.plans.ordered import offset_block
+from millrace.session import cached, scratch_table, shared_dir, shuffle_partitions
+from millrace.sinks.archive import MESSAGES_PER_FILE, Archive, gather_messages
 from millrace.sinks.ledger import Ledger
 from millrace.sinks.rejects import REJECTS
-from millrace.sinks.seen import SEEN_MESSAGES
+from millrace.sinks.seen import ARCHIVED, REJECTED, SEEN_MESSAGES
 from millrace.sinks.store import StepListener, Table, ignore_step, merge_by, new_label
+from millrace.sinks.tables import write_table
 from millrace.sources.logs import Log
 from millrace.sources.tables import LIVE, Pace
 from millrace.streaming.runner import Checkpoint
 
-# What was taken from each partition for each route. The route is null for messages that were not archived.
+# What a checkpoint took from each partition for each route. The route is null for messages that it did not route.
 TOTALS = Table(
     "totals",
-    "topic string, partition_id bigint, route string, n_messages bigint, n_events bigint, n_replayed bigint, "
-    "payload_bytes bigint, last struct<msg_offset: bigint, broker_host: string, broker_port: int>",
-    merge_by(
-        [*PARTITION, "route"], n_messages="sum", n_events="sum", n_replayed="sum", payload_bytes="sum", last="max"
-    ),
+    "stream_id string, topic string, partition_id bigint, route string, n_messages bigint, n_events bigint, "
+    "n_replayed bigint, last struct<msg_offset: bigint, broker_host: string, broker_port: int>",
+    merge_by(["stream_id", *PARTITION, "route"], n_messages="sum", n_events="sum", n_replayed="sum", last="max"),
+)
+STARTS = Table(
+    "starts",
+    "stream_id string, topic string, partition_id bigint, start_offset bigint, processed_offset bigint",
+    merge_by(["stream_id", *PARTITION], start_offset="min", processed_offset="min"),
 )
-STARTS = Table("starts", "topic string, partition_id bigint, start_offset bigint, processed_offset bigint")
 
 
 @dataclass(frozen=True)
@@ -63,7 +71,8 @@ class ArchiveSettings:
     """What to archive, where, and how to treat the doubtful cases.
 
     routes: the event types that are archived; by default the topic names.
-    resume, on_out_of_range: where to start without a checkpoint; see ``operators.resume``.
+    resume, on_out_of_range: where to start without a checkpoint; see ``operators.resume``. If retention overtakes
+        a running job, ``fail`` stops it, and under either other rule it goes on at the earliest offset that is left.
     on_corrupt: ``reject`` keeps a corrupt payload in the rejects, ``fail`` stops the job at it.
     on_unrouted: ``reject`` keeps an envelope of an unlisted type in the rejects, ``drop`` only counts it.
     progress: ``handled`` moves the processed offset past rejects too. ``archived`` moves it only to archived
@@ -101,52 +110,60 @@ class ArchiveJob:
         self.settings = settings
         self.archive = Archive(spark, settings.archive_dir)
         self.ledger = Ledger(spark, settings.state_dir)
+        self._checkpoint = Checkpoint.beside(self.ledger.store, settings.client_id.encode().hex())
         self._on_step = on_step
 
     def start(self, log: Log, pace: Pace = LIVE) -> StreamingQuery:
         """Follow the log from the checkpoint, or without one from the ledger's offsets."""
         self._recover()
-        checkpoint = Checkpoint.beside(self.ledger.store)
-        starts = self._fix_starts(log, f"{checkpoint.stream_id}-start")
-        return checkpoint.start(self._wanted(log.stream(pace, starts), starts), pace, self._archive_batch)
+        self._checkpoint.at_first_start(lambda: self._fix_starts(log))
+        starts = self.starts() if self.ledger.store.parts(STARTS) else None
+        stream = log.stream(pace, starts, fail_on_loss=self.settings.on_out_of_range == "fail")
+        return self._checkpoint.start(self._wanted(stream, starts), pace, self._archive_batch)
 
-    def run_once(self, log: DataFrame) -> DataFrame:
-        """Archive all that a log table holds above the processed offsets as one batch, and return its totals.
+    def run_once(self, log: DataFrame, messages_per_commit: int | None = None) -> DataFrame:
+        """Archive all that a log table holds above the processed offsets, and return the totals of that.
 
-        For a backlog too large to cache, ``start`` with the pace ``CATCH_UP`` does the same in bounded batches.
+        The backlog is committed in steps of about ``messages_per_commit``, by default a file's worth for each shuffle
+        partition. Each step advances the offsets, so a run that is stopped loses one step at most.
         """
         self._recover()
         starts = self.offsets().selectExpr(*PARTITION, "processed_offset + 1 AS start_offset", "processed_offset")
-        taken = self._archive_batch(self._wanted(log, starts), new_label("run"))
-        return self.totals().limit(0) if taken is None else taken
+        limit = messages_per_commit or MESSAGES_PER_FILE * shuffle_partitions(log.sparkSession)
+        totals = self.totals().limit(0)
+        for step in _in_steps(self._wanted(log, starts), limit):
+            if (taken := self._archive_batch(step, new_label("run"))) is not None:
+                totals = hold_if_small(TOTALS.merge(totals.unionByName(taken)))
+        return totals
 
     def totals(self) -> DataFrame:
-        """What all committed batches took from each partition for each route."""
-        return self.archive.store.read(TOTALS)
+        """What the present checkpoint's batches took from each partition for each route."""
+        return self.archive.store.read(TOTALS).where(F.col("stream_id") == self._checkpoint.stream_id)
 
     def offsets(self) -> DataFrame:
         """This client's ``received_offset`` and ``processed_offset`` per partition."""
-        return of_client(stored_offsets(self.ledger.entries()), self.settings.client_id)
+        return of_client(stored_offsets(self.ledger.current()), self.settings.client_id)
 
     def starts(self) -> DataFrame:
         """Where the present checkpoint began in each partition; empty if it began without stored offsets."""
-        return self.ledger.store.read(STARTS)
+        starts = self.ledger.store.read(STARTS)
+        return starts.where(F.col("stream_id") == self._checkpoint.stream_id).drop("stream_id")
 
     def _recover(self) -> None:
         self.archive.recover()
+        self.archive.list_failed()
         if self.archive.store.parts(TOTALS):
             self._advance(self.totals())
 
-    def _fix_starts(self, log: Log, label: str) -> DataFrame | None:
-        """The start offsets of a checkpoint, chosen at its first start and kept; None if all is to be read."""
-        settings, store = self.settings, self.ledger.store
-        if self.ledger.is_new():
-            store.commit(label)
-        elif not store.has(label):
+    def _fix_starts(self, log: Log) -> None:
+        """Choose the start offsets of a new checkpoint. Without stored offsets all is read, and there are none."""
+        settings = self.settings
+        if not self.ledger.is_new():
             ranges = select_partitions(log.ranges(), settings.topics, settings.partition_count)
             stored = ranges.join(self.offsets(), PARTITION, "left")
-            store.commit(label, replace={STARTS: with_start_offset(stored, settings.resume, settings.on_out_of_range)})
-        return self.starts() if store.parts(STARTS) else None
+            starts = with_start_offset(stored, settings.resume, settings.on_out_of_range)
+            own = starts.withColumn("stream_id", F.lit(self._checkpoint.stream_id))
+            self.ledger.store.commit(new_label("start"), add={STARTS: own})
 
     def _wanted(self, log: DataFrame, starts: DataFrame | None) -> DataFrame:
         """The subscribed rows from their start, with ``is_replay`` on those that were processed before it."""
@@ -158,21 +175,22 @@ class ArchiveJob:
         )
 
     def _archive_batch(self, rows: DataFrame, label: str) -> DataFrame | None:
-        """Returns the batch's totals, or None if it had nothing new."""
-        settings, store = self.settings, self.archive.store
+        """Returns the batch's totals, or None if it had nothing that this checkpoint has not counted."""
+        settings, store, stream_id = self.settings, self.archive.store, self._checkpoint.stream_id
         if store.has(label):
             return None
-        routes = settings.routes or settings.topics
-        classified = classify(rows.distinct(), routes, strict=settings.on_corrupt == "fail")
-        # Only the rejects still need their bytes.
-        slimmed = {"payload_bytes": payload_bytes(), "payload": F.expr("if(reason IS NULL, NULL, payload)")}
-        with cached(classified.withColumns(slimmed)) as decoded:
-            messages = SEEN_MESSAGES.unseen(store, decoded)
-            taken = hold_if_small(_batch_totals(messages))
-            if taken.isEmpty():
+        with cached(rows):
+            owners = {"is_counted": stream_id, "is_archived": ARCHIVED, "is_rejected": REJECTED}
+            unread = gather_messages(SEEN_MESSAGES.with_flags(store, rows, **owners).where("NOT is_counted"))
+            if unread is None:
                 return None
-            self._record_received(taken, label)
-            self._commit(messages, taken, label)
+            classified = classify(unread, settings.routes or settings.topics, strict=settings.on_corrupt == "fail")
+            # Only the rejects still need their bytes.
+            slimmed = classified.withColumn("payload", F.expr("if(reason IS NULL, NULL, payload)"))
+            with cached(slimmed) as messages:
+                taken = in_one_task_if_small(_batch_totals(messages, stream_id))
+                self._record_received(taken, label)
+                self._commit(messages, taken, label)
         self._advance(taken)
         self._on_step("processed")
         return taken
@@ -180,21 +198,25 @@ class ArchiveJob:
     def _record_received(self, taken: DataFrame, label: str) -> None:
         # A batch of late rows must not pull the received offset back, so earlier batches count too.
         if self.archive.store.parts(TOTALS):
-            taken = self.totals().join(taken, PARTITION, "left_semi").unionByName(taken)
+            both = taken.withColumn("is_new", F.lit(True)).unionByName(self.totals(), allowMissingColumns=True)
+            taken = both.withColumn("is_new", F.max("is_new").over(Window.partitionBy(PARTITION))).where("is_new")
         self.ledger.record(label, self._last_offsets(taken).withColumn("kind", F.lit("received")))
         self._on_step("received")
 
     def _commit(self, messages: DataFrame, taken: DataFrame, label: str) -> None:
         settings = self.settings
-        routed = messages.where("reason IS NULL")
-        if settings.fixed_hour is not None:
-            routed = routed.withColumn("ts", F.lit(utc(settings.fixed_hour)))
+        to_archive = F.expr("reason IS NULL AND NOT is_archived")
         is_kept = "reason <> 'unrouted'" if settings.on_unrouted == "drop" else "reason IS NOT NULL"
+        to_reject = F.expr(f"{is_kept} AND NOT is_archived AND NOT is_rejected")
+        owners = F.array(F.lit(self._checkpoint.stream_id), F.when(to_archive, ARCHIVED).when(to_reject, REJECTED))
+        routed = messages.where(to_archive)
+        if settings.fixed_hour is not None:
+            routed = routed.withColumn("ts", F.lit(utc(settings.fixed_hour))).withColumn("hour_label", hour_label())
         with self.archive.batch("archive", label, self._on_step) as batch:
             batch.tables.add(TOTALS, taken)
-            batch.tables.add(REJECTS, messages.where(is_kept))
-            batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(messages))
-            batch.write(routed.select("route", hour_label(), "events"), size_bytes=total_bytes(taken))
+            batch.tables.add(REJECTS, messages.where(to_reject))
+            batch.tables.add(SEEN_MESSAGES.table, SEEN_MESSAGES.marks(messages, F.explode(F.array_compact(owners))))
+            batch.write(routed.select("route", "hour_label", "events"), gather=False)
 
     def _advance(self, totals: DataFrame) -> None:
         counts_rejects = self.settings.progress == "handled"
@@ -206,15 +228,34 @@ class ArchiveJob:
         return last.select(F.lit(self.settings.client_id).alias("client_id"), *PARTITION, "last.*")
 
 
-def _batch_totals(messages: DataFrame) -> DataFrame:
+def _in_steps(backlog: DataFrame, limit: int) -> Iterator[DataFrame]:
+    """All rows, in steps of about ``limit`` that each take the next stretch of offsets from every partition.
+
+    A backlog of several steps is first copied to a folder per step, so that the log is not scanned once for each.
+    """
+    n_steps = -(-backlog.count() // limit)
+    if n_steps <= 1:
+        yield from [backlog] * n_steps
+        return
+    quantiles = F.percentile_approx("msg_offset", [step / n_steps for step in range(1, n_steps)], 100 * n_steps)
+    cuts = scratch_table(backlog.groupBy(PARTITION).agg(quantiles.alias("cuts")))
+    placed = table_join(backlog, cuts, PARTITION, offset_block())
+    placed = placed.selectExpr(*backlog.columns, "size(filter(cuts, cut -> cut < msg_offset)) AS step")
+    folder, name = Folder(backlog.sparkSession, shared_dir(backlog.sparkSession)), new_label("backlog")
+    copy = write_table(placed, folder / name, partition_by=["step"])
+    yield from (copy.where(F.col("step") == step).drop("step") for step in range(n_steps))
+    folder.remove_own(name)
+
+
+def _batch_totals(messages: DataFrame, stream_id: str) -> DataFrame:
     return TOTALS.merge(
-        messages.selectExpr(
+        messages.withColumn("stream_id", F.lit(stream_id)).selectExpr(
+            "stream_id",
             *PARTITION,
             "if(reason IS NULL, route, NULL) AS route",
             "1L AS n_messages",
             "if(reason IS NULL, n_events, 0) AS n_events",
             "int(reason IS NULL AND is_replay) AS n_replayed",
-            "payload_bytes",
             f"struct(msg_offset, {', '.join(BROKER)}) AS last",
         )
     )

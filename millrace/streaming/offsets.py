@@ -12,6 +12,7 @@ from millrace.operators.fetches import highest_offsets
 from millrace.operators.ledger import IS_OFFSET_KIND, confirmations
 from millrace.operators.log import merge_streams
 from millrace.plans.lookup import broadcast_if_small
+from millrace.plans.pruning import covering_filter
 from millrace.session import cached
 from millrace.sinks.ledger import Ledger
 from millrace.sinks.store import Store, Table, merge_by
@@ -30,7 +31,7 @@ LAG = Table(
     "client_id string, topic string, n_partitions bigint, n_caught_up bigint, total_lag bigint, max_lag bigint, "
     "worst_partition bigint",
 )
-ENTRIES = Table("entries", f"{_ENTRY_FIELDS}, kind string")
+ENTRIES = Table("entries", f"{_ENTRY_FIELDS}, kind string", order=("committed_at",))
 CONFIRMATIONS = Table("confirmations", f"{_ENTRY_FIELDS}, confirmed_at timestamp", merge_by(_ENTRY, confirmed_at="min"))
 
 
@@ -88,7 +89,10 @@ def follow_confirmations(
             return batch
         slot = interval_no("committed_at", timeout_seconds)
         touched = batch.select(*READER, F.explode(F.sequence(slot - 1, slot + 1)).alias("slot")).distinct()
-        stored = store.read(ENTRIES).withColumn("slot", slot)
+        edges = touched.selectExpr("slot", "explode(array(slot, slot + 1)) AS edge")
+        times = edges.selectExpr("slot", f"timestamp_seconds(edge * {timeout_seconds:d}) AS moment")
+        stored = store.read(ENTRIES).where(covering_filter(times, ["slot"], moment="committed_at"))
+        stored = stored.withColumn("slot", slot)
         return batch.unionByName(stored.join(broadcast_if_small(touched), touched.columns, "left_semi").drop("slot"))
 
     def match(batch: DataFrame, label: str) -> None:

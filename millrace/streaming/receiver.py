@@ -1,91 +1,218 @@
-"""The reader: a client's settings as one stream of records, resumed from its stored offset documents."""
+"""The reader: a client's settings as one stream of records, resumed from the offset documents that it writes.
+
+Documents are in the schema of ``offset_docs``. Those of one run can therefore start another, with no other state.
+"""
 
 from __future__ import annotations
 
+import logging
+from collections.abc import Callable, Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from millrace.functions.offset_nodes import node_path, offset_document
+from millrace.functions.records import payload_bytes
 from millrace.model import BROKER, PARTITION, READER, SCHEMAS, Subscription
 from millrace.operators.log import RECORD
-from millrace.operators.offset_docs import stored_positions
+from millrace.operators.offset_docs import latest_versions, stored_positions
 from millrace.operators.resume import from_starts, with_start_offset
-from millrace.operators.subscriptions import select_partitions, unusable_settings, with_readers
-from millrace.plans.lookup import broadcast_if_small, hold_if_small
-from millrace.sinks.seen import SEEN_MESSAGES
-from millrace.sinks.store import Store, Table
+from millrace.operators.subscriptions import listed_topics, select_partitions, unusable_settings, with_listed_readers
+from millrace.plans.lookup import broadcast_if_small, hold_if_small, in_one_task_if_small
+from millrace.sinks.ledger import IDS_PER_WRITE, ids_after
+from millrace.sinks.seen import SeenSet
+from millrace.sinks.store import Store, Table, new_label
 from millrace.sources.logs import Log
 from millrace.sources.tables import LIVE, Pace
 from millrace.streaming.runner import Checkpoint, for_each_new_batch
 
+logger = logging.getLogger(__name__)
 
-def _highest_per_node(docs: DataFrame) -> DataFrame:
-    highest = [F.expr("max_by(doc, msg_offset) AS doc"), F.expr("max(msg_offset) AS msg_offset")]
-    return docs.groupBy("node_path").agg(*highest)
-
-
-STARTS = Table("starts", "client_id string, topic string, partition_id bigint, start_offset bigint")
+# Where each reader's records begin. Its ``epoch`` counts its resets, after each of which offsets may come anew.
+STARTS = Table("starts", "client_id string, topic string, partition_id bigint, start_offset bigint, epoch int")
+RESETS = Table("resets", "client_id string, topic string, partition_id bigint, reset_from bigint, reset_to bigint")
 PROBLEMS = Table("problems", "client_id string, subject string, problem string")
 RECORDS = Table("records", f"client_id string, {SCHEMAS['message_log']}")
-RECEIVED_DOCS = Table("received_docs", "node_path string, doc string, msg_offset bigint", _highest_per_node)
+# The documents, each with the reader and offset that it stands for.
+RECEIVED_DOCS = Table(
+    "received_docs",
+    f"{SCHEMAS['offset_docs']}, client_id string, topic string, partition_id bigint, msg_offset bigint, epoch int",
+    lambda docs: latest_versions(docs, READER),
+)
+HANDED_ON = SeenSet("handed_on", "msg_offset", topic="string", partition_id="bigint", client_id="string", epoch="int")
 
+# Takes a batch of records. It may return rows for tables of the store, which are then committed exactly once.
+RecordHandler = Callable[[DataFrame], Mapping[Table, DataFrame] | None]
 
-def create_stream(
+
+def _as_table(subscription: Subscription, docs: DataFrame) -> DataFrame:
+    return docs.sparkSession.createDataFrame([subscription], SCHEMAS["subscriptions"])
+
+
+def documents(store: Store) -> DataFrame:
+    """The received-offset documents that readers have written to ``store``, as ``offset_docs``."""
+    return store.read(RECEIVED_DOCS).where("node_path IS NOT NULL").select("write_id", "node_path", "doc", "written_at")
+
+
+def keep_records(records: DataFrame) -> dict[Table, DataFrame]:
+    """The handler that appends the records to ``RECORDS``."""
+    return {RECORDS: records}
+
+
+class Readers:
+    """Reads the log once for several clients, and keeps each one's progress in ``store``.
+
+    A reader starts where ``docs`` say, unless the store has a document of its own for that node. ``resume`` and
+    ``on_out_of_range`` are the rules of ``operators.resume``. If messages can leave the log, the second rule is
+    applied before every batch, and each reset is listed in ``RESETS``. Bad settings and documents are listed in
+    ``PROBLEMS`` and stop nobody.
+    """
+
+    def __init__(
+        self,
+        subscriptions: DataFrame,
+        log: Log,
+        docs: DataFrame,
+        store: Store,
+        *,
+        resume: str = "rewind",
+        on_out_of_range: str = "latest",
+    ):
+        self._subscriptions, self._log, self._store = subscriptions, log, store
+        self._docs = docs.select("write_id", "node_path", "doc", "written_at")
+        self._resume, self._on_out_of_range = resume, on_out_of_range
+        self._listed = broadcast_if_small(listed_topics(subscriptions))
+        self._starts: DataFrame | None = None
+        self._last_write_id = 0
+
+    def start(self, pace: Pace = LIVE, handle: RecordHandler = keep_records) -> StreamingQuery:
+        """Hand each client every message once, and after each batch write the documents of those that got any.
+
+        The checkpoint belongs to the set of subscriptions. So a client that joins later reads the whole log, while
+        the others go on from their documents.
+        """
+        assigned = F.expr("hex(nvl(bit_xor(xxhash64(client_id, topic, partition_count)), 0))")
+        written = self._docs.select("write_id").union(self._store.read_unmerged(RECEIVED_DOCS).select("write_id"))
+        (self._last_write_id,) = written.orderBy(F.desc("write_id")).first() or (0,)
+        checkpoint = Checkpoint.beside(self._store, self._listed.coalesce(1).agg(assigned).first()[0])
+        checkpoint.at_first_start(self._fix_starts)
+        starts = self._store.read(STARTS)
+        self._starts = broadcast_if_small(starts)
+        stream = self._log.stream(pace, starts, fail_on_loss=self._on_out_of_range == "fail")
+        return for_each_new_batch(
+            stream, self._store, pace, lambda batch, label: self._hand_on(batch, label, handle), checkpoint=checkpoint
+        )
+
+    def _positions(self) -> DataFrame:
+        """Each known reader's ``epoch``, and its ``position``: the offset that it expects next."""
+        started = self._store.read(STARTS).selectExpr(*READER, "epoch", "start_offset AS position")
+        received = self._store.read_unmerged(RECEIVED_DOCS).selectExpr(*READER, "epoch", "msg_offset + 1")
+        furthest = F.expr("max(struct(epoch, position)) AS furthest")
+        return started.union(received).groupBy(READER).agg(furthest).select(*READER, "furthest.*")
+
+    def _fix_starts(self) -> None:
+        """Choose the starts of a new checkpoint. None lies beyond what its reader was last waiting for.
+
+        They are then kept, since a start that was moved to the log end would move again at each restart.
+        """
+        store, docs = self._store, self._docs
+        if store.parts(RECEIVED_DOCS):
+            docs = docs.join(documents(store), "node_path", "left_anti").unionByName(documents(store))
+        stored = in_one_task_if_small(stored_positions(self._subscriptions, docs, self._log.ranges()))
+        unreadable = stored.selectExpr("client_id", "explode(unreadable)", "'holds no valid offset'")
+        starts = with_start_offset(stored, self._resume, self._on_out_of_range)
+        if store.parts(STARTS):
+            earlier = {"start_offset": F.least("start_offset", "position"), "epoch": F.expr("nvl(epoch, 0)")}
+            starts = starts.join(self._positions(), READER, "left").withColumns(earlier)
+        else:
+            starts = starts.withColumn("epoch", F.lit(0))
+        problems = unusable_settings(self._subscriptions).union(unreadable)
+        store.commit(new_label("start"), replace={STARTS: starts, PROBLEMS: problems})
+
+    def _reset_strays(self) -> None:
+        """Move the readers whose position has left the log, on either side."""
+        positions = self._positions().selectExpr("*", "position - 1 AS processed_offset")
+        waiting = positions.join(self._log.ranges(), PARTITION)
+        moved = hold_if_small(with_start_offset(waiting, "next", self._on_out_of_range).where("status <> 'in_range'"))
+        if moved.isEmpty():
+            return
+        logger.warning("The log no longer holds the positions of %d readers, which are reset", moved.count())
+        others = self._store.read(STARTS).join(moved, READER, "left_anti")
+        self._store.commit(
+            new_label("reset"),
+            add={RESETS: moved.selectExpr(*READER, "position AS reset_from", "start_offset AS reset_to")},
+            replace={STARTS: others.unionByName(moved.selectExpr(*READER, "start_offset", "epoch + 1 AS epoch"))},
+        )
+        self._starts = broadcast_if_small(self._store.read(STARTS))
+
+    def _records(self, rows: DataFrame) -> DataFrame:
+        records = from_starts(with_listed_readers(rows, self._listed), self._starts, READER)
+        return records.withColumn("epoch", F.expr("nvl(epoch, 0)"))
+
+    def _hand_on(self, batch: DataFrame, label: str, handle: RecordHandler) -> None:
+        store = self._store
+        if self._log.expires:
+            self._reset_strays()
+        if not store.has(f"{label}-records"):
+            arrived = self._records(batch)
+            changes = handle(HANDED_ON.unseen(store, self._records(batch.distinct()), probe=arrived).select(RECORD))
+            store.commit(f"{label}-records", add={**(changes or {}), HANDED_ON.table: HANDED_ON.marks(arrived)})
+        self._write_documents(batch, label)
+
+    def _write_documents(self, batch: DataFrame, label: str) -> None:
+        last = batch.groupBy(PARTITION).agg(F.max(F.struct("msg_offset", *BROKER)).alias("last"))
+        received = self._records(last.selectExpr(*PARTITION, "last.*", "'received' AS kind"))
+        if self._store.parts(RECEIVED_DOCS):
+            # Late rows must not pull an offset back.
+            received = received.join(self._positions(), [*READER, "epoch"], "left")
+            received = received.where("position IS NULL OR msg_offset >= position")
+        write_id = ids_after(self._last_write_id, READER).alias("write_id")
+        docs = received.select("*", write_id, node_path(), offset_document(), F.now().alias("written_at"))
+        self._store.commit(label, add={RECEIVED_DOCS: docs})
+        self._last_write_id += IDS_PER_WRITE
+
+
+def consume(
     subscription: Subscription,
     log: Log,
     docs: DataFrame,
+    store: Store,
+    handle: RecordHandler,
     pace: Pace = LIVE,
-    *,
-    resume: str = "rewind",
-    on_out_of_range: str = "latest",
-) -> DataFrame:
-    """One client's records from all its topics and partitions, as a streaming DataFrame to build on.
+    **rules: str,
+) -> StreamingQuery:
+    """Call ``handle`` with each batch of one client's records, and commit their offsets once it has returned.
 
-    Delivery is at least once: rows that the log repeats come again. ``deliver`` removes them.
+    ``documents(store)`` are the ``docs`` of a later run. ``rules`` are those of ``Readers``.
     """
-    subscriptions = docs.sparkSession.createDataFrame([subscription], SCHEMAS["subscriptions"])
-    positions = with_start_offset(stored_positions(subscriptions, docs, log.ranges()), resume, on_out_of_range)
-    starts = hold_if_small(positions.select(*READER, "start_offset"))
-    rows = select_partitions(log.stream(pace, starts), subscription.topics, subscription.partition_count)
-    records = rows.withColumn("client_id", F.lit(subscription.client_id))
-    return from_starts(records, broadcast_if_small(starts), READER).select(RECORD)
+    return Readers(_as_table(subscription, docs), log, docs, store, **rules).start(pace, handle)
 
 
-def deliver(
-    subscriptions: DataFrame,
+def create_stream(
+    subscription: Subscription,
     log: Log,
     docs: DataFrame,
-    store: Store,
     pace: Pace = LIVE,
     *,
     resume: str = "rewind",
     on_out_of_range: str = "latest",
-) -> StreamingQuery:
-    """Read the log once for all clients, and append each one's records to ``RECORDS``, each message once.
+) -> DataFrame:
+    """One client's records from all its topics and partitions, as a streaming DataFrame to build on.
 
-    After a batch's records, its received offsets are upserted into ``RECEIVED_DOCS``. Bad settings and documents
-    are listed in ``PROBLEMS`` and stop nobody. Start offsets are fixed at a checkpoint's first start, since a
-    position that was moved to the log end would otherwise move again at each restart.
+    Rows that the log repeats come again, and no offsets are committed. ``consume`` sees to both.
     """
-    first_start = f"{Checkpoint.beside(store).stream_id}-start"
-    if not store.has(first_start):
-        stored = hold_if_small(stored_positions(subscriptions, docs, log.ranges()))
-        unreadable = stored.selectExpr("client_id", "explode(unreadable)", "'holds no valid offset'")
-        problems = unusable_settings(subscriptions).union(unreadable)
-        first_starts = with_start_offset(stored, resume, on_out_of_range)
-        store.commit(first_start, replace={STARTS: first_starts, PROBLEMS: problems})
-    starts = broadcast_if_small(store.read(STARTS))
-
-    def records_of(rows: DataFrame) -> DataFrame:
-        return from_starts(with_readers(rows, subscriptions), starts, READER)
+    stored = stored_positions(_as_table(subscription, docs), docs, log.ranges())
+    starts = hold_if_small(with_start_offset(stored, resume, on_out_of_range).select(*READER, "start_offset"))
+    stream = log.stream(pace, starts, fail_on_loss=on_out_of_range == "fail")
+    rows = select_partitions(stream, subscription.topics, subscription.partition_count)
+    records = rows.withColumn("client_id", F.lit(subscription.client_id))
+    return from_starts(records, broadcast_if_small(starts), READER).select(RECORD)
 
-    def hand_on(batch: DataFrame, label: str) -> None:
-        new_records = records_of(SEEN_MESSAGES.unseen(store, batch).distinct())
-        store.commit(f"{label}-records", add={RECORDS: new_records, SEEN_MESSAGES.table: SEEN_MESSAGES.marks(batch)})
-        last = batch.groupBy(PARTITION).agg(F.max(F.struct("msg_offset", *BROKER)).alias("last"))
-        offsets = last.selectExpr(*PARTITION, "last.*", "'received' AS kind")
-        received = records_of(offsets).where("base_path IS NOT NULL")
-        store.commit(label, add={RECEIVED_DOCS: received.select(node_path(), offset_document(), "msg_offset")})
 
-    return for_each_new_batch(log.stream(pace, store.read(STARTS)), store, pace, hand_on)
+def delivery_totals(store: Store) -> DataFrame:
+    """Per reader with ``RECORDS``: their first offset, number and bytes, and the offset in its stored document."""
+    stored = store.read(RECEIVED_DOCS).selectExpr(*READER, "bigint(get_json_object(doc, '$.offset')) AS stored_offset")
+    totals = [F.expr("min(msg_offset) AS first_offset"), F.expr("count(*) AS n_messages")]
+    read = store.read(RECORDS).groupBy(READER).agg(*totals, F.sum(payload_bytes()).alias("n_bytes"))
+    return read.join(stored, READER, "left")

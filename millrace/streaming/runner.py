@@ -15,6 +15,7 @@ from millrace.sinks.store import StepListener, Store, Table, ignore_step
 from millrace.sources.tables import Pace
 
 _ID_PREFIX = "stream-id-"
+_STARTED = "started"
 
 # Takes a batch and its commit label.
 BatchHandler = Callable[[DataFrame, str], object]
@@ -34,8 +35,15 @@ class Checkpoint:
         self._folder.touch(_ID_PREFIX + self.stream_id)
 
     @classmethod
-    def beside(cls, store: Store) -> Checkpoint:
-        return cls(store.spark, store.folder / "_checkpoint")
+    def beside(cls, store: Store, name: str = "") -> Checkpoint:
+        """The store's checkpoint, or the one of that ``name`` if several streams write to the store in turn."""
+        return cls(store.spark, store.folder / f"_checkpoint/{name}")
+
+    def at_first_start(self, action: Callable[[], None]) -> None:
+        """Run ``action`` unless it has run to its end for this checkpoint before."""
+        if not self._folder.exists(_STARTED):
+            action()
+            self._folder.touch(_STARTED)
 
     def start(self, stream: DataFrame, pace: Pace, handle: BatchHandler, output_mode: str = "append") -> StreamingQuery:
         """Call ``handle`` with each batch and its commit label, which is the same when the batch is replayed."""
@@ -48,7 +56,12 @@ class Checkpoint:
 
 
 def for_each_new_batch(
-    stream: DataFrame, store: Store, pace: Pace, handle: BatchHandler, output_mode: str = "append"
+    stream: DataFrame,
+    store: Store,
+    pace: Pace,
+    handle: BatchHandler,
+    output_mode: str = "append",
+    checkpoint: Checkpoint | None = None,
 ) -> StreamingQuery:
     """Call ``handle`` with each batch, cached, that has rows and whose label the store has not committed."""
 
@@ -58,7 +71,7 @@ def for_each_new_batch(
             if batch.count() and not store.has(label):
                 handle(batch, label)
 
-    return Checkpoint.beside(store).start(stream, pace, on_batch, output_mode)
+    return (checkpoint or Checkpoint.beside(store)).start(stream, pace, on_batch, output_mode)
 
 
 def maintain(

@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -14,17 +12,18 @@ from millrace.functions.archive_paths import Layout
 from millrace.operators.archive import ROW, as_envelopes
 from millrace.operators.envelopes import inner_events
 from millrace.operators.listing import folder_entries, with_route_and_hour
-from millrace.plans.lookup import broadcast_if_small, lookup_join
+from millrace.plans.lookup import broadcast_if_small, hold_if_small, lookup_join
 from millrace.plans.ordered import offset_block
+from millrace.plans.pruning import covering_filter
 from millrace.session import cached
-from millrace.sinks.store import Store, Table
+from millrace.sinks.store import Store, Table, new_label
 from millrace.sources.tables import LIVE, Pace
 from millrace.streaming.runner import for_each_new_batch
 
-MAX_FILTERED_HOURS = 64
-
 # The listing so far. A data file has a further row with the role "loaded" once its events are in the table.
-KNOWN = Table("known_files", "folder_path string, file_path string, role string")
+KNOWN = Table("known_files", "folder_path string, file_path string, role string", order=("folder_path",))
+# The complete folders with a data file whose rows have not been found.
+WAITING = Table("waiting_folders", "folder_path string")
 EVENTS = Table(
     "events",
     "route string, folder_hour timestamp, folder_path string, file_path string, row_no bigint, event_no int, "
@@ -39,12 +38,9 @@ def _due_files(entries: DataFrame, layout: Layout) -> DataFrame:
     return with_route_and_hour(folders.where("is_complete"), layout).join(files.where("is_waiting"), "folder_path")
 
 
-def _near(rows: DataFrame, due: DataFrame) -> DataFrame:
-    """``rows`` with a filter that lets the scan skip other hours than those of ``due``, if these are few."""
-    hours = due.select(F.regexp_replace("folder_path", "[^/]+\\z", "")).distinct().take(MAX_FILTERED_HOURS + 1)
-    if len(hours) > MAX_FILTERED_HOURS:
-        return rows
-    return rows.where(reduce(or_, [F.col("file_path").startswith(hour) for (hour,) in hours]))
+def _near(batch: DataFrame, path: str) -> Column:
+    """A filter on the column ``path`` that lets a scan skip all but the hours of the batch's folders."""
+    return covering_filter(batch, [F.regexp_replace("folder_path", r"[^/]+\z", "")], **{path: path})
 
 
 def follow_archive(
@@ -52,20 +48,26 @@ def follow_archive(
 ) -> StreamingQuery:
     """Append the events of complete folders to ``EVENTS``, in whatever order the stream ``files`` lists them.
 
-    ``read_rows`` gives ``archive_rows`` as it is at the time of a batch.
+    ``read_rows`` gives ``archive_rows`` as it is at the time of a batch. A file's rows must appear there together.
+    One that has none yet is tried again with every batch and at every start.
     """
 
-    def load(batch: DataFrame, label: str) -> None:
+    def load(batch: DataFrame, label: str, is_retry: bool = False) -> None:
         entries = batch
         if store.parts(KNOWN):
-            touched = broadcast_if_small(batch.select("folder_path").distinct())
-            entries = batch.unionByName(store.read(KNOWN).join(touched, "folder_path", "left_semi"))
+            folders = hold_if_small(batch.select("folder_path").union(store.read(WAITING)).distinct())
+            known = store.read(KNOWN).where(_near(folders, "folder_path"))
+            entries = batch.unionByName(known.join(broadcast_if_small(folders), "folder_path", "left_semi"))
         with cached(_due_files(entries, layout)) as due:
-            changes = {KNOWN: batch.unionByName(due.selectExpr("folder_path", "file_path", "'loaded' AS role"))}
-            if due.count():
-                rows = lookup_join(_near(read_rows(), due), due, ["file_path"], offset_block("row_no"))
-                changes[EVENTS] = inner_events(as_envelopes(rows), "route", "folder_hour", "folder_path", *ROW)
-            store.commit(label, add=changes)
+            rows = lookup_join(read_rows().where(_near(due, "file_path")), due, ["file_path"], offset_block("row_no"))
+            found = hold_if_small(rows.selectExpr("folder_path", "file_path", "'loaded' AS role").distinct())
+            if is_retry and found.isEmpty():
+                return
+            events = inner_events(as_envelopes(rows), "route", "folder_hour", "folder_path", *ROW)
+            waiting = due.join(found, "file_path", "left_anti").select("folder_path").distinct()
+            store.commit(label, add={KNOWN: batch.unionByName(found), EVENTS: events}, replace={WAITING: waiting})
 
+    if store.parts(WAITING) and not store.read(WAITING).isEmpty():
+        load(store.read(KNOWN).limit(0), new_label("retry"), is_retry=True)
     listed = folder_entries(files, layout).where("role IS NOT NULL").select("folder_path", "file_path", "role")
     return for_each_new_batch(listed, store, pace, load)

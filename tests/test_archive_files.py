@@ -7,6 +7,8 @@ from pathlib import Path
 
 import pytest
 
+from millrace.filesystem import Folder
+from millrace.functions.archive_paths import Layout
 from millrace.functions.envelopes import AVRO_SCHEMA
 from millrace.jobs import archive as maintenance
 from millrace.jobs import backfills
@@ -14,12 +16,12 @@ from millrace.jobs.inventory import archive_inventory
 from millrace.model import EVENTS_TYPE
 from millrace.operators.envelopes import decode
 from millrace.sinks import rewrites
-from millrace.sinks.archive import Archive
+from millrace.sinks.archive import MAX_DRIVER_FOLDERS, Archive
 from millrace.sinks.rejects import REJECTS
 from millrace.sources.archive import read_rows
 from millrace.sources.avro import avro_writer
 from millrace.sources.tables import read_table
-from tests.building import add_file, at, files_under, frame, message, rows_of
+from tests.building import add_file, at, by_markers, files_under, frame, message, rows_of
 
 HOUR = "/archive/view-event/hourly/2025/02/28/00"
 
@@ -97,16 +99,24 @@ def test_rows_of_a_file_that_is_read_in_several_splits_keep_their_places(spark,
     assert rows_of(rows, "count(*)", "count_if(string(row_no) = event_list[0].msg)") == [(150_000, 150_000)]
 
 
-def test_a_backfill_replaces_its_own_output_and_nothing_else(spark, tmp_path):
-    write_batch(archive_in(spark, tmp_path), ["foreign"])
-    for offset, runs in [(1, 1), (2, 2)]:
+def test_repeated_backfills_leave_each_message_once_and_other_folders_alone(spark, tmp_path):
+    write_batch(archive_in(spark, tmp_path), ["99"])
+    for offset in (1, 2):
         add_file(tmp_path, "message_log", [message(offset)])
-        report = backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path), runs=runs)
+        report = backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path))
+    before = files_under(tmp_path)
+    assert rows_of(backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path))) == rows_of(report)
+    assert files_under(tmp_path) == before
     assert rows_of(report, "n_envelopes") == [(2,)]
-    archive = archive_in(spark, tmp_path)
-    assert texts_in(archive.read()) == ["1", "2", "foreign"]
-    # Of the two replaced folders, only the one that the second call wrote itself is gone.
-    assert [(tmp_path / path[1:]).exists() for (path,) in rows_of(archive.retired(), "folder_path")] == [True, False]
+    assert texts_in(archive_in(spark, tmp_path).read()) == ["1", "2", "99"]
+    assert by_markers(spark, str(tmp_path / "archive")) == [1, 2, 99]
+
+
+def test_tasks_move_and_mark_the_folders_of_a_batch_with_many(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(Folder, "move", None)
+    add_file(tmp_path, "message_log", [message(hour, ts=at(hours=hour)) for hour in range(MAX_DRIVER_FOLDERS + 1)])
+    backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path / "a b+c"))
+    assert by_markers(spark, str(tmp_path / "a b+c/archive")) == list(range(MAX_DRIVER_FOLDERS + 1))
 
 
 def test_redriving_twice_archives_once_and_leaves_the_rest_rejected(spark, tmp_path):
@@ -129,46 +139,89 @@ def test_lost_messages_are_archived_once(spark, tmp_path, listed):
     assert texts_in(archive_in(spark, tmp_path).read()) == ["2"]
 
 
-def test_compacting_an_archive_in_place_swaps_old_folders_for_one(spark, tmp_path):
-    texts = [f"{n:02d}" for n in range(40)]
+def test_compaction_writes_a_new_archive_with_one_folder_for_the_old_ones(spark, tmp_path):
     archive = archive_in(spark, tmp_path)
-    write_batch(archive, texts[:20])
-    write_batch(archive, texts[20:])
+    write_batch(archive, [str(n) for n in range(20)])
+    write_batch(archive, [str(n) for n in range(20, 40)])
     tables = str(tmp_path / "tables")
     assert rows_of(archive_inventory(spark, archive.folder.root, tables), "n_folders", "n_envelopes") == [(2, 40)]
     for _ in range(2):
-        report = maintenance.archive_compaction(spark, tables, str(tmp_path), target_bytes=1)
+        report = maintenance.archive_compaction(spark, tables, str(tmp_path / "new"), target_bytes=1)
     assert rows_of(report, "n_files_before", "n_envelopes", "n_files_after <= 2") == [(2, 40, True)]
 
-    archive = archive_in(spark, tmp_path)
-    assert texts_in(archive.read()) == texts
-    ((new_folder,),) = rows_of(archive.folders(), "substring_index(folder_path, '/', -1)")
-    assert rows_of(archive.retired(), "replaced_by") == [(new_folder,)] * 2
+    new = archive_in(spark, tmp_path / "new")
+    assert by_markers(spark, archive.folder.root) == by_markers(spark, new.folder.root) == list(range(40))
+    (new_folder,) = rows_of(new.folders(), "folder_path")
+    replaced = [old + new_folder for old in rows_of(archive.folders(), "folder_path")]
+    assert rows_of(new.store.read(rewrites.REPLACED)) == replaced
 
 
-def test_a_compacted_hour_is_neither_compacted_again_nor_doubled_by_a_backfill(spark, tmp_path):
-    write_batch(archive_in(spark, tmp_path), ["1"], job="backfill")
-    for name in ("first", "second"):
-        archive_inventory(spark, str(tmp_path / "archive"), str(tmp_path / name))
-        maintenance.archive_compaction(spark, str(tmp_path / name), str(tmp_path))
-    assert archive_in(spark, tmp_path).retired().count() == 1
+@pytest.mark.parametrize("job", [maintenance.archive_compaction, maintenance.archive_rehour, maintenance.archive_dedup])
+def test_rewriting_an_archive_in_place_is_refused(spark, tmp_path, listed, job):
+    write_batch(archive_in(spark, tmp_path), ["1"])
+    before = files_under(tmp_path)
+    with pytest.raises(FileExistsError, match="whole new archive"):
+        job(spark, listed, str(tmp_path))
+    assert files_under(tmp_path) == before
+
+
+def test_a_compacted_archive_is_neither_compacted_into_itself_nor_doubled_by_a_backfill(spark, tmp_path, listed):
+    maintenance.archive_compaction(spark, listed, str(tmp_path))
+    archive_inventory(spark, str(tmp_path / "archive"), str(tmp_path / "own"))
+    with pytest.raises(FileExistsError, match="into itself"):
+        maintenance.archive_compaction(spark, str(tmp_path / "own"), str(tmp_path))
     add_file(tmp_path, "message_log", [message(1)])
-    with pytest.raises(ValueError, match="'compaction' has rewritten it"):
+    with pytest.raises(ValueError, match="was written by compaction"):
         backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path))
-    assert texts_in(archive_in(spark, tmp_path).read()) == ["1"]
+    assert texts_in(archive_in(spark, tmp_path).read()) == ["x", "y", "y", "z"]
 
 
-def test_refiling_keeps_the_envelopes_and_records_where_they_went(spark, tmp_path, listed):
+def test_refiling_creates_the_reported_paths_and_records_the_mapping(spark, tmp_path, listed):
     for _ in range(2):
-        maintenance.archive_rehour(spark, listed, str(tmp_path))
-    archive = archive_in(spark, tmp_path)
-    moved = archive.store.read(rewrites.MOVES).selectExpr("right(folder_path, 1) AS name", "stored_in AS folder_path")
-    assert rows_of(archive.read().join(moved, "folder_path"), "name", "right(hour_label, 2)", "events[0].msg") == [
-        ("a", "00", "x"),
-        ("a", "00", "y"),
-        ("b", "02", "y"),
-        ("b", "02", "z"),
-    ]
+        report = maintenance.archive_rehour(spark, listed, str(tmp_path))
+    archive, later = archive_in(spark, tmp_path), HOUR.removesuffix("00") + "02"
+    mapping = [(f"{HOUR}/a", f"{HOUR}/a"), (f"{HOUR}/b", f"{later}/b")]
+    assert rows_of(archive.store.read(rewrites.REPLACED)) == rows_of(report, "folder_path", "new_path") == mapping
+    marked = {marker.parent for marker in tmp_path.glob("archive/*/hourly/**/_SUCCESS")}
+    assert marked == {tmp_path / new_path[1:] for _, new_path in mapping}
+    expected = [(f"{HOUR}/a", "x"), (f"{HOUR}/a", "y"), (f"{later}/b", "y"), (f"{later}/b", "z")]
+    assert rows_of(archive.read(), "folder_path", "events[0].msg") == expected
+
+
+def test_the_inventory_reports_files_that_cannot_be_read_and_takes_no_row_of_them(spark, tmp_path):
+    write_batch(archive_in(spark, tmp_path), ["1", "2"])
+    sound = next(tmp_path.glob(f"{HOUR[1:]}/*/*.avro")).read_bytes()
+    # The damage is made up for the test.
+    planted = {
+        "failed/cut in header.avro": sound[:30],
+        "failed/cut [in block].avro": sound[:-20],
+        "failed/empty.avro": b"",
+        "failed/{sound}.avro": sound,
+        "marked/checksum.avro": sound[:-17] + bytes([sound[-17] ^ 1]) + sound[-16:],
+        "marked/foreign.avro": sound.replace(b'"msg"', b'"txt"'),
+        "marked/_SUCCESS": b"",
+    }
+    for name, content in planted.items():
+        (tmp_path / HOUR[1:] / name).parent.mkdir(exist_ok=True)
+        (tmp_path / HOUR[1:] / name).write_bytes(content)
+
+    report = archive_inventory(spark, str(tmp_path / "archive"), str(tmp_path / "tables"))
+    assert rows_of(report.drop("route", "hour_label", "n_events")) == [(3, 1, 2, 5, 2)]
+    assert read_table(spark, str(tmp_path / "tables"), "archive_rows").count() == 4
+    unreadable = spark.read.parquet(str(tmp_path / "tables/unreadable_files.parquet"))
+    assert rows_of(unreadable.groupBy("state").count()) == [("damaged", 4), ("foreign", 1)]
+    with pytest.raises(ValueError, match="marked complete"):
+        archive_inventory(spark, str(tmp_path / "archive"), strict=True)
+
+
+def test_leaving_out_undated_folders_is_not_done_silently(spark, tmp_path, caplog):
+    add_file(tmp_path, "message_log", [message(1), message(2, ts=None)])
+    backfills.hourly_layout_write(spark, str(tmp_path), str(tmp_path))
+    archive_inventory(spark, str(tmp_path / "archive"), str(tmp_path))
+    assert maintenance.committed_archive_scan(spark, str(tmp_path), layout=Layout(undated=True)).count() == 2
+    assert "--undated" not in caplog.text
+    assert maintenance.committed_archive_scan(spark, str(tmp_path)).count() == 1
+    assert "--undated" in caplog.text
 
 
 def test_the_deduplicated_archive_has_each_envelope_once(spark, tmp_path, listed):

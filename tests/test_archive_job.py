@@ -10,16 +10,15 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from millrace.functions.archive_paths import Layout
-from millrace.operators.archive import committed_envelopes
+from millrace.jobs import backfills, ingest
+from millrace.sinks import archive as archives
 from millrace.sinks.archive import Archive
 from millrace.sinks.rejects import REJECTS
-from millrace.sources.archive import list_files, read_rows
 from millrace.sources.logs import TableLog
 from millrace.sources.tables import CATCH_UP, Pace
 from millrace.streaming.archiver import ArchiveJob, ArchiveSettings
 from millrace.streaming.drills import run_until
-from tests.building import add_file, at, files_under, frame, message, rows_of
+from tests.building import add_file, at, by_markers, files_under, frame, message, offsets_in, rows_of
 
 FILE_BY_FILE = Pace(interval_seconds=None, max_files=1)
 STEPS = ["received", "written", "marked", "processed"]
@@ -39,16 +38,6 @@ def log_in(spark, folder: Path, *files: list[tuple]) -> TableLog:
     return TableLog(spark, str(folder))
 
 
-def offsets_in(envelopes) -> list[int]:
-    return [offset for (offset,) in rows_of(envelopes, "int(events[0].msg)")]
-
-
-def by_markers(spark, location: str) -> list[int]:
-    """What a reader sees that knows nothing of the manifest."""
-    files, rows = list_files(spark, location), read_rows(spark, location)
-    return offsets_in(committed_envelopes(files, rows, Layout(undated=True)))
-
-
 @pytest.fixture(scope="module")
 def drills(spark, pool, tmp_path_factory) -> dict:
     """For each step: what is archived and stored after a stop there in the second batch, and after a restart."""
@@ -65,14 +54,14 @@ def drills(spark, pool, tmp_path_factory) -> dict:
         assert run_until(step, lambda on_step: ArchiveJob(spark, settings, on_step).start(log, FILE_BY_FILE), skip=1)
         stopped = state()
         ArchiveJob(spark, settings).start(log, FILE_BY_FILE).awaitTermination()
-        return [stopped, state(), Archive(spark, settings.archive_dir).retired().count()]
+        return [stopped, state(), Archive(spark, settings.archive_dir).failed().count()]
 
     return {step: pool.submit(drill, step, tmp_path_factory.mktemp(step)) for step in STEPS}
 
 
 @pytest.mark.parametrize("step", STEPS)
 def test_a_stop_after_any_step_loses_and_repeats_nothing(drills, step):
-    stopped, restarted, n_retired = drills[step].result()
+    stopped, restarted, n_failed = drills[step].result()
     whole = [0, 1, 2, 3, 4]
     assert stopped == {
         "received": ([0, 1, 3], 0, (6, 3)),
@@ -82,7 +71,7 @@ def test_a_stop_after_any_step_loses_and_repeats_nothing(drills, step):
     }[step]
     assert restarted == (whole, 2, (6, 6))
     # The two folders that were never completed, and their staging folder.
-    assert n_retired == (3 if step == "written" else 0)
+    assert n_failed == (3 if step == "written" else 0)
 
 
 def test_without_new_messages_a_restart_writes_nothing(spark, tmp_path):
@@ -177,3 +166,79 @@ def test_failing_on_a_corrupt_payload_commits_nothing(spark, tmp_path):
         job.start(log_in(spark, tmp_path, SECOND), CATCH_UP).awaitTermination()
     assert not (tmp_path / "archive").exists()
     assert job.ledger.is_new()
+
+
+def test_two_clients_with_different_routes_lose_and_repeat_nothing_in_one_archive(spark, tmp_path):
+    add_file(tmp_path, "message_log", [message(1), message(2, "search-event"), message(3)])
+
+    def run(client_id: str, routes: str) -> list[tuple]:
+        report = ingest.stream_archive_etl(spark, str(tmp_path), str(tmp_path), client_id=client_id, routes=routes)
+        return rows_of(report, "outcome", "n_messages", "received_offset", "processed_offset")
+
+    assert run("a", "view-event") == [("rejected", 1, 3, 3), ("view-event", 2, 3, 3)]
+    assert run("b", "search-event") == [("rejected", 2, 3, 2), ("search-event", 1, 3, 2)]
+    backfills.reject_redrive(spark, str(tmp_path), str(tmp_path))
+    assert by_markers(spark, str(tmp_path / "archive")) == [1, 2, 3]
+
+
+def test_a_catch_up_run_counts_rejects_that_are_already_in_quarantine(spark, tmp_path):
+    add_file(tmp_path, "message_log", [message(1), message(2, "unlisted"), message(3, payload=None)])
+    add_file(tmp_path, "offset_ledger", [])
+    backfills.reject_quarantine(spark, str(tmp_path), str(tmp_path))
+    report = ingest.incremental_archive_run(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(report, "n_archived", "n_rejected", "new_offset") == [(1, 2, 3)]
+    assert Archive(spark, str(tmp_path / "archive")).store.read(REJECTS).count() == 2
+
+
+def test_a_restart_on_an_existing_archive_counts_its_own_reading_with_the_replay(spark, tmp_path):
+    add_file(tmp_path, "message_log", [message(offset) for offset in (1, 2, 3)])
+    ingest.stream_archive_etl(spark, str(tmp_path), str(tmp_path))
+    add_file(tmp_path, "message_log", [message(4)])
+    entries = [(n, "archiver", kind, "view-event", 0, 3) for n, kind in enumerate(["received", "processed"])]
+    add_file(tmp_path, "offset_ledger", entries)
+    report = ingest.stream_restart_resume(spark, str(tmp_path), str(tmp_path), state_dir=str(tmp_path / "new-state"))
+    assert rows_of(report, "n_read", "n_archived", "n_replayed") == [(2, 2, 1)]
+    assert by_markers(spark, str(tmp_path / "archive")) == [1, 2, 3, 4]
+
+
+def test_a_backlog_is_committed_in_steps_with_the_same_report(spark, tmp_path):
+    offsets = [*range(20), *range(2**40, 2**40 + 10), 5, 29]
+    add_file(tmp_path, "message_log", [message(n, ["view-event", "other"][n % 2], partition_id=n % 3) for n in offsets])
+    add_file(tmp_path, "offset_ledger", [(1, "archiver", "processed", "view-event", 0, 3)])
+    at_once = ingest.incremental_archive_run(spark, str(tmp_path))
+    in_steps = ingest.incremental_archive_run(spark, str(tmp_path), str(tmp_path), messages_per_commit=12)
+    assert rows_of(in_steps) == rows_of(at_once)
+    assert Archive(spark, str(tmp_path / "archive")).folders().count() == 3
+
+
+def test_a_busy_hour_is_split_over_files_and_its_copies_still_count_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(archives, "MESSAGES_PER_FILE", 20)
+    job = ArchiveJob(spark, settings_in(tmp_path))
+    job.run_once(frame(spark, "message_log", [message(offset % 50) for offset in range(100)]))
+    assert offsets_in(job.archive.read()) == list(range(50))
+    assert len(list(tmp_path.glob("archive/*/hourly/**/*.avro"))) > 1
+
+
+def test_a_batch_of_a_running_job_needs_few_spark_jobs(spark, tmp_path):
+    log, n_jobs = log_in(spark, tmp_path, *([message(offset)] for offset in (1, 2, 3))), []
+
+    def count_jobs(step: str) -> None:
+        if step == "processed":
+            group = spark.sparkContext.getLocalProperty("spark.jobGroup.id")
+            n_jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(group)))
+
+    ArchiveJob(spark, settings_in(tmp_path), count_jobs).start(log, FILE_BY_FILE).awaitTermination()
+    assert 0 < n_jobs[2] - n_jobs[1] <= 25
+
+
+def test_a_start_lists_the_failed_folders_of_any_writer_and_touches_none(spark, tmp_path):
+    hour = tmp_path / "archive/view-event/hourly/2025/02/28/00"
+    for name in ("whole/_SUCCESS", "failed/part.avro", "false/._SUCCESS.crc"):
+        (hour / name).parent.mkdir(parents=True)
+        (hour / name).write_bytes(b"Obj")
+    before = files_under(hour)
+    job = ArchiveJob(spark, settings_in(tmp_path))
+    job.start(log_in(spark, tmp_path, [message(1)]), CATCH_UP).awaitTermination()
+    assert rows_of(job.archive.failed(), "substring_index(folder_path, '/', -1)") == [("failed",), ("false",)]
+    assert before < files_under(hour)
+    assert offsets_in(job.archive.read()) == [1]

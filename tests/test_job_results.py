@@ -15,6 +15,7 @@ from tests.awkward import write_awkward_tables
 from tests.comparing import Database, assert_same_rows
 
 FILE_BY_FILE = Pace(interval_seconds=None, max_files=1)
+DRILLED = {"repeated_backfill": "hourly_layout_write", "interrupted_landing": "stream_raw_landing"}
 
 database = cache(Database)
 
@@ -43,7 +44,16 @@ def test_job_returns_what_its_statement_says(job, tables, folders, reports):
 
 
 @pytest.mark.parametrize(
-    "job", ["consumer_lag", "committed_archive_scan", "offsets_import", "replay_folder_groups", "receiver_stream"]
+    "job",
+    [
+        "consumer_lag",
+        "byte_bounded_read",
+        "committed_archive_scan",
+        "offsets_import",
+        "replay_folder_groups",
+        "receiver_stream",
+        "stream_archive_etl",
+    ],
 )
 def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, job, folders, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", 0)
@@ -51,8 +61,13 @@ def test_results_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, j
     assert_same_rows(JOBS[job](spark, tables).toArrow(), database(tables).expected(job))
 
 
-def test_only_estimates_models_and_the_live_job_lack_a_statement():
-    assert set(JOBS) ^ set(QUERIES) == {
+@pytest.mark.parametrize(("drill", "job"), DRILLED.items())
+def test_a_drill_returns_what_the_undisturbed_job_does(spark, folders, drill, job):
+    assert_same_rows(JOBS[drill](spark, folders["awkward"]).toArrow(), database(folders["awkward"]).expected(job))
+
+
+def test_only_estimates_models_and_jobs_on_other_inputs_lack_a_statement():
+    assert set(JOBS) ^ set(QUERIES) ^ set(DRILLED) == {
         "approx_distinct_keys",
         "payload_size_quantiles",
         "delivery_latency_quantiles",
@@ -60,4 +75,6 @@ def test_only_estimates_models_and_the_live_job_lack_a_statement():
         "traffic_anomalies",
         "route_classifier",
         "live_broker_ingest",
+        "ingest_rehearsal",
+        "record_archive",
     }

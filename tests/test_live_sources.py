@@ -8,7 +8,7 @@ from unittest.mock import MagicMock
 
 import pytest
 
-from millrace.jobs import ingest
+from millrace.jobs import drills, ingest
 from millrace.model import Subscription
 from millrace.sources import kafka
 from millrace.sources.logs import TableLog
@@ -26,6 +26,7 @@ def test_without_a_partition_count_the_topics_are_subscribed():
         "kafka.bootstrap.servers": "one.invalid:9093,two.invalid:9093",
         "kafka.max.partition.fetch.bytes": "800000",
         "groupIdPrefix": "archiver",
+        "failOnDataLoss": "true",
         "subscribe": "view-event,b",
         "startingOffsets": "earliest",
     }
@@ -37,6 +38,10 @@ def test_with_a_partition_count_every_assigned_partition_has_a_start():
     assert json.loads(options["startingOffsets"]) == {"view-event": {"0": -2, "1": -2}, "b": {"0": -2, "1": 2**40}}
 
 
+def test_a_reader_that_may_skip_tells_the_connector_not_to_fail():
+    assert kafka.source_options(READER, fail_on_loss=False)["failOnDataLoss"] == "false"
+
+
 def test_connector_records_become_log_rows(spark):
     fields = "key binary, value binary, topic string, partition int, offset bigint, timestamp timestamp"
     log = kafka.as_message_log(frame(spark, fields, [(b"k", b"v", "t", 1, 7, at(hours=1))]))
@@ -67,9 +72,15 @@ def test_a_live_run_starts_from_the_state_store_and_writes_back_to_it(spark, tab
         assert (doc["offset"], doc["broker"]["host"]) == (3, "leader-3.invalid")
 
 
+def test_without_the_connector_a_live_run_fails_and_does_not_turn_to_the_tables(spark, tables, monkeypatch):
+    monkeypatch.setattr(kafka, "has_kafka_connector", lambda _: False)
+    with pytest.raises(RuntimeError, match="spark-sql-kafka"):
+        ingest.live_broker_ingest(spark, tables)
+
+
 def test_a_rehearsal_starts_from_the_dump_and_says_that_it_read_tables(spark, tables, tmp_path):
     add_file(tmp_path, "offset_docs", [(1, RECEIVED_NODE, '{"offset":3}', at(hours=0))])
-    assert rows_of(ingest.live_broker_ingest(spark, tables, live=False), *REPORT) == [("tables", 1, 3, 3)]
+    assert rows_of(drills.ingest_rehearsal(spark, tables), *REPORT) == [("tables", 1, 3, 3)]
 
 
 @pytest.mark.parametrize(

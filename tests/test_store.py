@@ -3,9 +3,11 @@ from __future__ import annotations
 import pytest
 from pyspark.errors import PySparkException
 
+from millrace.filesystem import Folder
 from millrace.operators.ledger import stored_offsets
 from millrace.sinks import store as stores
 from millrace.sinks.ledger import Ledger
+from millrace.sinks.seen import SEEN_FETCHES
 from millrace.sinks.store import ConcurrentWriteError, Store, Table, merge_by
 from tests.building import at, files_under, frame, rows_of
 
@@ -62,7 +64,7 @@ def test_only_versions_written_in_the_same_run_are_ever_removed(spark, tmp_path,
     store = Store(spark, str(tmp_path))
     store.commit("superseded", add={SUMS: rows})
     store.commit("latest", add={SUMS: rows})
-    assert sorted(path.name.split(".")[1] for path in (tmp_path / "sums").iterdir()) == ["earlier", "latest"]
+    assert sorted(path.name.split(".")[1] for path in tmp_path.glob("sums/*/*")) == ["earlier", "latest"]
     assert rows_of(Store(spark, str(tmp_path)).read(SUMS)) == [("a", 3)]
 
 
@@ -90,3 +92,43 @@ def test_the_last_received_offset_wins_and_survives_compaction(spark, tmp_path):
     assert ledger.entries().count() == 2
     ledger.compact(at(days=100_000))
     assert rows_of(Ledger(spark, str(tmp_path)).entries(), "msg_offset") == [(4,)]
+
+
+def test_opening_a_store_lists_only_its_last_pages_and_reading_finds_all_parts(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stores, "COMMITS_PER_PAGE", 2)
+    store, rows = Store(spark, str(tmp_path)), frame(spark, FIELDS, [("a", 1)])
+    for number in range(20):
+        store.commit(f"batch-{number}", add={LINES: rows, SUMS: rows} if number in (0, 9, 19) else None)
+    listed, children = [], Folder.children
+    monkeypatch.setattr(Folder, "children", lambda folder, name: listed.append(name) or children(folder, name))
+    store = Store(spark, str(tmp_path))
+    assert store.has("batch-19") and rows_of(store.read(SUMS)) == [("a", 3)]
+    assert {int(name[-10:]) for name in listed if "/" in name} == {8, 9}
+    assert store.read(LINES).count() == 3
+
+
+@pytest.mark.parametrize("gap", [100, 10**9])
+def test_a_batch_reads_no_more_state_when_history_grows_and_late_repeats_count_once(spark, tmp_path, gap):
+    def lookup(n_earlier: int) -> int:
+        store = Store(spark, str(tmp_path / str(n_earlier)))
+        history = spark.range(n_earlier).where(f"id % {gap} <> 7").toDF("fetch_id")
+        store.commit("history", add={SEEN_FETCHES.table: SEEN_FETCHES.marks(history)})
+        batch = frame(spark, "fetch_id bigint", [(6,), (7,), (n_earlier - 1,), (n_earlier,)])
+        assert rows_of(SEEN_FETCHES.unseen(store, batch)) == [(7,), (n_earlier,)]
+        nearby = SEEN_FETCHES.nearby(store, batch)
+        assert "GreaterThanOrEqual(last_word" in nearby._jdf.queryExecution().executedPlan().toString()
+        return nearby.count()
+
+    assert lookup(1_100_000) == lookup(110_000_000) == 2
+
+
+def test_seen_offsets_fold_into_runs_however_they_arrive(spark, tmp_path):
+    store, taken = Store(spark, str(tmp_path)), set()
+    everything = spark.range(-200, 900).toDF("fetch_id")
+    for step, ids in enumerate([range(-130, 200), range(260, 700, 2), [5, 300], range(261, 704), range(200, 260)]):
+        marks = SEEN_FETCHES.marks(frame(spark, "fetch_id bigint", zip(ids)))
+        store.commit(f"step-{step}", add={SEEN_FETCHES.table: marks})
+        taken.update(ids)
+        assert rows_of(SEEN_FETCHES.unseen(store, everything)) == [(n,) for n in range(-200, 900) if n not in taken]
+    # A word with a gap, and a run on either side of the end of a stretch.
+    assert rows_of(store.read(SEEN_FETCHES.table), "word", "last_word") == [(-3, -3), (-2, -1), (0, 10)]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import json
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from millrace.jobs import ingest, offsets, streams
 from millrace.model import Subscription
@@ -16,6 +17,7 @@ from millrace.streaming import receiver
 from tests.building import add_file, at, files_under, frame, message, rows_of
 
 NODES = "/readers/c/view-event"
+RANGES = "topic string, partition_id bigint, earliest_offset bigint, log_end bigint"
 
 
 def subscription(client_id: str = "c", **settings) -> Subscription:
@@ -139,3 +141,63 @@ def test_the_tail_loads_each_file_once_whenever_its_folder_completes(spark, tmp_
     for entries, loaded in arrivals:
         add_file(tmp_path, "archive_files", entries)
         assert rows_of(streams.stream_archive_tail(spark, str(tmp_path), str(tmp_path / "out")), "n_events") == loaded
+
+
+def test_the_tail_waits_for_rows_that_arrive_after_their_listing(spark, tmp_path):
+    folder = "/archive/view-event/hourly/2025/02/28/00/a"
+    files = [(folder, True, 0), *((f"{folder}/{name}", False, 9) for name in ("_SUCCESS", "1.avro", "2.avro"))]
+    add_file(tmp_path, "archive_files", files)
+    for name, loaded in [("other.avro", []), ("1.avro", [(1,)]), ("2.avro", [(2,)])]:
+        add_file(tmp_path, "archive_rows", [(f"{folder}/{name}", 0, "view-event", [("open", "")])])
+        assert rows_of(streams.stream_archive_tail(spark, str(tmp_path), str(tmp_path / "out")), "n_events") == loaded
+
+
+def test_a_reader_resumes_from_its_own_documents_alone_and_commits_only_what_it_handed_on(spark, tmp_path):
+    log, handed = TableLog(spark, str(tmp_path)), []
+
+    def run(name: str, docs, handle=lambda records: handed.append(rows_of(records, "msg_offset"))):
+        store = Store(spark, str(tmp_path / name))
+        receiver.consume(subscription(), log, docs, store, handle, CATCH_UP).awaitTermination()
+        return receiver.documents(store)
+
+    add_file(tmp_path, "message_log", [message(1), message(2), message(2)])
+    docs = run("first", frame(spark, "offset_docs", []))
+    assert docs.dtypes == frame(spark, "offset_docs", []).dtypes
+    add_file(tmp_path, "message_log", [message(3)])
+    with pytest.raises(StreamingQueryException, match="ZeroDivisionError"):
+        run("failed", docs, lambda records: 1 / 0)
+    assert receiver.documents(Store(spark, str(tmp_path / "failed"))).isEmpty()
+    docs = docs.union(run("second", docs))
+    assert handed == [[(1,), (2,)], [(2,), (3,)]]
+    assert drain(receiver.create_stream(subscription(), log, docs), tmp_path / "checkpoint") == [[(0, 3)]]
+
+
+def test_a_client_that_joins_later_gets_the_whole_log_and_the_others_nothing_twice(spark, tmp_path):
+    add_file(tmp_path, "offset_docs", [])
+    for client, offsets in [(subscription("c"), (1, 2)), (subscription("d"), (3,))]:
+        add_file(tmp_path, "subscriptions", [client])
+        add_file(tmp_path, "message_log", map(message, offsets))
+        records = ingest.receiver_stream(spark, str(tmp_path), str(tmp_path / "out"))
+    assert rows_of(records, "client_id", "msg_offset") == [(client, n) for client in "cd" for n in (1, 2, 3)]
+
+
+@pytest.mark.parametrize(
+    ("rule", "resets", "handed_on"),
+    [("latest", [(3, 7), (8, 2)], [1, 2, 2, 7]), ("earliest", [(3, 5), (8, 1)], [1, 1, 2, 2, 5, 6, 7])],
+)
+def test_a_running_reader_is_reset_when_the_log_outruns_it_or_starts_anew(spark, tmp_path, rule, resets, handed_on):
+    log, store = TableLog(spark, str(tmp_path)), Store(spark, str(tmp_path / "out"))
+    states = [([1, 2], (1, 3)), ([5, 6], (5, 7)), ([7], (5, 8)), ([1], (1, 2)), ([2], (1, 3))]
+    for offsets, _ in states:
+        add_file(tmp_path, "message_log", map(message, offsets))
+
+    def hand_on(records) -> dict:
+        states.pop(0)
+        return receiver.keep_records(records)
+
+    log.expires, log.ranges = True, lambda: frame(spark, RANGES, [("view-event", 0, *states[0][1])])
+    docs, pace = frame(spark, "offset_docs", []), Pace(interval_seconds=None, max_files=1)
+    receiver.consume(subscription(), log, docs, store, hand_on, pace, on_out_of_range=rule).awaitTermination()
+    assert rows_of(store.read(receiver.RESETS), "reset_from", "reset_to") == resets
+    assert rows_of(store.read(receiver.RECORDS), "msg_offset") == [(offset,) for offset in handed_on]
+    assert rows_of(receiver.delivery_totals(store), "stored_offset") == [(2,)]
