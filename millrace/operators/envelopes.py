@@ -94,12 +94,14 @@ def pack(events: DataFrame, partition_count: int = 2, events_per_message: int =
         "event_id",
         "event_type",
         "coalesce(props, '') AS msg",
+        # Blocks are cut by this much of the text, which keeps the cut points small. Rows are ordered by all of it.
+        "left(coalesce(props, ''), 64) AS msg_head",
     )
     runs = with_preceding(
         placed.groupBy(placed.columns).count(),
         PARTITION,
         order,
-        range_blocks(placed, [*PARTITION, *order]),
+        range_blocks(placed, [*PARTITION, *order[:-1], "msg_head"]),
         {"run_start": ("sum", "count")},
     ).selectExpr(*PARTITION, "struct(event_type, msg) AS event", "run_start", "run_start + count - 1 AS run_end")
     in_chunk = f"sequence(greatest(run_start, chunk * {per_chunk}), least(run_end, (chunk + 1) * {per_chunk} - 1))"

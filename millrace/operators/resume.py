@@ -7,6 +7,8 @@ it repeats at least one message per partition.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,11 @@ from millrace.model import PARTITION, READER, check_choice
 from millrace.operators.ledger import stored_offsets
 from millrace.operators.log import partition_ranges
 from millrace.operators.subscriptions import with_readers
+from millrace.plans.lookup import broadcast_if_small
 from millrace.plans.offset_sets import bit_of, word_of
 
+START_SALTS = 128
+
 RESUME_RULES = {
     "next": "coalesce(processed_offset + 1, earliest_offset)",
     "rewind": "if(received_offset IS NULL, earliest_offset, least(received_offset, processed_offset))",
@@ -81,6 +86,20 @@ def resets_to_log_end(ledger: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def from_starts(rows: DataFrame, starts: DataFrame, keys: list[str]) -> DataFrame:
-    """The rows at or above their ``start_offset``. A partition without one is new, and is read whole."""
-    return rows.join(starts, keys, "left").where("start_offset IS NULL OR msg_offset >= start_offset")
+def start_filter(starts: DataFrame, keys: list[str]) -> Callable[[DataFrame], DataFrame]:
+    """Keeps the rows of a table or stream at or above their ``start_offset``, with the columns of ``starts``.
+
+    A partition without a start is new, and is read whole. Too many starts to broadcast are repeated under a salt.
+    """
+    small = broadcast_if_small(starts)
+
+    def from_starts(rows: DataFrame) -> DataFrame:
+        if small is starts:
+            salted = rows.withColumn("_salt", F.expr(f"pmod({word_of()}, {START_SALTS})"))
+            repeated = starts.selectExpr("*", f"explode(sequence(0L, {START_SALTS - 1}L)) AS _salt")
+            joined = salted.join(repeated, [*keys, "_salt"], "left").drop("_salt")
+        else:
+            joined = rows.join(small, keys, "left")
+        return joined.where("start_offset IS NULL OR msg_offset >= start_offset")
+
+    return from_starts

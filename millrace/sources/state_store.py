@@ -20,6 +20,7 @@ class StateStore:
 
     def __init__(self, client):
         self._client = client
+        self._written: dict[str, str] = {}
 
     def read(self, nodes: DataFrame) -> DataFrame:
         """Those of the nodes in column ``node_path`` that exist, in the schema of ``offset_docs``."""
@@ -33,9 +34,11 @@ class StateStore:
         return docs.selectExpr("write_id", "node_path", "doc", "timestamp_millis(millis) AS written_at")
 
     def write(self, docs: DataFrame) -> None:
-        """Set each ``node_path`` to its ``doc``, creating the node and its parents where needed."""
+        """Set each ``node_path`` to its ``doc``, creating nodes where needed and skipping those that have it."""
         for path, doc in docs.select("node_path", "doc").toLocalIterator():
-            self._client.create().orSetData().creatingParentsIfNeeded().forPath(path, doc.encode())
+            if self._written.get(path) != doc:
+                self._client.create().orSetData().creatingParentsIfNeeded().forPath(path, doc.encode())
+                self._written[path] = doc
 
 
 @contextmanager

@@ -36,10 +36,10 @@ from millrace.model import (
     topic_names,
 )
 from millrace.operators.ledger import of_client, stored_offsets
-from millrace.operators.resume import OUT_OF_RANGE_RULES, RESUME_RULES, from_starts, with_start_offset
+from millrace.operators.resume import OUT_OF_RANGE_RULES, RESUME_RULES, start_filter, with_start_offset
 from millrace.operators.routing import classify
 from millrace.operators.subscriptions import select_partitions
-from millrace.plans.lookup import broadcast_if_small, hold_if_small, in_one_task_if_small, table_join
+from millrace.plans.lookup import hold_if_small, in_one_task_if_small, table_join
 from millrace.plans.ordered import offset_block
 from millrace.session import cached, scratch_table, shared_dir, shuffle_partitions
 from millrace.sinks.archive import MESSAGES_PER_FILE, Archive, gather_messages
@@ -170,7 +170,7 @@ class ArchiveJob:
         rows = select_partitions(log, self.settings.topics, self.settings.partition_count)
         if starts is None:
             return rows.withColumn("is_replay", F.lit(False))
-        return from_starts(rows, broadcast_if_small(starts), PARTITION).selectExpr(
+        return rows.transform(start_filter(starts, PARTITION)).selectExpr(
             *log.columns, "coalesce(msg_offset <= processed_offset, false) AS is_replay"
         )
 

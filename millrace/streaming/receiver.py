@@ -17,7 +17,7 @@ from millrace.functions.records import payload_bytes
 from millrace.model import BROKER, PARTITION, READER, SCHEMAS, Subscription
 from millrace.operators.log import RECORD
 from millrace.operators.offset_docs import latest_versions, stored_positions
-from millrace.operators.resume import from_starts, with_start_offset
+from millrace.operators.resume import start_filter, with_start_offset
 from millrace.operators.subscriptions import listed_topics, select_partitions, unusable_settings, with_listed_readers
 from millrace.plans.lookup import broadcast_if_small, hold_if_small, in_one_task_if_small
 from millrace.sinks.ledger import IDS_PER_WRITE, ids_after
@@ -83,7 +83,7 @@ class Readers:
         self._docs = docs.select("write_id", "node_path", "doc", "written_at")
         self._resume, self._on_out_of_range = resume, on_out_of_range
         self._listed = broadcast_if_small(listed_topics(subscriptions))
-        self._starts: DataFrame | None = None
+        self._from_starts: Callable[[DataFrame], DataFrame] | None = None
         self._last_write_id = 0
 
     def start(self, pace: Pace = LIVE, handle: RecordHandler = keep_records) -> StreamingQuery:
@@ -98,7 +98,7 @@ class Readers:
         checkpoint = Checkpoint.beside(self._store, self._listed.coalesce(1).agg(assigned).first()[0])
         checkpoint.at_first_start(self._fix_starts)
         starts = self._store.read(STARTS)
-        self._starts = broadcast_if_small(starts)
+        self._from_starts = start_filter(starts, READER)
         stream = self._log.stream(pace, starts, fail_on_loss=self._on_out_of_range == "fail")
         return for_each_new_batch(
             stream, self._store, pace, lambda batch, label: self._hand_on(batch, label, handle), checkpoint=checkpoint
@@ -144,10 +144,10 @@ class Readers:
             add={RESETS: moved.selectExpr(*READER, "position AS reset_from", "start_offset AS reset_to")},
             replace={STARTS: others.unionByName(moved.selectExpr(*READER, "start_offset", "epoch + 1 AS epoch"))},
         )
-        self._starts = broadcast_if_small(self._store.read(STARTS))
+        self._from_starts = start_filter(self._store.read(STARTS), READER)
 
     def _records(self, rows: DataFrame) -> DataFrame:
-        records = from_starts(with_listed_readers(rows, self._listed), self._starts, READER)
+        records = self._from_starts(with_listed_readers(rows, self._listed))
         return records.withColumn("epoch", F.expr("nvl(epoch, 0)"))
 
     def _hand_on(self, batch: DataFrame, label: str, handle: RecordHandler) -> None:
@@ -207,7 +207,7 @@ def create_stream(
     stream = log.stream(pace, starts, fail_on_loss=on_out_of_range == "fail")
     rows = select_partitions(stream, subscription.topics, subscription.partition_count)
     records = rows.withColumn("client_id", F.lit(subscription.client_id))
-    return from_starts(records, broadcast_if_small(starts), READER).select(RECORD)
+    return records.transform(start_filter(starts, READER)).select(RECORD)
 
 
 def delivery_totals(store: Store) -> DataFrame:
