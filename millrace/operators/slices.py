@@ -64,11 +64,10 @@ def next_slices(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) ->
     )
     running = with_preceding(
         pending,
-        [*READER, "fetch_size_bytes"],
+        READER,
         ["msg_offset"],
         offset_blocks(),
         {"bytes_before": ("sum", "payload_bytes"), "n_before": ("sum", "1L")},
-        keep_blocks="coalesce(bytes_before, 0) <= fetch_size_bytes",
     )
     return running.where("n_before = 0 OR bytes_before + payload_bytes <= fetch_size_bytes").selectExpr(
         "client_id", *MESSAGE, "payload_bytes", "bytes_before + payload_bytes AS running_bytes"

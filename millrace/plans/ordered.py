@@ -70,14 +70,11 @@ def with_preceding(
     folds: Mapping[str, tuple[str, str]],
     *,
     descending: bool = False,
-    keep_blocks: str | None = None,
 ) -> DataFrame:
     """Add aggregates over all rows that strictly precede a row in the sequence of its ``keys``.
 
     ``folds`` maps each new column to ``sum``, ``min`` or ``max`` and the SQL to aggregate. Over no rows a sum
     is 0 and the others are null. ``keys`` must not be null.
-    ``keep_blocks`` is a condition on the keys and on the aggregates at the start of a block; rows of blocks
-    that fail it are left out before they are sorted.
     """
     direction = "DESC" if descending else "ASC"
 
@@ -90,15 +87,11 @@ def with_preceding(
     in_block = [*keys, "_block"]
     # The join would put its null checks on one side only, and then the two could not share their input.
     has_keys = " AND ".join(f"{key} IS NOT NULL" for key in keys)
-    placed = blocks(rows.where(has_keys)).withColumn("_block", F.expr("coalesce(_block, 0)"))
-    if not keep_blocks:
-        placed = placed.repartition(*in_block)
+    placed = blocks(rows.where(has_keys)).withColumn("_block", F.expr("coalesce(_block, 0)")).repartition(*in_block)
     totals = placed.groupBy(in_block).agg(*[F.expr(f"{how}({sql}) AS {name}") for name, (how, sql) in folds.items()])
     carried = totals.selectExpr(
         *in_block, *[f"{how}({name}) {before(keys, ['_block'])} AS {name}" for name, (how, _) in folds.items()]
     )
-    if keep_blocks:
-        carried = carried.where(keep_blocks)
     running = [
         _COMBINE[how].format(name, f"{how}({sql}) {before(in_block, order)}") + f" AS {name}"
         for name, (how, sql) in folds.items()

@@ -151,16 +151,16 @@ class Readers:
         return records.withColumn("epoch", F.expr("nvl(epoch, 0)"))
 
     def _hand_on(self, batch: DataFrame, label: str, handle: RecordHandler) -> None:
-        store = self._store
+        """The documents are committed once ``handle`` has returned, and never without the rows that it returns."""
         if self._log.expires:
             self._reset_strays()
-        if not store.has(f"{label}-records"):
-            arrived = self._records(batch)
-            changes = handle(HANDED_ON.unseen(store, self._records(batch.distinct()), probe=arrived).select(RECORD))
-            store.commit(f"{label}-records", add={**(changes or {}), HANDED_ON.table: HANDED_ON.marks(arrived)})
-        self._write_documents(batch, label)
+        arrived = self._records(batch)
+        changes = handle(HANDED_ON.unseen(self._store, self._records(batch.distinct()), probe=arrived).select(RECORD))
+        progress = {HANDED_ON.table: HANDED_ON.marks(arrived), RECEIVED_DOCS: self._new_documents(batch)}
+        self._store.commit(label, add={**(changes or {}), **progress})
+        self._last_write_id += IDS_PER_WRITE
 
-    def _write_documents(self, batch: DataFrame, label: str) -> None:
+    def _new_documents(self, batch: DataFrame) -> DataFrame:
         last = batch.groupBy(PARTITION).agg(F.max(F.struct("msg_offset", *BROKER)).alias("last"))
         received = self._records(last.selectExpr(*PARTITION, "last.*", "'received' AS kind"))
         if self._store.parts(RECEIVED_DOCS):
@@ -168,9 +168,7 @@ class Readers:
             received = received.join(self._positions(), [*READER, "epoch"], "left")
             received = received.where("position IS NULL OR msg_offset >= position")
         write_id = ids_after(self._last_write_id, READER).alias("write_id")
-        docs = received.select("*", write_id, node_path(), offset_document(), F.now().alias("written_at"))
-        self._store.commit(label, add={RECEIVED_DOCS: docs})
-        self._last_write_id += IDS_PER_WRITE
+        return received.select("*", write_id, node_path(), offset_document(), F.now().alias("written_at"))
 
 
 def consume(

@@ -28,11 +28,16 @@ def damaged_payloads(draw) -> bytes:
 
 
 def scanned(payloads: list[bytes | None], salvage: bool = False) -> list[tuple]:
-    # A slice, as the arrays that Spark hands over need not begin at the start of their buffer.
-    array = pa.array([b"\xff\xff", *payloads], pa.binary()).slice(1)
+    """What the scanner finds. It must be the same whether payloads advance together, alone, or first one way."""
+    results = []
+    for copies in (1, avro_scan.FEW_PAYLOADS // 2, avro_scan.FEW_PAYLOADS + 1):
+        # A slice, as the arrays that Spark hands over need not begin at the start of their buffer.
+        array = pa.array([b"\xff\xff", *payloads * copies], pa.binary()).slice(1)
+        results.append(avro_scan.scan(array, True, salvage)[: len(payloads)].to_pylist())
+    assert results[0] == results[1] == results[2]
     return [
         (row["status"], row["route"], row["events"] and [tuple(event.values()) for event in row["events"]])
-        for row in avro_scan.scan(array, True, salvage).to_pylist()
+        for row in results[0]
     ]
 
 
@@ -87,6 +92,14 @@ def test_scanner_agrees_with_a_byte_by_byte_reader(payloads):
     assert [(status == "ok", route, events or []) for status, route, events in scanned(payloads, True)] == parsed
 
 
+def test_one_very_long_envelope_takes_no_array_step_per_event(monkeypatch):
+    steps, read_span = [], avro_scan._read_span
+    monkeypatch.setattr(avro_scan, "_read_span", lambda *arguments: steps.append(1) or read_span(*arguments))
+    payloads = [wire.envelope("long", [("", "")] * 400_000), *[wire.envelope("short", [("a", "b")])] * 100]
+    assert avro_scan.scan(pa.array(payloads), True, False).field("n_events").to_pylist() == [400_000, *[1] * 100]
+    assert len(steps) < 10
+
+
 def test_encoding_is_canonical_at_every_width_of_a_length(spark):
     lengths = [0, 1, 63, 64, 8_191, 8_192, 1_048_575, 1_048_576]
     cases = [("é", [("t", "x" * length)]) for length in lengths] + [("", []), ("many", [("", "\0\U0001f600")] * 70)]

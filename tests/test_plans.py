@@ -15,6 +15,7 @@ from millrace.plans.catch_up import catch_up_join
 from millrace.plans.components import connected_components
 from millrace.plans.offset_sets import with_messages_below
 from millrace.plans.ordered import offset_blocks, range_blocks, with_preceding
+from millrace.plans.pruning import MAX_RANGES, covering_filter
 from tests.building import frame, message, rows_of
 
 SERIES = "key string, place bigint, value bigint"
@@ -122,3 +123,18 @@ def test_a_salted_lookup_equals_the_plain_join(spark, monkeypatch, how):
     side = frame(spark, "key string, note string", [("a", "one"), ("a", "two"), ("b", None), ("unused", "three")])
     joined = lookup.lookup_join(rows, side, ["key"], ordered.offset_block("place"), how)
     assert rows_of(joined) == rows_of(rows.join(side, "key", how))
+
+
+@pytest.mark.parametrize("n_groups", [0, 3, 5 * MAX_RANGES])
+def test_a_covering_filter_passes_the_batch_and_prunes_for_any_number_of_groups(spark, n_groups):
+    table = spark.range(10_000).selectExpr("id", "'é\\'\\\\' || lpad(string(id), 5, '0') AS path")
+    wanted = {5_000 + 2 * group for group in range(n_groups)}
+    is_near = covering_filter(table.where(F.col("id").isin(wanted)), ["id"], path="path")
+    passed = {number for (number,) in rows_of(table.where(is_near), "id")}
+    assert wanted <= passed <= (wanted if n_groups <= MAX_RANGES else set(range(5_000, 5_000 + 2 * n_groups)))
+
+
+def test_components_are_the_same_when_nothing_is_small_enough_to_broadcast(spark, monkeypatch):
+    monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", 0)
+    star_and_pair = frame(spark, "a bigint, b bigint", [*((0, leaf) for leaf in range(1, 300)), (-1, -2)])
+    assert rows_of(connected_components(star_and_pair).groupBy("component").count(), "count") == [(2,), (300,)]
