@@ -8,7 +8,6 @@ never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -132,7 +131,9 @@ def _with_hits(docs: DataFrame, benchmark: DataFrame, rule: ContaminationRule, n
     n_parts = (windows.agg(F.sum(size)).first()[0] or 0) // rule.max_broadcast_bytes + 1
 
     def hits_of(part: int) -> Column:
-        return map_texts(WindowSet.of(windows.where(f"pmod(xxhash64(hash, item_id), {n_parts}) = {part}")).scan, _HITS)
+        own = windows.where(f"pmod(xxhash64(hash, item_id), {n_parts}) = {part}")
+        arrays = docs.sparkSession.sparkContext.broadcast(tuple(WindowSet.of(own)))
+        return map_texts(lambda texts: WindowSet(*arrays.value).scan(texts), _HITS)
 
     docs = docs.withColumn(name, hits_of(0))
     more = unused_name(docs, "more")
