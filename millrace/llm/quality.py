@@ -75,6 +75,15 @@ def _echoes(texts: Texts) -> np.ndarray:
     return echoes
 
 
+def _with_short_examples(sample: Sample, random: np.random.Generator) -> Sample:
+    """The sample, and the last few words of some good texts. Else shortness, which is rare, would pass for junk."""
+    texts, chosen = sample.texts, np.flatnonzero(sample.labels)[::4]
+    sizes = np.minimum(random.integers(1, 2 * CHUNK_STEP, len(chosen)), np.diff(texts.bounds)[chosen])
+    data = np.concatenate([texts.data, texts.data[ranges(texts.bounds[chosen + 1] - sizes, sizes)]])
+    bounds = bounds_of(np.concatenate([np.diff(texts.bounds), sizes]))
+    return Sample(Texts(data, bounds), np.concatenate([sample.labels, sample.labels[chosen]]))
+
+
 class QualityModel(NamedTuple):
     """The network's weights."""
 
@@ -103,6 +112,7 @@ class QualityModel(NamedTuple):
         model = cls(*(random.normal(0, spread, shape).astype(np.float32) for shape, spread in zip(shapes, spreads)))
         if not len(sample.labels):
             return model
+        sample = _with_short_examples(sample, random)
         chunks = Chunks.of(sample.texts)
         moments = [(np.zeros_like(weights), np.zeros_like(weights)) for weights in model]
         for step in range(1, steps + 1):

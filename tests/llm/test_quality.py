@@ -55,6 +55,10 @@ def test_unseen_documents_are_told_apart(spark, model):
     assert rows_of(keep_good(docs, model), "doc_id") == [(n,) for n in range(60)]
 
 
+def test_a_few_good_words_are_not_taken_for_junk(model):
+    assert model.score(Texts.of([prose(n, 3) for n in range(300, 350)]))["score"].min() >= 0.7
+
+
 def test_a_long_text_is_judged_as_a_whole(spark, model):
     docs = documents(spark, [prose(1, 20_000) + junk(3, 200_000), junk(3, 100) + prose(1, 200_000), None, ""])
     assert rows_of(score_quality(docs, model), "doc_id", "round(score)") == [(0, 0), (1, 1), (2, 0), (3, 0)]
