@@ -2,7 +2,7 @@
 
 1. One pass sketches every text. Documents with the same set of shingles become one node.
 2. Nodes that agree in a band of registers share a bucket. Each follows the bucket's lowest node, its pivot, so a
-   bucket of any size gives one candidate pair per member.
+   bucket of any size gives one candidate pair per member. Crowded buckets are split exactly; see ``crowds``.
 3. A follower is compared with its pivot: by the joint estimate, then on the full sets. That connects most copies.
 4. Any other two nodes of a bucket follow the same pivot. Where its followers still lie in several components, they
    are compared across components, in tiles of bounded size. No bucket is capped and no candidate is dropped.
@@ -19,11 +19,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.llm.columns import one_row_per_key, row_key, row_rank
+from millrace.llm.crowds import split_crowds
 from millrace.llm.near_links import Similarity, Sketched, joining_links, linked_pairs
 from millrace.llm.set_sketch import shingle_sets, sketch
-from millrace.llm.texts import Texts, map_texts
+from millrace.llm.texts import Texts, lists, map_texts
 from millrace.plans.components import connected_components
-from millrace.plans.lookup import hash_salt, is_small, table_join
+from millrace.plans.lookup import hash_salt, is_small, salted_join, table_join
 from millrace.session import scratch_table
 
 # A tile compares two blocks, each of about this many members or shingles at most.
@@ -74,14 +75,14 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, followers: DataFrame, similari
         return {
             "n_shingles": np.diff(sets.bounds),
             "registers": [registers.tobytes() for registers in sketch(sets)],
-            "shingles": [sets.at(row).tobytes() for row in range(texts.n_texts)],
+            "shingles": lists(sets.bounds, sets.elements.view(np.int64)),
         }
 
     named = followers.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
     wanted = scratch_table(nodes.select("node", "rank.row_key").join(named, "node", "left_semi"))
     texts = docs.select(row_key().alias("row_key"), "text")
     texts = texts.join(F.broadcast(wanted) if is_small(wanted) else wanted, "row_key").dropDuplicates(["node"])
-    sets = map_texts(spell_out, "n_shingles bigint, registers binary, shingles binary")
+    sets = map_texts(spell_out, "n_shingles bigint, registers binary, shingles array<bigint>")
     return scratch_table(texts.select("node", sets.alias("set")).select("node", "set.*"))
 
 
@@ -95,7 +96,7 @@ def _pivot_links(followers: DataFrame, sets: DataFrame, similarity: Similarity)
             yield pairs.select(["node", "pivot"]).take(linked_pairs(own, theirs, similarity))
 
     pivot_sets = sets.selectExpr("node AS pivot", "registers AS pivot_registers", "shingles AS pivot_shingles")
-    pairs = table_join(followers, pivot_sets, ["pivot"], hash_salt("node")).join(sets.drop("n_shingles"), "node")
+    pairs = salted_join(followers, pivot_sets, ["pivot"], F.col("salt")).join(sets.drop("n_shingles"), "node")
     return pairs.mapInArrow(verify, "node bigint, pivot bigint").toDF("a", "b")
 
 
@@ -141,13 +142,16 @@ def _follower_links(followers: DataFrame, sets: DataFrame, components: DataFrame
     labelled = sets.select("node", "n_shingles").join(components, "node", "left")
     labelled = labelled.withColumn("component", F.coalesce("component", "node"))
     tiles = _tiles(scratch_table(followers.join(labelled, "node"))).join(sets.drop("n_shingles"), "node")
-    return tiles.groupBy("pivot", "low", "high").applyInArrow(compare, "a bigint, b bigint")
+    # Ranges, unlike hashes, give every task about equally many members.
+    tile = ["pivot", "low", "high"]
+    return tiles.repartitionByRange(*tile).groupBy(tile).applyInArrow(compare, "a bigint, b bigint")
 
 
 def _components(docs: DataFrame, nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``component`` for each node that is linked to another one."""
     followers = _followers(nodes, similarity)
     sets = _full_sets(docs, nodes, followers, similarity)
+    followers = split_crowds(followers, sets, similarity, BLOCK_MEMBERS)
     near = connected_components(_pivot_links(followers, sets, similarity))
     far = connected_components(_follower_links(followers, sets, near, similarity))
     merged = table_join(near, far.toDF("component", "merged"), ["component"], hash_salt("node"), "left")

@@ -53,17 +53,17 @@ class Similarity:
 
 
 class Sketched(NamedTuple):
-    """Sets with their sizes and registers, read from two binary columns."""
+    """Sets with their sizes and registers, read from a column of lists and one of bytes."""
 
     sets: Sets
     sizes: np.ndarray
     registers: np.ndarray
 
     @classmethod
-    def of(cls, shingles: pa.Array, registers: pa.Array) -> Sketched:
-        data, bounds = Texts.of(shingles)
-        sets = Sets(data.view(np.uint64), bounds // 8)
-        return cls(sets, np.diff(sets.bounds), Texts.of(registers).data.view(np.uint16).reshape(-1, N_REGISTERS))
+    def of(cls, shingles: pa.ListArray, registers: pa.Array) -> Sketched:
+        sizes = shingles.value_lengths().to_numpy().astype(np.int64)
+        sets = Sets(shingles.flatten().to_numpy().view(np.uint64), bounds_of(sizes))
+        return cls(sets, sizes, Texts.of(registers).data.view(np.uint16).reshape(-1, N_REGISTERS))
 
 
 def linked_pairs(left: Sketched, right: Sketched, similarity: Similarity) -> np.ndarray:

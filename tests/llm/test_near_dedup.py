@@ -8,6 +8,7 @@ import numpy as np
 import pytest
 
 from millrace.llm import near_dedup
+from millrace.llm.crowds import regroup
 from millrace.llm.near_dedup import drop_near_duplicates, near_duplicates
 from millrace.llm.near_links import Similarity
 from millrace.llm.set_sketch import BASE, N_REGISTERS, RATE, Sets, estimate_jaccard, sketch
@@ -91,6 +92,14 @@ def test_no_link_is_lost_when_buckets_span_many_tiles_and_nothing_is_broadcast(s
     assert rows_of(near_duplicates(documents(spark, texts), Similarity(85))) == brute_force(texts, 85)
 
 
+def test_a_crowd_is_regrouped_into_about_one_candidate_for_each_member_that_can_be_linked(spark):
+    # All share 100 shingles and have up to 39 of their own. With more than 25 a text is linked to no other.
+    sets = [np.concatenate([elements(0, 100), elements(n + 1, n % 40)]) for n in range(4_000)]
+    rows = [(n, len(own), own.view(np.int64)) for n, own in enumerate(sets)]
+    followers = regroup(frame(spark, "node bigint, n_shingles bigint, shingles array<bigint>", rows), Similarity(80))
+    assert rows_of(followers.distinct()) == [(n, 0) for n in range(1, 4_000) if n % 40 <= 25]
+
+
 def test_the_threshold_is_met_exactly_and_one_of_repeated_rows_stays(spark):
     def numbered(prefix: str, n_shingles: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(n_shingles + 4))
