@@ -76,10 +76,14 @@ def _echoes(texts: Texts) -> np.ndarray:
 
 
 def _with_short_examples(sample: Sample, random: np.random.Generator) -> Sample:
-    """The sample, and the last few words of some good texts. Else shortness, which is rare, would pass for junk."""
-    texts, chosen = sample.texts, np.flatnonzero(sample.labels)[::4]
-    sizes = np.minimum(random.integers(1, 2 * CHUNK_STEP, len(chosen)), np.diff(texts.bounds)[chosen])
-    data = np.concatenate([texts.data, texts.data[ranges(texts.bounds[chosen + 1] - sizes, sizes)]])
+    """The sample, and short pieces from the middle of some of its texts, since short texts are too rare to learn.
+
+    Junk takes a few words to show, so only good texts give the very shortest pieces.
+    """
+    texts, chosen = sample.texts, np.arange(0, len(sample.labels), 3)
+    shortest, lengths = np.where(sample.labels[chosen], 1, CHUNK_STEP // 2), np.diff(texts.bounds)[chosen]
+    sizes = np.minimum(random.integers(shortest, 2 * CHUNK_STEP), lengths)
+    data = np.concatenate([texts.data, texts.data[ranges(texts.bounds[chosen] + (lengths - sizes) // 2, sizes)]])
     bounds = bounds_of(np.concatenate([np.diff(texts.bounds), sizes]))
     return Sample(Texts(data, bounds), np.concatenate([sample.labels, sample.labels[chosen]]))
 
