@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.plans.lookup import hash_salt, table_join
+from millrace.plans.lookup import hash_salt, is_small, table_join
 from millrace.session import scratch_table
 
 EDGES_PER_TASK = 500_000
@@ -18,11 +22,30 @@ def _links(edges: DataFrame) -> DataFrame:
 def _new_names(edges: DataFrame, step: int) -> DataFrame:
     """Each node with the name of whichever of itself and its neighbours hashes lowest in this step.
 
-    In every third step a node may not keep its own name. That sends all leaves of a hub to it at once.
+    The first step goes by the names themselves, which folds every star around its lowest node. In every third
+    step a node may not keep its own name, which sends all leaves of any hub to it at once.
     """
     pairs = ["a, b", "b, a"] if step % 3 == 1 else ["a, b", "b, a", "a, a", "b, b"]
     choices = edges.selectExpr(f"stack({len(pairs)}, {', '.join(pairs)}) AS (node, name)")
-    return choices.groupBy("node").agg(F.expr(f"min(struct(xxhash64({step}, name), name)).name AS component"))
+    lowest = f"min(struct(xxhash64({step}, name), name)).name" if step else "min(name)"
+    return choices.groupBy("node").agg(F.expr(f"{lowest} AS component"))
+
+
+def _last_names(edges: DataFrame) -> DataFrame:
+    """The components of a graph that is known to be small, found in one task by hooking and pointer jumping."""
+
+    def solve(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        graph = pa.Table.from_batches(batches)
+        nodes = pa.concat_arrays(graph["a"].chunks + graph["b"].chunks).dictionary_encode()
+        ends, roots = nodes.indices.to_numpy().reshape(2, -1), np.arange(len(nodes.dictionary))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(roots, ends.max(axis=0), ends.min(axis=0))
+            while (roots[roots] != roots).any():
+                roots = roots[roots]
+            ends = roots[ends]
+        yield pa.record_batch([nodes.dictionary, nodes.dictionary.take(roots)], ["a", "b"])
+
+    return edges.coalesce(1).mapInArrow(solve, edges.schema).toDF("node", "component")
 
 
 def _stored(rows: DataFrame, n_edges: int) -> DataFrame:
@@ -36,11 +59,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     Nodes that take the same new name become one. That shrinks the graph by a constant factor, so even a long
     chain takes few steps. Names are found by a plain ``min`` and joined on under a salt, so a node with very
-    many neighbours slows nothing. ``component`` is an arbitrary node of the component.
+    many neighbours slows nothing. Once a step leaves no more edges than could be broadcast, one task finishes
+    those. ``component`` is an arbitrary node of the component.
     """
     edges = scratch_table(_links(edges))
     renamings: list[tuple[DataFrame, int]] = []
     while n_edges := edges.count():
+        if renamings and is_small(edges):
+            renamings.append((scratch_table(_last_names(edges)), n_edges))
+            break
         names = _stored(_new_names(edges, step=len(renamings)), n_edges)
         renamings.append((names, n_edges))
         renamed = table_join(edges, names.toDF("a", "new_a"), ["a"], hash_salt("b"))
