@@ -1,4 +1,4 @@
-"""Column expressions that the operators share."""
+"""Column expressions and joins that the operators share."""
 
 from __future__ import annotations
 
@@ -7,6 +7,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.plans.lookup import is_small
+from millrace.session import scratch_table
+
 ASCII_SPACES = r"\x20\x09-\x0D"
 
 
@@ -57,6 +60,12 @@ def one_row_per_key(docs: DataFrame, keys: DataFrame) -> DataFrame:
     return distinct.join(keys.select(F.col("row_key").alias(name)), name, "left_semi").drop(name)
 
 
+def stored_side(rows: DataFrame) -> DataFrame:
+    """``rows`` stored, to be joined on keys that are not hot, and marked for broadcast if they prove small."""
+    table = scratch_table(rows)
+    return F.broadcast(table) if is_small(table) else table
+
+
 def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)`` with ``value`` computed once, even if ``body`` uses it in the lambda of an array function."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]

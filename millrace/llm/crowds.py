@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.columns import stored_side
 from millrace.llm.near_links import Similarity
 from millrace.llm.texts import lists, ranges
 from millrace.plans.lookup import hash_salt, table_join
@@ -29,9 +30,10 @@ def _counters_of(shingles: np.ndarray) -> np.ndarray:
 
 
 def _frequencies(sets: DataFrame) -> np.ndarray:
-    """How often each shingle occurs, in a fixed number of counters that shingles share by their hash.
+    """How common each shingle is, as a byte on a logarithmic scale that is 0 for one that occurs once.
 
-    Sharing can only raise a count. That may make the order less useful, but any order gives the same links.
+    Shingles share a fixed number of counters by their hash, which can only raise a count. That may make the order
+    less useful, but any order gives the same links.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -43,12 +45,13 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
 
     def add_up(parts: pa.Table) -> pa.Table:
         counts = parts["counts"].combine_chunks().flatten().to_numpy().reshape(parts.num_rows, -1).sum(axis=0)
-        return pa.table({"stripe": parts["stripe"][:1], "counts": [counts.astype(np.float32)]})
+        levels = np.ceil(3 * np.log2(counts.clip(1, 2**42))).astype(np.int8)
+        return pa.table({"stripe": parts["stripe"][:1], "levels": [levels]})
 
     one_wave = sets.select("shingles").coalesce(sets.sparkSession.sparkContext.defaultParallelism)
     parts = one_wave.mapInArrow(count, "stripe bigint, counts array<bigint>")
-    stripes = parts.groupBy("stripe").applyInArrow(add_up, "stripe bigint, counts array<float>").toArrow()
-    return stripes.sort_by("stripe")["counts"].combine_chunks().flatten().to_numpy()
+    stripes = parts.groupBy("stripe").applyInArrow(add_up, "stripe bigint, levels array<tinyint>").toArrow()
+    return stripes.sort_by("stripe")["levels"].combine_chunks().flatten().to_numpy()
 
 
 def _first_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -61,16 +64,16 @@ def _first_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     def first_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             shingles, sizes = batch["shingles"].flatten().to_numpy(), batch["n_shingles"].to_numpy()
-            counts, n_first = frequencies.value[_counters_of(shingles)], sizes * (100 - percent) // 100 + 1
+            levels, n_first = frequencies.value[_counters_of(shingles)], sizes * (100 - percent) // 100 + 1
             starts = np.cumsum(sizes) - sizes
             rarest = [
-                start + np.lexsort((shingles[start : start + size], counts[start : start + size]))[:n]
+                start + np.lexsort((shingles[start : start + size], levels[start : start + size]))[:n]
                 for start, size, n in zip(starts, sizes, n_first)
             ]
             places, rows = np.concatenate(rarest), np.repeat(np.arange(len(sizes)), n_first)
             reach = (100 + percent) * (sizes[rows] - ranges(0, n_first)) // percent - sizes[rows]
             columns = [shingles[places], batch["node"].take(rows), sizes[rows], reach]
-            yield pa.record_batch(columns, ["shingle", "node", "n_shingles", "reach"]).filter(counts[places] > 1)
+            yield pa.record_batch(columns, ["shingle", "node", "n_shingles", "reach"]).filter(levels[places] > 0)
 
     members = sets.select("node", "n_shingles", "shingles")
     return members.mapInArrow(first_of, "shingle bigint, node bigint, n_shingles bigint, reach bigint")
@@ -106,6 +109,7 @@ def split_crowds(followers: DataFrame, sets: DataFrame, similarity: Similarity,
         return followers.selectExpr("*", "0L AS salt")
     counted = table_join(followers, crowded, ["pivot"], hash_salt("node"), "left")
     nodes = counted.where("count IS NOT NULL").select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    regrouped = regroup(sets.join(nodes, "node", "left_semi"), similarity).withColumn("salt", hash_salt("node"))
+    own_sets = scratch_table(sets.join(stored_side(nodes), "node", "left_semi"))
+    regrouped = regroup(own_sets, similarity).withColumn("salt", hash_salt("node"))
     both = counted.where("count IS NULL").selectExpr("node", "pivot", "0L AS salt").union(regrouped)
     return scratch_table(both.groupBy("node", "pivot").agg(F.max("salt").alias("salt")))

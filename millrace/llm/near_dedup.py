@@ -18,13 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import one_row_per_key, row_key, row_rank
+from millrace.llm.columns import one_row_per_key, row_key, row_rank, stored_side
 from millrace.llm.crowds import split_crowds
 from millrace.llm.near_links import Similarity, Sketched, joining_links, linked_pairs
 from millrace.llm.set_sketch import shingle_sets, sketch
 from millrace.llm.texts import Texts, lists, map_texts
 from millrace.plans.components import connected_components
-from millrace.plans.lookup import hash_salt, is_small, salted_join, table_join
+from millrace.plans.lookup import hash_salt, salted_join, table_join
 from millrace.session import scratch_table
 
 # A tile compares two blocks, each of about this many members or shingles at most.
@@ -59,8 +59,8 @@ def _with_nodes(sketches: DataFrame) -> DataFrame:
 def _followers(nodes: DataFrame, similarity: Similarity) -> DataFrame:
     """The distinct ``node`` and ``pivot`` of all buckets."""
     width = 2 * similarity.band_registers
-    buckets = [F.xxhash64(F.lit(n), F.substring("registers", n * width + 1, width)) for n in range(similarity.n_bands)]
-    members = nodes.select("node", F.explode(F.array(buckets)).alias("bucket"))
+    bands = nodes.selectExpr("node", "registers", f"explode(sequence(0, {similarity.n_bands - 1})) AS band")
+    members = bands.selectExpr("node", f"xxhash64(band, substring(registers, band * {width} + 1, {width})) AS bucket")
     pivots = members.groupBy("bucket").agg(F.min("node").alias("pivot"), F.max("node").alias("last"))
     shared = scratch_table(pivots.where("pivot < last").drop("last"))
     followers = table_join(members, shared, ["bucket"], hash_salt("node")).where("node <> pivot")
@@ -79,9 +79,8 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, followers: DataFrame, similari
         }
 
     named = followers.select(F.explode(F.array("node", "pivot")).alias("node")).distinct()
-    wanted = scratch_table(nodes.select("node", "rank.row_key").join(named, "node", "left_semi"))
-    texts = docs.select(row_key().alias("row_key"), "text")
-    texts = texts.join(F.broadcast(wanted) if is_small(wanted) else wanted, "row_key").dropDuplicates(["node"])
+    wanted = stored_side(nodes.select("node", "rank.row_key").join(named, "node", "left_semi"))
+    texts = docs.select(row_key().alias("row_key"), "text").join(wanted, "row_key").dropDuplicates(["node"])
     sets = map_texts(spell_out, "n_shingles bigint, registers binary, shingles array<bigint>")
     return scratch_table(texts.select("node", sets.alias("set")).select("node", "set.*"))
 

@@ -13,10 +13,8 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import bind, row_key, text_or_empty
+from millrace.llm.columns import bind, row_key, stored_side, text_or_empty
 from millrace.llm.trigram_queries import Query, trigram_query
-from millrace.plans.lookup import is_small
-from millrace.session import scratch_table
 
 _PIECE_CHARACTERS = 2_000
 
@@ -138,8 +136,7 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
     if queries:
         if index is None:
             index = trigram_index(docs, {trigram for query in queries.values() for term in query for trigram in term})
-        candidates = scratch_table(_candidates(index, queries))
-        texts = texts.join(F.broadcast(candidates) if is_small(candidates) else candidates, "row_key", "left")
+        texts = texts.join(stored_side(_candidates(index, queries)), "row_key", "left")
 
     def verified(number: int, rule: SecretRule) -> Column:
         spans = _spans(F.col("text"), rule, number)
