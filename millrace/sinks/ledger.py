@@ -51,7 +51,7 @@ class Ledger:
     def adopt(self, entries: DataFrame) -> None:
         """Start from the current offsets of another ledger. A ledger that is already in use stays as it is."""
         if self.is_new():
-            self.replace(current_entries(entries))
+            self.replace(current_entries(entries) if HISTORY in self._tables else entries)
 
     def record(self, label: str, offsets: DataFrame) -> None:
         """Write offsets, at most one per client, kind and partition, unless ``label`` is already written.
