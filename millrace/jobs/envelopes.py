@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import records
-from millrace.functions.records import key_hex, payload_sha256
+from millrace.functions.records import key_hex, payload_bytes, payload_sha256
 from millrace.model import ARCHIVER, BATCH_SECONDS, BROKER, EVENT_TOPICS, MESSAGE, PARTITION, Names
 from millrace.operators import envelopes, routing
 from millrace.operators.log import as_records
@@ -75,12 +75,15 @@ def pack_envelopes(
 def route_fanout(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, topics: Names = EVENT_TOPICS
 ) -> DataFrame:
-    """Write each route's whole records to a folder of its own, and report where each topic's messages went."""
+    """Write each route's whole records to a folder of its own, and report where each topic's messages went.
+
+    The records carry their ``n_events`` and ``payload_bytes``, so the report reads no payload back.
+    """
     log = read_table(spark, data_dir, "message_log")
-    routed = routing.routed_rows(log.distinct(), topics)
+    routed = routing.routed_rows(log.distinct(), topics).select("*", payload_bytes())
     written = write_table(routed, f"{output_location(spark, output_dir)}/routes", partition_by=["route"])
-    dropped = routing.unrouted_rows(log, topics).drop("reason").distinct()
-    return routing.route_flows(written.unionByName(dropped), topics)
+    dropped = routing.unrouted_rows(log, topics).select(*MESSAGE, "route", "n_events", payload_bytes()).distinct()
+    return routing.route_flows(written.select(dropped.columns).union(dropped), topics)
 
 
 def route_totals(spark: SparkSession, data_dir: str, *, topics: Names = EVENT_TOPICS) -> DataFrame:

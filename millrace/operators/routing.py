@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millrace.functions.envelopes import opens_with_route
-from millrace.functions.records import ascii_lower, payload_bytes, source_key
+from millrace.functions.records import ascii_lower, source_key
 from millrace.functions.times import interval_start
 from millrace.model import BATCH_SECONDS, EVENT_TOPICS, MESSAGE, PARTITION, READER, Names, topic_names
 from millrace.operators.envelopes import decode
@@ -57,7 +57,7 @@ def route_flows(messages: DataFrame, routes: Names = EVENT_TOPICS) -> DataFrame:
         disposition.alias("disposition"),
         F.expr("count(*) AS n_messages"),
         F.expr("sum(n_events) AS n_events"),
-        F.sum(payload_bytes()).alias("payload_bytes"),
+        F.expr("sum(payload_bytes) AS payload_bytes"),
     )
 
 

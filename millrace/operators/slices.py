@@ -16,9 +16,10 @@ from millrace.functions.records import payload_bytes
 from millrace.model import MESSAGE, PARTITION, READER
 from millrace.operators.ledger import processed_offsets
 from millrace.operators.subscriptions import with_readers
-from millrace.plans.lookup import lookup_join
+from millrace.plans.lookup import hold_if_small, salted_join
 from millrace.plans.offset_sets import bit_of, word_of
 from millrace.plans.ordered import offset_block, offset_blocks, with_preceding
+from millrace.plans.pruning import covering_filter
 from millrace.session import checkpoint
 
 # The steps travel with the task, so executors do not need this package installed.
@@ -28,17 +29,17 @@ FAN_IN_BITS = 10
 
 
 def _reach(subscriptions: DataFrame, ledger: DataFrame, sizes: DataFrame) -> DataFrame:
-    """Each reader's budget and processed offset, and ``last_block``: no later block of offsets is in its next slice.
+    """Each reader's budget and processed offset, and the ``first_offset`` and ``last_offset`` its slice may have.
 
     The log is reduced to a row per word before it is shuffled. A word's bytes are taken as low as its repeated rows
     could make them, so the reach is never too short.
     """
     n_repeats = f"(count(*) - bit_count(bit_or({bit_of()})))"
     blocks = (
-        sizes.groupBy(*PARTITION, offset_block().alias("_block"), F.expr(word_of()))
+        sizes.groupBy(*PARTITION, offset_block().alias("_block"), F.expr(f"{word_of()} AS word"))
         .agg(F.expr(f"greatest(sum(payload_bytes) - {n_repeats} * max(payload_bytes), max(payload_bytes)) AS n_bytes"))
         .groupBy(*PARTITION, "_block")
-        .agg(F.expr("sum(n_bytes) AS n_bytes"))
+        .agg(F.expr("sum(n_bytes) AS n_bytes"), F.expr("64 * min(word) AS low"), F.expr("64 * max(word) + 63 AS high"))
     )
     pending_bytes = F.when(F.col("_block") <= offset_block("processed_offset"), 0).otherwise(F.col("n_bytes"))
     earlier = Window.partitionBy(READER).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
@@ -46,19 +47,33 @@ def _reach(subscriptions: DataFrame, ledger: DataFrame, sizes: DataFrame) -> Dat
         with_readers(blocks, subscriptions.where("fetch_size_bytes > 0"))
         .join(processed_offsets(ledger), READER, "left")
         .withColumn("bytes_before", F.sum(pending_bytes).over(earlier))
-        .where("coalesce(bytes_before, 0) <= fetch_size_bytes")
+        .where("coalesce(bytes_before, 0) <= fetch_size_bytes AND coalesce(high > processed_offset, true)")
         .groupBy(*READER, "fetch_size_bytes", "processed_offset")
-        .agg(F.expr("max(_block) AS last_block"))
+        .agg(F.expr("greatest(min(low), processed_offset) AS first_offset"), F.expr("max(high) AS last_offset"))
     )
 
 
+def _with_reach(sizes: DataFrame, reach: DataFrame) -> DataFrame:
+    """The messages with each ``reach`` in their partition. The scan skips the stretches that no reader gets to."""
+
+    def near(spans: DataFrame) -> DataFrame:
+        ends = spans.selectExpr(*PARTITION, "explode(array(first_offset, last_offset)) AS msg_offset")
+        return sizes.where(covering_filter(ends, PARTITION, **{name: name for name in MESSAGE}))
+
+    held = hold_if_small(reach)
+    if held is not reach:
+        return near(held.coalesce(1)).join(F.broadcast(held), PARTITION)
+    stored = checkpoint(reach)
+    return salted_join(near(stored), stored, PARTITION, offset_block())
+
+
 def next_slices(subscriptions: DataFrame, ledger: DataFrame, log: DataFrame) -> DataFrame:
     """Each reader's unprocessed messages that fit one fetch. An oversized first message goes alone."""
     sizes = log.select(*MESSAGE, payload_bytes())
     pending = (
-        lookup_join(sizes, _reach(subscriptions, ledger, sizes), PARTITION, offset_block())
+        _with_reach(sizes, _reach(subscriptions, ledger, sizes))
         .where("processed_offset IS NULL OR msg_offset > processed_offset")
-        .where(offset_block() <= F.col("last_block"))
+        .where("msg_offset <= last_offset")
         .select("client_id", *MESSAGE, "payload_bytes", "fetch_size_bytes")
         .distinct()
     )

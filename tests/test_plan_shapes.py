@@ -72,5 +72,17 @@ def test_the_log_meets_its_readers_before_any_shuffle_even_without_automatic_bro
     assert "processed_offset" in plan.split("FileScan")[0].rpartition("Exchange hashpartitioning")[2]
 
 
+def test_the_reach_of_the_readers_bounds_the_scan_for_their_slices(plan_of):
+    scans = named(plan_of("byte_bounded_read"), "Scan")
+    assert scans
+    assert all("GreaterThanOrEqual(msg_offset" in scan and "LessThanOrEqual(msg_offset" in scan for scan in scans)
+
+
+def test_the_fanout_report_reads_no_written_payload_and_shuffles_none(plan_of):
+    plan = plan_of("route_fanout")
+    assert sum("payload:binary" in scan for scan in named(plan, "Scan")) == 1
+    assert not any(re.search(r"\bpayload#", shuffle) for shuffle in named(plan, "Exchange"))
+
+
 def test_a_partition_read_reaches_the_scan(plan_of):
     assert all("EqualTo(topic,view-event)" in scan for scan in named(plan_of("log_scan"), "Scan"))
