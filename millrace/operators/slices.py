@@ -57,8 +57,9 @@ def _with_reach(sizes: DataFrame, reach: DataFrame) -> DataFrame:
     """The messages with each ``reach`` in their partition. The scan skips the stretches that no reader gets to."""
 
     def near(spans: DataFrame) -> DataFrame:
-        ends = spans.selectExpr(*PARTITION, "explode(array(first_offset, last_offset)) AS msg_offset")
-        return sizes.where(covering_filter(ends, PARTITION, **{name: name for name in MESSAGE}))
+        # Ranges go by where readers stand. One per partition would span all between its slowest and fastest reader.
+        ends = spans.selectExpr("first_offset", "explode(array(first_offset, last_offset)) AS msg_offset")
+        return sizes.where(covering_filter(ends, [offset_block("first_offset")], msg_offset="msg_offset"))
 
     held = hold_if_small(reach)
     if held is not reach:
