@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from millrace.filesystem import Folder
 from millrace.sinks.tables import write_table
 
 SETTINGS = {
@@ -26,6 +28,9 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# The names of the scratch tables that the running call of ``in_stages`` has made and still has.
+_stage_tables: ContextVar[list[str]] = ContextVar("stage_tables")
+
 
 def build_session(
     app_name: str = "millrace", master: str | None = None, settings: Mapping[str, str] | None = None
@@ -51,9 +56,13 @@ def shared_dir(spark: SparkSession) -> str:
     return configured or context.getCheckpointDir()
 
 
+def _new_name() -> str:
+    return f"millrace-{uuid.uuid4().hex}"
+
+
 def output_location(spark: SparkSession, output_dir: str | None) -> str:
     """``output_dir`` if there is one, else a new folder in the shared one."""
-    return output_dir or f"{shared_dir(spark).rstrip('/')}/millrace-{uuid.uuid4().hex}"
+    return output_dir or f"{shared_dir(spark).rstrip('/')}/{_new_name()}"
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -64,7 +73,28 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Like ``checkpoint``, for loops. A checkpoint keeps its plan's size estimate, which every join multiplies."""
-    return write_table(rows, output_location(rows.sparkSession, None))
+    name = _new_name()
+    table = write_table(rows, f"{shared_dir(rows.sparkSession).rstrip('/')}/{name}")
+    _stage_tables.get([]).append(name)
+    return table
+
+
+def in_stages(rows: DataFrame, stages: Iterable[Callable[[DataFrame], DataFrame]]) -> DataFrame:
+    """Apply the stages in turn. Each one's result is written as a scratch table, from which the next one reads.
+
+    Once a result is written, the scratch tables that this call made on the way to it are removed. So the shared
+    folder holds one stage's input, work and result at a time, however many stages there are.
+    """
+    folder, own = Folder(rows.sparkSession, shared_dir(rows.sparkSession)), []
+    outer = _stage_tables.set(own)
+    try:
+        for stage in stages:
+            rows = scratch_table(stage(rows))
+            while len(own) > 1:
+                folder.remove_own(own.pop(0))
+    finally:
+        _stage_tables.reset(outer)
+    return rows
 
 
 @contextmanager
