@@ -1,11 +1,13 @@
 """From raw documents to a training mix: identify languages, drop copies and benchmark leaks, then mix the sources.
 
 Each stage takes what the one before it kept. Its result is written to the folder in ``spark.checkpoint.dir`` and
-read again, so a lost executor never sends the work back by more than one stage.
+read again, so a lost executor never sends the work back by more than one stage. Only the last result stays there.
 """
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from millrace.llm.decontamination import drop_contaminated
@@ -14,7 +16,7 @@ from millrace.llm.jobs import TRAINING_MIX, read_corpus_table
 from millrace.llm.language import LanguageModel, keep_identified
 from millrace.llm.mixing import mix_sources
 from millrace.llm.near_dedup import drop_near_duplicates
-from millrace.session import scratch_table
+from millrace.session import in_stages
 
 
 def language_id(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -53,7 +55,4 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The training mix made from ``documents`` in the folder ``sf_dir``."""
-    docs = read_corpus_table(spark, sf_dir)
-    for _, stage in STAGES:
-        docs = scratch_table(stage(spark, docs, sf_dir))
-    return docs
+    return in_stages(read_corpus_table(spark, sf_dir), [partial(stage, spark, sf_dir=sf_dir) for _, stage in STAGES])
