@@ -1,9 +1,7 @@
 """The payload format: one bare Avro datum with an event type and a list of inner events."""
 
 import json
-from collections.abc import Sequence
 from functools import reduce
-from operator import or_
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -92,9 +90,3 @@ def without_nulls(events: str) -> Column:
 def content_digest(route: str, events: str) -> Column:
     """32 bytes that are equal for envelopes of equal content, to shuffle in place of that content."""
     return F.unhex(F.sha2(encode_payload(route, events), 256))
-
-
-def opens_with_route(payload: str, routes: Sequence[str]) -> Column:
-    """Whether the payload begins with one of ``routes``, so that it has that route or none at all."""
-    openings = [F.concat(F.expr(_length(str(len(route.encode())))), F.lit(route)).cast("binary") for route in routes]
-    return reduce(or_, [F.startswith(payload, opening) for opening in openings], F.lit(False))

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millrace.functions import records
-from millrace.functions.records import key_hex, payload_bytes, payload_sha256
+from millrace.functions.records import key_hex, payload_sha256
 from millrace.model import ARCHIVER, BATCH_SECONDS, BROKER, EVENT_TOPICS, MESSAGE, PARTITION, Names
 from millrace.operators import envelopes, routing
 from millrace.operators.log import as_records
 from millrace.session import output_location
-from millrace.sinks.tables import write_table
+from millrace.sinks.tables import write_split, write_table
 from millrace.sources.tables import read_table
 
 
@@ -77,13 +77,12 @@ def route_fanout(
 ) -> DataFrame:
     """Write each route's whole records to a folder of its own, and report where each topic's messages went.
 
-    The records carry their ``n_events`` and ``payload_bytes``, so the report reads no payload back.
+    Messages of other event types are listed in ``dropped``, without key and payload. The log is scanned and decoded
+    once. The records carry their ``n_events`` and ``payload_bytes``, so the report reads no payload back.
     """
-    log = read_table(spark, data_dir, "message_log")
-    routed = routing.routed_rows(log.distinct(), topics).select("*", payload_bytes())
-    written = write_table(routed, f"{output_location(spark, output_dir)}/routes", partition_by=["route"])
-    dropped = routing.unrouted_rows(log, topics).select(*MESSAGE, "route", "n_events", payload_bytes()).distinct()
-    return routing.route_flows(written.select(dropped.columns).union(dropped), topics)
+    messages = routing.fanned_out(read_table(spark, data_dir, "message_log"), topics)
+    written = write_split(messages, output_location(spark, output_dir), "route", table="routes", rest="dropped")
+    return routing.route_flows(written.withColumnRenamed("event_type", "route"), topics)
 
 
 def route_totals(spark: SparkSession, data_dir: str, *, topics: Names = EVENT_TOPICS) -> DataFrame:

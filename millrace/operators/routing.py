@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millrace.functions.envelopes import opens_with_route
-from millrace.functions.records import ascii_lower, source_key
+from millrace.functions.records import ascii_lower, payload_bytes, source_key
 from millrace.functions.times import interval_start
 from millrace.model import BATCH_SECONDS, EVENT_TOPICS, MESSAGE, PARTITION, READER, Names, topic_names
 from millrace.operators.envelopes import decode
@@ -43,10 +42,15 @@ def rejected_rows(log: DataFrame, topics: Names = EVENT_TOPICS) -> DataFrame:
     return classify(select_partitions(log, topics), topics, with_events=False).where("reason IS NOT NULL")
 
 
-def unrouted_rows(log: DataFrame, topics: Names = EVENT_TOPICS) -> DataFrame:
-    """The rows of ``topics`` that decode with another route. Payloads that open with a listed one are not decoded."""
-    suspects = log.where(~opens_with_route("payload", topic_names(topics)))
-    return rejected_rows(suspects, topics).where("reason = 'unrouted'")
+def fanned_out(log: DataFrame, topics: Names = EVENT_TOPICS) -> DataFrame:
+    """Each message of ``topics`` that decodes, once, with its ``event_type``, ``n_events`` and ``payload_bytes``.
+
+    ``route`` is the event type if that is one of those names. Otherwise it is null, and so are key and payload.
+    """
+    decoded = decode(select_partitions(log, topics).distinct(), with_events=False).where("status = 'ok'")
+    measured = decoded.drop("status").select("*", F.col("route").alias("event_type"), payload_bytes())
+    is_listed = F.col("event_type").isin(topic_names(topics))
+    return measured.withColumns({name: F.when(is_listed, F.col(name)) for name in ("route", "msg_key", "payload")})
 
 
 def route_flows(messages: DataFrame, routes: Names = EVENT_TOPICS) -> DataFrame:

@@ -6,8 +6,29 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from millrace.filesystem import Folder
+
+# What Spark calls the folder of a partition column's nulls.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+
 
 def write_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new Parquet table and return it as read back. An existing table is an error, never replaced."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def write_split(rows: DataFrame, location: str, column: str, *, table: str, rest: str) -> DataFrame:
+    """Write two new tables under ``location`` in one pass, and return both as read back, without ``column``.
+
+    ``table`` gets a folder for each value of ``column``. The rows without a value, if any, become ``rest``.
+    """
+    folder = Folder(rows.sparkSession, location)
+    if folder.exists(rest):
+        raise FileExistsError(f"{folder / rest} exists already")
+    written = write_table(rows, folder / table, [column]).drop(column)
+    if not folder.exists(without_value := f"{table}/{column}={_NULL_PARTITION}"):
+        return written
+    folder.move(without_value, rest)
+    reader = rows.sparkSession.read.schema(rows.schema)
+    return reader.parquet(folder / table).unionByName(reader.parquet(folder / rest)).drop(column)

@@ -89,3 +89,18 @@ def test_fanout_makes_a_folder_only_for_listed_routes_with_records(spark, tmp_pa
     add_file(tmp_path, "message_log", [message(1), message(2, "search-event"), message(3, "unlisted")])
     envelopes.route_fanout(spark, str(tmp_path), str(tmp_path))
     assert sorted(path.name for path in tmp_path.glob("routes/*/")) == ["route=search-event", "route=view-event"]
+    assert rows_of(spark.read.parquet(f"{tmp_path}/routes"), "msg_offset", "payload") == [
+        (1, message(1)[4]),
+        (2, message(2, "search-event")[4]),
+    ]
+
+
+def test_fanout_lists_dropped_messages_without_their_content_and_never_writes_over_that_list(spark, tmp_path):
+    add_file(tmp_path, "message_log", [message(1, "unlisted", msg_key=b"key"), message(2, ""), message(2, "")])
+    report = envelopes.route_fanout(spark, str(tmp_path), str(tmp_path))
+    assert rows_of(report, "route", "disposition", "n_messages") == [("", "dropped", 1), ("unlisted", "dropped", 1)]
+    with pytest.raises(FileExistsError):
+        envelopes.route_fanout(spark, str(tmp_path), str(tmp_path))
+    dropped = spark.read.parquet(f"{tmp_path}/dropped")
+    assert rows_of(dropped, "msg_offset", "msg_key", "payload") == [(1, None, None), (2, None, None)]
+    assert not list(tmp_path.glob("routes/*/"))

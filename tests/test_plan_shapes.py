@@ -78,9 +78,10 @@ def test_the_reach_of_the_readers_bounds_the_scan_for_their_slices(plan_of):
     assert all("GreaterThanOrEqual(msg_offset" in scan and "LessThanOrEqual(msg_offset" in scan for scan in scans)
 
 
-def test_the_fanout_report_reads_no_written_payload_and_shuffles_none(plan_of):
+def test_the_fanout_report_reads_neither_the_log_again_nor_any_payload(plan_of):
     plan = plan_of("route_fanout")
-    assert sum("payload:binary" in scan for scan in named(plan, "Scan")) == 1
+    assert named(plan, "Scan")
+    assert not any("payload:binary" in scan or "message_log" in scan for scan in named(plan, "Scan"))
     assert not any(re.search(r"\bpayload#", shuffle) for shuffle in named(plan, "Exchange"))
 
 
