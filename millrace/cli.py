@@ -5,7 +5,8 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +24,17 @@ PRINTED_ROWS = 50
 _NUMBER_TYPES = {"int": int, "int | None": int, "float": float}
 
 
+class Program(NamedTuple):
+    """Jobs by name. Each takes a session and a folder, and returns its report."""
+
+    name: str
+    description: str
+    commands: Mapping[str, Callable[..., DataFrame]]
+
+
+EVENT_LOG = Program("millrace", "Read, archive and audit a partitioned event log.", COMMANDS)
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     flag = "--" + parameter.name.replace("_", "-")
     if parameter.kind is parameter.VAR_KEYWORD:
@@ -46,15 +58,17 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         command.add_argument(flag, type=_NUMBER_TYPES.get(parameter.annotation, str), help=default)
 
 
-def parse(arguments: Sequence[str] | None) -> tuple[Callable[..., DataFrame], dict, str | None]:
+def parse(
+    arguments: Sequence[str] | None, program: Program = EVENT_LOG
+) -> tuple[Callable[..., DataFrame], dict, str | None]:
     """The chosen job, its keyword arguments, and where to write its report."""
-    parser = argparse.ArgumentParser(prog="millrace", description="Read, archive and audit a partitioned event log.")
+    parser = argparse.ArgumentParser(prog=program.name, description=program.description)
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in COMMANDS.items():
+    for name, job in program.commands.items():
         text = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(
             name,
-            help=text.splitlines()[0],
+            help=text.splitlines()[0].replace("%", "%%"),
             description=text,
             argument_default=argparse.SUPPRESS,
             formatter_class=argparse.RawDescriptionHelpFormatter,
@@ -70,14 +84,16 @@ def parse(arguments: Sequence[str] | None) -> tuple[Callable[..., DataFrame], di
         options["pace"] = Pace(options.pop("follow"), options.pop("max_files"), options.pop("max_bytes"))
     if "archive_root" in options:
         options["layout"] = Layout(options.pop("archive_root"), options.pop("undated"))
-    return COMMANDS[options.pop("job")], options, options.pop("report")
+    return program.commands[options.pop("job")], options, options.pop("report")
 
 
-def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
-    job, options, report_path = parse(arguments)
+def main(
+    arguments: Sequence[str] | None = None, spark: SparkSession | None = None, program: Program = EVENT_LOG
+) -> None:
+    job, options, report_path = parse(arguments, program)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("millrace").setLevel(logging.INFO)
-    report = job(spark or build_session(f"millrace {job.__name__}"), **options)
+    report = job(spark or build_session(f"{program.name} {job.__name__}"), **options)
     if report_path:
         report.write.parquet(report_path)
     else:
