@@ -13,11 +13,12 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from millrace.llm.columns import where_judged
 from millrace.llm.crf import forward_backward
 from millrace.llm.texts import Texts, Words, factorize, lists, map_texts, owners_of, places_in, runs, segment_sums
-from millrace.llm.training import SampleBound, fetch_sample, sigmoid
+from millrace.llm.training import Sample, SampleBound, fetch_sample, sigmoid
 
 # The forms of a word are itself and its stems, its first so many bytes, which carry over to unseen inflections.
 STEM_BYTES = (4, 6)
@@ -98,6 +99,28 @@ def tag_tokens(tokens: Tokens, is_toxic: np.ndarray) -> np.ndarray:
     return in_toxic & np.any(telling, axis=0)
 
 
+def tag_annotated(tokens: Tokens, sample: Sample, spans: DataFrame) -> np.ndarray:
+    """Token labels from annotations: the words of the sample that share a character with one of ``spans``.
+
+    Only the longest span from each place of a sampled text is fetched, so the sample's bound holds for them too.
+    """
+    texts, words = sample.texts, tokens.words
+    # A text has no more characters than bytes, so its characters can be numbered from where its bytes begin.
+    places = pa.table({"doc_id": sample.ids, "origin": texts.bounds[:-1], "size": np.diff(texts.bounds)})
+    marked = (
+        spans.select("doc_id", "start", "end")
+        .join(F.broadcast(spans.sparkSession.createDataFrame(places)), "doc_id")
+        .where("0 <= start AND start < `end` AND start < size")
+        .groupBy(F.expr("origin + start AS start"))
+        .agg(F.expr("max(origin + least(`end`, size)) AS `end`"))
+        .toArrow()
+    )
+    opened, closed = (np.sort(column.to_numpy()) for column in marked.columns)
+    rows = owners_of(words.bounds)
+    starts, ends = (texts.bounds[rows] + texts.code_points(edge, rows) for edge in (words.starts, words.ends))
+    return np.searchsorted(opened, ends) > np.searchsorted(closed, starts, "right")
+
+
 def _scores(features: list[np.ndarray], weights: np.ndarray, bias: float) -> np.ndarray:
     return bias + sum(row[places] for row, places in zip(weights, features))
 
@@ -126,14 +149,19 @@ class ToxicityModel:
     calibration: tuple[float, float] = _UNCALIBRATED
 
     @classmethod
-    def fit(cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound()) -> ToxicityModel:
+    def fit(
+        cls, docs: DataFrame, labels: DataFrame, bound: SampleBound = SampleBound(), spans: DataFrame | None = None
+    ) -> ToxicityModel:
         """Learn from a sample within ``bound`` of the documents in ``labels`` (doc_id, label: 1 for toxic, or 0).
 
-        Without examples of both kinds the model finds nothing toxic.
+        ``spans`` (doc_id, start, end) mark the toxic passages, in characters from 0 and with the end excluded. They
+        may overlap or repeat; null, empty and negative ones mark nothing. Without them the toxic words are worked
+        out from the labels, and then the model needs examples of both kinds to find anything toxic.
         """
         sample = fetch_sample(docs, labels, bound)
         tokens = Tokens.of(sample.texts)
-        return cls.from_tokens(tokens, tag_tokens(tokens, sample.labels)).calibrated(tokens, sample.labels)
+        tags = tag_tokens(tokens, sample.labels) if spans is None else tag_annotated(tokens, sample, spans)
+        return cls.from_tokens(tokens, tags).calibrated(tokens, sample.labels)
 
     @classmethod
     def from_tokens(cls, tokens: Tokens, tags: np.ndarray) -> ToxicityModel:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -26,6 +27,7 @@ class SampleBound:
 class Sample(NamedTuple):
     texts: Texts
     labels: np.ndarray
+    ids: pa.ChunkedArray | None = None
 
 
 def in_fold(fold: int, n_folds: int) -> Column:
@@ -34,7 +36,7 @@ def in_fold(fold: int, n_folds: int) -> Column:
 
 
 def sample_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> DataFrame:
-    """``draw``, ``label`` and ``text`` of a sample of the documents that ``labels`` (doc_id, label) names.
+    """``draw``, ``label``, ``text`` and ``doc_id`` of a sample of the documents in ``labels`` (doc_id, label).
 
     Ids are drawn by their hash, so reruns agree, and before any text is read, so no other text is shuffled.
     Texts are taken whole, and once per label. Null labels and empty texts are left out.
@@ -63,10 +65,10 @@ def sample_texts(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Data
         .join(F.broadcast(ids), "doc_id")
         .where(size.between(1, most_bytes))
         .groupBy("label", "text")
-        .agg(F.min("draw").alias("draw"))
+        .agg(F.min("draw").alias("draw"), F.min_by("doc_id", "draw").alias("doc_id"))
         .withColumn("so_far", F.sum(size).over(by_draw))
         .where(F.col("so_far") <= most_bytes)
-        .select("draw", "label", "text")
+        .select("draw", "label", "text", "doc_id")
     )
 
 
@@ -75,7 +77,7 @@ def fetch_sample(docs: DataFrame, labels: DataFrame, bound: SampleBound) -> Samp
     binary = labels.select("doc_id", F.col("label").cast("int").alias("label")).where("label IN (0, 1)")
     sample = sample_texts(docs, binary, bound).toArrow()
     sample = sample.sort_by([(name, "ascending") for name in sample.column_names])
-    return Sample(Texts.of(sample["text"].combine_chunks()), sample["label"].to_numpy().astype(bool))
+    return Sample(Texts.of(sample["text"].combine_chunks()), sample["label"].to_numpy().astype(bool), sample["doc_id"])
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

@@ -6,17 +6,20 @@ import random
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from millrace.llm.crf import forward_backward
 from millrace.llm.texts import Texts, bounds_of
-from millrace.llm.toxicity import Tokens, ToxicityModel, drop_toxic, score_toxicity
+from millrace.llm.toxicity import Tokens, ToxicityModel, drop_toxic, score_toxicity, tag_annotated
+from millrace.llm.training import Sample
 from tests.building import frame, rows_of
 from tests.llm.corpus import documents, prose, words
 
 INSULTS = ["grubwit", "snörkel", "dimplod"]
+SPANS = "doc_id bigint, start int, end int"
 
 
 def insulting(seed: int) -> str:
@@ -87,6 +90,29 @@ def test_labelled_tokens_teach_that_context_matters():
     assert spans == [[{"start": 4, "end": 16}], []]
 
 
+def test_annotations_tag_the_words_that_they_touch_and_none_of_another_text(spark):
+    sample = Sample(Texts.of(["𝒳é bb cc dd", "ee ff", "gg hh"]), np.ones(3, bool), pa.chunked_array([[7, 8, 9]]))
+    useful = [(7, 2, 6), (7, 2, 4), (7, 10, 999), (9, 1, 2), (9, 1, 2)]
+    void = [(8, 2, 3), (8, 1, 1), (8, 4, 1), (8, -2, 1), (8, 5, 9), (8, None, 2), (8, 0, None), (None, 0, 5), (6, 0, 5)]
+    tags = tag_annotated(Tokens.of(sample.texts), sample, frame(spark, SPANS, useful + void))
+    assert tags.tolist() == [False, True, False, True, False, False, True, False]
+
+
+def test_annotated_spans_spare_a_word_that_only_accompanies_insults(spark):
+    docs = documents(spark, [f"{'forum grubwit ' * (n < 40)}{prose(n, 30)}" for n in range(120)])
+    labels = docs.selectExpr("doc_id", "int(doc_id < 40) AS label")
+    model = ToxicityModel.fit(docs, labels, spans=frame(spark, SPANS, [(n, 6, 13) for n in range(40)]))
+    report = score_toxicity(documents(spark, ["kalo forum grubwit mi", "kalo forum mi"]), model)
+    assert rows_of(report, "doc_id", "round(score)", "spans.start", "spans.end") == [(0, 1, [11], [18]), (1, 0, [], [])]
+
+
+@pytest.mark.parametrize("labels", [[], [(0, 1)]])
+def test_without_any_annotation_nothing_is_toxic(spark, labels):
+    docs = documents(spark, [insulting(1)])
+    model = ToxicityModel.fit(docs, frame(spark, "doc_id bigint, label int", labels), spans=frame(spark, SPANS, []))
+    assert rows_of(score_toxicity(docs, model), "round(score, 9)", "size(spans)") == [(0, 0)]
+
+
 @pytest.mark.parametrize("labels", [[], [(0, 1)], [(0, 0)]])
 def test_without_both_kinds_of_example_nothing_is_toxic(spark, labels):
     docs = documents(spark, [insulting(1)])
