@@ -9,14 +9,15 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Collection, Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from millrace.llm.columns import where_judged
 from millrace.llm.license_templates import TEMPLATES, Template
 from millrace.llm.patience import align
 from millrace.llm.texts import Texts, factorize, map_texts, places_in
@@ -79,7 +80,7 @@ class LicenseScanner:
             stretches.append(np.column_stack([starts, ends])[has_enough])
         return np.unique(np.concatenate(stretches), axis=0).tolist()
 
-    def _matches(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[_Match]:
+    def _alignments(self, tokens: np.ndarray, bounds: np.ndarray) -> Iterator[_Match]:
         counts = np.bincount(tokens, minlength=len(self._vocabulary) + 1)
         for notice in self._notices:
             for start, end in self._stretches(notice, tokens, counts, bounds):
@@ -96,7 +97,7 @@ class LicenseScanner:
         """Per text, its matches in order. Of matches that overlap the best fit stays, then the first by name."""
         words = texts.lower().words()
         distinct, places = factorize(words.hashes)
-        found = self._matches(places_in(self._vocabulary, distinct)[places], words.bounds)
+        found = self._alignments(places_in(self._vocabulary, distinct)[places], words.bounds)
         is_taken, chosen = np.zeros(len(places), bool), []
         for match in sorted(found, key=lambda match: (-match.fit, -match.coverage, match.license, match.first)):
             if not is_taken[match.first : match.last + 1].any():
@@ -112,6 +113,11 @@ class LicenseScanner:
             matches[row].append((match.license, match.coverage, start, end))
         return {"matches": pa.array(matches, pa.list_(_MATCH))}
 
+    def matches(self) -> Column:
+        """The matches in the column ``text``."""
+        fields = "matches array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
+        return map_texts(self.scan, fields).matches
+
 
 def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8) -> DataFrame:
     """``doc_id``, ``licenses`` and ``matches`` for each row, in one pass without a shuffle.
@@ -120,7 +126,15 @@ def scan_licenses(docs: DataFrame, templates: Sequence[Template] = TEMPLATES, mi
     and ``end`` in characters from 0, the end excluded. ``licenses`` are the distinct names, sorted. Both are empty
     for a text that is null, empty or without a notice.
     """
-    scanner = LicenseScanner(templates, min_coverage)
-    fields = "matches array<struct<license: string, coverage: double, start: bigint, end: bigint>>"
-    found = docs.select("doc_id", map_texts(scanner.scan, fields).matches.alias("matches"))
+    found = docs.select("doc_id", LicenseScanner(templates, min_coverage).matches().alias("matches"))
     return found.select("doc_id", F.sort_array(F.array_distinct("matches.license")).alias("licenses"), "matches")
+
+
+def drop_licensed(
+    docs: DataFrame, licenses: Collection[str], templates: Sequence[Template] = TEMPLATES, min_coverage: float = 0.8
+) -> DataFrame:
+    """The rows that state none of ``licenses``, null and empty texts included. A name without a template is refused."""
+    if unknown := set(licenses) - {template.license for template in templates}:
+        raise ValueError(f"no template is known for {sorted(unknown)}")
+    matches = LicenseScanner(templates, min_coverage).matches()
+    return where_judged(docs, matches, lambda found: ~F.exists(found, lambda match: match.license.isin(list(licenses))))

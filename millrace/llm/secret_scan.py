@@ -13,7 +13,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millrace.llm.columns import bind, row_key, stored_side, text_or_empty
+from millrace.llm.columns import bind, row_key, stored_side, text_or_empty, unused_name
 from millrace.llm.trigram_queries import Query, trigram_query
 
 _PIECE_CHARACTERS = 2_000
@@ -122,25 +122,21 @@ def _spans(text: Column, rule: SecretRule, number: int) -> Column:
     return bind(found, lambda matches: F.when(F.size(matches) > 0, placed(matches)))
 
 
-def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
-    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``) for each row.
-
-    Spans are in characters from 0, the end excluded, ordered by start and then as the rules are. Spans of different
-    rules may overlap. A null or empty text has none. ``index`` is a stored ``trigram_index`` of ``docs``; without
-    one, only the postings that the rules ask for are built.
-    """
+def _with_spans(docs: DataFrame, rules: Sequence[SecretRule], index: DataFrame | None, name: str) -> DataFrame:
+    """``docs`` with the spans of each text in the column ``name``."""
     if not rules:
         raise ValueError("a scan needs at least one rule")
     queries = {number: query for number, rule in enumerate(rules) if (query := trigram_query(rule.pattern))}
-    texts = docs.select("doc_id", row_key().alias("row_key"), text_or_empty().alias("text"))
+    key, due = unused_name(docs, "row_key"), unused_name(docs, "rules")
     if queries:
         if index is None:
             index = trigram_index(docs, {trigram for query in queries.values() for term in query for trigram in term})
-        texts = texts.join(stored_side(_candidates(index, queries)), "row_key", "left")
+        candidates = stored_side(_candidates(index, queries).toDF(key, due))
+        docs = docs.withColumn(key, row_key()).join(candidates, key, "left")
 
     def verified(number: int, rule: SecretRule) -> Column:
-        spans = _spans(F.col("text"), rule, number)
-        return F.when(F.array_contains("rules", number), spans) if number in queries else spans
+        spans = _spans(text_or_empty(), rule, number)
+        return F.when(F.array_contains(due, number), spans) if number in queries else spans
 
     found = F.array_compact(F.array(*(verified(number, rule) for number, rule in enumerate(rules))))
     kinds = F.lit([rule.kind for rule in rules])
@@ -148,4 +144,22 @@ def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: Da
         F.sort_array(F.array_compact(F.flatten(found))),
         lambda span: F.struct(kinds[span.rule].alias("kind"), span.start.alias("start"), span.end.alias("end")),
     )
-    return texts.select("doc_id", spans.alias("spans"))
+    return docs.withColumn(name, spans).drop(key, due)
+
+
+def find_secrets(docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None) -> DataFrame:
+    """``doc_id`` and ``spans`` (``kind``, ``start``, ``end``) for each row.
+
+    Spans are in characters from 0, the end excluded, ordered by start and then as the rules are. Spans of different
+    rules may overlap. A null or empty text has none. ``index`` is a stored ``trigram_index`` of ``docs``; without
+    one, only the postings that the rules ask for are built.
+    """
+    return _with_spans(docs.select("doc_id", "text"), rules, index, "spans").drop("text")
+
+
+def drop_with_secrets(
+    docs: DataFrame, rules: Sequence[SecretRule] = RULES, index: DataFrame | None = None
+) -> DataFrame:
+    """The rows in which ``find_secrets`` finds nothing."""
+    spans = unused_name(docs, "spans")
+    return _with_spans(docs, rules, index, spans).where(F.size(spans) == 0).drop(spans)

@@ -121,6 +121,17 @@ def _longest_rule(rules: Sequence[UrlRule]) -> Column:
     return reduce(add, in_turn, F.when(F.lit(False), F.lit(None).cast("array<string>")))
 
 
+def _judged(
+    pages: DataFrame, blocklist: DataFrame, rules: Sequence[UrlRule], size: BloomSize, *carried: Column
+) -> DataFrame:
+    """The parts of each page's URL and its verdict, beside the columns ``carried``."""
+    url = text_or_empty("url")
+    parts = [url_host(url).alias("host"), _part(url, 2).alias("path"), canonical_url(url).alias("canonical")]
+    judged = _with_listed(pages.select("page_id", *parts, *carried), blocklist, size)
+    verdict = f"coalesce(fitting[1], if(listed, '{BLOCK}', '{ALLOW}')) AS verdict"
+    return judged.withColumn("fitting", _longest_rule(rules)).selectExpr("*", "fitting[0] AS rule", verdict)
+
+
 def judge_urls(
     pages: DataFrame, blocklist: DataFrame, rules: Sequence[UrlRule] = (), size: BloomSize = BloomSize()
 ) -> DataFrame:
@@ -130,10 +141,13 @@ def judge_urls(
     its canonical URL is that of a ``url`` in ``blocklist``. A URL that is null or lacks ``://`` has an empty host
     and path, and is allowed; in the list it is ignored.
     """
-    url = text_or_empty("url")
-    rows = pages.select(
-        "page_id", url_host(url).alias("host"), _part(url, 2).alias("path"), canonical_url(url).alias("canonical")
-    )
-    judged = _with_listed(rows, blocklist, size).withColumn("fitting", _longest_rule(rules))
-    verdict = f"coalesce(fitting[1], if(listed, '{BLOCK}', '{ALLOW}')) AS verdict"
-    return judged.selectExpr("page_id", "host", "path", "fitting[0] AS rule", verdict, "canonical", "listed")
+    judged = _judged(pages, blocklist, rules, size)
+    return judged.select("page_id", "host", "path", "rule", "verdict", "canonical", "listed")
+
+
+def keep_allowed(
+    pages: DataFrame, blocklist: DataFrame, rules: Sequence[UrlRule] = (), size: BloomSize = BloomSize()
+) -> DataFrame:
+    """The pages that ``judge_urls`` allows. Only those that the Bloom filter takes for listed are shuffled."""
+    judged = _judged(pages, blocklist, rules, size, F.struct("*").alias("page"))
+    return judged.where(F.col("verdict") == ALLOW).select("page.*")

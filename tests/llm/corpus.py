@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tests.building import frame
 
@@ -19,6 +20,12 @@ SYLLABLES = {
 
 AWKWARD_TEXTS = [None, "", " \t\r\n", "?!", "One", "one", "İß𝒳 é\u00a0é\x00x", "x" * 3_000, "a b " * 400]
 
+# Names that the operators use for columns of their own.
+CLASHING = (
+    "Row_Key _row_key judgement hits more unit copies rank node score label size count kept a.b "
+    "rules spans matches page host canonical block salt verdict"
+).split()
+
 
 def words(seed: object, count: int, language: str = "aa") -> list[str]:
     choices = random.Random(str(seed))
@@ -34,5 +41,10 @@ def documents(spark: SparkSession, texts: Iterable[str | None]) -> DataFrame:
     return frame(spark, DOCUMENTS, enumerate(texts))
 
 
+def with_clashing_columns(rows: DataFrame) -> DataFrame:
+    """``rows`` with a column for each of ``CLASHING``, which holds its own name."""
+    return rows.select("*", *(F.lit(name).alias(name) for name in CLASHING))
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()

@@ -7,11 +7,11 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from millrace.llm.license_templates import TEMPLATES, Template
-from millrace.llm.licenses import LicenseScanner, scan_licenses
+from millrace.llm.licenses import LicenseScanner, drop_licensed, scan_licenses
 from millrace.llm.patience import align, longest_increasing
 from millrace.llm.texts import Texts
 from tests.building import rows_of
-from tests.llm.corpus import documents, prose
+from tests.llm.corpus import documents, prose, with_clashing_columns
 
 SCANNER = LicenseScanner()
 MIT_GRANT = max((template.text for template in TEMPLATES if template.license == "MIT"), key=len)
@@ -67,3 +67,13 @@ def test_a_reworded_notice_at_the_end_of_a_long_text_is_found_with_its_coverage(
 def test_a_template_that_cannot_match_is_refused(template):
     with pytest.raises(ValueError):
         LicenseScanner([template])
+
+
+def test_the_filter_drops_only_the_named_licences_and_hands_on_all_columns(spark):
+    texts = ["CC BY-NC 4.0", "MIT License. All rights reserved.", "CC BY 4.0", "no notice", "", None]
+    docs = with_clashing_columns(documents(spark, texts))
+    kept = drop_licensed(docs, ["CC-BY-NC-4.0", "All-Rights-Reserved"])
+    assert kept.columns == docs.columns and rows_of(kept) == rows_of(docs)[2:]
+    assert drop_licensed(docs, []).count() == len(texts) and drop_licensed(docs.limit(0), ["MIT"]).isEmpty()
+    with pytest.raises(ValueError, match="CC-BY-NC"):
+        drop_licensed(docs, ["CC-BY-NC"])

@@ -9,11 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from millrace.llm.secret_scan import FORMAT_RULES, RULES, SecretRule, find_secrets, trigram_index
+from millrace.llm.secret_scan import FORMAT_RULES, RULES, SecretRule, drop_with_secrets, find_secrets, trigram_index
 from millrace.llm.trigram_queries import trigram_query
 from millrace.plans import lookup
 from tests.building import rows_of
-from tests.llm.corpus import AWKWARD_TEXTS, documents, prose
+from tests.llm.corpus import AWKWARD_TEXTS, documents, prose, with_clashing_columns
 
 # The general rules in their plain form: match as far as possible, then drop what is too short.
 PLAIN_RULES = [RULES[0], SecretRule("access", "AKIA[A-Z0-9]+", 0, 20), SecretRule("hex", "[0-9a-f]+", 0, 24)]
@@ -81,3 +81,10 @@ def test_only_candidates_of_a_stored_index_are_verified_except_by_rules_without_
     assert rows_of(index, "trigram") == [("=bb",), ("bbb",), ("en=",), ("ken",), ("n=b",), ("oke",), ("tok",)]
     assert rows_of(find_secrets(docs, index=index), "doc_id", "spans.kind") == [(0, ["hex"]), (1, ["assign", "hex"])]
     assert rows_of(find_secrets(docs, [SecretRule("run", "b+")]), "doc_id", "spans.end") == [(0, []), (1, [30])]
+
+
+def test_the_filter_drops_the_rows_with_a_secret_and_hands_on_all_columns_and_repeats(spark):
+    docs = with_clashing_columns(documents(spark, ["token=abcdef", "f" * 24, "token=short", *AWKWARD_TEXTS]))
+    kept = drop_with_secrets(docs.union(docs))
+    assert kept.columns == docs.columns and rows_of(kept) == rows_of(docs.union(docs))[4:]
+    assert drop_with_secrets(docs.limit(0)).isEmpty()

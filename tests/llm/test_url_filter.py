@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from millrace.llm.jobs import url_verdicts
-from millrace.llm.url_filter import BloomSize, UrlRule, bloom_filter, canonical_url, judge_urls, probe
+from millrace.llm.url_filter import BloomSize, UrlRule, bloom_filter, canonical_url, judge_urls, keep_allowed, probe
 from tests.building import frame, rows_of
+from tests.llm.corpus import with_clashing_columns
 
 PAGES = "page_id bigint, url string"
 
@@ -70,3 +71,12 @@ def test_of_equally_long_rules_one_that_blocks_wins(spark):
     rules = [UrlRule("allow", "a.test", "/"), UrlRule("block", "TEST", "/xy")]
     pages = frame(spark, PAGES, [(1, "http://a.test/xyz")])
     assert rows_of(judge_urls(pages, listing(spark), rules), "verdict") == [("block",)]
+
+
+def test_allowed_pages_are_handed_on_with_all_columns_and_repeats(spark):
+    allowed = [(None, None), (1, "http://a.test/fine"), (1, "http://a.test/fine")]
+    pages = with_clashing_columns(frame(spark, PAGES, [*allowed, (1, "http://a.test/listed"), (2, "http://b.test/")]))
+    blocklist = listing(spark, "https://a.test/listed")
+    kept = keep_allowed(pages, blocklist, [UrlRule("block", "b.test")])
+    assert kept.columns == pages.columns and rows_of(kept) == rows_of(pages)[:3]
+    assert keep_allowed(pages.limit(0), blocklist).isEmpty()
