@@ -22,6 +22,9 @@ from millrace.plans.lookup import hash_salt, table_join
 from millrace.session import scratch_table
 
 COUNTER_BITS = 21
+# Once most counters are above this count, they no longer tell a small crowd's common shingles from rare ones.
+MAX_NOISE = 32
+_LEVELS_PER_DOUBLING = 3
 _STRIPES = 512
 
 
@@ -45,7 +48,7 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
 
     def add_up(parts: pa.Table) -> pa.Table:
         counts = parts["counts"].combine_chunks().flatten().to_numpy().reshape(parts.num_rows, -1).sum(axis=0)
-        levels = np.ceil(3 * np.log2(counts.clip(1, 2**42))).astype(np.int8)
+        levels = np.ceil(_LEVELS_PER_DOUBLING * np.log2(counts.clip(1, 2**42))).astype(np.int8)
         return pa.table({"stripe": parts["stripe"][:1], "levels": [levels]})
 
     one_wave = sets.select("shingles").coalesce(sets.sparkSession.sparkContext.defaultParallelism)
@@ -54,12 +57,9 @@ def _frequencies(sets: DataFrame) -> np.ndarray:
     return stripes.sort_by("stripe")["levels"].combine_chunks().flatten().to_numpy()
 
 
-def _first_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """Each ``shingle`` that could be the first that a ``node`` shares with a linked one.
-
-    ``reach`` is the largest that the other's set could then be.
-    """
-    frequencies, percent = sets.sparkSession.sparkContext.broadcast(_frequencies(sets)), similarity.percent
+def _first_by_counters(sets: DataFrame, counters: np.ndarray, percent: int) -> DataFrame:
+    """``_first_shingles`` in the order of ``_frequencies``, which each task can follow without a shuffle."""
+    frequencies = sets.sparkSession.sparkContext.broadcast(counters)
 
     def first_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -79,6 +79,33 @@ def _first_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
     return members.mapInArrow(first_of, "shingle bigint, node bigint, n_shingles bigint, reach bigint")
 
 
+def _first_by_exact_counts(sets: DataFrame, percent: int) -> DataFrame:
+    """``_first_shingles`` for any number of shingles, which are shuffled to meet their counts."""
+    elements = sets.select("node", "n_shingles", F.explode("shingles").alias("shingle"))
+    counts = scratch_table(elements.groupBy("shingle").count().where("count > 1"))
+    return (
+        table_join(elements, counts, ["shingle"], hash_salt("node"))
+        .groupBy("node", "n_shingles")
+        .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")), asc=False).alias("shared"))
+        .selectExpr("node", "n_shingles", "posexplode(shared.shingle) AS (n_later, shingle)")
+        .where(f"100L * (n_later + 1) >= {percent} * n_shingles")
+        .withColumn("reach", F.expr(f"{100 + percent}L * (n_later + 1) div {percent} - n_shingles"))
+        .drop("n_later")
+    )
+
+
+def _first_shingles(sets: DataFrame, similarity: Similarity) -> DataFrame:
+    """Each ``shingle`` that could be the first that a ``node`` shares with a linked one.
+
+    ``reach`` is the largest that the other's set could then be. Crowds with too many shingles for the counters
+    are ordered by exact counts, so that they are split just as finely.
+    """
+    counters = _frequencies(sets)
+    if 2 ** (np.median(counters) / _LEVELS_PER_DOUBLING) > MAX_NOISE:
+        return _first_by_exact_counts(sets, similarity.percent)
+    return _first_by_counters(sets, counters, similarity.percent)
+
+
 def regroup(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """``node`` and ``pivot``, such that of any two linked nodes one follows the other or both follow a third.
 

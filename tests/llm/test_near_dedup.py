@@ -7,12 +7,12 @@ from itertools import combinations
 import numpy as np
 import pytest
 
-from millrace.llm import near_dedup
+from millrace.llm import crowds, near_dedup
 from millrace.llm.crowds import regroup
 from millrace.llm.near_dedup import drop_near_duplicates, near_duplicates
 from millrace.llm.near_links import Similarity
-from millrace.llm.set_sketch import BASE, N_REGISTERS, RATE, Sets, estimate_jaccard, sketch
-from millrace.llm.texts import bounds_of
+from millrace.llm.set_sketch import BASE, N_REGISTERS, RATE, Sets, estimate_jaccard, shingle_sets, sketch
+from millrace.llm.texts import Texts, bounds_of
 from millrace.plans import lookup
 from tests.building import frame, rows_of
 from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, documents, prose, words
@@ -26,6 +26,11 @@ def elements(seed: int, count: int) -> np.ndarray:
     return np.random.default_rng(seed).integers(0, 2**64, count, np.uint64)
 
 
+def set_table(spark, sets: list[np.ndarray]):
+    rows = [(n, len(own), own.view(np.int64)) for n, own in enumerate(sets)]
+    return frame(spark, "node bigint, n_shingles bigint, shingles array<bigint>", rows)
+
+
 def brute_force(texts: list[str | None], percent: int) -> list[tuple]:
     sets = []
     for text in texts:
@@ -92,14 +97,29 @@ def test_no_link_is_lost_when_buckets_span_many_tiles_and_nothing_is_broadcast(s
     assert rows_of(near_duplicates(documents(spark, texts), Similarity(85))) == brute_force(texts, 85)
 
 
-def test_a_crowd_is_regrouped_into_about_one_candidate_for_each_member_that_can_be_linked(spark):
+@pytest.mark.parametrize("bits", [crowds.COUNTER_BITS, 9], ids=["counters to spare", "counters overrun"])
+def test_a_crowd_is_regrouped_into_about_one_candidate_for_each_member_that_can_be_linked(spark, monkeypatch, bits):
+    monkeypatch.setattr(crowds, "COUNTER_BITS", bits)
     # All share 100 shingles and have up to 39 of their own. With more than 25 a text is linked to no other.
     sets = [np.concatenate([elements(0, 100), elements(n + 1, n % 40)]) for n in range(4_000)]
-    rows = [(n, len(own), own.view(np.int64)) for n, own in enumerate(sets)]
-    followers = regroup(frame(spark, "node bigint, n_shingles bigint, shingles array<bigint>", rows), Similarity(80))
+    followers = regroup(set_table(spark, sets), Similarity(80))
     assert rows_of(followers.distinct()) == [(n, 0) for n in range(1, 4_000) if n % 40 <= 25]
 
 
+@pytest.mark.parametrize("max_noise", [crowds.MAX_NOISE, 0], ids=["by counters", "by exact counts"])
+def test_any_two_linked_members_of_a_crowd_meet_under_one_pivot(spark, monkeypatch, max_noise):
+    monkeypatch.setattr(crowds, "MAX_NOISE", max_noise)
+    monkeypatch.setattr(lookup, "MAX_SMALL_ROWS", 0)
+    shingles = shingle_sets(Texts.of(edited_copies()), 5)
+    at_threshold = [elements(1, 100), elements(1, 85)]
+    sets = [own for own in np.split(shingles.elements, shingles.bounds) if len(own)] + at_threshold
+    pivots = [{node} for node in range(len(sets))]
+    for node, pivot in rows_of(regroup(set_table(spark, sets), Similarity(85))):
+        pivots[node].add(pivot)
+    for (a, left), (b, right) in combinations(enumerate(set(own.tolist()) for own in sets), 2):
+        assert pivots[a] & pivots[b] or 100 * len(left & right) < 85 * len(left | right)
+
+
 def test_the_threshold_is_met_exactly_and_one_of_repeated_rows_stays(spark):
     def numbered(prefix: str, n_shingles: int) -> str:
         return " ".join(f"{prefix}{n}" for n in range(n_shingles + 4))
