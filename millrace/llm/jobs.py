@@ -93,8 +93,12 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's group of near copies, linked where they share 85% of their five-word shingles."""
-    return near_duplicates(read_corpus_table(spark, data_dir), Similarity(percent=85))
+    """Each document's group of near copies, linked where they share 85% of their five-word shingles.
+
+    ``kept`` marks the id that names the group, in every row that has this id.
+    """
+    groups = near_duplicates(read_corpus_table(spark, data_dir), Similarity(percent=85))
+    return groups.withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -125,6 +129,11 @@ def url_verdicts(pages: DataFrame, blocklist: DataFrame) -> DataFrame:
     return judge_urls(pages, blocklist, URL_RULES)
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each of ``pages`` (page_id, url) is allowed, by the crawl's rules or else by ``blocklist`` (url)."""
+    return url_verdicts(read_corpus_table(spark, data_dir, "pages"), read_corpus_table(spark, data_dir, "blocklist"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of copies that differ at most in white space, and the one that stays."""
     return exact_duplicates(read_corpus_table(spark, data_dir))

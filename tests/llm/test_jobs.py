@@ -14,7 +14,7 @@ import corpus_pipeline
 from millrace.llm import jobs, statements
 from tests.building import frame, rows_of
 from tests.comparing import assert_same_rows
-from tests.llm.corpus import AWKWARD_TEXTS, DOCUMENTS, prose
+from tests.llm.corpus import AWKWARD_TEXTS, CLASHING, DOCUMENTS, prose, with_clashing_columns
 
 JOBS = [
     jobs.source_mix,
@@ -30,8 +30,6 @@ JOBS = [
 STAGES = dict(corpus_pipeline.STAGES)
 QUESTION = prose("question", 30)
 
-# Names that the operators use for columns of their own.
-CLASHING = "Row_Key _row_key judgement hits more unit copies rank node score label size count kept a.b".split()
 AWKWARD_ROWS = [
     *((n, text, [None, "aa"][n % 2], [None, "x", "y"][n % 3]) for n, text in enumerate(AWKWARD_TEXTS)),
     *[(20, prose(20, 30), "aa", "x")] * 2,
@@ -43,7 +41,7 @@ AWKWARD_ROWS = [
 
 
 def write_tables(spark, folder: Path, rows: list[tuple]) -> str:
-    docs = frame(spark, DOCUMENTS, rows).select("*", *(F.lit(name).alias(name) for name in CLASHING))
+    docs = with_clashing_columns(frame(spark, DOCUMENTS, rows))
     labels = [(0, 1, 1), (4, 0, None), (20, 1, 0), (20, 0, 1), (None, None, 1), (99, 1, 0)] if rows else []
     items = [(1, QUESTION), (1, QUESTION), (None, "x"), (2, None)] if rows else []
     docs.write.parquet(f"{folder}/documents.parquet")
@@ -95,6 +93,12 @@ def test_every_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     assert set(copies) == set(range(20)) and copies.total() == 30 and max(copies.values()) == 2
 
 
+def test_every_row_of_the_id_that_names_a_group_of_near_copies_is_marked_as_kept(spark, tmp_path):
+    folder = write_tables(spark, tmp_path, [(1, "same"), (1, "same"), (2, "SAME"), (None, "same"), (None, "alone")])
+    report = rows_of(jobs.near_duplicate_groups(spark, folder), "doc_id", "component_id", "kept")
+    assert report == [(None, None, True), (None, 1, False), (1, 1, True), (1, 1, True), (2, 1, False)]
+
+
 @pytest.mark.parametrize(
     ("job", "statement"),
     [
@@ -125,6 +129,7 @@ def test_a_learned_job_is_right_on_held_out_documents_of_every_class(spark, data
     judged = job(spark, folder).where("held_out").join(jobs.read_corpus_table(spark, folder, table), "doc_id")
     recalls = rows_of(judged.where(rows).groupBy(truth).agg(F.expr(f"avg(int({answer} = {truth}))")))
     assert len(recalls) > 1 and all(recall >= 0.97 for _, recall in recalls), recalls
+    assert judged.selectExpr(f"avg(int({answer} = {truth}))").first()[0] >= 0.98
 
 
 @pytest.mark.parametrize("job", [jobs.toxicity_scores, jobs.quality_scores, jobs.document_languages])
