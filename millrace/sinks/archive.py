@@ -23,12 +23,13 @@ from pyspark.sql import functions as F
 from millrace import task_files
 from millrace.filesystem import Folder
 from millrace.functions.archive_paths import SUCCESS_MARKER, Layout, decoded_uri, hour_path, route_folder
-from millrace.functions.envelopes import AVRO_SCHEMA
+from millrace.functions.envelopes import AVRO_SCHEMA, encode_payload, without_nulls
 from millrace.functions.times import UNKNOWN, hour_label
 from millrace.model import ARCHIVE_ROOT, MESSAGE
 from millrace.operators.listing import batch_folders
 from millrace.plans.lookup import hash_salt, lookup_join
 from millrace.session import checkpoint
+from millrace.sinks.avro_files import stage_files
 from millrace.sinks.store import COMMIT_NAME, StepListener, Store, Table, Transaction, ignore_step, new_label
 from millrace.sources.archive import list_files
 from millrace.sources.avro import as_envelopes, envelope_record, read_records, record_writer
@@ -111,7 +112,21 @@ class Batch:
         self._place(self._archive.listed(staged=staged, name=names))
 
     def write_folders(self, envelopes: DataFrame, folders: DataFrame) -> None:
-        """Create the distinct ``name`` of ``folders``, even if empty, and write each envelope to that of its row."""
+        """Create the distinct ``name`` of ``folders``, even if empty, and write each envelope to that of its row.
+
+        These may be as many as an archive has had batches, so all that is done for each one is done in tasks.
+        """
+        location = self._archive.folder
+        if not task_files.tasks_can_reach(location):
+            logger.warning("PyArrow cannot reach %s, so writing many folders there is slow", location.root)
+            return self._write_folders_through_hadoop(envelopes, folders)
+        filled = envelopes.withColumn("events", without_nulls("coalesce(events, array())"))
+        rows = filled.select("name", encode_payload("coalesce(event_type, '')", "events").alias("datum"))
+        files = stage_files(rows.hint("rebalance", F.col("name")), AVRO_SCHEMA, location, self.staging)
+        self._enter(folders.select("name").distinct())
+        task_files.in_tasks(task_files.TaskFolder.move_file, location, files)
+
+    def _write_folders_through_hadoop(self, envelopes: DataFrame, folders: DataFrame) -> None:
         rows = envelopes.select(envelope_record("event_type").alias("record"), F.md5("name").alias(_TARGET))
         self._stage(_gather_hours(rows, None), AVRO_SCHEMA)
         staged = F.concat(F.lit(f"{self.staging}/{_TARGET}="), F.md5("name"))
@@ -121,6 +136,10 @@ class Batch:
         record_writer(rows, schema, _TARGET).save(self._archive.folder / self.staging)
 
     def _place(self, folders: DataFrame) -> None:
+        self._enter(folders)
+        self._archive.for_each(task_files.move_if_there, folders, "staged", "name")
+
+    def _enter(self, folders: DataFrame) -> None:
         described = {
             "job": F.lit(self._job),
             "route": decoded_uri("split_part(name, '/', 1)"),
@@ -128,7 +147,6 @@ class Batch:
         }
         self.tables.add(FOLDERS, folders.withColumns(described))
         self.placed = folders
-        self._archive.for_each(task_files.move_if_there, folders, "staged", "name")
 
 
 class Archive:

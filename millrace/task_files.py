@@ -38,9 +38,22 @@ class TaskFolder:
     def open(self, name: str) -> pa.NativeFile:
         return self._fs.open_input_file(f"{self._base}/{name}")
 
+    def make(self, name: str) -> None:
+        self._fs.create_dir(f"{self._base}/{name}".rstrip("/"))
+
+    def create(self, name: str) -> pa.NativeFile:
+        """A new file to write, in a folder that exists."""
+        return self._fs.open_output_stream(f"{self._base}/{name}", compression=None)
+
     def touch(self, name: str) -> None:
-        self._fs.create_dir(f"{self._base}/{name}".rpartition("/")[0])
-        self._fs.open_output_stream(f"{self._base}/{name}", compression=None).close()
+        self.make(name.rpartition("/")[0])
+        self.create(name).close()
+
+    def move_file(self, source: str, target: str) -> None:
+        """Move a file, unless it has been moved already. One that is in neither place is an error."""
+        if self.exists(source) or not self.exists(target):
+            self.make(target.rpartition("/")[0])
+            self._fs.move(f"{self._base}/{source}", f"{self._base}/{target}")
 
     def move(self, source: str, target: str) -> None:
         """Move a folder's files one by one, as an object store has no other way. Those already moved are skipped."""
